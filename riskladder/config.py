@@ -116,7 +116,7 @@ class SearchSettings:
 @dataclass(frozen=True)
 class BandingSettings:
     method: str = "probability"
-    forest: ForestSettings = ForestSettings(max_depth=20, min_split_rows=2, min_leaf_rows=1, max_leaves=16384)
+    forest: ForestSettings = ForestSettings(max_depth=16, min_split_rows=2, min_leaf_rows=1)
 
     def __post_init__(self) -> None:
         require_choice("banding method", self.method, ("probability", "rules"))

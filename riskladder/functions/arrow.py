@@ -6,8 +6,8 @@ import pyarrow.compute as pc
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists as a matrix with one row per list."""
-    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
+    """A column of equally long lists as a matrix with one row per list."""
+    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1 if len(lists) else 0)
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:

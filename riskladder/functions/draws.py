@@ -4,12 +4,18 @@ They come out the same on every run, under any partitioning and when a lost task
 holds for ``rand()``. Draws for different purposes are independent of each other.
 """
 
+from hashlib import blake2b
+
 import numpy as np
 
 from riskladder.functions.sql import literal
 
 _MANTISSA_BITS = 53
 
+# The increment of the SplitMix64 generator, and the shifts and multipliers of its mixing function.
+_SPLITMIX_STEP = 0x9E3779B97F4A7C15
+_SPLITMIX_STAGES = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+
 
 def random_order(purpose: str, seed: int, *keys: str) -> str:
     """A uniform 64-bit integer per key. Different values of a single integer key never collide."""
@@ -27,10 +33,12 @@ def one_of(count: str, purpose: str, seed: int, *keys: str) -> str:
     return f"pmod({random_order(purpose, seed, *keys)}, {count})"
 
 
-def uniform_array(keys: np.ndarray, *stream: int) -> np.ndarray:
+def uniform_array(keys: np.ndarray, *stream: int | str) -> np.ndarray:
     """Inside a task: a uniform number in [0, 1) per 64-bit key, independent from stream to stream."""
-    state = keys.view(np.uint64) + np.random.SeedSequence(stream).generate_state(1, np.uint64)
-    # Shifts and multipliers of the SplitMix64 finaliser.
-    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        state = (state ^ (state >> np.uint64(shift))) * np.uint64(multiplier)
-    return (state >> np.uint64(64 - _MANTISSA_BITS)).view(np.int64) / 2.0**_MANTISSA_BITS
+    state = keys.view(np.uint64) * _SPLITMIX_STEP
+    state += int.from_bytes(blake2b(repr(stream).encode(), digest_size=8).digest())
+    for shift, multiplier in _SPLITMIX_STAGES:
+        state ^= state >> shift
+        state *= multiplier
+    state >>= 64 - _MANTISSA_BITS
+    return state.view(np.int64) * 2.0**-_MANTISSA_BITS

@@ -18,8 +18,12 @@ def aggregate(frame: DataFrame, by: Sequence[str], *aggregates: str) -> DataFram
 
 
 def stacked(frame: DataFrame, features: Sequence[str], value: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and feature: the columns to ``keep``, ``feature`` and its ``value``."""
-    pairs = ", ".join(f"{literal(name)}, {quoted(name)}" for name in features)
+    """One row per input row and feature: the columns to ``keep``, ``feature`` and its ``value``.
+
+    Numbers of different types become doubles.
+    """
+    same_type = len({frame.schema[name].dataType for name in features}) == 1
+    pairs = ", ".join(f"{literal(name)}, {'' if same_type else 'double'}({quoted(name)})" for name in features)
     return frame.selectExpr(*keep, f"stack({len(features)}, {pairs}) AS (feature, {value})")
 
 

@@ -8,6 +8,7 @@ its last splits and all its leaf values come from the exact gradients of the rou
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -102,10 +103,10 @@ class _Newton(NamedTuple):
     min_child_weight: float
 
     def score(self, sums: np.ndarray) -> np.ndarray:
-        return np.square(self._shrunk(sums[0])) / (sums[1] + self.l2_penalty)
+        return np.square(self._shrunk(sums[0])) / np.maximum(sums[1] + self.l2_penalty, _GRAIN)
 
     def may_be_leaf(self, sums: np.ndarray) -> np.ndarray:
-        return sums[1] >= self.min_child_weight
+        return sums[1] >= max(self.min_child_weight, _GRAIN)
 
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
         return -self._shrunk(sums[0]) / np.maximum(sums[1] + self.l2_penalty, _GRAIN)
@@ -133,15 +134,10 @@ class _Step(NamedTuple):
             slope = np.rint((probabilities[c] - (shard["label"] == c)) / _GRAIN)
             # Twice the diagonal of the Hessian bounds it, so the steps of all classes can be taken at once.
             curvature = np.rint(2 * probabilities[c] * (1 - probabilities[c]) / _GRAIN).clip(min=1)
-            derivatives = np.stack([slope, curvature]) * (_GRAIN * shard["weight"])
-
-            def tally(rows: np.ndarray, cells: np.ndarray, n_cells: int, derivatives=derivatives) -> np.ndarray:
-                per_cell = np.tile(derivatives.take(rows, axis=1), len(cells))
-                return np.stack([np.bincount(cells.ravel(), amounts, n_cells) for amounts in per_cell])
-
+            tally = partial(_tally, np.stack([slope, curvature]) * (_GRAIN * shard["weight"]))
             for key, level in self.levels.items():
                 if key[1] == c:
-                    rows = np.flatnonzero(trains & (uniform_array(shard["id"], *level.draw) < self.row_share))
+                    rows = np.flatnonzero(trains & (uniform_array(shard["id"], "rows", *level.draw) < self.row_share))
                     yield key, level.histogram(shard["bins"], rows, tally)
 
     def decide(self, key: tuple[int, int], histogram: Histogram) -> dict[str, np.ndarray] | list[float | None]:
@@ -243,6 +239,11 @@ def _store_scores(shards: Shards, new_trees: dict[int, list[Tree]], lanes: list[
     shards.update(add_trees)
 
 
+def _tally(derivatives: np.ndarray, rows: np.ndarray, cells: np.ndarray, n_cells: int) -> np.ndarray:
+    per_cell = (np.concatenate([amounts[rows]] * len(cells)) for amounts in derivatives)
+    return np.array([np.bincount(cells.ravel(), amounts, n_cells) for amounts in per_cell], float)
+
+
 def _loss_sums(shard: Shard, probabilities: np.ndarray, parts: list[np.ndarray]) -> Histogram:
     """The summed log loss and weight of some parts of a shard, shaped like a histogram so as to merge like one."""
     of_true_class = probabilities[shard["label"], np.arange(len(shard["label"]))]

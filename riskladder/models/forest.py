@@ -23,8 +23,9 @@ from riskladder.models.base import Classifier, per_row
 from riskladder.models.growth import Histogram, Level, Sapling, merged, with_real_thresholds
 from riskladder.models.shards import Shard, Shards, trains_on
 from riskladder.models.training_set import TrainingSet
-from riskladder.models.trees import Tree, as_shares
+from riskladder.models.trees import Tree, as_shares, gather
 
+_NO_WEIGHT = 1e-12
 _POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(8)])
 _POISSON_QUANTILES = np.searchsorted(_POISSON_CDF, (np.arange(4096) + 0.5) / 4096).astype(np.uint8)
 
@@ -97,8 +98,9 @@ def fit_forests(training: TrainingSet, settings: ForestSettings, held_outs: Sequ
         for number in range(settings.n_trees)
     }
     with Shards(training, max_lanes=len(growers)) as shards:
-        for _ in range(settings.max_depth):
-            steps = {key: g.next_step(len(training.feature_names)) for key, g in growers.items() if len(g.open_nodes)}
+        for level_no in range(settings.max_depth):
+            unfinished = {key: grower for key, grower in growers.items() if len(grower.open_nodes)}
+            steps = {key: grower.step(level_no, len(training.feature_names)) for key, grower in unfinished.items()}
             if steps:
                 for key, splits in _find_splits(shards, steps).items():
                     growers[key].take(splits)
@@ -113,7 +115,8 @@ def times_drawn(ids: np.ndarray, seed: int, tree_no: int, bootstrap: bool) -> np
     """How often each row is in a tree's sample."""
     if not bootstrap:
         return np.ones(len(ids), np.uint8)
-    return _POISSON_QUANTILES.take((uniform_array(ids, seed, tree_no) * len(_POISSON_QUANTILES)).astype(np.intp))
+    draws = uniform_array(ids, "bootstrap", seed, tree_no)
+    return gather(_POISSON_QUANTILES, (draws * len(_POISSON_QUANTILES)).astype(np.intp))
 
 
 class _Gini(NamedTuple):
@@ -124,7 +127,7 @@ class _Gini(NamedTuple):
 
     def score(self, sums: np.ndarray) -> np.ndarray:
         weighted = sums[:-1] * self.class_weights[:, None]
-        return np.square(weighted).sum(axis=0) / weighted.sum(axis=0)
+        return np.square(weighted).sum(axis=0) / np.maximum(weighted.sum(axis=0), _NO_WEIGHT)
 
     def may_be_leaf(self, sums: np.ndarray) -> np.ndarray:
         return sums[-1] >= self.min_leaf_rows
@@ -144,8 +147,8 @@ class _Step(NamedTuple):
         drawn = times_drawn(shard["id"], *self.sample) * trains_on(shard, self.held_out)
 
         def tally(rows: np.ndarray, cells: np.ndarray, n_cells: int) -> np.ndarray:
-            weights = np.tile(drawn.take(rows) * shard["weight"].take(rows), len(cells))
-            by_class = cells + shard["label"].take(rows).astype(np.intp) * n_cells
+            weights = np.concatenate([drawn[rows] * shard["weight"][rows]] * len(cells))
+            by_class = cells + shard["label"][rows].astype(np.intp) * n_cells
             sums = np.bincount(by_class.ravel(), weights, (self.n_classes + 1) * n_cells)
             sums[self.n_classes * n_cells :] = np.bincount(cells.ravel(), minlength=n_cells)
             return sums.reshape(self.n_classes + 1, n_cells)
@@ -168,10 +171,10 @@ class _TreeGrower:
         self.sapling = Sapling(len(class_sizes) + 1)
         self.open_nodes = np.zeros(1, np.int32)
 
-    def next_step(self, n_features: int) -> _Step:
+    def step(self, level_no: int, n_features: int) -> _Step:
         settings, shape = self.settings, self.sapling.shape
         n_tried = {"sqrt": math.sqrt, "log2": math.log2, "all": int}[settings.features_per_split](n_features)
-        draw = (settings.seed, self.number, shape.depth)
+        draw = (settings.seed, self.number, level_no)
         level = Level(shape, self.open_nodes, n_features, max(1, int(n_tried)), draw, draw_per_node=True)
         sample = (settings.seed, self.number, settings.bootstrap)
         return _Step(level, sample, self.held_out, len(self.class_sizes), self.class_weights, settings.min_leaf_rows)
@@ -184,7 +187,7 @@ class _TreeGrower:
             self.class_weights = _balancing(sums[:-1, 0])
         enough_rows = sums[-1] >= max(self.settings.min_split_rows, 2 * self.settings.min_leaf_rows)
         mixed = np.count_nonzero(sums[:-1], axis=0) > 1
-        may_go_on = grown and is_leaf.sum() < self.settings.max_leaves
+        may_go_on = (grown or len(is_leaf) == 1) and is_leaf.sum() < self.settings.max_leaves
         self.open_nodes = np.flatnonzero(is_leaf & enough_rows & mixed & may_go_on).astype(np.int32)
 
     def tree(self) -> Tree:

@@ -11,10 +11,12 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 
+from riskladder.functions.draws import uniform_array
 from riskladder.models.training_set import N_BINS
-from riskladder.models.trees import Shape
+from riskladder.models.trees import Shape, gather
 
-# The occupied (node, feature, bin) cells in ascending order, and one row of sums per statistic.
+# The occupied (node, feature, bin) cells in ascending order, and one row of sums per statistic. The last
+# statistic is positive wherever a row counts.
 Histogram = tuple[np.ndarray, np.ndarray]
 
 # Gets row numbers, the cell that each row falls in for each tried feature, and the number of cells.
@@ -22,7 +24,9 @@ Tally = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
 _NEVER_EXCEEDED = 255
 _MIN_GAIN = 1e-9
-_CELLS_PER_STEP = 2**21
+
+# Rows are summed in steps whose arrays stay in the processor's cache.
+_CELLS_PER_STEP = 2**15
 
 
 class Criterion(Protocol):
@@ -45,62 +49,61 @@ class Level(NamedTuple):
 
     def tried_features(self) -> np.ndarray:
         """A random choice of features in each column: one column per open node, or one for all."""
-        columns = len(self.open_nodes) if self.draw_per_node and self.n_tried < self.n_features else 1
-        order = np.random.default_rng(self.draw).random((columns, self.n_features)).argsort(axis=1)
-        return np.ascontiguousarray(order[:, : self.n_tried].T)
+        n_columns = len(self.open_nodes) if self.draw_per_node and self.n_tried < self.n_features else 1
+        draws = uniform_array(np.arange(n_columns * self.n_features), "features", *self.draw)
+        return np.ascontiguousarray(draws.reshape(n_columns, -1).argsort(axis=1)[:, : self.n_tried].T)
 
     def histogram(self, bins: np.ndarray, rows: np.ndarray, tally: Tally) -> Histogram:
         """Sum the statistics of some rows of a shard."""
         places = np.full(len(self.shape.left), -1)
         places[self.open_nodes] = np.arange(len(self.open_nodes))
-        place = places.take(self.shape.leaf_of(bins, rows))
-        rows, place = rows[place >= 0], place[place >= 0]
-        tried, step = self.tried_features(), _CELLS_PER_STEP // self.n_tried
-        n_cells = len(self.open_nodes) * self.n_tried * N_BINS
+        place = gather(places, self.shape.leaf_of(bins, rows))
+        if place.min(initial=0) < 0:
+            still_open = (place >= 0).nonzero()[0]
+            rows, place = gather(rows, still_open), gather(place, still_open)
+
+        tried, node_width = self.tried_features(), self.n_tried * N_BINS
+        n_cells = len(self.open_nodes) * node_width
 
-        def part(rows: np.ndarray, place: np.ndarray) -> Histogram:
+        def cells_of(part: slice) -> np.ndarray:
+            cells = place[part] * node_width + np.arange(0, node_width, N_BINS)[:, None]
             if tried.shape[1] == 1:
-                values = bins.take(rows, axis=0).T[tried[:, 0]]
+                cells += gather(bins, rows[part]).T[tried[:, 0]]
             else:
-                values = bins.ravel().take(rows * self.n_features + tried.take(place, axis=1))
-            cells = place * (self.n_tried * N_BINS) + np.arange(0, self.n_tried * N_BINS, N_BINS)[:, None]
-            cells += values
-            if n_cells <= cells.size:
-                sums = tally(rows, cells, n_cells)
-                occupied = np.flatnonzero(sums.any(axis=0))
-                return occupied.astype(np.int32), sums.take(occupied, axis=1)
-            occupied, slots = _renumbered(cells, n_cells)
-            return occupied, tally(rows, slots, len(occupied))
+                cells += gather(bins.ravel(), rows[part] * self.n_features + gather(tried, place[part], axis=1))
+            return cells
 
-        starts = range(0, max(len(rows), 1), step)
-        return reduce(merged, (part(rows[start : start + step], place[start : start + step]) for start in starts))
+        if n_cells > len(rows) * self.n_tried:
+            occupied, slots = _renumbered(cells_of(slice(None)), n_cells)
+            return occupied, tally(rows, slots, len(occupied))
+        step = max(_CELLS_PER_STEP, 4 * n_cells) // self.n_tried
+        parts = (slice(start, start + step) for start in range(0, len(rows), step))
+        sums = reduce(np.add, (tally(rows[part], cells_of(part), n_cells) for part in parts))
+        occupied = sums[-1].nonzero()[0]
+        return occupied.astype(np.int32), gather(sums, occupied, axis=1)
 
     def best_splits(self, histogram: Histogram, criterion: Criterion) -> dict[str, np.ndarray]:
         """Per open node: its ``sums`` and its best split's ``gain``, ``feature``, ``bin`` and ``left_sums``."""
         cells, sums = histogram
-        runs, bins = np.divmod(cells, N_BINS)
-        starts, lengths = _runs(runs)
+        starts, ends = _runs(cells // N_BINS)
         running = sums.cumsum(axis=1)
-        left = running - np.repeat((running - sums)[:, starts], lengths, axis=1)
-        whole = left[:, starts + lengths - 1]
-        right = np.repeat(whole, lengths, axis=1) - left
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = criterion.score(left) + criterion.score(right) - np.repeat(criterion.score(whole), lengths)
-        gain[~(criterion.may_be_leaf(left) & criterion.may_be_leaf(right) & np.isfinite(gain))] = 0
-        gain[starts + lengths - 1] = 0
-
-        firsts, sizes = _runs(runs // self.n_tried)
-        peaks = np.flatnonzero(gain == np.repeat(np.maximum.reduceat(gain, firsts), sizes))
-        best = peaks[np.searchsorted(peaks, firsts)]
-        place, slot = np.divmod(runs[best], self.n_tried)
-        tried = np.broadcast_to(self.tried_features(), (self.n_tried, len(self.open_nodes)))
+        left = running - (running[:, starts] - sums[:, starts]).repeat(ends - starts, axis=1)
+        right = running[:, ends - 1].repeat(ends - starts, axis=1) - running
+        allowed = criterion.may_be_leaf(left) & criterion.may_be_leaf(right)
+        merit = (criterion.score(left) + criterion.score(right)) * allowed
+
+        firsts, lasts = _runs(cells // (self.n_tried * N_BINS))
+        peaks = (merit == np.maximum.reduceat(merit, firsts).repeat(lasts - firsts)).nonzero()[0]
+        best = peaks[peaks.searchsorted(firsts)]
+        place, slot = divmod(cells[best] // N_BINS, self.n_tried)
+        tried, whole = self.tried_features(), left[:, best] + right[:, best]
         return {
             "node": self.open_nodes[place],
-            "sums": left[:, best] + right[:, best],
-            "gain": gain[best],
-            "feature": tried[slot, place],
+            "sums": whole,
+            "gain": merit[best] - criterion.score(whole),
+            "feature": tried[slot, place % tried.shape[1]],
             # Halfway to the next occupied bin, which leaves a margin on both sides.
-            "bin": (bins[best] + bins.take(best + 1, mode="clip") - 1) // 2,
+            "bin": (cells[best] + gather(cells, best + 1) - 1) // 2 % N_BINS,
             "left_sums": left[:, best],
         }
 
@@ -159,13 +162,15 @@ def _renumbered(cells: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray
     """The distinct cells in ascending order and each cell's place among them, without sorting."""
     seen = np.zeros(n_cells, bool)
     seen[cells] = True
-    occupied = np.flatnonzero(seen)
+    occupied = seen.nonzero()[0]
     places = np.empty(n_cells, np.int32)
-    places[occupied] = np.arange(len(occupied))
-    return occupied.astype(np.int32), places.take(cells).astype(np.intp)
+    places[occupied] = np.arange(len(occupied), dtype=np.int32)
+    return occupied.astype(np.int32), gather(places, cells).astype(np.intp)
 
 
 def _runs(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal values starts, and its length."""
-    starts = np.flatnonzero(np.diff(ascending, prepend=-1))
-    return starts, np.diff(starts, append=len(ascending))
+    """Where each run of equal values starts, and where the next one does."""
+    changes = np.ones(len(ascending) + 1, bool)
+    changes[1:-1] = ascending[1:] != ascending[:-1]
+    borders = changes.nonzero()[0]
+    return borders[:-1], borders[1:]

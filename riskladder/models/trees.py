@@ -23,7 +23,9 @@ class Shape(NamedTuple):
         feature, left = self.feature.astype(np.intp), self.left.astype(np.intp)
         node = np.zeros(len(starts), np.intp)
         for _ in range(self.depth):
-            node = left.take(node) + (cells.take(starts + feature.take(node)) > self.threshold.take(node))
+            goes_right = gather(cells, starts + gather(feature, node)) > gather(self.threshold, node)
+            node = gather(left, node)
+            node += goes_right
         return node
 
     @property
@@ -40,12 +42,17 @@ class Tree(NamedTuple):
     gain: np.ndarray
 
     def outputs(self, matrix: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
-        return self.value.take(self.shape.leaf_of(matrix, rows), axis=0)
+        return gather(self.value, self.shape.leaf_of(matrix, rows))
 
     def gain_by_feature(self, n_features: int) -> np.ndarray:
         return np.bincount(self.shape.feature, self.gain, n_features)
 
 
+def gather(values: np.ndarray, places: np.ndarray, axis: int = 0) -> np.ndarray:
+    """Indexing for places that are known to be valid, at a third of the cost of checking them."""
+    return values.take(places, axis, mode="wrap")
+
+
 def as_shares(amounts: np.ndarray) -> np.ndarray:
     """Each amount's share of the sum along the last axis; 0 where that sum is 0."""
     sums = amounts.sum(axis=-1, keepdims=True)

@@ -1,13 +1,15 @@
-"""Jobs that explain what the tree models have learned."""
+"""Jobs that explain what the models have learned."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskladder.config import DEFAULT_CONFIG, Config
 from riskladder.functions.frames import small_frame
 from riskladder.models import explain, shapley
+from riskladder.models.ensemble import fit_ensemble
 from riskladder.models.fitting import fit_per_fold
-from riskladder.plans.training import source_sets, trained_model, training_set
+from riskladder.plans.common import trained_model, training_set
 from riskladder.sources.storage import output_folder, write_table
+from riskladder.sources.tables import matrix_examples
 
 
 def tree_importance(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -24,12 +26,24 @@ def tree_importance(spark: SparkSession, data_dir: str, config: Config = DEFAULT
     return small_frame(spark, rows, schema)
 
 
+def ensemble_importance(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Rank the features by their mean importance to the ensemble's members, with each member's own figure."""
+    model = fit_ensemble(training_set(spark, data_dir), config.base_models, config.ensemble)
+    columns = {f"{name}_importance": member.importance() for name, member in model.members.items()}
+    columns |= {"average_importance": model.importance(), "weighted_importance": model.importance(weighted=True)}
+    rows = [
+        (feature, *(figures[feature] for figures in columns.values()), rank)
+        for rank, (feature, _) in enumerate(model.top_features(len(model.feature_names)), start=1)
+    ]
+    return small_frame(spark, rows, f"feature string, {', '.join(f'{name} double' for name in columns)}, rank_no int")
+
+
 def tree_attributions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Break each boosted test score into Shapley values, and write them with their mean size per feature."""
     folder = output_folder(spark, output_dir, "tree_attributions")
-    model, test = trained_model(spark, data_dir, config.boosted), source_sets(spark, data_dir, "test")
+    model, test = trained_model(spark, data_dir, config.boosted), matrix_examples(spark, data_dir, "test")
     explained = shapley.attributions(model, explain.spread(test, test.count(), copies=model.n_rounds_kept))
     written = write_table(explained.withColumnRenamed("id", "sample_id"), f"{folder}/attributions")
     write_table(shapley.mean_absolute_contributions(written, model), f"{folder}/mean_absolute_contributions")
@@ -39,16 +53,16 @@ def tree_attributions(
 def permutation_importance(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Measure how far the forest's macro F1 falls when each feature is shuffled among the test rows."""
     model = trained_model(spark, data_dir, config.forest)
-    return explain.permutation_importance(model, source_sets(spark, data_dir, "test"))
+    return explain.permutation_importance(model, matrix_examples(spark, data_dir, "test"))
 
 
 def partial_dependence(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Show how the forest's mean probabilities over the test rows respond to each feature."""
     model = trained_model(spark, data_dir, config.forest)
-    return explain.partial_dependence(model, source_sets(spark, data_dir, "test"))
+    return explain.partial_dependence(model, matrix_examples(spark, data_dir, "test"))
 
 
 def local_surrogates(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Explain each of the forest's test predictions by a linear model of perturbed copies of the row."""
     model = trained_model(spark, data_dir, config.forest)
-    return explain.local_surrogates(model, source_sets(spark, data_dir, "test")).withColumnRenamed("id", "sample_id")
+    return explain.local_surrogates(model, matrix_examples(spark, data_dir, "test")).withColumnRenamed("id", "sample_id")

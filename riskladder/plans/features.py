@@ -7,9 +7,9 @@ from riskladder.domain import CATEGORICAL_FEATURES, FEATURES, MATRIX_FEATURES, N
 from riskladder.functions.frames import small_frame
 from riskladder.operators import encoding, preprocessing, selection
 from riskladder.operators.encoding import Encoder
-from riskladder.operators.preprocessing import Preprocessor
 from riskladder.operators.scaling import Scaler
-from riskladder.sources.storage import output_folder, staged
+from riskladder.plans.common import fit_saved_preprocessor
+from riskladder.sources.storage import output_folder
 from riskladder.sources.tables import labelled_applications, labelled_samples, read_table
 
 _RANKING_SCHEMA = "feature string, feature_no int, score double, rank_no int, selected boolean"
@@ -20,6 +20,11 @@ def scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocessing.scoring_matrix(read_table(spark, data_dir, "applications"), "application_id", FEATURES)
 
 
+def scale_standard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Scale the numeric features to mean 0 and population standard deviation 1 and save those figures."""
+    return _scale(spark, data_dir, "standard", output_folder(spark, output_dir, "scale_standard"))
+
+
 def scale_minmax(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scale the numeric features to [0, 1] and save their extremes."""
     return _scale(spark, data_dir, "minmax", output_folder(spark, output_dir, "scale_minmax"))
@@ -97,15 +102,6 @@ def preprocess_new_applications(
     return preprocessor.transform(feed, "event_id", "application_id").dropDuplicates(["event_id"])
 
 
-def fit_saved_preprocessor(
-    spark: SparkSession, data_dir: str, folder: str, config: Config
-) -> tuple[DataFrame, Preprocessor]:
-    """The labelled applications, and a preprocessor that was fitted on them, saved and loaded again."""
-    labelled = staged(labelled_applications(spark, data_dir))
-    Preprocessor(config.preprocessing).fit(labelled, "application_id", FEATURES, "risk_class").save(spark, folder)
-    return labelled, Preprocessor.load(spark, folder)
-
-
 def _scale(spark: SparkSession, data_dir: str, method: str, folder: str) -> DataFrame:
     numbers = read_table(spark, data_dir, "applications").selectExpr("application_id", *NUMERIC_FEATURES)
     scaler = Scaler.fit(numbers, NUMERIC_FEATURES, method)

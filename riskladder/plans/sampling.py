@@ -51,7 +51,7 @@ def background_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oversample_random(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Balance the classes by repeating random rows, and write the balanced set."""
-    counted = checkpointed(resampling.with_copies(_examples(spark, data_dir)))
+    counted = checkpointed(resampling.with_copies(matrix_examples(spark, data_dir)))
     balanced = resampling.repeated(counted).selectExpr("base_id AS sample_id", "label AS risk_class", "features")
     write_table(balanced, f"{output_folder(spark, output_dir, 'oversample_random')}/balanced")
     return counted.selectExpr(*_SAMPLE, "target_size", "copies")
@@ -59,7 +59,7 @@ def oversample_random(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def undersample_random(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Balance the classes by keeping a random part of the larger ones, and write the kept rows."""
-    marked = resampling.undersample(_examples(spark, data_dir))
+    marked = resampling.undersample(matrix_examples(spark, data_dir))
     balanced = marked.where("kept").selectExpr(*_SAMPLE, "features")
     write_table(balanced, f"{output_folder(spark, output_dir, 'undersample_random')}/balanced")
     return marked.selectExpr(*_SAMPLE, "target_size", "kept")
@@ -77,23 +77,23 @@ def class_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_smote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance the classes with synthetic rows between near classmates."""
-    return resampling.smote(_examples(spark, data_dir)).selectExpr(*_BALANCED_SET)
+    return resampling.smote(matrix_examples(spark, data_dir)).selectExpr(*_BALANCED_SET)
 
 
 def resample_adasyn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add synthetic rows to the smaller classes, most of them where other classes are near."""
-    return resampling.adasyn(_examples(spark, data_dir)).selectExpr(*_BALANCED_SET)
+    return resampling.adasyn(matrix_examples(spark, data_dir)).selectExpr(*_BALANCED_SET)
 
 
 def resample_smote_enn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Balance with synthetic rows, then keep and write those rows whose neighbours agree with their class."""
-    marked = resampling.edit_by_neighbours(resampling.smote(_examples(spark, data_dir)))
+    marked = resampling.edit_by_neighbours(resampling.smote(matrix_examples(spark, data_dir)))
     return _write_kept(marked, output_folder(spark, output_dir, "resample_smote_enn"))
 
 
 def resample_smote_tomek(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Balance with synthetic rows, then keep and write all but the mutually nearest pairs of different classes."""
-    marked = resampling.cut_tomek_links(resampling.smote(_examples(spark, data_dir)))
+    marked = resampling.cut_tomek_links(resampling.smote(matrix_examples(spark, data_dir)))
     return _write_kept(marked, output_folder(spark, output_dir, "resample_smote_tomek"))
 
 
@@ -102,12 +102,8 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpointed(labelled_applications(spark, data_dir).selectExpr("application_id", "risk_class"))
 
 
-def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matrix_examples(spark, data_dir).drop("source_set")
-
-
 def _classmates(spark: SparkSession, data_dir: str, reach: float) -> DataFrame:
-    found = neighbours.nearest_neighbours(_examples(spark, data_dir), resampling.SMOTE_NEIGHBOURS, True, reach)
+    found = neighbours.nearest_neighbours(matrix_examples(spark, data_dir), resampling.SMOTE_NEIGHBOURS, True, reach)
     return found.selectExpr("id AS sample_id", "neighbour_no", "label AS risk_class", "neighbour_id", "distance")
 
 

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskladder.config import DEFAULT_CONFIG, SHORT_SEARCH_CONFIG, Config, LogisticSettings, ModelSettings
+from riskladder.config import DEFAULT_CONFIG, SHORT_SEARCH_CONFIG, Config, LogisticSettings
 from riskladder.domain import MATRIX_FEATURES
 from riskladder.functions.frames import small_frame
 from riskladder.functions.sql import argmax, array
@@ -16,6 +16,7 @@ from riskladder.models.fitting import fit
 from riskladder.models.logistic import with_cost_weights
 from riskladder.models.store import saved_copy
 from riskladder.models.training_set import TrainingSet
+from riskladder.plans.common import trained_model, training_set
 from riskladder.sources.storage import checkpointed, output_folder
 from riskladder.sources.tables import matrix_examples
 
@@ -61,7 +62,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, config: Config = D
 
 def cost_weighted_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a multinomial logistic model in which costly classes count more, and predict the test rows."""
-    model = fit(TrainingSet(with_cost_weights(source_sets(spark, data_dir, "train")), MATRIX_FEATURES), COST_WEIGHTED)
+    model = fit(TrainingSet(with_cost_weights(matrix_examples(spark, data_dir, "train")), MATRIX_FEATURES), COST_WEIGHTED)
     return _predict_test(spark, data_dir, model, output_folder(spark, output_dir, "cost_weighted_classifier"))
 
 
@@ -91,14 +92,14 @@ def forest_classifier(
 def forest_out_of_bag(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Judge each training row by the trees that never saw it, which estimates accuracy without a test set."""
     model = trained_model(spark, data_dir, config.forest)
-    judged = model.out_of_bag(source_sets(spark, data_dir, "train"))
+    judged = model.out_of_bag(matrix_examples(spark, data_dir, "train"))
     judged = checkpointed(judged.selectExpr(*_JUDGED, "n_trees", "y_pred"))
     return judged.withColumn("oob_accuracy", judged.selectExpr("avg(double(y_pred = y_true))").scalar())
 
 
 def forest_tree_votes(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Give each tree's class for every test row, and how far the trees agree."""
-    votes = trained_model(spark, data_dir, config.forest).with_tree_votes(source_sets(spark, data_dir, "test"))
+    votes = trained_model(spark, data_dir, config.forest).with_tree_votes(matrix_examples(spark, data_dir, "test"))
     return votes.selectExpr(*_JUDGED, "tree_votes", "majority_class", "agreement")
 
 
@@ -107,9 +108,20 @@ def voting_ensemble(
 ) -> DataFrame:
     """Train and save the soft vote of the base models and predict the test rows, with each member's view."""
     model = _ensemble(spark, data_dir, config, "soft_vote")
-    views = [f"p_{name}" for name in model.members]
-    votes = f"{array(map(argmax, views))} AS member_votes"
-    return _predict_test(spark, data_dir, model, output_folder(spark, output_dir, "voting_ensemble"), *views, votes)
+    folder = output_folder(spark, output_dir, "voting_ensemble")
+    return _predict_test(spark, data_dir, model, folder, *(f"p_{name}" for name in model.members), _member_votes(model))
+
+
+def hard_voting_ensemble(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
+    """Train and save the majority vote of the base models and predict the test rows, with each member's vote.
+
+    The probabilities are the shares of the votes.
+    """
+    model = _ensemble(spark, data_dir, config, "hard_vote")
+    folder = output_folder(spark, output_dir, "hard_voting_ensemble")
+    return _predict_test(spark, data_dir, model, folder, _member_votes(model))
 
 
 def stacking_ensemble(
@@ -134,7 +146,7 @@ def stacking_weights(spark: SparkSession, data_dir: str, config: Config = DEFAUL
 
 def cross_validate_models(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Cross-validate the base models and their ensemble on the training and validation rows together."""
-    pool = source_sets(spark, data_dir, "train", "validation")
+    pool = matrix_examples(spark, data_dir, "train", "validation")
     folded = TrainingSet.of(pool, MATRIX_FEATURES, n_folds=config.cv_folds or config.search.n_folds)
     return cross_validate(folded, config.base_models, config.ensemble if "ensemble" in config.models else None)
 
@@ -160,40 +172,27 @@ def tune_forest(
     return _tune(spark, data_dir, output_dir, config, "forest").drop("best_round")
 
 
-def source_sets(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    """The examples that were delivered in the named sets."""
-    examples = matrix_examples(spark, data_dir)
-    return examples.where(examples.source_set.isin(*names)).drop("source_set")
-
-
-def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
-    """The 'train' examples, and the 'validation' examples for early stopping."""
-    train, validation = (source_sets(spark, data_dir, name) for name in ("train", "validation"))
-    return TrainingSet.of(train, MATRIX_FEATURES, validation)
-
-
-def trained_model(spark: SparkSession, data_dir: str, settings: ModelSettings) -> Classifier:
-    return fit(training_set(spark, data_dir), settings)
-
-
 def _ensemble(spark: SparkSession, data_dir: str, config: Config, method: str) -> EnsembleModel:
     return fit_ensemble(training_set(spark, data_dir), config.base_models, replace(config.ensemble, method=method))
 
 
+def _member_votes(model: EnsembleModel) -> str:
+    return array(argmax(f"p_{name}") for name in model.members) + " AS member_votes"
+
+
 def _predict_test(spark: SparkSession, data_dir: str, model: Classifier, folder: str, *extra: str) -> DataFrame:
-    predicted = saved_copy(spark, model, f"{folder}/model").predict(source_sets(spark, data_dir, "test"))
+    predicted = saved_copy(spark, model, f"{folder}/model").predict(matrix_examples(spark, data_dir, "test"))
     return predicted.selectExpr(*_JUDGED, *extra, "probabilities", "y_pred")
 
 
 def _tune(spark: SparkSession, data_dir: str, output_dir: str | None, config: Config, name: str) -> DataFrame:
-    train = source_sets(spark, data_dir, "train")
+    train = matrix_examples(spark, data_dir, "train")
     folded = TrainingSet.of(train, MATRIX_FEATURES, n_folds=config.search.n_folds, seed=config.search.seed)
     search = tuning.tune(folded, getattr(config, name), config.search)
     search.save(spark, f"{output_folder(spark, output_dir, f'tune_{name}')}/best_settings.json", name)
-    rows = [
-        (t.number, *tuning.searched_settings(t.settings).values(), t.best_round, t.fold_scores, t.cv_score, is_best)
-        for t in search.trials
-        for is_best in [t is search.best]
-    ]
+    rows = []
+    for trial in search.trials:
+        tried = tuning.searched_settings(trial.settings).values()
+        rows.append((trial.number, *tried, trial.best_round, trial.fold_scores, trial.cv_score, trial is search.best))
     results = "best_round int, fold_scores array<double>, cv_score double, is_best boolean"
     return small_frame(spark, rows, f"trial_no int, {_SEARCHED_COLUMNS[name]}, {results}")

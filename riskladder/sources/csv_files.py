@@ -1,4 +1,4 @@
-"""CSV folders with headers that load back to exactly the values that were written."""
+"""CSV folders with headers that load back to the values that were written. Empty text reads as null."""
 
 from pyspark.sql import DataFrame, SparkSession
 

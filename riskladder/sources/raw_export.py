@@ -10,7 +10,7 @@ from riskladder.functions.frames import union_all
 from riskladder.functions.sql import literal
 from riskladder.session import concurrently
 from riskladder.sources.csv_files import read_csv, write_csv
-from riskladder.sources.storage import exists, read_json, write_json, write_table
+from riskladder.sources.storage import exists, read_json, staged, write_json, write_table
 from riskladder.sources.tables import FEATURE_TYPES
 
 # The header of a delivery numbers its columns; these are the features that they stand for.
@@ -28,6 +28,12 @@ _PADDING = literal(" \r")
 _WHOLE_NUMBER = literal(r"\A-?[0-9]{1,18}\z")
 
 
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered text files in the shape of the ``export_lines`` table. Staging the lines fixes their ids."""
+    lines = spark.read.text(path, lineSep="\n")
+    return staged(lines.selectExpr("monotonically_increasing_id() AS line_id", "_metadata.file_name", "value AS line_text"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Give every line a ``status`` and, where that is 'ok', its named and typed fields."""
     cut = lines.selectExpr("line_id", "file_name", "line_text", "split(line_text, ',') AS fields")
@@ -77,7 +83,8 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def read_accepted(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the written CSV folders: 'features', 'outcomes' or 'combined'."""
-    return read_csv(spark, f"{folder}/{name}", _schema(CSV_FOLDERS[name]))
+    rows = read_csv(spark, f"{folder}/{name}", _schema(CSV_FOLDERS[name]))
+    return rows.fillna({"file_name": ""}) if "file_name" in rows.columns else rows
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from riskladder.functions.sql import literal
 
 _STRICT_JSON = literal({"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-_END_MARK = literal(', "ended": true}')
+_OPENING, _CLOSING = literal('{"documents": ['), literal('], "ended": true}')
 
 
 def read_metrics(saved_models: DataFrame, metrics: Collection[str]) -> DataFrame:
@@ -17,13 +17,14 @@ def read_metrics(saved_models: DataFrame, metrics: Collection[str]) -> DataFrame
     number counts as 0.
     """
     members = ", ".join(f"{name}: variant" for name in metrics)
-    schema = f"document struct<{members}>, ended boolean"
+    schema = f"documents array<struct<{members}>>, ended boolean"
     # The parser stops after the first value and forgives what follows. Inside an envelope it has to get
-    # past the end of the document to reach the mark.
-    envelope = f"""concat('{{"document": ', results_json, {_END_MARK})"""
+    # past the end of the document to reach the closing mark.
+    envelope = f"concat({_OPENING}, results_json, {_CLOSING})"
+    document = "get(parsed.documents, 0)"
     parsed = saved_models.selectExpr("*", f"from_json({envelope}, '{schema}', {_STRICT_JSON}) AS parsed")
     return parsed.selectExpr(
         "* EXCEPT (parsed)",
-        "parsed.document IS NOT NULL AND parsed.ended IS NOT NULL AS is_readable",
-        *(f"coalesce(try_cast(to_json(parsed.document.{name}) AS double), 0D) AS {name}" for name in metrics),
+        f"{document} IS NOT NULL AND size(parsed.documents) = 1 AND parsed.ended IS NOT NULL AS is_readable",
+        *(f"coalesce(try_cast(to_json({document}.{name}) AS double), 0D) AS {name}" for name in metrics),
     )

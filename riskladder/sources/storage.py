@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 50_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +47,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def ready_to_join(frame: DataFrame) -> DataFrame:
+    """Compute a narrow table for later joins: as a broadcast if it proves small, else as a checkpoint."""
+    rows = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(rows) > MAX_BROADCAST_ROWS:
+        return checkpointed(frame)
+    return frame.sparkSession.createDataFrame(rows, frame.schema).hint("broadcast")
+
+
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier one and return it as read back."""
     frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)

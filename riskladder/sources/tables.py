@@ -1,6 +1,7 @@
 """The input tables, their declared schemas, and the row sets that several jobs start from.
 
-A data folder holds each table as ``<name>.parquet``, which is one file or a folder of files.
+A data folder holds each table as ``<name>.parquet`` or, if it has no list columns, as ``<name>.csv`` with a
+header. Either is one file or a folder of files.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,9 @@ from riskladder.domain import (
     RECOMMENDATIONS,
 )
 from riskladder.functions.frames import small_frame
-from riskladder.functions.sql import array, is_class, is_finite, quoted
+from riskladder.functions.sql import array, is_class, is_finite, literal, quoted
+from riskladder.sources.csv_files import read_csv
+from riskladder.sources.storage import exists
 
 FEATURE_TYPES = {name: "bigint" if name in NUMERIC_FEATURES else "string" for name in FEATURES}
 _FEATURE_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())
@@ -49,12 +52,14 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, extension: str = "parquet") -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.{extension}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, read against its declared schema."""
+    if _is_csv(spark, data_dir, name):
+        return read_csv(spark, table_path(data_dir, name, "csv"), SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -68,6 +73,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The columns that a table's files really have, whatever is declared."""
+    if _is_csv(spark, data_dir, name):
+        return spark.read.csv(table_path(data_dir, name, "csv"), header=True).columns
     return spark.read.parquet(table_path(data_dir, name)).columns
 
 
@@ -108,6 +115,13 @@ def as_examples(frame: DataFrame, key: str, label: str, features: Sequence[str],
     return frame.selectExpr(f"bigint({key}) AS id", f"int({label}) AS label", f"{values} AS features", *keep)
 
 
-def matrix_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled rows of the numeric training set as examples, with their ``source_set``."""
-    return as_examples(labelled_samples(spark, data_dir), "sample_id", "risk_class", MATRIX_FEATURES, "source_set")
+def matrix_examples(spark: SparkSession, data_dir: str, *source_sets: str) -> DataFrame:
+    """The labelled rows of the numeric training set as examples: those delivered in the named sets, or all."""
+    samples = labelled_samples(spark, data_dir)
+    if source_sets:
+        samples = samples.where(f"source_set IN ({', '.join(map(literal, source_sets))})")
+    return as_examples(samples, "sample_id", "risk_class", MATRIX_FEATURES)
+
+
+def _is_csv(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return not exists(spark, table_path(data_dir, name)) and exists(spark, table_path(data_dir, name, "csv"))
