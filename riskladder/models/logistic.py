@@ -18,8 +18,8 @@ from riskladder.models.base import Classifier
 from riskladder.models.training_set import TrainingSet
 from riskladder.session import concurrently
 
-# MLlib stops once the gradient is this small relative to the objective.
-_TOLERANCE = 1e-4
+# MLlib stops once the gradient is this small relative to the objective, which is flatter for many classes.
+_TOLERANCES = {"binomial": 1e-4, "multinomial": 1e-6}
 
 
 @dataclass(frozen=True)
@@ -101,13 +101,14 @@ def _solve(training: TrainingSet, settings: LogisticSettings, held_out: int | No
     )
     # MLlib penalises against the mean loss where ``inverse_strength`` refers to the summed loss.
     summed_weight = sum(factors[c] * weights[c] for c in sizes)
+    family = "multinomial" if positive is None else "binomial"
     fitted = LogisticRegression(
-        family="multinomial" if positive is None else "binomial",
+        family=family,
         regParam=float(1 / (settings.inverse_strength * summed_weight)),
         elasticNetParam={"l1": 1.0, "l2": 0.0, "elasticnet": settings.l1_share}[settings.penalty],
         standardization=False,
         weightCol="weight",
         maxIter=settings.max_iterations,
-        tol=_TOLERANCE,
+        tol=_TOLERANCES[family],
     ).fit(problem)
     return np.column_stack([fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()])

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from riskladder.config import BoostedSettings, ForestSettings
+from riskladder.functions.sql import literal
 from riskladder.models import shards
 from riskladder.models.boosting import fit_boosted, raw_scores
 from riskladder.models.fitting import fit, fit_per_fold
@@ -17,9 +18,18 @@ from tests.model_data import NAMES, QUICK, TEST, TRAIN, VALIDATION
 
 MATRIX, LABELS = TRAIN
 IDS = np.arange(len(LABELS))
+ROW_WEIGHTS = np.where(LABELS == 4, 20, 0.5 + IDS % 3)
 both_kinds = pytest.mark.parametrize("kind", ["forest", "boosted"])
 
 
+@pytest.fixture(scope="module", params=["plain", "weighted"])
+def rows_and_weights(request, spark, training):
+    if request.param == "plain":
+        return training, np.ones(len(IDS))
+    examples = examples_frame(spark, *TRAIN).selectExpr("*", f"{literal(ROW_WEIGHTS)}[int(id)] AS weight")
+    return TrainingSet(examples, NAMES), ROW_WEIGHTS
+
+
 def rows_by_node(tree, rows):
     """Walk a tree the plain way and yield each node with the rows that reach it."""
     waiting = [(0, rows)]
@@ -51,10 +61,11 @@ def assert_same_trees(first, second):
 
 
 @pytest.mark.parametrize("class_weight", ["none", "balanced", "balanced_subsample"])
-def test_forest_trees_take_the_best_gini_splits_of_their_samples(training, class_weight):
+def test_forest_trees_take_the_best_gini_splits_of_their_samples(rows_and_weights, class_weight):
+    training, row_weights = rows_and_weights
     settings = ForestSettings(2, 4, min_split_rows=40, min_leaf_rows=9, features_per_split="all", class_weight=class_weight)
     for number, tree in enumerate(fit_forest(training, settings).trees):
-        drawn = times_drawn(IDS, settings.seed, number, True).astype(float)
+        drawn = times_drawn(IDS, settings.seed, number, True) * row_weights
         sizes = {"none": np.ones(5), "balanced": np.bincount(LABELS)}.get(class_weight, np.bincount(LABELS, drawn))
         weights = drawn * (sizes.mean() / sizes)[LABELS]
 
@@ -95,14 +106,15 @@ def test_tree_votes_come_in_tree_order_with_their_majority(spark, trained):
 
 
 @pytest.mark.parametrize("overlap", [True, False])
-def test_boosted_leaves_are_exact_newton_steps_and_last_splits_are_the_best(training, overlap):
+def test_boosted_leaves_are_exact_newton_steps_and_last_splits_are_the_best(rows_and_weights, overlap):
+    training, row_weights = rows_and_weights
     settings = BoostedSettings(3, 0.5, 6, 1, 1, l1_penalty=0.5, l2_penalty=2, min_child_weight=3, patience=None)
     trees = fit_boosted(training, replace(settings, overlap_rounds=overlap)).trees
     assert len(trees) == 30
     for number in (0, 7, 29):
         tree, c = trees[number], number % 5
         p = softmax(raw_scores(trees[: number - c], MATRIX))[c]
-        slope, curvature = p - (LABELS == c), 2 * p * (1 - p)
+        slope, curvature = row_weights * (p - (LABELS == c)), row_weights * 2 * p * (1 - p)
 
         def step(rows, slope=slope, curvature=curvature):
             return -np.sign(slope[rows].sum()) * max(abs(slope[rows].sum()) - 0.5, 0) / (curvature[rows].sum() + 2)
