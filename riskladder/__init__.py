@@ -1,10 +1,3 @@
 """Graded credit risk analytics on Spark: from raw loan applications to evaluated five-class models."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# The few functions that run inside tasks travel with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

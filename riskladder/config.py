@@ -7,7 +7,7 @@ from dataclasses import dataclass, fields, is_dataclass, replace
 from pathlib import Path
 from typing import Any, TypeVar
 
-from riskladder.domain import N_CLASSES, SEED
+from riskladder.domain import COST_MATRIX, N_CLASSES, SEED
 from riskladder.errors import require, require_choice
 
 BASE_MODELS = ("logistic", "boosted", "forest")
@@ -115,7 +115,10 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class BandingSettings:
+    """Deep trees nearly memorise the outcomes. With ``out_of_bag`` a row is judged by the trees that never saw it."""
+
     method: str = "probability"
+    out_of_bag: bool = False
     forest: ForestSettings = ForestSettings(max_depth=16, min_split_rows=2, min_leaf_rows=1)
 
     def __post_init__(self) -> None:
@@ -168,9 +171,11 @@ class Config:
     ensemble: EnsembleSettings = EnsembleSettings()
     search: SearchSettings = SearchSettings()
     cv_folds: int = 0
+    cost_matrix: tuple[tuple[int, ...], ...] = COST_MATRIX
 
     def __post_init__(self) -> None:
         require_choice("resampling", self.resampling, RESAMPLINGS)
+        require([len(row) for row in self.cost_matrix] == [N_CLASSES] * N_CLASSES, "the cost matrix must be 5 by 5")
         for name in self.models:
             require_choice("model", name, MODELS)
 
@@ -199,7 +204,9 @@ def with_changes(settings: Settings, changes: Mapping[str, Any]) -> Settings:
     for name, value in changes.items():
         require_choice("setting", name, [field.name for field in fields(settings)])
         current = getattr(settings, name)
-        if is_dataclass(current):
-            value = with_changes(current, value)
-        updates[name] = tuple(value) if isinstance(value, list) else value
+        updates[name] = with_changes(current, value) if is_dataclass(current) else _frozen(value)
     return replace(settings, **updates)
+
+
+def _frozen(value: Any) -> Any:
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value

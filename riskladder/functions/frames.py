@@ -1,6 +1,6 @@
 """Short forms of DataFrame steps that most operators take."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -17,14 +17,16 @@ def aggregate(frame: DataFrame, by: Sequence[str], *aggregates: str) -> DataFram
     return frame.groupBy(*map(F.expr, by)).agg(*map(F.expr, aggregates))
 
 
-def stacked(frame: DataFrame, features: Sequence[str], value: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and feature: the columns to ``keep``, ``feature`` and its ``value``.
+def stacked(
+    frame: DataFrame, features: Sequence[str], value: str, keep: Sequence[str] = (), only: Container[str] | None = None
+) -> DataFrame:
+    """One row per input row and feature, or ``only`` some: the columns to ``keep``, ``feature`` and its ``value``.
 
     Numbers of different types become doubles.
     """
-    same_type = len({frame.schema[name].dataType for name in features}) == 1
-    pairs = ", ".join(f"{literal(name)}, {'' if same_type else 'double'}({quoted(name)})" for name in features)
-    return frame.selectExpr(*keep, f"stack({len(features)}, {pairs}) AS (feature, {value})")
+    cast = "" if len({frame.schema[name].dataType for name in features}) == 1 else "double"
+    pairs = [f"{literal(name)}, {cast}({quoted(name)})" for name in features if only is None or name in only]
+    return frame.selectExpr(*keep, f"stack({len(pairs)}, {', '.join(pairs)}) AS (feature, {value})")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

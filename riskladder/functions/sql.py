@@ -12,6 +12,8 @@ from numbers import Integral
 from riskladder.domain import DECIMALS, N_CLASSES
 
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ .-]*")
+_DECIMAL_SCALE = 10.0**DECIMALS
+_PAST_HALF = math.nextafter(1.0, 2.0)
 
 
 def quoted(name: str) -> str:
@@ -67,7 +69,13 @@ def cuts_below(value: str, cuts: Iterable[float]) -> str:
 
 
 def rounded(value: str) -> str:
-    return f"round({value}, {DECIMALS})"
+    """A double at the decimals of comparison, halves away from zero, without ``round``'s detour through text."""
+    return f"(rint(({value}) * {literal(_DECIMAL_SCALE)} * {literal(_PAST_HALF)}) / {literal(_DECIMAL_SCALE)} + 0D)"
+
+
+def rounded_number(value: float) -> float:
+    """What ``rounded`` gives for a constant."""
+    return round(value * _DECIMAL_SCALE * _PAST_HALF) / _DECIMAL_SCALE
 
 
 def ratio_or_zero(numerator: str, denominator: str) -> str:

@@ -7,11 +7,12 @@ from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskladder.functions.arrow import to_lists, to_matrix
 from riskladder.functions.sql import argmax
+from riskladder.session import ship_package
 
 
 class Classifier(ABC):
@@ -45,11 +46,14 @@ class Classifier(ABC):
         }
 
 
-def per_row(function: Callable[[np.ndarray], np.ndarray], element_type: str = "double") -> Column:
-    """An array column made by applying a matrix-to-matrix function to Arrow batches of ``features``."""
+def with_outputs(
+    frame: DataFrame, name: str, function: Callable[[np.ndarray], np.ndarray], element_type: str = "double"
+) -> DataFrame:
+    """Add an array column by applying a matrix-to-matrix function to Arrow batches of ``features``."""
+    ship_package(frame.sparkSession)
 
     @F.arrow_udf(f"array<{element_type}>")
     def apply_to_batch(features: pa.Array) -> pa.Array:
         return to_lists(function(to_matrix(features)))
 
-    return apply_to_batch("features")
+    return frame.withColumn(name, apply_to_batch("features"))

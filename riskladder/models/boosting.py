@@ -8,7 +8,6 @@ its last splits and all its leaf values come from the exact gradients of the rou
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -17,11 +16,11 @@ from pyspark.sql import DataFrame
 from riskladder.config import BoostedSettings
 from riskladder.domain import CLASSES, N_CLASSES
 from riskladder.functions.draws import uniform_array
-from riskladder.models.base import Classifier, per_row
+from riskladder.models.base import Classifier, with_outputs
 from riskladder.models.growth import Histogram, Level, Sapling, merged, with_real_thresholds
 from riskladder.models.shards import Shard, Shards, trains_on
-from riskladder.models.training_set import VALIDATION, TrainingSet
-from riskladder.models.trees import Tree, as_shares
+from riskladder.models.training_set import N_BINS, VALIDATION, TrainingSet
+from riskladder.models.trees import Tree, as_shares, gather
 
 # Gradients are rounded to multiples of this. Their sums are then exact, and the trees the same, in any order.
 _GRAIN = 2.0**-20
@@ -31,6 +30,9 @@ _ROUNDS_PER_UPDATE = 4
 
 _LOSSES = (-1, -1)
 
+# One row of raw scores per class, or 0 before the first round.
+Scores = np.ndarray | float
+
 
 @dataclass(frozen=True, eq=False)
 class BoostedModel(Classifier):
@@ -52,7 +54,7 @@ class BoostedModel(Classifier):
 
     def with_probabilities(self, frame: DataFrame, name: str = "probabilities") -> DataFrame:
         trees = self.trees
-        return frame.withColumn(name, per_row(lambda rows: _softmax(raw_scores(trees, rows)).T))
+        return with_outputs(frame, name, lambda rows: _softmax(raw_scores(trees, rows)).T)
 
     def importance(self) -> dict[str, float]:
         """Each feature's share of the gain of all splits."""
@@ -63,7 +65,7 @@ class BoostedModel(Classifier):
         return {**super().info(), "n_rounds_kept": self.n_rounds_kept}
 
 
-def raw_scores(trees: Sequence[Tree], matrix: np.ndarray, start: np.ndarray | float = 0.0) -> np.ndarray:
+def raw_scores(trees: Sequence[Tree], matrix: np.ndarray, start: Scores = 0.0) -> np.ndarray:
     """The sums of the trees' outputs, with one row per class."""
     scores = np.zeros((N_CLASSES, len(matrix))) + start
     for number, tree in enumerate(trees):
@@ -125,20 +127,20 @@ class _Step(NamedTuple):
     watched: int
     row_share: float
 
-    def measure(self, shard: Shard, stored: np.ndarray | float, classes: list[int]) -> Iterator[tuple[tuple, Histogram]]:
+    def measure(self, shard: Shard, stored: Scores, classes: list[int]) -> Iterator[tuple[tuple, Histogram]]:
         probabilities = _softmax(raw_scores(self.new_trees, shard["bins"], stored))
-        trains = trains_on(shard, self.held_out)
+        trains, columns = trains_on(shard, self.held_out), np.ascontiguousarray(shard["bins"].T)
         if 0 in classes:
             yield _LOSSES, _loss_sums(shard, probabilities, [trains, shard["fold"] == self.watched])
         for c in classes:
             slope = np.rint((probabilities[c] - (shard["label"] == c)) / _GRAIN)
             # Twice the diagonal of the Hessian bounds it, so the steps of all classes can be taken at once.
             curvature = np.rint(2 * probabilities[c] * (1 - probabilities[c]) / _GRAIN).clip(min=1)
-            tally = partial(_tally, np.stack([slope, curvature]) * (_GRAIN * shard["weight"]))
+            derivatives = (slope + 1j * curvature) * (_GRAIN * shard["weight"])
             for key, level in self.levels.items():
                 if key[1] == c:
                     rows = np.flatnonzero(trains & (uniform_array(shard["id"], "rows", *level.draw) < self.row_share))
-                    yield key, level.histogram(shard["bins"], rows, tally)
+                    yield key, _histogram(level, level.place_of(shard["bins"], rows), rows, columns, derivatives)
 
     def decide(self, key: tuple[int, int], histogram: Histogram) -> dict[str, np.ndarray] | list[float | None]:
         if key == _LOSSES:
@@ -191,7 +193,7 @@ class _Booster:
             for number, saplings in self.growing.items()
             for c, shape in enumerate(sapling.shape for sapling in saplings)
         }
-        new_trees = self.trees[self.n_stored :]
+        new_trees = [tree.for_prediction() for tree in self.trees[self.n_stored :]]
         return _Step(new_trees, levels, self.criterion, self.held_out, self.watched, settings.row_share)
 
     def take(self, results: dict) -> None:
@@ -234,14 +236,23 @@ def _store_scores(shards: Shards, new_trees: dict[int, list[Tree]], lanes: list[
     def add_trees(shard: Shard) -> Shard:
         stored = shard.get("scores", {})
         own = (fit for fit in new_trees if shard["lane"] in lanes[fit])
-        return {**shard, "scores": {fit: raw_scores(new_trees[fit], shard["bins"], stored.get(fit, 0.0)) for fit in own}}
+        scores = {fit: raw_scores(new_trees[fit], shard["bins"], stored.get(fit, 0.0)) for fit in own}
+        return {**shard, "scores": scores}
 
     shards.update(add_trees)
 
 
-def _tally(derivatives: np.ndarray, rows: np.ndarray, cells: np.ndarray, n_cells: int) -> np.ndarray:
-    per_cell = (np.concatenate([amounts[rows]] * len(cells)) for amounts in derivatives)
-    return np.array([np.bincount(cells.ravel(), amounts, n_cells) for amounts in per_cell], float)
+def _histogram(
+    level: Level, place: np.ndarray, rows: np.ndarray, columns: np.ndarray, derivatives: np.ndarray
+) -> Histogram:
+    """The two derivatives of a row are the parts of one complex number, so that one addition sums both."""
+    tried = level.tried_features()[:, 0]
+    starts, amounts = place * (len(tried) * N_BINS), gather(derivatives, rows)
+    sums = np.zeros(len(level.open_nodes) * len(tried) * N_BINS, complex)
+    for slot, feature in enumerate(tried):
+        np.add.at(sums[slot * N_BINS :], starts + gather(columns[feature], rows), amounts)
+    occupied = np.flatnonzero(sums.imag > 0)
+    return occupied.astype(np.int32), np.stack([sums.real[occupied], sums.imag[occupied]])
 
 
 def _loss_sums(shard: Shard, probabilities: np.ndarray, parts: list[np.ndarray]) -> Histogram:

@@ -19,11 +19,12 @@ from riskladder.domain import CLASSES, N_CLASSES
 from riskladder.functions.arrow import to_lists, to_matrix
 from riskladder.functions.draws import uniform_array
 from riskladder.functions.sql import argmax, array
-from riskladder.models.base import Classifier, per_row
+from riskladder.models.base import Classifier, with_outputs
 from riskladder.models.growth import Histogram, Level, Sapling, merged, with_real_thresholds
 from riskladder.models.shards import Shard, Shards, trains_on
 from riskladder.models.training_set import TrainingSet
 from riskladder.models.trees import Tree, as_shares, gather
+from riskladder.session import ship_package
 
 _NO_WEIGHT = 1e-12
 _POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(8)])
@@ -38,22 +39,26 @@ class ForestModel(Classifier):
     trees: list[Tree]
 
     def with_probabilities(self, frame: DataFrame, name: str = "probabilities") -> DataFrame:
-        trees = self.trees
-        return frame.withColumn(name, per_row(lambda rows: _probabilities(sum(tree.outputs(rows) for tree in trees))))
+        trees = self._light_trees()
+        return with_outputs(frame, name, lambda rows: _probabilities(sum(tree.outputs(rows) for tree in trees)))
 
     def with_tree_votes(self, frame: DataFrame) -> DataFrame:
         """Add every tree's class, the ``majority_class`` (the lowest on ties) and its share of the votes."""
-        trees = self.trees
-        votes = per_row(lambda rows: np.int32([tree.outputs(rows).argmax(axis=1) for tree in trees]).T, "int")
+        trees = self._light_trees()
+
+        def votes(rows: np.ndarray) -> np.ndarray:
+            return np.int32([tree.outputs(rows).argmax(axis=1) for tree in trees]).T
+
         tally = array(f"{len(trees)} - size(array_remove(tree_votes, {c}))" for c in CLASSES)
-        counted = frame.withColumn("tree_votes", votes).selectExpr("*", f"{tally} AS tally")
+        counted = with_outputs(frame, "tree_votes", votes, "int").selectExpr("*", f"{tally} AS tally")
         return counted.selectExpr(
             "* EXCEPT (tally)", f"{argmax('tally')} AS majority_class", f"array_max(tally) / {len(trees)} AS agreement"
         )
 
     def out_of_bag(self, training_rows: DataFrame) -> DataFrame:
-        """Add ``y_pred`` by the ``n_trees`` trees whose sample lacks the row; null if there are none."""
-        trees, seed, bootstrap = self.trees, self.settings.seed, self.settings.bootstrap
+        """Add ``probabilities`` and ``y_pred`` by the ``n_trees`` trees whose sample lacks the row, if any."""
+        ship_package(training_rows.sparkSession)
+        trees, seed, bootstrap = self._light_trees(), self.settings.seed, self.settings.bootstrap
 
         @F.arrow_udf("n_trees int, probabilities array<double>")
         def judge(ids: pa.Array, features: pa.Array) -> pa.Array:
@@ -65,11 +70,10 @@ class ForestModel(Classifier):
                 n_trees[unseen] += 1
             return pa.StructArray.from_arrays([n_trees, to_lists(_probabilities(sums))], ["n_trees", "probabilities"])
 
-        return training_rows.withColumn("judged", judge("id", "features")).selectExpr(
-            "* EXCEPT (judged)",
-            "judged.n_trees",
-            f"if(judged.n_trees > 0, {argmax('judged.probabilities')}, NULL) AS y_pred",
+        judged = training_rows.withColumn("judged", judge("id", "features")).selectExpr(
+            "* EXCEPT (judged)", "judged.n_trees", "if(judged.n_trees > 0, judged.probabilities, NULL) AS probabilities"
         )
+        return judged.selectExpr("*", f"{argmax('probabilities')} AS y_pred")
 
     def importance(self) -> dict[str, float]:
         """The mean over the trees of each feature's share of the improvement."""
@@ -79,6 +83,9 @@ class ForestModel(Classifier):
         """The population standard deviation of those shares."""
         return dict(zip(self.feature_names, self._shares_by_tree().std(axis=0).tolist()))
 
+    def _light_trees(self) -> list[Tree]:
+        return [tree.for_prediction() for tree in self.trees]
+
     def _shares_by_tree(self) -> np.ndarray:
         divided = [tree for tree in self.trees if tree.shape.depth] or self.trees
         return as_shares(np.array([tree.gain_by_feature(len(self.feature_names)) for tree in divided]))
@@ -97,7 +104,7 @@ def fit_forests(training: TrainingSet, settings: ForestSettings, held_outs: Sequ
         for fit, held_out in enumerate(held_outs)
         for number in range(settings.n_trees)
     }
-    with Shards(training, max_lanes=len(growers)) as shards:
+    with Shards(training, max_lanes=len(growers), prefer_lanes=True) as shards:
         for level_no in range(settings.max_depth):
             unfinished = {key: grower for key, grower in growers.items() if len(grower.open_nodes)}
             steps = {key: grower.step(level_no, len(training.feature_names)) for key, grower in unfinished.items()}

@@ -53,11 +53,15 @@ class Level(NamedTuple):
         draws = uniform_array(np.arange(n_columns * self.n_features), "features", *self.draw)
         return np.ascontiguousarray(draws.reshape(n_columns, -1).argsort(axis=1)[:, : self.n_tried].T)
 
-    def histogram(self, bins: np.ndarray, rows: np.ndarray, tally: Tally) -> Histogram:
-        """Sum the statistics of some rows of a shard."""
+    def place_of(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The place of each row's node among the open ones, or -1."""
         places = np.full(len(self.shape.left), -1)
         places[self.open_nodes] = np.arange(len(self.open_nodes))
-        place = gather(places, self.shape.leaf_of(bins, rows))
+        return gather(places, self.shape.leaf_of(bins, rows))
+
+    def histogram(self, bins: np.ndarray, rows: np.ndarray, tally: Tally) -> Histogram:
+        """Sum the statistics of some rows of a shard."""
+        place = self.place_of(bins, rows)
         if place.min(initial=0) < 0:
             still_open = (place >= 0).nonzero()[0]
             rows, place = gather(rows, still_open), gather(place, still_open)

@@ -18,6 +18,7 @@ from riskladder.functions.frames import aggregate
 from riskladder.functions.sql import literal
 from riskladder.models.boosting import BoostedModel, raw_scores
 from riskladder.models.trees import Tree
+from riskladder.session import ship_package
 
 _SCHEMA = "id bigint, risk_class int, base_value double, contributions array<double>, raw_score double"
 _LEAVES_PER_STEP = 64
@@ -35,6 +36,7 @@ class _Paths(NamedTuple):
 
 def attributions(model: BoostedModel, examples: DataFrame) -> DataFrame:
     """Per example and class: the ``raw_score`` as ``base_value`` plus one contribution per feature."""
+    ship_package(examples.sparkSession)
     trees = model.trees
     paths = [_paths(trees[c::N_CLASSES]) for c in CLASSES]
 

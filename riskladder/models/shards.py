@@ -4,6 +4,7 @@ This is the one place that uses the RDD API. Growing trees takes up to hundreds
 numpy arrays, and a pass over an RDD has no query to analyse and plan each time.
 """
 
+import gc
 import math
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from typing import Any
@@ -14,18 +15,19 @@ from pyspark import Row, StorageLevel, TaskContext
 
 from riskladder.functions.arrow import to_matrix
 from riskladder.models.training_set import VALIDATION, TrainingSet
-from riskladder.session import core_count
+from riskladder.session import core_count, ship_package
 
 # Arrays with one entry per row, the ``lane`` that this copy serves, and what a learner adds as its state.
 Shard = dict[str, Any]
 
 SHARD_ROWS_SETTING = "spark.riskladder.shardRows"
-DEFAULT_SHARD_ROWS = 131_072
+DEFAULT_SHARD_ROWS = 262_144
 
 # Once every core has a shard, shards grow by up to this factor before there are more of them.
-_SHARD_GROWTH = 16
+_SHARD_GROWTH = 8
 
 _FAN_IN = 64
+_IMPORTED_OBJECTS = 20_000
 _UPDATES_PER_CHECKPOINT = 8
 _ARRAYS = {"id": np.int64, "label": np.int8, "fold": np.int16, "weight": np.float64, "bins": np.uint8}
 
@@ -34,13 +36,15 @@ class Shards:
     """The training rows in shards of bounded size, one per partition.
 
     If there are fewer shards than cores, each is copied into several lanes, which divide the trees among them.
+    A learner whose sums are costly to merge asks to ``prefer_lanes`` over more shards.
     """
 
-    def __init__(self, training: TrainingSet, max_lanes: int):
+    def __init__(self, training: TrainingSet, max_lanes: int, prefer_lanes: bool = False):
         spark = training.spark
+        ship_package(spark)
         self._cores = core_count(spark)
         wanted = math.ceil(training.n_rows / int(spark.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS))))
-        self.n_shards = max(min(wanted, self._cores), math.ceil(wanted / _SHARD_GROWTH))
+        self.n_shards = max(min(wanted, 1 if prefer_lanes else self._cores), math.ceil(wanted / _SHARD_GROWTH))
         self.n_lanes = max(1, min(self._cores // self.n_shards, max_lanes))
 
         schema = ", ".join(["shard int", *(f"{name} binary" for name in _ARRAYS)])
@@ -69,7 +73,12 @@ class Shards:
 
         Merging goes in as many shuffles as it takes for no task to receive more than a few dozen parts per key.
         """
-        parts = self._cached[-1].flatMap(lambda shard: (((key, shard["shard"]), part) for key, part in measure(shard)))
+
+        def measure_shard(shard: Shard) -> Iterator[tuple[tuple[Hashable, int], Any]]:
+            _spare_imports_from_collection()
+            return (((key, shard["shard"]), part) for key, part in measure(shard))
+
+        parts = self._cached[-1].flatMap(measure_shard)
         n_groups = self.n_shards
         while n_groups > 1:
             n_partitions = max(self._cores, n_groups // 8)
@@ -98,6 +107,12 @@ def trains_on(shard: Shard, held_out: int | None) -> np.ndarray:
     return (shard["fold"] != VALIDATION) & (shard["fold"] != (VALIDATION if held_out is None else held_out))
 
 
+def _spare_imports_from_collection() -> None:
+    """A worker collects garbage after every task, and walking its imported modules takes longer than a short pass."""
+    if len(gc.get_objects(generation=2)) > _IMPORTED_OBJECTS:
+        gc.freeze()
+
+
 def _packer(edges: list[np.ndarray], n_shards: int) -> Callable:
     """Bins each Arrow batch, packs it into a single row and deals those rows out to the shards in turn."""
 

@@ -21,12 +21,11 @@ class Shape(NamedTuple):
         cells = matrix.ravel()
         starts = (np.arange(len(matrix)) if rows is None else rows) * matrix.shape[1]
         feature, left = self.feature.astype(np.intp), self.left.astype(np.intp)
-        node = np.zeros(len(starts), np.intp)
+        node = np.zeros(1, np.intp)
         for _ in range(self.depth):
             goes_right = gather(cells, starts + gather(feature, node)) > gather(self.threshold, node)
-            node = gather(left, node)
-            node += goes_right
-        return node
+            node = gather(left, node) + goes_right
+        return node if self.depth else node.repeat(len(starts))
 
     @property
     def is_leaf(self) -> np.ndarray:
@@ -44,6 +43,10 @@ class Tree(NamedTuple):
     def outputs(self, matrix: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
         return gather(self.value, self.shape.leaf_of(matrix, rows))
 
+    def for_prediction(self) -> "Tree":
+        """A lighter copy to send to the executors."""
+        return self._replace(cover=self.cover[:0], gain=self.gain[:0])
+
     def gain_by_feature(self, n_features: int) -> np.ndarray:
         return np.bincount(self.shape.feature, self.gain, n_features)
 

@@ -6,18 +6,19 @@ score that contradicts its outcome moves the application towards the middle.
 
 from pyspark.sql import DataFrame
 
-from riskladder.config import BandingSettings, ForestSettings
+from riskladder.config import BandingSettings
 from riskladder.domain import BAD, FEATURES, GOOD
 from riskladder.functions.frames import aggregate, small_frame
-from riskladder.functions.sql import cuts_below, literal, rounded, switch, weighted_sum
+from riskladder.functions.sql import cuts_below, literal, rounded, rounded_number, switch, weighted_sum
 from riskladder.models.forest import fit_forest
 from riskladder.models.training_set import TrainingSet
 from riskladder.operators.lookup import with_class_names
 from riskladder.operators.preprocessing import scoring_matrix
 from riskladder.operators.profiling import OUTCOME_NAME
-from riskladder.operators.quantiles import describe, estimated_percentiles, value_counts
+from riskladder.operators.quantiles import Distribution, estimated_percentiles
 from riskladder.operators.scoring import RuleScorer
-from riskladder.sources.storage import checkpointed, staged
+from riskladder.session import on_all_cores
+from riskladder.sources.storage import staged
 from riskladder.sources.tables import as_examples, with_outcome
 
 # The percentiles at which each outcome's scores are cut, and the band below its first cut.
@@ -38,7 +39,7 @@ def risk_bands(applications: DataFrame, outcomes: DataFrame, settings: BandingSe
     """The ``band`` of every application that has an outcome and a score, by the configured method."""
     if settings.method == "rules":
         return rule_bands(applications, outcomes)
-    return probability_bands(applications, outcomes, settings.forest)
+    return probability_bands(applications, outcomes, settings)
 
 
 def rule_bands(applications: DataFrame, outcomes: DataFrame, *keep: str) -> DataFrame:
@@ -47,33 +48,25 @@ def rule_bands(applications: DataFrame, outcomes: DataFrame, *keep: str) -> Data
     return assign_bands(with_outcome(scored, outcomes).selectExpr("application_id", "outcome", "score", *keep))
 
 
-def probability_bands(applications: DataFrame, outcomes: DataFrame, forest: ForestSettings) -> DataFrame:
-    """Band by a blend of a forest's in-sample probability of a bad outcome and the weighted numbers."""
+def probability_bands(applications: DataFrame, outcomes: DataFrame, settings: BandingSettings) -> DataFrame:
+    """Band by a blend of a forest's probability of a bad outcome and the weighted numbers."""
     scorer = RuleScorer.fit(applications)
     usable = applications.where(scorer.can_score).selectExpr("*", f"{scorer.numeric_risk} AS risk")
     decided = staged(with_outcome(usable, outcomes))
     ((lowest, highest),) = decided.selectExpr("min(risk)", "max(risk)").collect()
-    if lowest is None:
-        judged = decided.selectExpr("application_id AS id", "outcome", "risk", "array(0D, 0D) AS probabilities")
-    else:
-        matrix = scoring_matrix(decided, "application_id", FEATURES)
-        examples = as_examples(matrix, "application_id", f"outcome = {BAD}", FEATURES, "outcome", "risk")
-        training = TrainingSet(examples, FEATURES)
-        judged = fit_forest(training, forest).with_probabilities(training.rows)
+    judged = decided.selectExpr("*", "0D AS p_bad") if lowest is None else _with_chance_of_default(decided, settings)
     feature_risk = "risk" if lowest == highest else f"(risk - {literal(lowest)}) / {literal(highest - lowest)}"
-    parts = judged.selectExpr(
-        "id AS application_id", "outcome", "probabilities[1] AS p_bad", f"{feature_risk} AS feature_risk"
-    )
+    parts = judged.selectExpr("application_id", "outcome", "p_bad", f"{feature_risk} AS feature_risk")
     return assign_bands(parts.selectExpr("*", f"{rounded(weighted_sum(BLEND_WEIGHTS))} AS score"))
 
 
 def assign_bands(scored: DataFrame) -> DataFrame:
     """Add ``base_band``, from the exact cuts of each ``outcome``'s ``score``, and the final ``band``."""
-    scored = checkpointed(scored)
-    summary = describe(value_counts(scored, ["score"], ["outcome"]), ["outcome"], _ALL_PERCENTS)
-    found = summary.selectExpr("outcome", *(f"{rounded(f'q{p}')} AS q{p}" for p in _ALL_PERCENTS)).collect()
-    cuts = {row.outcome: [row[f"q{percent}"] for percent in CUT_PERCENTS[row.outcome]] for row in found}
-    bands = {outcome: f"{LOWEST_BAND[outcome]} + {cuts_below('score', cuts[outcome])}" for outcome in cuts}
+    scored = staged(scored)
+    bands = {}
+    for (_, outcome), values in Distribution(scored, ["score"], ["outcome"]).percentiles(_ALL_PERCENTS).items():
+        cuts = [rounded_number(values[_ALL_PERCENTS.index(percent)]) for percent in CUT_PERCENTS[outcome]]
+        bands[outcome] = f"{LOWEST_BAND[outcome]} + {cuts_below('score', cuts)}"
     return scored.selectExpr("*", f"int({switch('outcome', bands)}) AS base_band").selectExpr(
         "*",
         f"""CASE WHEN outcome = {GOOD} AND score > {literal(RISKY_GOOD_SCORE)} THEN {MEDIUM_BAND}
@@ -121,3 +114,13 @@ def bands_by_outcome(banded: DataFrame) -> DataFrame:
         f"coalesce({cell}.n_rows, 0) AS n_rows",
         f"coalesce({cell}.n_overridden, 0) AS n_overridden",
     )
+
+
+def _with_chance_of_default(decided: DataFrame, settings: BandingSettings) -> DataFrame:
+    """Train the forest and give ``p_bad``. A row that no tree may judge gets even odds."""
+    matrix = scoring_matrix(decided, "application_id", FEATURES)
+    examples = as_examples(matrix, "application_id", f"outcome = {BAD}", FEATURES, "outcome", "risk")
+    training = TrainingSet(examples, FEATURES)
+    forest, rows = fit_forest(training, settings.forest), on_all_cores(training.rows)
+    judged = forest.out_of_bag(rows) if settings.out_of_bag else forest.with_probabilities(rows)
+    return judged.selectExpr("id AS application_id", "outcome", "risk", "coalesce(probabilities[1], 0.5D) AS p_bad")

@@ -1,30 +1,38 @@
 """The spread of numeric features: summaries, histograms, box plots and outliers."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskladder.functions.frames import aggregate, stacked
+from riskladder.functions.frames import aggregate, small_frame, stacked
 from riskladder.functions.sql import is_finite, literal, quoted
-from riskladder.operators.quantiles import QUARTILES, describe, estimated_percentiles, percentiles, value_counts
+from riskladder.operators.profiling import value_counts
+from riskladder.operators.quantiles import QUARTILES, Distribution, estimated_percentiles
+from riskladder.sources.storage import checkpointed, ready_to_join, staged
 
 # A value is an outlier if it lies more than this many interquartile ranges outside the quartiles.
 FENCE_WIDTH = 1.5
 
+_QUARTILE_COLUMNS = "q25 double, q50 double, q75 double"
+_IS_OUTLIER = "(value < lower_fence OR value > upper_fence)"
+
 
 def numeric_summary(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each feature."""
-    return _for_every(features, describe(value_counts(frame, features), ["feature"])).selectExpr(
-        "feature",
-        "coalesce(n_values, 0) AS n_values",
-        "mean_value",
-        "sqrt(try_divide(squared_deviations, n_values - 1)) AS std_value",
-        "min_value",
-        "q25",
-        "q50",
-        "q75",
-        "max_value",
+    distribution = Distribution(frame, features)
+    rows = {name: (name, 0, *[None] * 7) for name in features}
+    for (name,), quartiles in distribution.percentiles(QUARTILES).items():
+        n_values, _, mean, squared_deviations, minimum, maximum = distribution.summaries[name,]
+        deviation = math.sqrt(squared_deviations / (n_values - 1)) if n_values > 1 else None
+        rows[name] = (name, n_values, mean, deviation, minimum, *quartiles, maximum)
+    kind = dict(stacked(frame, features, "value").dtypes)["value"]
+    schema = (
+        f"feature string, n_values bigint, mean_value double, std_value double, min_value {kind}, "
+        f"{_QUARTILE_COLUMNS}, max_value {kind}"
     )
+    return small_frame(frame.sparkSession, rows.values(), schema)
 
 
 def estimated_quartiles(frame: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -34,7 +42,8 @@ def estimated_quartiles(frame: DataFrame, features: Sequence[str]) -> DataFrame:
         values, ["feature"], "count(*) AS n_values", f"{estimated_percentiles('value', QUARTILES)} AS estimates"
     )
     return (
-        _for_every(features, sketched)
+        small_frame(frame.sparkSession, zip(features), "feature string")
+        .join(sketched, "feature", "left")
         .selectExpr("*", f"posexplode({literal(QUARTILES)}) AS (place, pct)")
         .selectExpr("feature", "pct", "coalesce(n_values, 0) AS n_values", "double(estimates[place]) AS estimate")
     )
@@ -46,11 +55,12 @@ def histograms(frame: DataFrame, features: Sequence[str], by: Sequence[str], n_b
     Bins are found in exact arithmetic: a value on an edge goes to the upper bin, the maximum to the last one.
     """
     keys = ["feature", *by]
-    counts = value_counts(frame, features, by).where("value IS NOT NULL")
+    counts = checkpointed(value_counts(frame, features, by).where("value IS NOT NULL"))
     extremes = aggregate(counts, keys, "min(value) AS lo", "max(value) AS hi")
     offset, span = (f"(CAST({upper} AS decimal(20)) - lo)" for upper in ("value", "hi"))
     bin_no = f"if(lo = hi, {n_bins // 2}, least(({n_bins} * {offset}) div {span}, {n_bins - 1}))"
-    bins = aggregate(counts.join(extremes, keys), [*keys, "lo", "hi", f"int({bin_no}) AS bin_no"], "sum(n) AS n")
+    ranged = counts.join(ready_to_join(extremes), keys)
+    bins = aggregate(ranged, [*keys, "lo", "hi", f"int({bin_no}) AS bin_no"], "sum(n) AS n")
     filled = aggregate(
         bins,
         [*keys, "lo - if(lo = hi, 0.5D, 0D) AS start", f"if(lo = hi, 1D, double({span})) AS span"],
@@ -66,33 +76,36 @@ def histograms(frame: DataFrame, features: Sequence[str], by: Sequence[str], n_b
 
 
 def box_plots(frame: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Exact quartiles, whiskers and the number of outliers of each feature in each group."""
-    return _boxes(frame, features, by).drop("lower_fence", "upper_fence")
+    """Exact quartiles, whiskers and the number of outliers of each feature in each of a few groups."""
+    numbers = staged(frame.selectExpr(*by, *map(quoted, features)))
+    return aggregate(
+        _fenced_values(numbers, features, by).where("value IS NOT NULL"),
+        ["feature", *by],
+        "count(*) AS n_values",
+        *(f"any_value(q{percent}) AS q{percent}" for percent in QUARTILES),
+        f"min(if({_IS_OUTLIER}, NULL, value)) AS whisker_low",
+        f"max(if({_IS_OUTLIER}, NULL, value)) AS whisker_high",
+        f"count_if({_IS_OUTLIER}) AS n_outliers",
+    )
 
 
 def outlier_summary(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's fences, the number of values outside them and their share of all rows."""
-    boxes = _for_every(features, _boxes(frame, features, ()))
-    return boxes.withColumn("n_rows", frame.selectExpr("count(*)").scalar()).selectExpr(
-        "feature",
-        "lower_fence",
-        "upper_fence",
-        "coalesce(n_outliers, 0) AS n_outliers",
-        "try_divide(100D * coalesce(n_outliers, 0), n_rows) AS pct_outliers",
-    )
+    fences = _fences(frame, features)
+    outliers = {
+        name: f"count_if({quoted(name)} < {lower} OR {quoted(name)} > {upper})" for name, (lower, upper) in fences.items()
+    }
+    rows = ", ".join(f"{literal(name)}, {', '.join(fences[name])}, {outliers[name]}, count(*)" for name in features)
+    counted = frame.selectExpr(f"stack({len(features)}, {rows}) AS (feature, lower_fence, upper_fence, n_outliers, n)")
+    return counted.selectExpr("* EXCEPT (n)", "try_divide(100D * n_outliers, n) AS pct_outliers")
 
 
 def outlier_rows(frame: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
     """One row per value outside its feature's fences, with the side and the fence that it crosses."""
-    quartiles = percentiles(frame, features, (25, 75))
-    entries = ", ".join(
-        f"{literal(name)}, {quoted(name)}, double({literal(q25)}), double({literal(q75)})"
-        for name in features
-        for q25, q75 in [quartiles.get(name, (None, None))]
-    )
-    values = frame.selectExpr(key, f"stack({len(features)}, {entries}) AS (feature, value, q25, q75)")
-    outside = _with_fences(values).where("value < lower_fence OR value > upper_fence")
-    return outside.selectExpr(
+    fences = _fences(frame, features)
+    rows = ", ".join(f"{literal(name)}, {quoted(name)}, {', '.join(fences[name])}" for name in features)
+    values = frame.selectExpr(key, f"stack({len(features)}, {rows}) AS (feature, value, lower_fence, upper_fence)")
+    return values.where(_IS_OUTLIER).selectExpr(
         key,
         "feature",
         "value AS feature_value",
@@ -101,26 +114,24 @@ def outlier_rows(frame: DataFrame, key: str, features: Sequence[str]) -> DataFra
     )
 
 
-def _boxes(frame: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    keys = ["feature", *by]
-    counts = value_counts(frame, features, by).where("value IS NOT NULL")
-    boxes = _with_fences(describe(counts, keys).selectExpr(*keys, "n_values", "q25", "q50", "q75"))
-    inside = "value >= lower_fence AND value <= upper_fence"
-    return aggregate(
-        counts.join(boxes, keys),
-        boxes.columns,
-        f"min(if({inside}, value, NULL)) AS whisker_low",
-        f"max(if({inside}, value, NULL)) AS whisker_high",
-        f"sum(if({inside}, 0, n)) AS n_outliers",
-    )
+def _fences(frame: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
+    """Each feature's lower and upper fence as constants, null if it has no values."""
+    quartiles = Distribution(frame, features).percentiles((25, 75))
+    fences = {name: list(map(literal, _fences_around(*own))) for (name,), own in quartiles.items()}
+    return {name: fences.get(name, ["double(NULL)"] * 2) for name in features}
 
 
-def _with_fences(quartiles: DataFrame) -> DataFrame:
-    reach = f"{literal(FENCE_WIDTH)} * (q75 - q25)"
-    return quartiles.selectExpr("*", f"q25 - {reach} AS lower_fence", f"q75 + {reach} AS upper_fence")
+def _fenced_values(frame: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per input row and feature, with the quartiles and fences of its group."""
+    keys = ["feature", *by]
+    values = stacked(frame, features, "value", by)
+    rows = [
+        (*group, q25, q50, q75, *_fences_around(q25, q75))
+        for group, (q25, q50, q75) in Distribution(frame, features, by).percentiles(QUARTILES).items()
+    ]
+    schema = f"{values.select(keys).schema.toDDL()}, {_QUARTILE_COLUMNS}, lower_fence double, upper_fence double"
+    return values.join(F.broadcast(small_frame(frame.sparkSession, rows, schema)), keys)
 
 
-def _for_every(features: Sequence[str], figures: DataFrame) -> DataFrame:
-    """Give a feature without values a row of nulls."""
-    names = figures.sparkSession.sql(f"SELECT explode({literal(features)}) AS feature")
-    return names.join(figures, "feature", "left")
+def _fences_around(q25: float, q75: float) -> tuple[float, float]:
+    return q25 - FENCE_WIDTH * (q75 - q25), q75 + FENCE_WIDTH * (q75 - q25)

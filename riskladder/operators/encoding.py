@@ -1,5 +1,6 @@
 """Category encoders. Their fitted state is a Spark table, so a feature may have any number of categories."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -7,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 
 from riskladder.functions.frames import aggregate, stacked
-from riskladder.functions.sql import array, literal, quoted
+from riskladder.functions.sql import array, literal, quoted, switch
 from riskladder.operators.lookup import Dictionary
 from riskladder.operators.profiling import category_frequencies
 from riskladder.operators.windows import numbered
@@ -72,11 +73,20 @@ def fit_ordinal(frame: DataFrame, features: Sequence[str], key: str) -> Encoder:
     return Encoder("ordinal", list(features), Dictionary(table), unknown=UNSEEN_NUMBER, missing=NULL_NUMBER)
 
 
-def fit_sorted_codes(frame: DataFrame, features: Sequence[str]) -> Encoder:
-    """Number each feature's categories from 0 in code point order; null and unseen ones get -1."""
-    ranked = _in_code_point_order(frame, features)
-    table = ranked.selectExpr("feature", "category", "nvl2(category, place - 1, -1) AS value", "n_rows")
-    return Encoder("sorted_codes", list(features), Dictionary(table), unknown=-1, missing=-1)
+def fit_standardised_codes(frame: DataFrame, features: Sequence[str]) -> Encoder:
+    """Number each feature's categories from 0 in code point order, null as -1, and standardise the numbers.
+
+    Unseen categories get 0, the mean.
+    """
+    codes = _in_code_point_order(frame, features).selectExpr("*", "double(nvl2(category, place - 1, -1)) AS code")
+    powers = (f"sum(n_rows * pow(code, {power})) / sum(n_rows)" for power in (1, 2))
+    standardised = {
+        feature: f"(code - {literal(mean)}) / {literal(math.sqrt(mean_square - mean**2))}"
+        for feature, mean, mean_square in aggregate(codes, ["feature"], *powers).collect()
+        if mean_square > mean**2
+    }
+    table = codes.selectExpr("feature", "category", f"{switch('feature', standardised, '0D')} AS value", "n_rows")
+    return Encoder("standardised_codes", list(features), Dictionary(table), unknown=0.0, missing=0.0)
 
 
 def fit_onehot(frame: DataFrame, features: Sequence[str]) -> Encoder:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 
 from riskladder.domain import BAD, GOOD, OUTCOME_NAMES
 from riskladder.functions.frames import aggregate, split_by_kind, stacked, union_all
-from riskladder.functions.sql import literal, quoted, rounded
-from riskladder.operators.quantiles import value_counts
+from riskladder.functions.sql import array, literal, quoted, rounded
 from riskladder.operators.windows import running_totals, salted, with_group_figures
 
 OUTCOME_NAME = f"try_element_at({literal(OUTCOME_NAMES)}, outcome) AS outcome_name"
@@ -28,9 +27,14 @@ def missing_values(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     return report.selectExpr("*", "try_divide(100D * n_missing, n_rows) AS pct_missing")
 
 
+def value_counts(frame: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """How often (``n``) each ``value`` of each ``feature`` occurs in each group, null included."""
+    return aggregate(stacked(frame, features, "value", by), ["feature", *by, "value"], "count(*) AS n")
+
+
 def category_frequencies(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """How many rows hold each ``category`` of each ``feature``, null included."""
-    return aggregate(stacked(frame, features, "category"), ["feature", "category"], "count(*) AS n_rows")
+    return value_counts(frame, features).toDF("feature", "category", "n_rows")
 
 
 def ranked_categories(frame: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -69,9 +73,9 @@ def duplicates(frame: DataFrame, key: str, features: Sequence[str]) -> DataFrame
 
     Only a digest of the features is shuffled, and a large group of copies is spread over many tasks.
     """
-    digests = salted(frame.selectExpr(key, _digest(features)), key).repartition("digest", "piece")
+    digests = salted(frame.selectExpr(key, _digest(frame, features)), key).repartition("piece", "digest")
     grouped = with_group_figures(digests, ["digest"], {"first_id": ("min", key), "group_size": ("sum", "1")})
-    return grouped.where(f"group_size > 1 AND {key} > first_id").selectExpr(key, "first_id", "group_size")
+    return grouped.where(f"group_size > 1 AND NOT {key} <=> first_id").selectExpr(key, "first_id", "group_size")
 
 
 def outcome_distribution(outcomes: DataFrame) -> DataFrame:
@@ -112,15 +116,17 @@ def correlations(frame: DataFrame, features: Sequence[str], target: str) -> Data
 
     ``<target>_rank`` orders the features by the strength of their correlation with the target.
     """
-    pairs = list(combinations([*features, target], 2))
-    values = ", ".join(f"{no}, double({quoted(a)}), double({quoted(b)})" for no, (a, b) in enumerate(pairs))
-    both = "a IS NOT NULL AND b IS NOT NULL"
-    varies = " AND ".join(f"min(if({both}, {side}, NULL)) < max(if({both}, {side}, NULL))" for side in "ab")
+    variables = [*features, target]
+    pairs = list(combinations(variables, 2))
+    numbers = frame.selectExpr(f"{array(f'double({quoted(name)})' for name in variables)} AS numbers")
+    places = f"posexplode({literal(combinations(range(len(variables)), 2))}) AS (pair_no, places)"
+    sides = numbers.selectExpr("*", places).selectExpr("pair_no", "numbers[places[0]] AS a", "numbers[places[1]] AS b")
+    coefficient = "try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b)))"
     measured = aggregate(
-        frame.selectExpr(f"stack({len(pairs)}, {values}) AS (pair_no, a, b)"),
+        sides.where("a IS NOT NULL AND b IS NOT NULL"),
         ["pair_no"],
-        "regr_count(a, b) AS n_pairs",
-        f"if({varies}, try_divide(regr_sxy(a, b), sqrt(regr_sxx(a, b) * regr_syy(a, b))), NULL) AS correlation",
+        "count(*) AS n_pairs",
+        f"if(min(a) < max(a) AND min(b) < max(b), {coefficient}, NULL) AS correlation",
     )
     names = frame.sparkSession.sql(f"SELECT posexplode({literal(pairs)}) AS (pair_no, pair)")
     rank = f"row_number() OVER (PARTITION BY pair[1] ORDER BY {rounded('abs(correlation)')} DESC, pair_no)"
@@ -140,7 +146,9 @@ def scatter_points(frame: DataFrame, x_features: Sequence[str], y_feature: str,
     return aggregate(points.where("x_value IS NOT NULL"), keys, "count(*) AS n_rows")
 
 
-def _digest(features: Sequence[str]) -> str:
-    """SHA-256 of a JSON list of the values, in which null and empty text differ."""
-    values = ", ".join(f"string({quoted(name)})" for name in features)
-    return f"unhex(sha2(to_json(array({values})), 256)) AS digest"
+def _digest(frame: DataFrame, features: Sequence[str]) -> str:
+    """SHA-256 of the values. The lengths of the texts come first, so no two different rows read the same."""
+    numeric, categorical = (list(map(quoted, names)) for names in split_by_kind(frame, features))
+    texts = [f"string({name})" for name in categorical]
+    figures = (f"coalesce(string({each}), '')" for each in [*numeric, *(f"octet_length({text})" for text in texts)])
+    return f"coalesce(unhex(sha2(concat_ws(',', {', '.join([*figures, *texts])}), 256)), X'') AS digest"

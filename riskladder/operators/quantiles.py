@@ -1,55 +1,132 @@
 """Exact and estimated quantiles.
 
-Spark's exact ``percentile`` holds all distinct values of a group in one task. Here equal values are counted
-first and the counts are ranked in parallel, so neither a common value nor a large group is a bottleneck.
+Spark's exact ``percentile`` holds all distinct values of a group in one task, and a sort shuffles every row.
+Here values are only counted into buckets. The counts tell which bucket holds a wanted rank, and further passes
+count inside that bucket alone until the rank's value is known. That takes two or three scans at any size.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskladder.functions.frames import aggregate, stacked
+from riskladder.functions.frames import aggregate, small_frame, stacked
 from riskladder.functions.sql import literal
-from riskladder.operators.windows import running_totals
 
 QUARTILES = (25, 50, 75)
 
 # The sketch errs by at most one rank in this many, which leaves a wide margin to the promised 0.001.
 SKETCH_ACCURACY = 4000
 
+# The first buckets widen with the size of their values, so a few thousand cover any feature unseen.
+_FIRST_BUCKET = "signum(value) * floor(128 * log1p(abs(double(value))))"
+_PARTS_PER_BUCKET = 8192
+_BUCKET_FIGURES = ("min(value) AS low", "max(value) AS high", "count(*) AS n")
 
-def value_counts(frame: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """How often (``n``) each ``value`` of each ``feature`` occurs in each group, null included."""
-    return aggregate(stacked(frame, features, "value", by), ["feature", *by, "value"], "count(*) AS n")
+# A feature, followed by the values of the grouping columns.
+Group = tuple
 
 
-def describe(counts: DataFrame, by: Sequence[str], percents: Iterable[int] = QUARTILES) -> DataFrame:
-    """Summarise each group of a table of value counts that has a non-null value.
+class Summary(NamedTuple):
+    n_values: int
+    n_nulls: int
+    mean: float
+    squared_deviations: float
+    minimum: float
+    maximum: float
 
-    Gives ``n_values``, ``n_nulls``, ``mean_value``, ``squared_deviations``, ``min_value``, ``max_value`` and,
-    for each whole percent p, the exact and linearly interpolated percentile ``q<p>``.
+
+class _Bucket(NamedTuple):
+    """The values from ``low`` to ``high``, which have the ranks from ``first`` to ``last``."""
+
+    low: float
+    high: float
+    first: int
+    last: int
+
+    def value_at(self, rank: int) -> float | None:
+        """The value of a rank, if the bucket's ends tell it."""
+        if rank == self.first or self.low == self.high:
+            return self.low
+        return self.high if rank == self.last else None
+
+
+class Distribution:
+    """The values of some numeric features in a few groups, such as outcomes or classes. NaN counts as null.
+
+    ``summaries`` has an entry for each group with a value. The frame is read again for every pass, so stage one
+    that is costly to compute.
     """
-    weighed = counts.selectExpr(
-        *by, "value", "nvl2(value, n, 0) AS n", "nvl2(value, 0, n) AS nulls", "n * double(value) AS mass"
-    )
-    ranked = running_totals(weighed, by, ["value"], ["n", "nulls", "mass"])
-    return aggregate(
-        ranked.where("value IS NOT NULL"),
-        by,
-        "sum(n) AS n_values",
-        "max(total_nulls) AS n_nulls",
-        "if(count(*) = 1, min(value), sum(mass) / sum(n)) AS mean_value",
-        "if(count(*) = 1, 0D, sum(n * pow(value - total_mass / total_n, 2))) AS squared_deviations",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
-        *(f"{_percentile(percent)} AS q{percent}" for percent in percents),
-    )
+
+    def __init__(self, frame: DataFrame, features: Sequence[str], by: Sequence[str] = ()):
+        self._frame, self._features, self._by = frame, features, by
+        values = stacked(frame, features, "value", by)
+        keys = ["feature", *by, f"nanvl({_FIRST_BUCKET}, NULL) AS bucket"]
+        counted = aggregate(values, keys, *_BUCKET_FIGURES, "avg(value) AS mean", "var_pop(value) AS variance")
+        nulls: Counter = Counter()
+        buckets: dict[Group, list[dict]] = {}
+        for row in counted.toArrow().to_pylist():
+            group = tuple(row[name] for name in ("feature", *by))
+            if row["bucket"] is None:
+                nulls[group] = row["n"]
+            elif None not in group:
+                buckets.setdefault(group, []).append(row)
+        self.summaries = {group: _summary(rows, nulls[group]) for group, rows in sorted(buckets.items())}
+        self._buckets = {group: _ranked(rows, first=0) for group, rows in buckets.items()}
+
+    def percentiles(self, percents: Sequence[int]) -> dict[Group, list[float]]:
+        """Each group's exact, linearly interpolated percentiles."""
+        positions = {
+            group: [divmod(percent * (summary.n_values - 1), 100) for percent in percents]
+            for group, summary in self.summaries.items()
+        }
+        ranks = {
+            group: [rank + step for rank, hundredths in own for step in (0, hundredths > 0)]
+            for group, own in positions.items()
+        }
+        return {
+            group: [
+                float(below) + (float(above) - float(below)) * (hundredths / 100)
+                for below, above, (_, hundredths) in zip(values[::2], values[1::2], positions[group])
+            ]
+            for group, values in self.values_at(ranks).items()
+        }
+
+    def values_at(self, ranks: Mapping[Group, Sequence[int]]) -> dict[Group, list[float]]:
+        """The values that have these ranks, from 0, in their group's ascending order."""
+        holders = {(group, rank): _holder(self._buckets[group], rank) for group in ranks for rank in ranks[group]}
+        while unknown := {key: bucket for key, bucket in holders.items() if bucket.value_at(key[1]) is None}:
+            parts = self._divided(sorted({(group, bucket) for (group, _), bucket in unknown.items()}))
+            holders |= {(group, rank): _holder(parts[group, bucket], rank) for (group, rank), bucket in unknown.items()}
+        return {group: [holders[group, rank].value_at(rank) for rank in ranks[group]] for group in ranks}
+
+    def _divided(self, buckets: list[tuple[Group, _Bucket]]) -> dict[tuple[Group, _Bucket], list[_Bucket]]:
+        """One pass that cuts some buckets into equally wide parts, reading only their features."""
+        wanted = {group[0] for group, _ in buckets}
+        values = stacked(self._frame, self._features, "value", self._by, only=wanted)
+        keys = ["feature", *self._by]
+        schema = values.selectExpr("0 AS bucket_no", *keys, "value AS start", "value AS stop").schema.toNullable()
+        rows = [(number, *group, bucket.low, bucket.high) for number, (group, bucket) in enumerate(buckets)]
+        ranges = small_frame(values.sparkSession, rows, schema.toDDL())
+        inside = values.join(F.broadcast(ranges), keys).where("value >= start AND value <= stop")
+        part = f"floor((value - start) / (stop - start) * {_PARTS_PER_BUCKET})"
+        parts: dict[int, list[dict]] = {}
+        for row in aggregate(inside, ["bucket_no", part], *_BUCKET_FIGURES).toArrow().to_pylist():
+            parts.setdefault(row["bucket_no"], []).append(row)
+        divided = {key: _ranked(parts.get(number, []), key[1].first) for number, key in enumerate(buckets)}
+        if any(not own or own[-1].last != bucket.last for (_, bucket), own in divided.items()):
+            raise RuntimeError("the rows changed between two passes")
+        return divided
 
 
 def percentiles(frame: DataFrame, features: Sequence[str], percents: Sequence[int]) -> dict[str, list[float]]:
     """The exact percentiles of each feature that has values."""
-    summary = describe(value_counts(frame, features), ["feature"], percents)
-    return {row.feature: [row[f"q{percent}"] for percent in percents] for row in summary.collect()}
+    return {feature: found for (feature,), found in Distribution(frame, features).percentiles(percents).items()}
 
 
 def estimated_percentiles(value: str, percents: Iterable[int]) -> str:
@@ -57,9 +134,21 @@ def estimated_percentiles(value: str, percents: Iterable[int]) -> str:
     return f"percentile_approx({value}, {literal([percent / 100 for percent in percents])}, {SKETCH_ACCURACY})"
 
 
-def _percentile(percent: int) -> str:
-    """Positions are counted in hundredths, so that one that falls on a value hits it exactly."""
-    position = f"{percent} * (total_n - 1)"
-    lower = f"double(min(if(running_n * 100 > {position}, value, NULL)))"
-    upper = f"double(min(if((running_n - 1) * 100 >= {position}, value, NULL)))"
-    return f"{lower} + ({upper} - {lower}) * (max({position} % 100) / 100)"
+def _summary(buckets: list[dict], n_nulls: int) -> Summary:
+    n_values = sum(each["n"] for each in buckets)
+    minimum, maximum = min(each["low"] for each in buckets), max(each["high"] for each in buckets)
+    if minimum == maximum:
+        return Summary(n_values, n_nulls, float(minimum), 0.0, minimum, maximum)
+    mean = math.fsum(each["n"] * each["mean"] for each in buckets) / n_values
+    squared_deviations = math.fsum(each["n"] * (each["variance"] + (each["mean"] - mean) ** 2) for each in buckets)
+    return Summary(n_values, n_nulls, mean, squared_deviations, minimum, maximum)
+
+
+def _ranked(counted: list[dict], first: int) -> list[_Bucket]:
+    ascending = sorted(counted, key=lambda each: each["low"])
+    firsts = accumulate((each["n"] for each in ascending), initial=first)
+    return [_Bucket(each["low"], each["high"], start, start + each["n"] - 1) for each, start in zip(ascending, firsts)]
+
+
+def _holder(buckets: list[_Bucket], rank: int) -> _Bucket:
+    return buckets[bisect_right(buckets, rank, key=lambda bucket: bucket.first) - 1]

@@ -1,15 +1,15 @@
-"""Standard, min-max and robust scaling, with optional median filling."""
+"""Standard, min-max and robust scaling, with optional median filling. NaN counts as null."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from riskladder.config import SCALINGS
 from riskladder.errors import require_choice
 from riskladder.functions.sql import literal, quoted
-from riskladder.operators.quantiles import describe, value_counts
+from riskladder.operators.quantiles import QUARTILES, Distribution, Summary
 from riskladder.sources.storage import read_json, write_json
 
 
@@ -23,25 +23,28 @@ class Scaler:
 
     @classmethod
     def fit(cls, frame: DataFrame, features: Sequence[str], method: str, fill_nulls: bool = False) -> "Scaler":
+        """If nulls are filled, they count as medians in the mean and the deviation."""
         require_choice("scaling", method, SCALINGS)
-        if method != "minmax" or fill_nulls:
-            return cls.from_counts(value_counts(frame, features), features, method, fill_nulls)
-        extremes = (f"struct(min({quoted(name)}) AS min, max({quoted(name)}) AS max)" for name in features)
-        (found,) = frame.selectExpr(*extremes).collect()
-        return cls(method, {name: {} if row.min is None else row.asDict() for name, row in zip(features, found)})
+        if method == "minmax" and not fill_nulls:
+            extremes = (f"struct(min({_number(name)}) AS min, max({_number(name)}) AS max)" for name in features)
+            (found,) = frame.selectExpr(*extremes).collect()
+            return cls(method, {name: {} if row.min is None else row.asDict() for name, row in zip(features, found)})
 
-    @classmethod
-    def from_counts(cls, counts: DataFrame, features: Sequence[str], method: str, fill_nulls: bool) -> "Scaler":
-        """Fit from value counts. If nulls are filled, they count as medians in the mean and the deviation."""
-        found = {row.feature: _statistics(row, fill_nulls) for row in describe(counts, ["feature"]).collect()}
-        return cls(method, {name: found.get(name, {}) for name in features}, fill_nulls)
+        distribution = Distribution(frame, features)
+        percents = QUARTILES if method == "robust" else (50,) if fill_nulls else ()
+        statistics: dict[str, dict] = {name: {} for name in features}
+        for (name,), values in distribution.percentiles(percents).items():
+            quantiles = {f"q{percent}": value for percent, value in zip(percents, values)}
+            filler = quantiles["q50"] if fill_nulls else None
+            statistics[name] = quantiles | _moments(distribution.summaries[name,], filler)
+        return cls(method, statistics, fill_nulls)
 
     def scaled(self, feature: str) -> str:
         """The expression for one scaled feature. Values beyond the fitted range are not clipped."""
         figures = self.statistics[feature]
         if not figures:
             return "0D" if self.fill_nulls else "double(NULL)"
-        value = f"double({quoted(feature)})"
+        value = _number(feature)
         if self.fill_nulls:
             value = f"coalesce({value}, {literal(figures['q50'])})"
         if self.method == "minmax":
@@ -67,17 +70,17 @@ class Scaler:
         return cls(**read_json(spark, f"{folder}/scaler.json"))
 
 
-def _statistics(summary: Row, fill_nulls: bool) -> dict[str, float]:
-    n_filled = summary.n_nulls if fill_nulls else 0
+def _number(feature: str) -> str:
+    return f"nanvl(double({quoted(feature)}), NULL)"
+
+
+def _moments(summary: Summary, filler: float | None) -> dict[str, float]:
+    n_filled, gap = (0, 0.0) if filler is None else (summary.n_nulls, filler - summary.mean)
     n_rows = summary.n_values + n_filled
-    gap = summary.q50 - summary.mean_value
     squared_deviations = summary.squared_deviations + gap**2 * summary.n_values * n_filled / n_rows
     return {
-        "min": summary.min_value,
-        "q25": summary.q25,
-        "q50": summary.q50,
-        "q75": summary.q75,
-        "max": summary.max_value,
-        "mean": summary.mean_value + gap * n_filled / n_rows,
+        "min": summary.minimum,
+        "max": summary.maximum,
+        "mean": summary.mean + gap * n_filled / n_rows,
         "deviation": math.sqrt(squared_deviations / n_rows),
     }

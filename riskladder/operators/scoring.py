@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskladder.domain import RISK_ADJUSTMENTS, RISK_WEIGHTS
-from riskladder.functions.sql import literal, rounded, switch, total, weighted_sum
-from riskladder.operators.quantiles import describe, value_counts
+from riskladder.functions.sql import literal, rounded, rounded_number, switch, total, weighted_sum
+from riskladder.operators.quantiles import percentiles
 from riskladder.operators.scaling import Scaler
 
 ADJUSTMENT = total(
@@ -73,5 +73,4 @@ class RuleScorer:
 
 def score_cuts(scored: DataFrame, percents: Sequence[int]) -> list[float]:
     """Exact percentiles of the ``score`` column, rounded like the scores; none if there are no scores."""
-    summary = describe(value_counts(scored, ["score"]), ["feature"], percents)
-    return [cut for row in summary.selectExpr(*(rounded(f"q{p}") for p in percents)).collect() for cut in row]
+    return list(map(rounded_number, percentiles(scored, ["score"], percents).get("score", [])))

@@ -4,9 +4,8 @@ Rows are put in a random order by a hash of their key. Cutting that order into p
 the hash values at the cuts, which a few small aggregations find. The rows are neither sorted nor shuffled.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -14,23 +13,11 @@ from riskladder.config import SplitSettings
 from riskladder.domain import SEED
 from riskladder.functions.draws import random_order
 from riskladder.functions.frames import aggregate
-from riskladder.functions.sql import literal, switch, total
+from riskladder.functions.sql import cuts_below, literal, switch
+from riskladder.operators.quantiles import Distribution
 
 SPLIT_NAMES = ("test", "validation", "train")
 
-_HASH_BITS = 64
-_FIRST_STEP_BITS = 8
-_STEP_BITS = 12
-
-
-class _Cut(NamedTuple):
-    """The ``rank``-th smallest hash among the ``size`` rows of a class whose hashes start with ``prefix``."""
-
-    label: int
-    prefix: int | None
-    rank: int
-    size: int
-
 
 def class_sizes(frame: DataFrame, label: str) -> dict[int, int]:
     return dict(sorted(aggregate(frame, [label], "count(*)").collect()))
@@ -77,46 +64,8 @@ def part_of_row(frame: DataFrame, order: str, label: str, sizes: Callable[[int],
 
     ``sizes`` gets the size of a class and returns the sizes of all its parts but the last.
     """
-    hashed = frame.selectExpr(f"{label} AS label", f"{order} AS hash")
-    shift = _HASH_BITS - _FIRST_STEP_BITS
-    buckets = _bucket_sizes(hashed, shift)
-    totals = {value: sum(counts.values()) for value, counts in buckets.items()}
-    ranks = {value: list(accumulate(sizes(n_rows))) for value, n_rows in totals.items()}
-    cuts = [
-        _narrowed(_Cut(value, None, rank, totals[value]), buckets[value])
-        for value in ranks
-        for rank in ranks[value]
-        if rank > 0
-    ]
-    while cuts and shift > 0:
-        step = shift if max(cut.size for cut in cuts) <= 2**_STEP_BITS else min(shift, _STEP_BITS)
-        open_buckets = " OR ".join(f"(label = {cut.label} AND hash >> {shift} = {cut.prefix})" for cut in cuts)
-        shift -= step
-        buckets = _bucket_sizes(hashed.where(open_buckets), shift)
-        cuts = [
-            _narrowed(cut, {prefix: n for prefix, n in buckets[cut.label].items() if prefix >> step == cut.prefix})
-            for cut in cuts
-        ]
-
-    def part(value: int) -> str:
-        passed = (f"int({order} > {cut.prefix})" for cut in cuts if cut.label == value)
-        return f"{ranks[value].count(0)} + {total(passed)}"
-
-    return switch(label, {value: part(value) for value in ranks}, "0")
-
-
-def _bucket_sizes(hashed: DataFrame, shift: int) -> dict[int, dict[int, int]]:
-    """Per class, the number of rows by the leading bits of their hash, in ascending order."""
-    buckets: dict[int, dict[int, int]] = {}
-    for label, prefix, n_rows in sorted(aggregate(hashed, ["label", f"hash >> {shift}"], "count(*)").collect()):
-        buckets.setdefault(label, {})[prefix] = n_rows
-    return buckets
-
-
-def _narrowed(cut: _Cut, buckets: Mapping[int, int]) -> _Cut:
-    rank = cut.rank
-    for prefix, size in buckets.items():
-        if rank <= size:
-            return _Cut(cut.label, prefix, rank, size)
-        rank -= size
-    raise RuntimeError("the rows changed while they were being split")
+    hashes = Distribution(frame.selectExpr(f"{label} AS label", f"{order} AS hash"), ["hash"], ["label"])
+    ends = {group: list(accumulate(sizes(summary.n_values))) for group, summary in hashes.summaries.items()}
+    last_hashes = hashes.values_at({group: [end - 1 for end in ends[group] if end] for group in ends})
+    parts = {group[1]: f"{ends[group].count(0)} + {cuts_below(order, last_hashes[group])}" for group in ends}
+    return switch(label, parts, "0")

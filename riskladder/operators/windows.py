@@ -6,7 +6,7 @@ operators cut large groups into pieces, work on the pieces in parallel and carry
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -17,24 +17,46 @@ from riskladder.functions.sql import listed, quoted
 from riskladder.session import shuffle_width
 
 PIECE_ROWS_SETTING = "spark.riskladder.pieceRows"
-DEFAULT_PIECE_ROWS = 250_000
+DEFAULT_PIECE_ROWS = 100_000
 
 _PIECES_PER_PARTITION = 16
 _MIN_CUTS_PER_GROUP = 4
 
 
-def running_totals(frame: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+def split_by_size(frame: DataFrame, by: Sequence[str]) -> list[tuple[DataFrame, bool]]:
+    """The rows of the small groups and, if there are any, those of the large ones, each with ``may_be_large``.
+
+    Every small group is brought into one partition, so nothing computed per group needs a further shuffle.
+    """
+    spark = frame.sparkSession
+    keyed = frame.selectExpr("*", f"struct({listed(by)}) AS group_key")
+    sizes = aggregate(frame, by, "count(*) AS n_rows").where(f"n_rows > {_piece_rows(spark)}")
+    # A group beyond this limit is smaller than a piece would be.
+    largest = sizes.orderBy(F.desc("n_rows")).limit(_max_pieces(spark)).selectExpr(f"struct({listed(by)}) AS group_key")
+    found = largest.toArrow()
+    if not len(found):
+        return [(frame.repartition(*by), False)]
+    large = F.broadcast(spark.createDataFrame(found, largest.schema))
+    return [
+        (keyed.join(large, "group_key", "left_anti").drop("group_key").repartition(*by), False),
+        (keyed.join(large, "group_key", "left_semi").drop("group_key"), True),
+    ]
+
+
+def running_totals(
+    frame: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str], may_be_large: bool = True
+) -> DataFrame:
     """Add ``running_<amount>`` (up to and including the row) and ``total_<amount>`` within each group.
 
     The ``order`` columns are ascending and must tell the rows of a group apart, so aggregate equal values
-    first or add a key. The result also has ``piece``, a salt that cuts large groups into even parts.
+    first or add a key. If any group is large, the result also has ``piece``, a salt that cuts it into even parts.
     """
-    piece = _piece_of_row(frame, by, order)
-    if piece is None:
-        return frame.selectExpr("*", "0 AS piece", *_window_sums(by, order, amounts))
+    cuts = _cuts(frame, by, order) if may_be_large else []
+    if not cuts:
+        return frame.selectExpr("*", *_window_sums(by, order, amounts))
 
-    pieces = frame.withColumn("piece", piece)
-    keys = [*by, "piece"]
+    pieces = _with_pieces(frame, [*by, *order], cuts)
+    keys = ["piece", *by]
     within = pieces.selectExpr("*", *_window_sums(keys, order, amounts), f"struct({listed(keys)}) AS piece_key")
     # Only a group that holds a cut has several pieces, so there are at most two rows per cut to broadcast.
     carried = within.join(F.broadcast(_carried_totals(pieces, by, amounts)), "piece_key", "left")
@@ -52,20 +74,32 @@ def numbered(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataF
 
 
 def with_group_figures(frame: DataFrame, by: Sequence[str], figures: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Put aggregates of each group on all its rows, joining on the group and its salt column ``piece``.
+    """Put aggregates of each group on all rows of a result of ``running_totals`` or ``salted``.
 
     ``figures`` maps a new column to a function ('sum', 'min' or 'max') and the expression it is applied to.
     The group columns must not be null.
     """
-    keys = [*by, "piece"]
+    group = f"OVER (PARTITION BY {listed(by)})"
+    if "piece" not in frame.columns:
+        return frame.selectExpr("*", *(f"{how}({what}) {group} AS {name}" for name, (how, what) in figures.items()))
+    keys = ["piece", *by]
     partial = aggregate(frame, keys, *(f"{how}({what}) AS {name}" for name, (how, what) in figures.items()))
-    merged = (f"{how}({name}) OVER (PARTITION BY {listed(by)}) AS {name}" for name, (how, _) in figures.items())
+    merged = (f"{how}({name}) {group} AS {name}" for name, (how, _) in figures.items())
     return frame.join(partial.selectExpr(*keys, *merged), keys)
 
 
 def salted(frame: DataFrame, key: str) -> DataFrame:
     """Add the salt column ``piece`` from a column that differs between the rows of a group."""
-    return frame.selectExpr("*", f"pmod(xxhash64({key}), {shuffle_width(frame.sparkSession)}) AS piece")
+    salt = f"pmod(xxhash64({key}), {shuffle_width(frame.sparkSession)})"
+    return frame.selectExpr("*", f"coalesce({salt}, 0) AS piece")
+
+
+def _piece_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+
+
+def _max_pieces(spark: SparkSession) -> int:
+    return _PIECES_PER_PARTITION * shuffle_width(spark)
 
 
 def _window_sums(by: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> list[str]:
@@ -76,7 +110,7 @@ def _window_sums(by: Sequence[str], order: Sequence[str], amounts: Sequence[str]
 
 def _carried_totals(pieces: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """For each piece of a group that was cut: the sums of the pieces before it and of the whole group."""
-    keys = [*by, "piece"]
+    keys = ["piece", *by]
     sums = aggregate(pieces, keys, *(f"sum({name}) AS {name}" for name in amounts))
     across = sums.selectExpr(
         "*", *_window_sums(by, ["piece"], amounts), f"count(*) OVER (PARTITION BY {listed(by)}) AS n_pieces"
@@ -88,33 +122,33 @@ def _carried_totals(pieces: DataFrame, by: Sequence[str], amounts: Sequence[str]
     )
 
 
-def _piece_of_row(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression that numbers ranges of the sort key, or None if every group is small.
+def _cuts(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> list[str]:
+    """Sort keys at which the large groups are cut, ascending and as JSON; a few per shuffle partition at most.
 
-    The cuts between ranges are a hash sample of the keys, so the ranges are even under any distribution of
-    values. As constants of the plan they stay the same when a lost task is repeated.
+    They are a hash sample of all keys, so the pieces are even under any distribution of values.
     """
     spark = frame.sparkSession
-    piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
     columns = listed([*by, *order])
-    sample = (
-        frame.selectExpr(*by, f"struct({columns}) AS cut", f"{uniform('pieces', SEED, columns)} AS draw")
-        .where(f"draw * {piece_rows} < 1")
-        .orderBy("draw")
-        .limit(_PIECES_PER_PARTITION * shuffle_width(spark))
-    )
-    per_group = aggregate(sample, by, "collect_list(cut) AS cuts").where(f"size(cuts) >= {_MIN_CUTS_PER_GROUP}")
-    ((n_cuts, encoded),) = per_group.selectExpr(
-        "sum(size(cuts))", "to_json(sort_array(flatten(collect_list(cuts))))"
-    ).collect()
-    if not n_cuts:
-        return None
-
-    cuts = F.from_json(F.lit(encoded), ArrayType(sample.schema["cut"].dataType))
-    key = F.expr(f"struct({columns})")
-    halving_steps = F.lit([2**power for power in reversed(range(n_cuts.bit_length()))])
-    return F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.try_element_at(cuts, passed + step) <= key, passed + step).otherwise(passed),
-    )
+    keys = frame.selectExpr(*map(quoted, [*by, *order]), f"{uniform('pieces', SEED, columns)} AS draw")
+    sample = keys.where(f"draw * {_piece_rows(spark)} < 1").orderBy("draw").limit(_max_pieces(spark)).toArrow()
+    if len(sample) < _MIN_CUTS_PER_GROUP:
+        return []
+    per_group = aggregate(spark.createDataFrame(sample, keys.schema), by, f"collect_list(struct({columns})) AS cuts")
+    large = per_group.where(f"size(cuts) >= {_MIN_CUTS_PER_GROUP}")
+    ((cuts,),) = large.selectExpr("transform(sort_array(flatten(collect_list(cuts))), cut -> to_json(cut))").collect()
+    return cuts
+
+
+def _with_pieces(frame: DataFrame, key: Sequence[str], cuts: list[str]) -> DataFrame:
+    """Add as ``piece`` the number of cuts up to a row's key, by a binary search with one projection per step.
+
+    As constants of the plan, the cuts stay the same when a lost task is repeated.
+    """
+    searched = frame.selectExpr("*", f"struct({listed(key)}) AS sort_key", "0 AS passed")
+    list_of_keys = ArrayType(searched.schema["sort_key"].dataType)
+    for power in reversed(range(len(cuts).bit_length())):
+        middles = F.from_json(F.lit(f"[{','.join(cuts[2**power - 1 :: 2 ** (power + 1)])}]"), list_of_keys)
+        is_beyond = F.coalesce(F.get(middles, "passed") <= F.col("sort_key"), F.lit(False))
+        searched = searched.withColumn("passed", 2 * F.col("passed") + is_beyond.cast("int"))
+    # Behind a generator the optimizer can't unfold the steps into one expression, which would double with each.
+    return searched.selectExpr(*map(quoted, frame.columns), "explode(array(passed)) AS piece")

@@ -29,7 +29,7 @@ def rule_risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probability_risk_bands(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Band the applications by a blend of a learned probability of default and their weighted numbers."""
-    return banding.probability_bands(*_inputs(spark, data_dir), config.banding.forest).drop("base_band")
+    return banding.probability_bands(*_inputs(spark, data_dir), config.banding).drop("base_band")
 
 
 def band_cuts_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskladder.config import DEFAULT_CONFIG, Config
 from riskladder.functions.sql import rounded
 from riskladder.operators import comparison, curves, metrics, reports, voting
 from riskladder.operators.comparison import MODEL
@@ -30,9 +31,9 @@ def averaged_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return averaged.selectExpr(*MODEL, "n_rows", *(f"{rounded(name)} AS {name}" for name in metrics.AVERAGED_METRICS))
 
 
-def business_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price each model's errors with the standard cost matrix and count their directions."""
-    return metrics.business_metrics(_counts(spark, data_dir), MODEL)
+def business_metrics(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Price each model's errors with the configured cost matrix and count their directions."""
+    return metrics.business_metrics(_counts(spark, data_dir), MODEL, config.cost_matrix)
 
 
 def cost_by_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +106,12 @@ def best_model_per_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.leaders(metrics.averaged_metrics(_counts(spark, data_dir), MODEL))
 
 
-def evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluation_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
     """Write a nested JSON evaluation document per model and return the headline figures of each."""
-    documents = reports.evaluation_documents(_predictions(spark, data_dir), MODEL, _classes(spark, data_dir))
+    predictions, classes = _predictions(spark, data_dir), _classes(spark, data_dir)
+    documents = reports.evaluation_documents(predictions, MODEL, classes, config.cost_matrix)
     written = write_documents(documents, f"{output_folder(spark, output_dir, 'evaluation_report')}/documents")
     return written.selectExpr(
         *MODEL,

@@ -60,9 +60,12 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, config: Config = D
     return small_frame(spark, rows, "risk_class int, term string, coefficient double, importance double")
 
 
-def cost_weighted_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cost_weighted_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
     """Train and save a multinomial logistic model in which costly classes count more, and predict the test rows."""
-    model = fit(TrainingSet(with_cost_weights(matrix_examples(spark, data_dir, "train")), MATRIX_FEATURES), COST_WEIGHTED)
+    weighted = with_cost_weights(matrix_examples(spark, data_dir, "train"), config.cost_matrix)
+    model = fit(TrainingSet(weighted, MATRIX_FEATURES), COST_WEIGHTED)
     return _predict_test(spark, data_dir, model, output_folder(spark, output_dir, "cost_weighted_classifier"))
 
 

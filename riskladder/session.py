@@ -3,10 +3,13 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
 from typing import TypeVar
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark import SparkFiles, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -25,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.python.unix.domain.socket.enabled": "true",
 }
 
+_SHIPPING = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with settings that suit these jobs. Any other session works too."""
@@ -32,6 +37,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package. One that came as an archive was handed to the executors with the job."""
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory()) / "riskladder-for-tasks.zip"
+    with _SHIPPING:
+        if package.is_dir() and not archive.exists():
+            with ZipFile(archive, "w") as modules:
+                for module in sorted(package.rglob("*.py")):
+                    modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+            spark.sparkContext.addPyFile(str(archive))
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -42,6 +59,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
 
 
+def on_all_cores(stored: DataFrame) -> DataFrame:
+    """Before heavy work per row: shuffle a table or checkpoint only if it has too few partitions for the cores."""
+    n_cores = core_count(stored.sparkSession)
+    return stored if stored.rdd.getNumPartitions() >= n_cores else stored.repartition(n_cores)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -2,7 +2,6 @@
 
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskladder.domain import BAD, FEATURES, GOOD, NUMERIC_FEATURES
@@ -10,7 +9,7 @@ from riskladder.functions.frames import union_all
 from riskladder.functions.sql import literal
 from riskladder.session import concurrently
 from riskladder.sources.csv_files import read_csv, write_csv
-from riskladder.sources.storage import exists, read_json, staged, write_json, write_table
+from riskladder.sources.storage import checkpointed, exists, read_json, staged, write_json, write_table
 from riskladder.sources.tables import FEATURE_TYPES
 
 # The header of a delivery numbers its columns; these are the features that they stand for.
@@ -31,7 +30,8 @@ _WHOLE_NUMBER = literal(r"\A-?[0-9]{1,18}\z")
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Delivered text files in the shape of the ``export_lines`` table. Staging the lines fixes their ids."""
     lines = spark.read.text(path, lineSep="\n")
-    return staged(lines.selectExpr("monotonically_increasing_id() AS line_id", "_metadata.file_name", "value AS line_text"))
+    line_id = "monotonically_increasing_id() AS line_id"
+    return staged(lines.selectExpr(line_id, "_metadata.file_name", "value AS line_text"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def ingest(lines: DataFrame, folder: str, refresh: bool = False) -> DataFrame:
     spark = lines.sparkSession
     if refresh or not is_complete(spark, folder):
         _write_metadata(spark, folder, complete=False)
-        _write_folders(parse_lines(lines), folder)
+        _write_folders(checkpointed(parse_lines(lines)), folder)
         _write_metadata(spark, folder, complete=True)
     accepted = read_accepted(spark, folder, "combined").selectExpr("*", "'ok' AS status")
     every_line = union_all([accepted, read_quarantine(spark, folder)])
@@ -93,17 +93,10 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_folders(parsed: DataFrame, folder: str) -> None:
-    parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = parsed.where("status = 'ok'")
-        rejected = parsed.where("status != 'ok'").selectExpr(*QUARANTINE_COLUMNS)
-        writes = [
-            partial(write_csv, accepted.selectExpr(*columns), f"{folder}/{name}")
-            for name, columns in CSV_FOLDERS.items()
-        ]
-        concurrently(parsed.sparkSession, [*writes, partial(write_table, rejected, f"{folder}/quarantine")])
-    finally:
-        parsed.unpersist()
+    accepted = parsed.where("status = 'ok'")
+    rejected = parsed.where("status != 'ok'").selectExpr(*QUARANTINE_COLUMNS)
+    writes = [partial(write_csv, accepted.selectExpr(*own), f"{folder}/{name}") for name, own in CSV_FOLDERS.items()]
+    concurrently(parsed.sparkSession, [*writes, partial(write_table, rejected, f"{folder}/quarantine")])
 
 
 def _write_metadata(spark: SparkSession, folder: str, complete: bool) -> None:

@@ -61,7 +61,8 @@ def latest_scores(applications: DataFrame, feed: DataFrame, folder: str) -> Data
     amended = UpsertTable(versions, ["application_id"], folder).catch_up().read()
 
     stored = spark.read.schema("application_id bigint, score double").parquet(f"{folder}/stored")
-    return amended.join(stored.selectExpr("application_id", "struct(score) AS stored"), "application_id", "full").selectExpr(
+    known = stored.selectExpr("application_id", "struct(score) AS stored")
+    return amended.join(known, "application_id", "full").selectExpr(
         "application_id",
         "event_id",
         "coalesce(n_events, 0) AS n_events",

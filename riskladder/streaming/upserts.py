@@ -2,18 +2,20 @@
 
 Each micro-batch writes the rows it changed into a folder of its own, and readers take each key's latest
 version. A batch thus costs what it changes, not what the table holds, and one that is repeated after a failure
-just writes its folder again.
+just writes its folder again. Now and then a batch writes the whole table instead, and readers start from there.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from riskladder.functions.frames import aggregate
+from riskladder.functions.frames import aggregate, union_all
 from riskladder.functions.sql import listed
 from riskladder.session import temporary_settings
-from riskladder.sources.storage import exists, write_table
+from riskladder.sources.storage import exists, read_json, write_json, write_table
+
+BATCHES_PER_SNAPSHOT = 100
 
 # Late rows count however late they are, so no state expires; it is kept on disk instead of on the heap.
 STATE_SETTINGS = {
@@ -35,12 +37,7 @@ class UpsertTable:
 
     def catch_up(self) -> "UpsertTable":
         """Process what has arrived since the last call, or since a stop, and return."""
-        changes = f"{self.folder}/changes"
-
-        def write_batch(batch: DataFrame, batch_no: int) -> None:
-            write_table(batch, f"{changes}/batch_no={batch_no}")
-
-        writer = self.updates.writeStream.outputMode("update").foreachBatch(write_batch)
+        writer = self.updates.writeStream.outputMode("update").foreachBatch(self._write_batch)
         with temporary_settings(self.updates.sparkSession, STATE_SETTINGS):
             query = writer.trigger(availableNow=True).start(checkpointLocation=f"{self.folder}/checkpoint")
         try:
@@ -51,10 +48,36 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        spark, changes = self.updates.sparkSession, f"{self.folder}/changes"
-        if not exists(spark, changes):
+        spark = self.updates.sparkSession
+        if not exists(spark, f"{self.folder}/changes"):
             return spark.createDataFrame([], self.updates.schema)
-        versions = spark.read.schema(f"{self.updates.schema.toDDL()}, batch_no bigint").parquet(changes)
+        return self._latest(self._versions(spark))
+
+    def _write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        spark, path = batch.sparkSession, f"{self.folder}/changes/batch_no={batch_no}"
+        since_snapshot = batch_no - self._snapshot_no(spark)
+        if since_snapshot >= BATCHES_PER_SNAPSHOT:
+            earlier = self._versions(spark).where(f"batch_no < {batch_no}")
+            write_table(self._latest(union_all([earlier, batch.selectExpr("*", f"{batch_no}L AS batch_no")])), path)
+            write_json(spark, f"{self.folder}/snapshot.json", {"batch_no": batch_no})
+        elif since_snapshot > 0:
+            write_table(batch, path)
+        else:
+            # A repeated snapshot is already complete, but its batch has to run for the stream's state to advance.
+            batch.write.format("noop").mode("append").save()
+
+    def _snapshot_no(self, spark: SparkSession) -> int:
+        """The last batch that wrote the whole table. Without a readable note of it, all batches are read."""
+        try:
+            return read_json(spark, f"{self.folder}/snapshot.json")["batch_no"]
+        except (FileNotFoundError, ValueError):
+            return -1
+
+    def _versions(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.schema(f"{self.updates.schema.toDDL()}, batch_no bigint")
+        return reader.parquet(f"{self.folder}/changes").where(f"batch_no >= {self._snapshot_no(spark)}")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
         values = listed(name for name in self.updates.columns if name not in self.keys)
         latest = aggregate(versions, self.keys, f"max_by(struct({values}), batch_no) AS latest")
         return latest.selectExpr(*self.keys, "latest.*")

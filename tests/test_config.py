@@ -29,6 +29,7 @@ def test_a_written_configuration_loads_back(tmp_path):
         {"preprocessing": {"k_bset": 3}},
         {"models": ["svm"]},
         {"resampling": "more"},
+        {"cost_matrix": [[0, 1], [5, 0]]},
         {"ensemble": {"method": "veto"}},
         {"split": {"test_share": 1.5}},
         {"boosted": {"max_depth": 20}},

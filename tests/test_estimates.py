@@ -5,8 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskladder.functions.frames import small_frame
-from riskladder.operators import curves
-from riskladder.operators.quantiles import percentiles
+from riskladder.operators import curves, quantiles
+from riskladder.operators.quantiles import Distribution, percentiles
 from riskladder.plans.banding import band_cuts_approx
 from riskladder.plans.banding_sql import RULE_RISK_BANDS
 from riskladder.plans.evaluation import auc_approx
@@ -31,7 +31,6 @@ def pairwise_area(positives, negatives):
     return beaten.mean() / 2 / len(negatives) if len(negatives) else None
 
 
-@pytest.mark.usefixtures("small_pieces")
 @pytest.mark.parametrize("n_rows", [1, 2, 101, 1000])
 def test_exact_percentiles_equal_numpy(spark, n_rows):
     values = np.random.default_rng(n_rows).lognormal(0, 3, n_rows).round(1)
@@ -40,6 +39,28 @@ def test_exact_percentiles_equal_numpy(spark, n_rows):
     assert percentiles(frame, ["x", "empty"], percents) == {"x": pytest.approx(np.percentile(values, percents))}
 
 
+@pytest.mark.parametrize(
+    "kind, values",
+    [
+        ("double", [1 + n * 2.0**-52 for n in range(60)] + [1e-300, -1e-300, -0.0, 0.0, 1e150, -1e150] + [1.001] * 30),
+        ("bigint", [2**63 - 1 - n * n for n in range(60)] + [-(2**63), -1, 0] + [2**63 - 50] * 30),
+    ],
+)
+def test_every_rank_is_found_among_crowded_and_extreme_values(spark, monkeypatch, kind, values):
+    monkeypatch.setattr(quantiles, "_PARTS_PER_BUCKET", 4)
+    frame = small_frame(spark, [(n % 2, value) for n, value in enumerate(values)], f"side int, x {kind}")
+    expected = {("x", side): sorted(values[side::2]) for side in (0, 1)}
+    ranks = {group: range(len(own)) for group, own in expected.items()}
+    assert Distribution(frame, ["x"], ["side"]).values_at(ranks) == expected
+
+
+def test_a_summary_counts_nan_as_null_and_keeps_a_small_spread_far_from_zero(spark):
+    values = 1e9 + np.random.default_rng(0).random(500)
+    frame = small_frame(spark, zip([*values.tolist(), None, np.nan]), "x double")
+    summary = Distribution(frame, ["x"]).summaries["x",]
+    assert summary == pytest.approx((500, 2, values.mean(), 500 * values.var(), values.min(), values.max()), rel=1e-5)
+
+
 @every_folder
 def test_estimated_quartiles(spark, folder):
     matrix = pq.read_table(f"{folder}/feature_matrix.parquet")

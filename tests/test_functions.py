@@ -5,7 +5,7 @@ import pytest
 
 from riskladder.functions.draws import one_of, uniform, uniform_array
 from riskladder.functions.frames import small_frame, stacked
-from riskladder.functions.sql import argmax, digamma, literal, quoted
+from riskladder.functions.sql import argmax, digamma, literal, quoted, rounded, rounded_number
 from tests.awkward_tables import ODD_TEXT
 
 
@@ -24,6 +24,13 @@ def test_odd_column_names_are_quoted(spark):
     assert dict(stacked(frame, names, "value").collect()) == dict(zip(names, [1, 2, 3]))
 
 
+def test_rounding_takes_halves_away_from_zero_in_sql_and_in_python(spark):
+    values = [1 / 1024, -3 / 1024, 5 / 1024, 0.1 + 0.2, -1e-12, 1 / 3, 12345.6789012345]
+    expected = evaluate(spark, *(f"round({literal(value)}, 9)" for value in values))
+    assert evaluate(spark, *(rounded(literal(value)) for value in values)) == expected
+    assert list(map(rounded_number, values)) == expected
+
+
 def test_argmax_takes_the_lowest_place_on_ties(spark):
     assert evaluate(spark, argmax(literal([0.1, 0.4, 0.4, 0.1]))) == [1]
 

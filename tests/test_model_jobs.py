@@ -121,6 +121,12 @@ def test_probability_bands_follow_from_their_scores(spark, tiny_dir):
     assert np.array_equal(banded.band, np.where(good, good_bands, bad_bands))
 
 
+def test_out_of_bag_bands_do_not_memorise_the_outcomes(spark, tiny_dir):
+    config = with_changes(QUICK_CONFIG, {"banding": {"out_of_bag": True, "forest": {"max_depth": 16}}})
+    chances = dict(banding.probability_risk_bands(spark, tiny_dir, config).groupBy("outcome").avg("p_bad").collect())
+    assert 0 < chances[2] - chances[1] < 0.4
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"], indirect=True)
 def test_probability_bands_cover_the_same_applications_as_rule_bands(spark, folder):
     banded = banding.probability_risk_bands(spark, folder, QUICK_CONFIG).dropna().select("application_id", "outcome")

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from riskladder.functions.distances import closest
 from riskladder.operators import neighbours
 from riskladder.operators.neighbours import APPROXIMATE, nearest_neighbours
 from riskladder.plans.sampling import class_neighbours, class_neighbours_approx
@@ -26,8 +27,9 @@ def awkward_points():
 
 
 @pytest.mark.parametrize("within_class", [True, False])
-@pytest.mark.parametrize("block_rows", [40, 10_000])
-def test_the_exact_search_equals_brute_force_on_ties_and_copies(spark, within_class, block_rows):
+@pytest.mark.parametrize("block_rows, undivided", [(40, 1), (150, 12), (10_000, 1)], ids=["cells", "blocks", "one"])
+def test_the_exact_search_equals_brute_force_on_ties_and_copies(spark, monkeypatch, within_class, block_rows, undivided):
+    monkeypatch.setattr(neighbours, "UNDIVIDED_BLOCKS", undivided)
     matrix, labels, ids = awkward_points()
     result = nearest_neighbours(examples_frame(spark, matrix, labels, ids), 5, within_class, block_rows=block_rows)
     assert found_lists(result) == neighbours_by_brute_force(matrix, labels * within_class, ids, 5)
@@ -41,7 +43,17 @@ def test_the_search_stays_exact_with_nested_cells_that_are_too_many_to_broadcast
     assert found_lists(result) == neighbours_by_brute_force(matrix, 0 * labels, np.arange(600), 3)
 
 
-def test_the_approximate_search_finds_nine_in_ten_in_every_class(spark, data_dir):
+@pytest.mark.parametrize("scale", [1e-30, 1, 1e30])
+def test_a_block_search_is_exact_for_a_tight_crowd_at_any_scale(scale):
+    random = np.random.default_rng(4)
+    matrix = scale * np.vstack([random.standard_normal((400, 8)), 3 + 1e-5 * random.standard_normal((200, 8))])
+    ids = np.arange(len(matrix))
+    _, mates, _ = closest(matrix, ids, matrix, ids, np.full(len(ids), np.inf), 4)
+    assert dict(enumerate(mates.reshape(-1, 4).tolist())) == neighbours_by_brute_force(matrix, 0 * ids, ids, 4)
+
+
+def test_the_approximate_search_finds_nine_in_ten_in_every_class(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(neighbours, "UNDIVIDED_BLOCKS", 1)
     examples = matrix_examples(spark, data_dir)
     matrix, labels, ids = (column(examples.selectExpr("*", "id AS own"), name) for name in ("features", "label", "own"))
     found = found_lists(nearest_neighbours(examples, 5, within_class=True, reach=APPROXIMATE, block_rows=60))

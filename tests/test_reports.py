@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from riskladder.config import DEFAULT_CONFIG, with_changes
 from riskladder.functions.frames import small_frame
 from riskladder.operators import comparison, metrics, reports
 from riskladder.plans import archive, evaluation, evaluation_sql, exploration, exploration_sql
@@ -62,6 +63,12 @@ def test_a_model_without_probabilities_gets_a_full_document(spark, predictions):
     assert (document.errors.mean_distance, document.errors.max_distance) == (0.76, 3)
 
 
+def test_a_configured_cost_matrix_prices_the_errors(spark, tiny_dir):
+    config = with_changes(DEFAULT_CONFIG, {"cost_matrix": [[int(p > t) for p in range(5)] for t in range(5)]})
+    rows = evaluation.business_metrics(spark, tiny_dir, config).collect()
+    assert rows and all(row.total_cost == row.n_conservative for row in rows)
+
+
 def test_evaluation_documents_are_written_as_json(spark, tiny_dir, tmp_path):
     headlines = evaluation.evaluation_report(spark, tiny_dir, tmp_path).collect()
     documents = read_documents(tmp_path / "evaluation_report" / "documents")

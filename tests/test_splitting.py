@@ -5,7 +5,7 @@ import pytest
 
 from riskladder.config import SplitSettings
 from riskladder.functions.draws import random_order
-from riskladder.operators import splitting
+from riskladder.operators import quantiles, splitting
 from riskladder.plans import sampling
 from riskladder.plans.shared_sql import LABELLED
 from tests.helpers import column, run_sql
@@ -21,7 +21,7 @@ def rows(spark):
 
 
 def test_parts_are_exactly_the_ranges_of_the_sorted_order(rows, monkeypatch):
-    monkeypatch.setattr(splitting, "_STEP_BITS", 2)
+    monkeypatch.setattr(quantiles, "_PARTS_PER_BUCKET", 4)
     order = random_order("test", 1, "id")
     part = splitting.part_of_row(rows, order, "label", lambda n: [0, n // 3, 0, n - n // 3])
     place = f"row_number() OVER (PARTITION BY label ORDER BY {order})"

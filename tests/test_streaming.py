@@ -52,6 +52,26 @@ def test_a_monitor_resumes_without_losing_or_repeating_rows(spark, awkward_dir,
     assert_same_table(catch_up(), run_sql(sql, awkward_dir))
 
 
+def test_a_snapshot_survives_being_repeated_and_makes_earlier_batches_needless(spark, awkward_dir, tmp_path, monkeypatch):
+    rows = pq.read_table(f"{awkward_dir}/predictions.parquet").to_pylist()
+    for part in range(3):
+        own = [row for row in rows if row["run_id"] % 3 == part]
+        write_rows(tmp_path / "predictions.parquet" / f"part-{part}.parquet", "predictions", own)
+    write_json = upserts.write_json
+
+    def note_and_fail(*arguments):
+        write_json(*arguments)
+        raise RuntimeError("stopped between noting a snapshot and committing its batch")
+
+    monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(upserts, "write_json", note_and_fail)
+        monitoring.stream_model_performance(spark, tmp_path, tmp_path, files_per_batch=1)
+    shutil.rmtree(tmp_path / "stream_model_performance" / "changes" / "batch_no=0")
+    resumed = monitoring.stream_model_performance(spark, tmp_path, tmp_path, files_per_batch=1)
+    assert_same_table(resumed.toArrow(), run_sql(monitoring_sql.WEEKLY_PERFORMANCE, awkward_dir))
+
+
 def test_a_monitor_can_start_before_anything_has_arrived(spark, tmp_path):
     (tmp_path / "predictions.parquet").mkdir()
     assert monitoring.stream_model_performance(spark, tmp_path).isEmpty()

@@ -149,7 +149,9 @@ def test_early_stopping_keeps_the_best_round(training):
 @both_kinds
 def test_many_shards_merged_in_several_steps_give_the_very_same_trees(spark, training, trained, monkeypatch, kind):
     monkeypatch.setattr(shards, "_FAN_IN", 2)
-    with temporary_settings(spark, {shards.SHARD_ROWS_SETTING: "300", "spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+    monkeypatch.setattr(shards, "_SHARD_GROWTH", 1)
+    settings = {shards.SHARD_ROWS_SETTING: "300", "spark.sql.execution.arrow.maxRecordsPerBatch": "70"}
+    with temporary_settings(spark, settings):
         assert_same_trees(fit(training, QUICK[kind]), trained[kind])
 
 

@@ -1,6 +1,14 @@
 import pytest
 
-from riskladder.operators.windows import PIECE_ROWS_SETTING, numbered, running_totals, salted, with_group_figures
+from riskladder.functions.frames import union_all
+from riskladder.operators.windows import (
+    PIECE_ROWS_SETTING,
+    numbered,
+    running_totals,
+    salted,
+    split_by_size,
+    with_group_figures,
+)
 from riskladder.session import temporary_settings
 from tests.helpers import assert_same_table
 
@@ -36,6 +44,14 @@ def test_a_hot_group_is_cut_into_small_pieces(spark, skewed):
     assert pieces.selectExpr("max(count)").first()[0] < N_ROWS / 12
 
 
+def test_large_groups_are_set_apart_and_no_row_is_lost(spark, skewed):
+    assert [may_be_large for _, may_be_large in split_by_size(skewed, ["owner"])] == [False]
+    with temporary_settings(spark, {PIECE_ROWS_SETTING: "300"}):
+        (small, _), (large, may_be_large) = split_by_size(skewed, ["owner"])
+    assert may_be_large and dict(large.groupBy("owner").count().collect()) == {"hot": N_ROWS // 3, None: N_ROWS // 3}
+    assert_same_table(union_all([small, large]).toArrow(), skewed.toArrow())
+
+
 @pytest.mark.usefixtures("small_pieces")
 def test_numbering_has_no_gaps(skewed):
     places = numbered(skewed, ["owner"], ["id"]).where("owner = 'hot'").orderBy("id").collect()
