@@ -1,5 +1,6 @@
 """Penalised logistic models, one class against the rest or multinomial, fitted by Spark MLlib."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +22,9 @@ from riskladder.session import concurrently
 # MLlib stops once the gradient is this small relative to the objective, which is flatter for many classes.
 _TOLERANCES = {"binomial": 1e-4, "multinomial": 1e-6}
 
+# Every iteration is a Spark job, and a task with fewer rows than this takes longer to start than to run.
+_MIN_TASK_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class LogisticModel(Classifier):
@@ -94,7 +98,8 @@ def _solve(training: TrainingSet, settings: LogisticSettings, held_out: int | No
     balance = target_sizes.mean() / target_sizes if settings.balanced else np.ones(len(target_sizes))
     factors = {c: balance[target] for c, target in targets.items()}
 
-    problem = training.without(held_out).select(
+    rows = training.without(held_out).coalesce(math.ceil(training.n_rows / _MIN_TASK_ROWS))
+    problem = rows.select(
         array_to_vector(F.expr("features")).alias("features"),
         F.expr(f"{literal(targets)}[label] AS label"),
         F.expr(f"{literal(factors)}[label] * weight AS weight"),

@@ -74,7 +74,8 @@ def run_summaries(judged: DataFrame, names: Sequence[str] = tuple(SELECTION_WEIG
 def top_features(importances: DataFrame, limit: int = TOP_FEATURES) -> DataFrame:
     """Each model's most important features, by name on ties. Spark applies the limit before the shuffle."""
     rank = f"row_number() OVER (PARTITION BY {listed(MODEL)} ORDER BY importance DESC, feature)"
-    ranked = importances.where(is_finite("importance")).selectExpr(*MODEL, f"{rank} AS rank_no", "feature", "importance")
+    finite = importances.where(is_finite("importance"))
+    ranked = finite.selectExpr(*MODEL, f"{rank} AS rank_no", "feature", "importance")
     return ranked.where(f"rank_no <= {limit}")
 
 
@@ -84,7 +85,8 @@ def combined_importance(importances: DataFrame, weights: DataFrame, limit: int =
     A model whose list lacks a feature counts 0 for it, as does a weight that isn't a positive number.
     """
     usable = weights.where(f"ensemble_weight > 0 AND {is_finite('ensemble_weight')}")
-    listed_features = top_features(importances, limit).join(usable.selectExpr(*MODEL, "ensemble_weight"), list(MODEL), "left")
+    usable = usable.selectExpr(*MODEL, "ensemble_weight")
+    listed_features = top_features(importances, limit).join(usable, list(MODEL), "left")
     # Every member has exactly one first feature, which therefore stands for it in the run's totals.
     features = aggregate(
         listed_features.fillna(0.0, ["ensemble_weight"]),
@@ -97,7 +99,10 @@ def combined_importance(importances: DataFrame, weights: DataFrame, limit: int =
     average = "plain / sum(members) OVER (PARTITION BY run_id)"
     weighted = "try_divide(weighted, sum(member_weight) OVER (PARTITION BY run_id))"
     merged = features.selectExpr(
-        "run_id", "feature", f"{average} AS average_importance", f"coalesce({weighted}, {average}) AS weighted_importance"
+        "run_id",
+        "feature",
+        f"{average} AS average_importance",
+        f"coalesce({weighted}, {average}) AS weighted_importance",
     )
     rank = f"row_number() OVER (PARTITION BY run_id ORDER BY {rounded('average_importance')} DESC, feature)"
     return merged.selectExpr("*", f"{rank} AS rank_no")

@@ -10,7 +10,7 @@ from riskladder.functions.frames import aggregate, small_frame, stacked
 from riskladder.functions.sql import is_finite, literal, quoted
 from riskladder.operators.profiling import value_counts
 from riskladder.operators.quantiles import QUARTILES, Distribution, estimated_percentiles
-from riskladder.sources.storage import checkpointed, ready_to_join, staged
+from riskladder.sources.storage import checkpointed, ready_to_join
 
 # A value is an outlier if it lies more than this many interquartile ranges outside the quartiles.
 FENCE_WIDTH = 1.5
@@ -76,10 +76,12 @@ def histograms(frame: DataFrame, features: Sequence[str], by: Sequence[str], n_b
 
 
 def box_plots(frame: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Exact quartiles, whiskers and the number of outliers of each feature in each of a few groups."""
-    numbers = staged(frame.selectExpr(*by, *map(quoted, features)))
+    """Exact quartiles, whiskers and the number of outliers of each feature in each of a few groups.
+
+    The frame is read several times, so stage one that is costly to compute.
+    """
     return aggregate(
-        _fenced_values(numbers, features, by).where("value IS NOT NULL"),
+        _fenced_values(frame, features, by).where("value IS NOT NULL"),
         ["feature", *by],
         "count(*) AS n_values",
         *(f"any_value(q{percent}) AS q{percent}" for percent in QUARTILES),
@@ -93,7 +95,8 @@ def outlier_summary(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's fences, the number of values outside them and their share of all rows."""
     fences = _fences(frame, features)
     outliers = {
-        name: f"count_if({quoted(name)} < {lower} OR {quoted(name)} > {upper})" for name, (lower, upper) in fences.items()
+        name: f"count_if({quoted(name)} < {lower} OR {quoted(name)} > {upper})"
+        for name, (lower, upper) in fences.items()
     }
     rows = ", ".join(f"{literal(name)}, {', '.join(fences[name])}, {outliers[name]}, count(*)" for name in features)
     counted = frame.selectExpr(f"stack({len(features)}, {rows}) AS (feature, lower_fence, upper_fence, n_outliers, n)")

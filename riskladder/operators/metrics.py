@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskladder.domain import COST_MATRIX
-from riskladder.functions.frames import aggregate
+from riskladder.functions.frames import aggregate, union_all
 from riskladder.functions.sql import is_class, listed, literal, ratio_or_zero
 from riskladder.operators.lookup import with_class_names
 
@@ -30,15 +30,9 @@ def pair_counts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def confusion_matrix(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The full matrix over the classes that occur on either side, with each cell's share of its true class."""
-    matrices = aggregate(
-        counts,
-        by,
-        "array_union(collect_set(y_true), collect_set(y_pred)) AS classes",
-        "map_from_entries(collect_list(struct(array(y_true, y_pred), n_rows))) AS cells",
-    )
-    cells = matrices.selectExpr(*by, "cells", "explode(classes) AS y_true", "explode(classes) AS y_pred").selectExpr(
-        *by, "y_true", "y_pred", "coalesce(try_element_at(cells, array(y_true, y_pred)), 0) AS n_rows"
-    )
+    classes = aggregate(counts, by, "array_union(collect_set(y_true), collect_set(y_pred)) AS classes")
+    zeros = classes.selectExpr(*by, "explode(classes) AS y_true", "explode(classes) AS y_pred", "0L AS n_rows")
+    cells = aggregate(union_all([zeros, counts]), [*by, "y_true", "y_pred"], "sum(n_rows) AS n_rows")
     return cells.selectExpr("*", f"try_divide(n_rows, {_sum_within([*by, 'y_true'], 'n_rows')}) AS row_share")
 
 
@@ -125,7 +119,8 @@ def top_errors(counts: DataFrame, by: Sequence[str], classes: DataFrame, limit:
     shares = counts.selectExpr("*", f"100D * n_rows / {_sum_within([*by, 'y_true'], 'n_rows')} AS pct_of_true")
     rank = f"row_number() OVER (PARTITION BY {listed(by)} ORDER BY n_rows DESC, y_true, y_pred)"
     worst = shares.where("y_true != y_pred").selectExpr("*", f"{rank} AS rank_no").where(f"rank_no <= {limit}")
-    named = with_class_names(with_class_names(worst, classes, "y_true", "true_name"), classes, "y_pred", "predicted_name")
+    named = with_class_names(worst, classes, "y_true", "true_name")
+    named = with_class_names(named, classes, "y_pred", "predicted_name")
     return named.selectExpr(*by, "rank_no", "y_true", "y_pred", "true_name", "predicted_name", "n_rows", "pct_of_true")
 
 

@@ -9,6 +9,7 @@ from riskladder.domain import BAD, GOOD, OUTCOME_NAMES
 from riskladder.functions.frames import aggregate, split_by_kind, stacked, union_all
 from riskladder.functions.sql import array, literal, quoted, rounded
 from riskladder.operators.windows import running_totals, salted, with_group_figures
+from riskladder.sources.storage import checkpointed
 
 OUTCOME_NAME = f"try_element_at({literal(OUTCOME_NAMES)}, outcome) AS outcome_name"
 
@@ -39,7 +40,7 @@ def category_frequencies(frame: DataFrame, features: Sequence[str]) -> DataFrame
 
 def ranked_categories(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's non-null values by falling frequency, with their share of all rows."""
-    counts = category_frequencies(frame, features).selectExpr(
+    counts = checkpointed(category_frequencies(frame, features)).selectExpr(
         "*", "-n_rows AS rarity", "bigint(category IS NOT NULL) AS named"
     )
     ranked = running_totals(counts, ["feature"], ["rarity", "category"], ["n_rows", "named"])

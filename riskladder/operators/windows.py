@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from riskladder.domain import SEED
 from riskladder.functions.draws import uniform
@@ -144,10 +144,11 @@ def _with_pieces(frame: DataFrame, key: Sequence[str], cuts: list[str]) -> DataF
 
     As constants of the plan, the cuts stay the same when a lost task is repeated.
     """
-    searched = frame.selectExpr("*", f"struct({listed(key)}) AS sort_key", "0 AS passed")
-    list_of_keys = ArrayType(searched.schema["sort_key"].dataType)
+    key_type = StructType([StructField(name, frame.schema[name].dataType) for name in key])
+    searched = frame.withColumns({"sort_key": F.struct(*map(quoted, key)).cast(key_type), "passed": F.lit(0)})
     for power in reversed(range(len(cuts).bit_length())):
-        middles = F.from_json(F.lit(f"[{','.join(cuts[2**power - 1 :: 2 ** (power + 1)])}]"), list_of_keys)
+        stride = 2**power
+        middles = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), ArrayType(key_type))
         is_beyond = F.coalesce(F.get(middles, "passed") <= F.col("sort_key"), F.lit(False))
         searched = searched.withColumn("passed", 2 * F.col("passed") + is_beyond.cast("int"))
     # Behind a generator the optimizer can't unfold the steps into one expression, which would double with each.

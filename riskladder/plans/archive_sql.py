@@ -38,7 +38,8 @@ COMBINED_IMPORTANCE = f"""
         SELECT run_id, feature, sum(importance) / n_members AS average_importance,
                if(total_weight > 0, sum(importance * weight) / total_weight, average_importance) AS weighted_importance
         FROM lists JOIN runs USING (run_id) GROUP BY run_id, feature, n_members, total_weight)
-    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY round(average_importance, 9) DESC, feature)::INT AS rank_no
+    SELECT *,
+        row_number() OVER (PARTITION BY run_id ORDER BY round(average_importance, 9) DESC, feature)::INT AS rank_no
     FROM merged"""
 
 _PEAK = "list_max([score FOR score IN {name}_scores IF isfinite(score)])"

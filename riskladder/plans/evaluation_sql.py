@@ -127,7 +127,8 @@ def _curve(x: tuple[str, str], y: tuple[str, str], start_y: int, condition: str,
     return f"""
         WITH flagged AS (
             SELECT DISTINCT {curve}, p AS threshold, dense_rank() OVER falling AS point_no,
-                   count(*) FILTER (hit) OVER falling AS true_flags, count(*) FILTER (NOT hit) OVER falling AS false_flags,
+                   count(*) FILTER (hit) OVER falling AS true_flags,
+                   count(*) FILTER (NOT hit) OVER falling AS false_flags,
                    count(*) FILTER (hit) OVER whole AS positives, count(*) FILTER (NOT hit) OVER whole AS negatives
             FROM {_class_rows(_RANKABLE)}
             WINDOW whole AS (PARTITION BY {curve}), falling AS (PARTITION BY {curve} ORDER BY p DESC)),

@@ -65,4 +65,5 @@ def partial_dependence(spark: SparkSession, data_dir: str, config: Config = DEFA
 def local_surrogates(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Explain each of the forest's test predictions by a linear model of perturbed copies of the row."""
     model = trained_model(spark, data_dir, config.forest)
-    return explain.local_surrogates(model, matrix_examples(spark, data_dir, "test")).withColumnRenamed("id", "sample_id")
+    explained = explain.local_surrogates(model, matrix_examples(spark, data_dir, "test"))
+    return explained.withColumnRenamed("id", "sample_id")

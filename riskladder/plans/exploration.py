@@ -1,18 +1,12 @@
 """Jobs that describe the applications and their outcomes."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskladder.domain import CATEGORICAL_FEATURES, FEATURES, MATRIX_FEATURES, NUMERIC_FEATURES
-from riskladder.functions.frames import small_frame
-from riskladder.operators import banding, distributions, profiling
-from riskladder.session import concurrently
-from riskladder.sources.storage import output_folder, write_table
-from riskladder.sources.tables import decided_applications, default_classes, read_table, with_outcome
-
-CROSSTAB_FEATURES = (*CATEGORICAL_FEATURES, "existing_credits")
-PREVIEW_ROWS = 5
+from riskladder.operators import distributions, profiling
+from riskladder.sources.storage import output_folder, staged
+from riskladder.sources.tables import decided_applications, read_table, with_outcome
+from riskladder.workflows.data_profile import CROSSTAB_FEATURES, headlines, write_profile
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +57,8 @@ def histograms_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boxplots_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a box plot of each numeric feature for good and for bad loans."""
-    return distributions.box_plots(decided_applications(spark, data_dir), NUMERIC_FEATURES, ["outcome"])
+    numbers = staged(decided_applications(spark, data_dir).selectExpr(*NUMERIC_FEATURES, "outcome"))
+    return distributions.box_plots(numbers, NUMERIC_FEATURES, ["outcome"])
 
 
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,63 +79,5 @@ def scatter_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every profile table and return one headline row per feature, taken from the written tables."""
-    folder = output_folder(spark, output_dir, "exploration_report")
     applications, outcomes = (read_table(spark, data_dir, name) for name in ("applications", "outcomes"))
-
-    def overview() -> dict[str, DataFrame]:
-        return {
-            "shape": applications.selectExpr("count(*) AS n_rows", f"{len(FEATURES)} AS n_features"),
-            "column_types": small_frame(spark, applications.dtypes, "column string, type string").coalesce(1),
-            "first_applications": applications.orderBy("application_id").limit(PREVIEW_ROWS),
-            "commonest_values": profiling.commonest_values(applications, FEATURES),
-        }
-
-    def bands() -> dict[str, DataFrame]:
-        banded = banding.rule_bands(applications, outcomes)
-        return {
-            "band_distribution": banding.band_distribution(banded, default_classes(spark)),
-            "band_outcome_crosstab": banding.bands_by_outcome(banded),
-        }
-
-    def write_section(section) -> dict[str, DataFrame]:
-        return {name: write_table(table, f"{folder}/{name}") for name, table in section().items()}
-
-    sections = [bands, overview, *(lambda job=job: {job.__name__: job(spark, data_dir)} for job in _REPORTED_JOBS)]
-    written = concurrently(spark, (partial(write_section, section) for section in sections))
-    return _headlines({name: table for section in written for name, table in section.items()})
-
-
-def _headlines(tables: dict[str, DataFrame]) -> DataFrame:
-    correlations = tables["correlation_matrix"].where("feature_b = 'outcome'")
-    return (
-        tables["missing_values"]
-        .join(tables["commonest_values"], "feature", "left")
-        .join(tables["outlier_summary"], "feature", "left")
-        .join(correlations.selectExpr("feature_a AS feature", "correlation"), "feature", "left")
-        .withColumn("n_duplicate_rows", tables["duplicate_applications"].selectExpr("count(*)").scalar())
-        .selectExpr(
-            "feature",
-            "kind",
-            "n_missing",
-            "coalesce(n_distinct, 0) AS n_distinct",
-            "top_value",
-            "top_count",
-            "n_outliers",
-            "correlation AS outcome_correlation",
-            "n_duplicate_rows",
-        )
-    )
-
-
-_REPORTED_JOBS = (
-    outlier_summary,
-    boxplots_by_outcome,
-    correlation_matrix,
-    duplicate_applications,
-    histograms_by_outcome,
-    numeric_summary,
-    category_counts,
-    outcome_crosstabs,
-    outcome_distribution,
-    missing_values,
-)
+    return headlines(write_profile(applications, outcomes, output_folder(spark, output_dir, "exploration_report")))

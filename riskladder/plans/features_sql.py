@@ -80,7 +80,9 @@ _FITTED = f"""
 
 TARGET_ENCODED = f"""
     WITH labelled AS {LABELLED}, {_FITTED},
-    encoded AS (SELECT *, coalesce(blend, (FROM prior)) AS z FROM categories LEFT JOIN category_values USING (feature, x))
+    encoded AS (
+        SELECT *, coalesce(blend, (FROM prior)) AS z
+        FROM categories LEFT JOIN category_values USING (feature, x))
     {wide_form("encoded", "application_id", CATEGORICAL_FEATURES, "z")}"""
 
 MUTUAL_INFORMATION_RANKING = f"WITH labelled AS {LABELLED}, {_FITTED} SELECT *, rank_no <= 15 AS selected FROM ranking"

@@ -43,7 +43,8 @@ FITNESS_CHECKS = """
 
 UNKNOWN_CODES = f"""
     WITH found AS (
-        SELECT 'applications' AS source_table, * FROM {long_form("applications", CATEGORICAL_FEATURES, "application_id")}
+        SELECT 'applications' AS source_table, *
+        FROM {long_form("applications", CATEGORICAL_FEATURES, "application_id")}
         UNION ALL SELECT 'application_feed', * FROM {long_form(EVENTS, CATEGORICAL_FEATURES, "application_id")})
     SELECT source_table, feature, x AS category, count(*) AS n_rows, min(application_id) AS first_id
     FROM found ANTI JOIN (SELECT feature, code AS x FROM code_labels) USING (feature, x)

@@ -46,7 +46,8 @@ WEEKLY_PERFORMANCE = f"""
 MONTHLY_SCORE_DRIFT = f"""
     WITH {_binned([tenth / 10 for tenth in range(1, 10)])},
     monthly AS (
-        SELECT date_trunc('month', submitted_at)::DATE AS month_start, bin_no, count(*) AS n FROM incoming GROUP BY ALL),
+        SELECT date_trunc('month', submitted_at)::DATE AS month_start, bin_no, count(*) AS n
+        FROM incoming GROUP BY ALL),
     bins AS (
         SELECT *, unnest(range(10)) AS bin_no, (SELECT count(*) FROM base) AS n_base
         FROM (SELECT month_start, sum(n)::BIGINT AS n_events FROM monthly GROUP BY ALL)),

@@ -1,11 +1,14 @@
 """Streaming monitors. Each catches up with its source and returns its table; call it again to resume.
 
 Their results don't depend on the order or batching of arrival. Rows are aggregated before they are shuffled,
-so a busy day, model or application is no hot key.
+so a busy day, model or application is no hot key, and neither is an event that is delivered over and over.
 """
 
+from collections.abc import Iterator
 from dataclasses import asdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskladder.domain import CLASSES
@@ -34,7 +37,7 @@ def daily_band_shares(applications: DataFrame, feed: DataFrame, folder: str) ->
     scored = RuleScorer(Scaler(**frozen["ranges"])).scored(dated, "event_id", "date(submitted_at) AS submitted_on")
     banded = scored.selectExpr("event_id", "submitted_on", f"{cuts_below('score', frozen['cuts'])} AS band")
     keys = ["submitted_on", "band"]
-    counts = aggregate(banded.dropDuplicates(["event_id"]), keys, "count(*) AS n_events")
+    counts = aggregate(_first_deliveries(banded), keys, "count(*) AS n_events")
     share = "n_events / sum(n_events) OVER (PARTITION BY submitted_on) AS day_share"
     return UpsertTable(counts, keys, folder).catch_up().read().selectExpr("*", share)
 
@@ -53,7 +56,7 @@ def latest_scores(applications: DataFrame, feed: DataFrame, folder: str) -> Data
 
     events = feed.selectExpr("event_id", "application_id", "submitted_at", f"{scorer.score} AS score")
     versions = aggregate(
-        events.dropDuplicates(["event_id"]),
+        _first_deliveries(events),
         ["application_id"],
         "max(struct(submitted_at, event_id, score)) AS version",
         "count(*) AS n_events",
@@ -88,3 +91,12 @@ def weekly_performance(predictions: DataFrame, folder: str) -> DataFrame:
         "count_if(y_pred < y_true) / count(*) AS aggressive_rate",
     )
     return UpsertTable(figures, keys, folder).catch_up().read()
+
+
+def _first_deliveries(events: DataFrame) -> DataFrame:
+    """Each event once. A stream drops duplicates only after its shuffle, so they are thinned out before it."""
+
+    def once_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(np.unique(batch["event_id"], return_index=True)[1]) for batch in batches)
+
+    return events.mapInArrow(once_per_batch, events.schema).dropDuplicates(["event_id"])

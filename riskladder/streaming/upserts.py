@@ -7,6 +7,7 @@ just writes its folder again. Now and then a batch writes the whole table instea
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class UpsertTable:
     def catch_up(self) -> "UpsertTable":
         """Process what has arrived since the last call, or since a stop, and return."""
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self._write_batch)
-        with temporary_settings(self.updates.sparkSession, STATE_SETTINGS):
+        with _STARTING, temporary_settings(self.updates.sparkSession, STATE_SETTINGS):
             query = writer.trigger(availableNow=True).start(checkpointLocation=f"{self.folder}/checkpoint")
         try:
             query.awaitTermination()

@@ -1 +1 @@
-"""Several operators and models joined into whole runs: preparing data, training and comparing, scoring."""
+"""Several operators and models joined into whole runs: exploring, preparing data, training and comparing, scoring."""

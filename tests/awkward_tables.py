@@ -10,7 +10,8 @@ from random import Random
 
 from riskladder.domain import CATEGORICAL_FEATURES, FEATURES, MATRIX_FEATURES, NUMERIC_FEATURES, RISK_ADJUSTMENTS
 
-ODD_TEXT = [None, "", " ", "All", "a11", "A11 ", "Ａ11", "café", "café", "\U0001f600", "it's", "a\\b", "${x}", "7"]
+ODD_TEXT = [None, "", " ", "All", "a11", "A11 ", "Ａ11", "café", "cafe\u0301", "\U0001f600", "it's", "a\\b", "${x}", "7"]
+PRICES = [("a", 0, 1, 2**31 - 1), ("a", 1, 1, -3), ("A", 4, 0, 9), ("none", 8, 8, 1)]
 START = datetime(2025, 1, 25, 23, 30)
 
 
@@ -29,22 +30,26 @@ def build() -> dict[str, list[dict]]:
         "saved_models": _saved_models(random),
         "model_importances": _importances(random),
         "code_labels": _code_labels(),
-        "risk_classes": [{"risk_class": c, "class_name": f"name {c}", "recommendation": f"do {c}"} for c in (0, 1, 3, 7)],
+        "risk_classes": [
+            {"risk_class": c, "class_name": f"name {c}", "recommendation": f"do {c}"} for c in (0, 1, 3, 7)
+        ],
         "cost_schedules": [
             {"schedule_name": name, "y_true": y_true, "y_pred": y_pred, "unit_cost": cost}
-            for name, y_true, y_pred, cost in [("a", 0, 1, 2**31 - 1), ("a", 1, 1, -3), ("A", 4, 0, 9), ("none", 8, 8, 1)]
+            for name, y_true, y_pred, cost in PRICES
         ],
     }
 
 
 def _features(random: Random) -> dict:
     """A constant and a wholly null feature of each kind, and more free text than fits into a plan."""
-    row = {name: random.choice([*RISK_ADJUSTMENTS.get(name, ["A1", "A2"])] * 6 + ODD_TEXT) for name in CATEGORICAL_FEATURES}
+    codes = {name: list(RISK_ADJUSTMENTS.get(name, ["A1", "A2"])) for name in CATEGORICAL_FEATURES}
+    row = {name: random.choice(own * 6 + ODD_TEXT) for name, own in codes.items()}
     row |= {name: random.choice([random.randint(1, 60)] * 15 + [None, -500, 900]) for name in NUMERIC_FEATURES}
     row["purpose"] = random.choice([row["purpose"], str(random.randint(1, 150)), str(random.randint(1, 150))])
     row["credit_amount"] = random.choice([random.randint(200, 20_000)] * 20 + [None])
     row["existing_credits"] = random.choice([1] * 12 + [2, 4 * 10**18, -(4 * 10**18)])
-    return row | {"installment_rate": random.choice([3] * 20 + [None]), "num_dependents": None, "job": "A1", "housing": None}
+    row["installment_rate"] = random.choice([3] * 20 + [None])
+    return row | {"num_dependents": None, "job": "A1", "housing": None}
 
 
 def _applications(random: Random) -> list[dict]:
@@ -84,9 +89,12 @@ def _export_lines() -> list[dict]:
         fields = {name: "5" if name in NUMERIC_FEATURES else "A1" for name in FEATURES} | {"outcome": "1"}
         return ",".join((fields | changes).values())
 
-    numbers = ["", " 007 ", "-0", "+5", "1.0", "1e3", "９", "9" * 18, "9" * 19, "-" + "9" * 18, "-", "5\t", "5\n", "5 "]
-    texts = ['"', '""', 'say "x"', '"x', "\\", '\\"', "a\rb", "a\nb", "a\r\nb", "\tx\t", "#x", "null", "x" * 70_000, "﻿x"]
-    lines = [None, "", " \r", "\t", ",", "Attribute1", " Attribute1 ,x", line()[:-2], line() + ",", line().replace(",", ";")]
+    numbers = ["", " 007 ", "-0", "+5", "1.0", "1e3", "９"]
+    numbers += ["9" * 18, "9" * 19, "-" + "9" * 18, "-", "5\t", "5\n", "5\u2028"]
+    texts = ['"', '""', 'say "x"', '"x', "\\", '\\"', "a\rb", "a\nb", "a\r\nb", "\tx\t"]
+    texts += ["#x", "null", "x" * 70_000, "\ufeffx"]
+    lines = [None, "", " \r", "\t", ",", "Attribute1", " Attribute1 ,x"]
+    lines += [line()[:-2], line() + ",", line().replace(",", ";")]
     lines += [line(), line(), line() + "\r", "," * 20, "," * 20 + "2", line(age_years="x", outcome="3")]
     lines += [line(credit_amount=number) for number in numbers]
     lines += [line(purpose=text, foreign_worker=text) for text in [*texts, *filter(None, ODD_TEXT)]]
@@ -136,13 +144,16 @@ def _predictions(random: Random) -> list[dict]:
 
 
 def _saved_models(random: Random) -> list[dict]:
-    whole = json.dumps({"accuracy": 0.5, "precision_macro": 0.25, "recall_macro": 1, "f1_macro": 1e-1, "f1_weighted": 0})
-    documents = [whole, whole, f" \n{whole}\t", whole.replace("0.5", "0.5000000001"), whole.replace("0.25", "0.75"), "{}"]
+    figures = {"accuracy": 0.5, "precision_macro": 0.25, "recall_macro": 1, "f1_macro": 1e-1, "f1_weighted": 0}
+    whole = json.dumps(figures)
+    documents = [whole, whole, f" \n{whole}\t"]
+    documents += [whole.replace("0.5", "0.5000000001"), whole.replace("0.25", "0.75"), "{}"]
     documents += [
         '{"accuracy": "0.9", "f1_macro": true, "recall_macro": null, "f1_weighted": [1], "precision_macro": {"a": 1}}',
         '{"report": {"accuracy": 0.9}, "Accuracy": 0.8, "f1_macro": -2.5E-1, "note": "}\\"{"}',
     ]
-    documents += [None, "", " ", "null", "3", '"text"', "[]", f"[{whole}]", whole[:-1], whole[:20], whole + "}", whole + " x"]
+    documents += [None, "", " ", "null", "3", '"text"', "[]", f"[{whole}]"]
+    documents += [whole[:-1], whole[:20], whole + "}", whole + " x"]
     documents += [whole + whole, f"{whole},{whole}", whole + ', "more": 1', whole.replace('"', "'"), whole[:-1] + ",}"]
     scores = [None, [], [None], [nan, inf], [0.1, None, 0.7, nan, 0.7, inf], [-1.0, -0.5], [0.3]]
     return [

@@ -5,25 +5,16 @@ import pytest
 
 from riskladder.models.fitting import fit_per_fold
 from riskladder.models.training_set import TrainingSet
-from riskladder.operators.windows import PIECE_ROWS_SETTING
 from riskladder.session import build_session, temporary_settings
 from riskladder.sources.tables import SCHEMAS
 from tests import awkward_tables
-from tests.helpers import examples_frame, write_rows
+from tests.helpers import AS_IF_LARGE, examples_frame, write_rows
 from tests.model_data import NAMES, QUICK, TRAIN, VALIDATION, VALIDATION_IDS
 
-# Thousands of tiny jobs never repay the JVM's optimising compiler.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": QUICK_START_JVM,
-    }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -73,6 +64,5 @@ def folder(request) -> str:
 
 @pytest.fixture
 def small_pieces(spark):
-    """Makes small tables take the paths of large ones: groups are cut into pieces and joins are shuffled."""
-    with temporary_settings(spark, {PIECE_ROWS_SETTING: "6", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield

@@ -14,8 +14,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskladder.functions.frames import small_frame
+from riskladder.operators.windows import PIECE_ROWS_SETTING
 from riskladder.sources.tables import SCHEMAS
 
+# Makes small tables take the paths of large ones: groups are cut into pieces and joins are shuffled.
+AS_IF_LARGE = {PIECE_ROWS_SETTING: "6", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def write_rows(path: Path, table: str, rows: Iterable[dict]) -> None:
     """Write rows as a Parquet file with a table's declared schema; absent values are null."""

@@ -85,13 +85,15 @@ def test_estimated_roc_areas(spark, folder):
     usable = [
         row
         for row in pq.read_table(f"{folder}/predictions.parquet").to_pylist()
-        if row["y_true"] in range(5) and [p is not None and 0 <= p <= 1 for p in row["probabilities"] or []] == [True] * 5
+        if row["y_true"] in range(5)
+        and [p is not None and 0 <= p <= 1 for p in row["probabilities"] or []] == [True] * 5
     ]
     rows = auc_approx(spark, folder).collect()
     assert {row[:2] for row in rows} == {(row["model_name"], row["y_true"]) for row in usable}
     for name, c, n_positive, n_negative, estimate in rows:
         own = [row for row in usable if row["model_name"] == name]
-        positives, negatives = ([r["probabilities"][c] for r in own if (r["y_true"] == c) == hit] for hit in (True, False))
+        positives = [row["probabilities"][c] for row in own if row["y_true"] == c]
+        negatives = [row["probabilities"][c] for row in own if row["y_true"] != c]
         assert (n_positive, n_negative) == (len(positives), len(negatives))
         assert estimate == pytest.approx(pairwise_area(positives, negatives), abs=0.005)
 

@@ -34,7 +34,8 @@ def expected_output(tree, point, known, node=0):
         return tree.value[node, 0]
     if feature in known:
         return expected_output(tree, point, known, left + (point[feature] > tree.shape.threshold[node]))
-    return sum(tree.cover[child] * expected_output(tree, point, known, child) for child in (left, left + 1)) / tree.cover[node]
+    shares = {child: tree.cover[child] / tree.cover[node] for child in (left, left + 1)}
+    return sum(share * expected_output(tree, point, known, child) for child, share in shares.items())
 
 
 def test_attributions_equal_the_shapley_formula_over_all_subsets(spark, trained):
@@ -43,13 +44,18 @@ def test_attributions_equal_the_shapley_formula_over_all_subsets(spark, trained)
     rows = explained.collect()
     assert len(rows) == 20
     for row in rows:
+        trees = model.trees[row.risk_class :: 5]
         worth = {
-            frozenset(known): sum(expected_output(tree, TEST[0][row.id], known) for tree in model.trees[row.risk_class :: 5])
+            frozenset(known): sum(expected_output(tree, TEST[0][row.id], known) for tree in trees)
             for size in range(len(NAMES) + 1)
             for known in combinations(players, size)
         }
         values = [
-            sum((worth[known | {player}] - worth[known]) / 6 / comb(5, len(known)) for known in worth if player not in known)
+            sum(
+                (worth[known | {player}] - worth[known]) / 6 / comb(5, len(known))
+                for known in worth
+                if player not in known
+            )
             for player in players
         ]
         assert row.contributions == pytest.approx(values, abs=1e-10)
@@ -62,7 +68,8 @@ def test_permutation_rearranges_one_feature_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(explain, "_RING_ROWS", 50)
     model, matrix = Formula("double(features[2] < 0)"), TEST[0]
     labels = (matrix[:, 2] >= 0).astype(int)
-    rows = {row.feature: row for row in explain.permutation_importance(model, examples_frame(spark, matrix, labels)).collect()}
+    importances = explain.permutation_importance(model, examples_frame(spark, matrix, labels))
+    rows = {row.feature: row for row in importances.collect()}
     assert {row[1:3] for row in rows.values()} == {(400, 1)}
     assert [name for name in NAMES if rows[name].importance] == ["x2"]
 
@@ -81,7 +88,8 @@ def test_partial_dependence_equals_brute_force(spark, trained):
         place, altered = NAMES.index(row.feature), matrix.copy()
         altered[:, place] = row.grid_value
         expected = np.mean([tree.outputs(altered)[:, row.risk_class] for tree in trained["forest"].trees])
-        assert (row.grid_value, row.mean_probability) == pytest.approx((np.percentile(matrix[:, place], row.pct), expected))
+        assert row.grid_value == pytest.approx(np.percentile(matrix[:, place], row.pct))
+        assert row.mean_probability == pytest.approx(expected)
 
 
 def test_a_local_surrogate_recovers_a_linear_model_exactly(spark):
@@ -91,7 +99,8 @@ def test_a_local_surrogate_recovers_a_linear_model_exactly(spark):
     assert len(rows) == 400
     for row in rows:
         assert row.coefficients == pytest.approx((-1) ** row.y_pred * slopes * TEST[0].std(axis=0), abs=1e-12)
-        assert (row.intercept, row.fidelity, row.top_features) == (pytest.approx(row.probability), pytest.approx(1), ["x3", "x1"])
+        assert (row.intercept, row.fidelity) == pytest.approx((row.probability, 1))
+        assert row.top_features == ["x3", "x1"]
 
 
 def test_local_surrogates_describe_a_forest_near_each_row(spark, trained):
@@ -102,6 +111,8 @@ def test_local_surrogates_describe_a_forest_near_each_row(spark, trained):
     assert abs(column(explained, "coefficients")).mean(axis=0).argmin() == 5
 
 
-@pytest.mark.parametrize("method", [explain.permutation_importance, explain.partial_dependence, explain.local_surrogates])
+@pytest.mark.parametrize(
+    "method", [explain.permutation_importance, explain.partial_dependence, explain.local_surrogates]
+)
 def test_no_rows_give_no_explanation(spark, trained, method):
     assert method(trained["forest"], examples_frame(spark, np.empty((0, 6)), [])).collect() == []

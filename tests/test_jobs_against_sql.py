@@ -1,5 +1,7 @@
 """Every exact job returns what its plain SQL says, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskladder.plans import (
@@ -18,7 +20,8 @@ from riskladder.plans import (
     monitoring,
     monitoring_sql,
 )
-from tests.helpers import assert_same_table, run_sql
+from riskladder.session import temporary_settings
+from tests.helpers import AS_IF_LARGE, assert_same_table, run_sql
 
 EXPECTED = {
     banding.rule_risk_scores: banding_sql.RULE_RISK_SCORES,
@@ -88,17 +91,39 @@ EXPECTED = {
 every_job = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 
 
+def run_side_by_side(request, spark, folder):
+    """Small jobs mostly wait for Spark, so those of all selected tests run together. Errors stay with their job."""
+    jobs = [item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {job: pool.submit(lambda job=job: job(spark, folder).toArrow()) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, data_dir):
+    return run_side_by_side(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with temporary_settings(spark, AS_IF_LARGE):
+        return run_side_by_side(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_side_by_side(request, spark, empty_dir)
+
+
 @every_job
-def test_on_the_sample_data(spark, data_dir, job):
-    assert_same_table(job(spark, data_dir).toArrow(), run_sql(EXPECTED[job], data_dir))
+def test_on_the_sample_data(sample_results, data_dir, job):
+    assert_same_table(sample_results[job].result(), run_sql(EXPECTED[job], data_dir))
 
 
 @every_job
-@pytest.mark.usefixtures("small_pieces")
-def test_on_awkward_tables_cut_into_small_pieces(spark, awkward_dir, job):
-    assert_same_table(job(spark, awkward_dir).toArrow(), run_sql(EXPECTED[job], awkward_dir))
+def test_on_awkward_tables_cut_into_small_pieces(awkward_results, awkward_dir, job):
+    assert_same_table(awkward_results[job].result(), run_sql(EXPECTED[job], awkward_dir))
 
 
 @every_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_same_table(job(spark, empty_dir).toArrow(), run_sql(EXPECTED[job], empty_dir))
+def test_on_empty_tables(empty_results, empty_dir, job):
+    assert_same_table(empty_results[job].result(), run_sql(EXPECTED[job], empty_dir))

@@ -44,10 +44,12 @@ def test_each_class_reaches_the_minimum_of_its_elastic_net_objective(spark, fold
     for c, terms in enumerate(fitted):
         hit = labels == c
         weights = len(hit) / (2 * np.where(hit, hit.sum(), (~hit).sum()))
-        best = minimise(design, weights, lambda z, hit=hit: 1 / (1 + np.exp(-z)) - hit[:, None], (21, 1), 0.5, 0.5)[:, 0]
+        best = minimise(design, weights, lambda z, hit=hit: 1 / (1 + np.exp(-z)) - hit[:, None], (21, 1), 0.5, 0.5)
         reached, lowest = (
-            weights @ np.logaddexp(0, np.where(hit, -1, 1) * (design @ b)) + 0.5 * abs(b[:-1]).sum() + 0.25 * b[:-1] @ b[:-1]
-            for b in (terms, best)
+            weights @ np.logaddexp(0, np.where(hit, -1, 1) * (design @ b))
+            + 0.5 * abs(b[:-1]).sum()
+            + 0.25 * b[:-1] @ b[:-1]
+            for b in (terms, best[:, 0])
         )
         assert reached == pytest.approx(lowest, rel=1e-3)
 

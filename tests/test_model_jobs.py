@@ -70,7 +70,8 @@ def test_the_reporting_jobs_agree_with_their_models(spark, data_dir):
     judged = training.forest_out_of_bag(spark, data_dir, QUICK_CONFIG).collect()
     assert judged[0].oob_accuracy == pytest.approx(np.mean([row.y_pred == row.y_true for row in judged]))
     votes = training.forest_tree_votes(spark, data_dir, QUICK_CONFIG).collect()
-    assert np.mean([row.majority_class == row.y_true for row in votes]) == pytest.approx(judged[0].oob_accuracy, abs=0.08)
+    accuracy = np.mean([row.majority_class == row.y_true for row in votes])
+    assert accuracy == pytest.approx(judged[0].oob_accuracy, abs=0.08)
 
     weights = training.stacking_weights(spark, data_dir, QUICK_CONFIG).collect()
     assert sum(row.weight for row in weights) == pytest.approx(1)
@@ -104,12 +105,13 @@ def test_a_tuning_job_lists_its_trials_and_saves_the_best(spark, tiny_dir, tmp_p
     assert [(row.trial_no, len(row.fold_scores)) for row in rows] == [(1, 5), (2, 5)]
     (best,) = (row.asDict() for row in rows if row.is_best)
     (saved,) = json.loads((tmp_path / job.__name__ / "best_settings.json").read_text()).values()
-    assert len(best.keys() & saved.keys()) >= 6 and all(best[name] == saved[name] for name in best.keys() & saved.keys())
+    searched = best.keys() & saved.keys()
+    assert len(searched) >= 6 and all(best[name] == saved[name] for name in searched)
 
 
 def test_probability_bands_follow_from_their_scores(spark, tiny_dir):
     banded = banding.probability_risk_bands(spark, tiny_dir).toPandas().sort_values("application_id")
-    sql = f"SELECT * FROM (SELECT application_id, {NUMERIC_RISK} AS risk FROM {DECIDED}) WHERE risk IS NOT NULL ORDER BY 1"
+    sql = f"SELECT application_id, {NUMERIC_RISK} AS risk FROM {DECIDED} WHERE risk IS NOT NULL ORDER BY 1"
     risk = run_sql(sql, tiny_dir)["risk"].to_numpy()
     score, good = banded.score.to_numpy(), banded.outcome.to_numpy() == 1
     assert banded.feature_risk.to_numpy() == pytest.approx((risk - risk.min()) / np.ptp(risk))
@@ -134,7 +136,8 @@ def test_probability_bands_cover_the_same_applications_as_rule_bands(spark, fold
 
 
 def test_prepared_data_equals_plain_sql_and_replaces_earlier_files(spark, tiny_dir, awkward_dir, tmp_path):
-    labelled = f"(SELECT *, band AS risk_class FROM applications JOIN ({banding_sql.RULE_RISK_BANDS}) USING (application_id))"
+    labelled = f"""(SELECT *, band AS risk_class
+        FROM applications JOIN ({banding_sql.RULE_RISK_BANDS}) USING (application_id))"""
     for folder in (tiny_dir, awkward_dir):
         prepared = runs.prepare_training_data(spark, folder, tmp_path)
         expected = run_sql(features_sql.preprocessed(labelled, labelled, "application_id, band"), folder)
@@ -143,7 +146,8 @@ def test_prepared_data_equals_plain_sql_and_replaces_earlier_files(spark, tiny_d
     written = tmp_path / "prepare_training_data"
     for split in ("train", "validation", "test"):
         own = prepared.where(f"split_name = '{split}'")
-        for name, expected in (("features", own.drop("band", "split_name")), ("bands", own.select("application_id", "band"))):
+        parts = {"features": own.drop("band", "split_name"), "bands": own.select("application_id", "band")}
+        for name, expected in parts.items():
             part = spark.read.csv(f"{written}/{split}/{name}", expected.schema, header=True, enforceSchema=False)
             assert_same_table(part.toArrow(), expected.toArrow())
     assert len(json.loads((written / "feature_info.json").read_text())["selected_positions"]) == 15
@@ -151,7 +155,8 @@ def test_prepared_data_equals_plain_sql_and_replaces_earlier_files(spark, tiny_d
 
 def test_fitting_on_the_train_split_standardises_that_split(spark, tiny_dir):
     config = with_changes(runs.RULE_BANDS_CONFIG, {"preprocessing": {"fit_on": "train"}})
-    means = dict(runs.prepare_training_data(spark, tiny_dir, config=config).groupBy("split_name").avg("feature_0").collect())
+    prepared = runs.prepare_training_data(spark, tiny_dir, config=config)
+    means = dict(prepared.groupBy("split_name").avg("feature_0").collect())
     assert means["train"] == pytest.approx(0, abs=1e-12) and abs(means["test"]) > 1e-3
 
 
@@ -188,7 +193,8 @@ def test_failed_models_are_recorded_and_the_others_go_on(spark, tiny_dir):
     config = replace(QUICK_CONFIG, banding=BandingSettings(method="rules"), resampling="undersample")
     rows = {row.model_name: row for row in runs.train_and_compare_models(spark, tiny_dir, config=config).collect()}
     assert rows.pop("logistic").is_best
-    assert {(row.status, row.confusion, row.accuracy, row.is_best) for row in rows.values()} == {("failed", None, None, False)}
+    others = {(row.status, row.confusion, row.accuracy, row.is_best) for row in rows.values()}
+    assert others == {("failed", None, None, False)}
 
     checks = {row.model_name: row for row in runs.check_each_model(spark, tiny_dir, config).collect()}
     assert checks["logistic"].passed and checks["logistic"].error_message is None and checks["logistic"].f1_macro > 0.3

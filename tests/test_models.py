@@ -80,8 +80,8 @@ def test_ensembles_follow_from_their_members(spark, models):
     assert outputs["hard_vote"] == pytest.approx(np.eye(5)[members.argmax(axis=2)].mean(axis=0))
 
     stack = models["stacking"]
-    margins = sum(outputs[name] @ own.T for name, own in stack.member_coefficients().items()) + stack.combiner.intercepts
-    chances = 1 / (1 + np.exp(-margins))
+    margins = sum(outputs[name] @ own.T for name, own in stack.member_coefficients().items())
+    chances = 1 / (1 + np.exp(-margins - stack.combiner.intercepts))
     assert outputs["stacking"] == pytest.approx(chances / chances.sum(axis=1, keepdims=True))
     assert (np.diag(sum(stack.member_coefficients().values())) > 0).all()
 

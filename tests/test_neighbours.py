@@ -21,14 +21,17 @@ def found_lists(result, key="id"):
 def awkward_points():
     """A coarse grid full of ties, a third of the rows identical, a far outlier and two tiny classes."""
     random = np.random.default_rng(2)
-    matrix = np.vstack([random.integers(0, 9, (800, 3)), np.full((400, 3), 4), [[1e6, 0, -0.0], [0, 0, 0], [1, 1, 1], [2, 0, 0]]])
+    strays = [[1e6, 0, -0.0], [0, 0, 0], [1, 1, 1], [2, 0, 0]]
+    matrix = np.vstack([random.integers(0, 9, (800, 3)), np.full((400, 3), 4), strays])
     labels = np.concatenate([random.integers(0, 2, 1201), [3, 3, 4]])
     return matrix + 2.0**30, labels, random.permutation(len(labels)) * 7 - 500
 
 
 @pytest.mark.parametrize("within_class", [True, False])
 @pytest.mark.parametrize("block_rows, undivided", [(40, 1), (150, 12), (10_000, 1)], ids=["cells", "blocks", "one"])
-def test_the_exact_search_equals_brute_force_on_ties_and_copies(spark, monkeypatch, within_class, block_rows, undivided):
+def test_the_exact_search_equals_brute_force_on_ties_and_copies(
+    spark, monkeypatch, within_class, block_rows, undivided
+):
     monkeypatch.setattr(neighbours, "UNDIVIDED_BLOCKS", undivided)
     matrix, labels, ids = awkward_points()
     result = nearest_neighbours(examples_frame(spark, matrix, labels, ids), 5, within_class, block_rows=block_rows)
@@ -69,5 +72,6 @@ def test_the_jobs_report_true_distances(spark, awkward_dir, empty_dir, job):
     rows = job(spark, awkward_dir).collect()
     assert len(rows) == 5 * (len(vectors) - 1)
     for row in rows:
-        assert row.distance == pytest.approx(np.linalg.norm(vectors[row.sample_id] - vectors[row.neighbour_id]), abs=1e-12)
+        apart = vectors[row.sample_id] - vectors[row.neighbour_id]
+        assert row.distance == pytest.approx(np.linalg.norm(apart), abs=1e-12)
     assert job(spark, empty_dir).isEmpty()

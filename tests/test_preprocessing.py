@@ -36,7 +36,8 @@ def labelled(spark):
 def test_every_choice_keeps_the_informative_features_and_reloads(
     spark, labelled, tmp_path, scaling, encoding, method, k_best
 ):
-    fitted = Preprocessor(PreprocessingSettings(scaling, encoding, method, k_best)).fit(labelled, "id", FEATURES, "label")
+    settings = PreprocessingSettings(scaling, encoding, method, k_best)
+    fitted = Preprocessor(settings).fit(labelled, "id", FEATURES, "label")
     assert [column.source for column in fitted.selected] == ["signal"] + ["grade"] * (k_best - 1)
 
     fitted.save(spark, str(tmp_path))

@@ -37,12 +37,14 @@ def predictions(spark):
         for y_pred, count in enumerate(counts)
         for _ in range(count)
     ]
-    return small_frame(spark, rows, "run_id int, model_name string, y_true int, y_pred int, probabilities array<double>")
+    schema = "run_id int, model_name string, y_true int, y_pred int, probabilities array<double>"
+    return small_frame(spark, rows, schema)
 
 
 def test_known_metrics_and_winner(predictions):
     averaged = metrics.averaged_metrics(metrics.pair_counts(predictions, comparison.MODEL), comparison.MODEL)
-    boosted, forest = comparison.with_winners(averaged.selectExpr("*", "1 AS model_pos")).orderBy("model_name").collect()
+    judged = comparison.with_winners(averaged.selectExpr("*", "1 AS model_pos"))
+    boosted, forest = judged.orderBy("model_name").collect()
     for name, values in KNOWN.items():
         assert (boosted[name], forest[name]) == pytest.approx(values, abs=1e-12)
     assert boosted.weighted_score == pytest.approx(0.5090772208172462, abs=1e-12)
@@ -56,7 +58,8 @@ def test_a_model_without_probabilities_gets_a_full_document(spark, predictions):
     assert [cell.n_rows for cell in document.classification.confusion_matrix] == sum(MATRICES["boosted"], [])
     assert document.classification.per_class[4].class_name == "Very High Risk"
     assert document.classification.auc_ovr is None and document.classification.auc_ovo is None
-    assert (document.business.total_cost, document.business.n_conservative, document.business.n_aggressive) == (266, 27, 50)
+    assert document.business.total_cost == 266
+    assert (document.business.n_conservative, document.business.n_aggressive) == (27, 50)
     assert [entry.n_predicted for entry in document.business.distributions] == [116, 45, 9, 11, 19]
     assert [error.n_rows for error in document.errors.commonest_errors] == [16, 10, 9, 8, 7, 6, 6, 5, 5, 1]
     assert [entry.n_rows for entry in document.errors.distances] == [123, 22, 35, 20]
@@ -86,7 +89,8 @@ def test_a_dashboard_export_replaces_the_earlier_one(spark, tiny_dir, awkward_di
         "roc_curves": evaluation_sql.ROC_CURVES,
     }
     for chart, sql in charts.items():
-        assert_same_table(spark.read.parquet(f"{tmp_path}/dashboard_export/{chart}").toArrow(), run_sql(sql, awkward_dir))
+        written = spark.read.parquet(f"{tmp_path}/dashboard_export/{chart}")
+        assert_same_table(written.toArrow(), run_sql(sql, awkward_dir))
 
 
 def test_run_summaries_are_written_and_unreadable_documents_set_aside(spark, awkward_dir, tmp_path):

@@ -35,7 +35,8 @@ def test_tables_may_be_csv_files(spark, tiny_dir, tmp_path):
 
 
 def test_validation_counts_the_stored_columns_and_only_errors_fail_it(spark, tmp_path):
-    spark.range(3).selectExpr("id AS application_id", "'A11' AS purpose").write.parquet(f"{tmp_path}/applications.parquet")
+    applications = spark.range(3).selectExpr("id AS application_id", "'A11' AS purpose")
+    applications.write.parquet(f"{tmp_path}/applications.parquet")
     spark.range(3).selectExpr("id AS application_id", "1 AS outcome").write.parquet(f"{tmp_path}/outcomes.parquet")
     checks = load_and_validate(spark, tmp_path).collect()
     assert {row.check_name: row.observed for row in checks if not row.passed} == {"feature_count": 1, "row_count": 3}

@@ -19,7 +19,9 @@ N_DELIVERIES = 4
 
 
 @pytest.mark.parametrize("job, source, sql", MONITORS, ids=[job.__name__ for job, _, _ in MONITORS])
-def test_a_monitor_resumes_without_losing_or_repeating_rows(spark, awkward_dir, tmp_path, monkeypatch, job, source, sql):
+def test_a_monitor_resumes_without_losing_or_repeating_rows(
+    spark, awkward_dir, tmp_path, monkeypatch, job, source, sql
+):
     data, output = tmp_path / "data", tmp_path / "output"
     (data / f"{source}.parquet").mkdir(parents=True)
     shutil.copy(f"{awkward_dir}/applications.parquet", data)
@@ -52,7 +54,9 @@ def test_a_monitor_resumes_without_losing_or_repeating_rows(spark, awkward_dir,
     assert_same_table(catch_up(), run_sql(sql, awkward_dir))
 
 
-def test_a_snapshot_survives_being_repeated_and_makes_earlier_batches_needless(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_snapshot_survives_being_repeated_and_makes_earlier_batches_needless(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     rows = pq.read_table(f"{awkward_dir}/predictions.parquet").to_pylist()
     for part in range(3):
         own = [row for row in rows if row["run_id"] % 3 == part]

@@ -63,7 +63,9 @@ def assert_same_trees(first, second):
 @pytest.mark.parametrize("class_weight", ["none", "balanced", "balanced_subsample"])
 def test_forest_trees_take_the_best_gini_splits_of_their_samples(rows_and_weights, class_weight):
     training, row_weights = rows_and_weights
-    settings = ForestSettings(2, 4, min_split_rows=40, min_leaf_rows=9, features_per_split="all", class_weight=class_weight)
+    settings = ForestSettings(
+        n_trees=2, max_depth=4, min_split_rows=40, min_leaf_rows=9, features_per_split="all", class_weight=class_weight
+    )
     for number, tree in enumerate(fit_forest(training, settings).trees):
         drawn = times_drawn(IDS, settings.seed, number, True) * row_weights
         sizes = {"none": np.ones(5), "balanced": np.bincount(LABELS)}.get(class_weight, np.bincount(LABELS, drawn))
@@ -177,9 +179,16 @@ def test_a_model_learns_nothing_from_the_labels_of_its_held_out_fold(spark, kind
     assert_same_trees(trained_without_fold_one(LABELS), trained_without_fold_one(np.where(IDS % 3 == 1, 4, LABELS)))
 
 
-@both_kinds
-def test_row_weights_shift_the_probabilities(spark, trained, kind):
+def test_row_weights_shift_the_boosted_probabilities(spark, trained):
     examples = examples_frame(spark, *TRAIN)
-    weighted = fit(TrainingSet(examples.selectExpr("*", "if(label = 4, 20D, 1D) AS weight"), NAMES), QUICK[kind])
-    before, after = (column(model.predict(examples), "probabilities")[:, 4].mean() for model in (trained[kind], weighted))
-    assert after > before + 0.02
+    weighted = fit(TrainingSet(examples.selectExpr("*", "if(label = 4, 20D, 1D) AS weight"), NAMES), QUICK["boosted"])
+    before, after = (column(model.predict(examples), "probabilities") for model in (trained["boosted"], weighted))
+    assert after[:, 4].mean() > before[:, 4].mean() + 0.02
+
+
+def test_a_forest_without_signal_predicts_the_weighted_class_shares(spark):
+    examples = examples_frame(spark, np.ones_like(MATRIX), LABELS)
+    weighted = examples.selectExpr("*", f"{literal(ROW_WEIGHTS)}[int(id)] AS weight")
+    model = fit(TrainingSet(weighted, NAMES), ForestSettings(n_trees=2, bootstrap=False, class_weight="none"))
+    shares = np.bincount(LABELS, ROW_WEIGHTS) / ROW_WEIGHTS.sum()
+    assert model.predict(examples).first().probabilities == pytest.approx(shares)
