@@ -187,6 +187,7 @@ class Config:
 
 ModelSettings = LogisticSettings | BoostedSettings | ForestSettings
 DEFAULT_CONFIG = Config()
+SMOTE_CONFIG = Config(resampling="smote")
 
 # What the tuning jobs use when they are called without a configuration: an answer in seconds, not in hours.
 SHORT_SEARCH_CONFIG = Config(search=SearchSettings(time_limit=15.0))

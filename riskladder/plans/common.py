@@ -9,7 +9,7 @@ from riskladder.models.fitting import fit
 from riskladder.models.training_set import TrainingSet
 from riskladder.operators.preprocessing import Preprocessor
 from riskladder.sources.storage import staged
-from riskladder.sources.tables import labelled_applications, matrix_examples
+from riskladder.sources.tables import as_examples, labelled_applications, matrix_examples
 
 
 def fit_saved_preprocessor(
@@ -21,6 +21,15 @@ def fit_saved_preprocessor(
     return labelled, Preprocessor.load(spark, folder)
 
 
+def preprocessed_examples(
+    spark: SparkSession, data_dir: str, folder: str, config: Config
+) -> tuple[DataFrame, Preprocessor]:
+    """The labelled applications as examples, and the saved preprocessor that made their features."""
+    labelled, preprocessor = fit_saved_preprocessor(spark, data_dir, folder, config)
+    features = preprocessor.transform(labelled, "application_id", "risk_class")
+    return as_examples(features, "application_id", "risk_class", preprocessor.feature_names), preprocessor
+
+
 def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     """The 'train' rows of the numeric training set, and its 'validation' rows for early stopping."""
     train, validation = (matrix_examples(spark, data_dir, name) for name in ("train", "validation"))

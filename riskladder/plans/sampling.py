@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskladder.config import DEFAULT_CONFIG, Config
+from riskladder.config import DEFAULT_CONFIG, SMOTE_CONFIG, Config
 from riskladder.domain import MATRIX_FEATURES
 from riskladder.functions.sql import array
 from riskladder.operators import neighbours, resampling, splitting
+from riskladder.plans.common import preprocessed_examples
 from riskladder.sources.storage import checkpointed, output_folder, write_table
 from riskladder.sources.tables import complete_samples, labelled_applications, matrix_examples
 
@@ -97,6 +98,16 @@ def resample_smote_tomek(spark: SparkSession, data_dir: str, output_dir: str | N
     return _write_kept(marked, output_folder(spark, output_dir, "resample_smote_tomek"))
 
 
+def preprocess_and_resample(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = SMOTE_CONFIG
+) -> DataFrame:
+    """Turn the labelled applications into model features, balance their classes and write the balanced set."""
+    folder = output_folder(spark, output_dir, "preprocess_and_resample")
+    examples, _ = preprocessed_examples(spark, data_dir, f"{folder}/preprocessor", config)
+    balanced = resampling.rebalance(checkpointed(examples), config.resampling)
+    return write_table(balanced.selectExpr(*_SAMPLE, "features"), f"{folder}/balanced")
+
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined once, because the operators read them more than once."""
     return checkpointed(labelled_applications(spark, data_dir).selectExpr("application_id", "risk_class"))

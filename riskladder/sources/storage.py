@@ -68,8 +68,12 @@ def write_documents(frame: DataFrame, path: str, partition_by: Sequence[str] = (
 
 
 def staged(frame: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but columnar: for wide tables whose readers need a few columns each."""
-    return write_table(frame, output_folder(frame.sparkSession, None, "stage"))
+    """Like ``checkpointed``, but columnar, for tables that are read often. It lasts as long as the application."""
+    new_folder = output_folder(frame.sparkSession, None, "stage")
+    table = write_table(frame, new_folder)
+    file_system, location = _locate(frame.sparkSession, new_folder)
+    file_system.deleteOnExit(location)
+    return table
 
 
 def exists(spark: SparkSession, path: str) -> bool:

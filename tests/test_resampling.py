@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 
 from riskladder.operators import resampling
-from riskladder.plans import sampling
-from tests.helpers import blobs, column, examples_frame, neighbours_by_brute_force
+from riskladder.plans import features_sql, sampling
+from tests.helpers import blobs, column, examples_frame, neighbours_by_brute_force, run_sql
 
 MATRIX, LABELS = blobs(400, spread=1.5)
 # Two classes of unusual size, and a few identical rows.
@@ -103,6 +103,15 @@ def test_the_jobs_write_the_balanced_set(spark, folder, tmp_path, job, n_written
     assert written.count() == sum(row[n_written] for row in rows)
 
 
+def test_preprocessed_applications_are_kept_and_their_classes_filled_up(spark, awkward_dir):
+    rows = {row.sample_id: row for row in sampling.preprocess_and_resample(spark, awkward_dir).collect()}
+    originals = run_sql(features_sql.PREPROCESSED_APPLICATIONS, awkward_dir).to_pylist()
+    for key, label, *features in map(dict.values, originals):
+        assert (rows[key].risk_class, rows[key].features) == (label, pytest.approx(features))
+    sizes = Counter(row["risk_class"] for row in originals)
+    assert Counter(row.risk_class for row in rows.values()) == dict.fromkeys(sizes, max(sizes.values()))
+
+
 @pytest.mark.parametrize("job", [sampling.resample_smote, sampling.resample_adasyn])
 def test_only_original_rows_have_a_sample_id(spark, awkward_dir, empty_dir, job):
     kinds = job(spark, awkward_dir).selectExpr("is_synthetic", "sample_id IS NULL", "base_id IS NULL", "gap IS NULL")
