@@ -94,11 +94,3 @@ def is_class(value: str) -> str:
 def argmax(values: str) -> str:
     """The place of an array's largest element, from 0; the lowest place on ties."""
     return f"int(array_position({values}, array_max({values})) - 1)"
-
-
-def digamma(value: str) -> str:
-    """The digamma function of a number of at least 1: six steps of its recurrence, then its series."""
-    far = f"({value} + 6D)"
-    series = f"ln({far}) - 0.5D / {far} - pow({far}, -2) / 12 + pow({far}, -4) / 120 - pow({far}, -6) / 252"
-    steps = total(f"1D / ({value} + {step})" for step in range(6))
-    return f"({series} - {steps})"

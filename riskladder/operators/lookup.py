@@ -1,10 +1,9 @@
 """Replacing categories by what a dictionary of any size says about them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskladder.functions.sql import literal, quoted
 
@@ -46,19 +45,23 @@ class Dictionary:
             may_have_more = len(entries) == INLINE_CATEGORIES
             if_null = entries.pop(None, missing)
             category = quoted(feature)
-            found = f"try_element_at({literal(entries)}, {category})" if entries else "NULL"
+            sources = [f"try_element_at({literal(entries)}, {category})"] if entries else []
             if may_have_more:
-                rest = self.table.where(f"feature = {literal(feature)}").selectExpr(
-                    f"category AS _category_{number}", f"value AS _value_{number}"
-                )
-                settled = f"{category} IS NULL OR map_contains_key({literal(entries)}, {category})"
-                probe = f"if({settled}, string({quoted(key)}), {category})"
-                frame = frame.join(rest, F.expr(f"{probe} = _category_{number}"), "left")
-                found = f"if({settled}, {found}, _value_{number})"
-            value = f"if({category} IS NULL, {literal(if_null)}, coalesce({found}, {literal(unknown)}))"
+                sources.append(f"rare_value_{number}")
+                frame = self._with_rare_values(frame, key, feature, entries, sources[-1])
+            value = f"if({category} IS NULL, {literal(if_null)}, coalesce({', '.join([*sources, literal(unknown)])}))"
             columns[feature] = f"CAST({value} AS {kind}) AS {category}"
         return frame.selectExpr(*columns.values())
 
+    def _with_rare_values(self, frame: DataFrame, key: str, feature: str, frequent: Iterable, name: str) -> DataFrame:
+        """Add the values of the categories that aren't frequent. The other rows are scattered by their key."""
+        is_rare = f"{quoted(feature)} NOT IN ({', '.join(map(literal, frequent))})"
+        salt = f"if({is_rare}, xxhash64({quoted(feature)}), xxhash64({quoted(key)}))"
+        probes = frame.selectExpr("*", f"{salt} AS probe_salt", f"{quoted(feature)} AS probe")
+        entries = self.table.where(f"feature = {literal(feature)}")
+        answers = entries.selectExpr("xxhash64(category) AS probe_salt", "category AS probe", f"value AS {name}")
+        return probes.join(answers, ["probe_salt", "probe"], "left").drop("probe_salt", "probe")
+
 
 def with_class_names(frame: DataFrame, classes: DataFrame, column: str, name: str = "class_name") -> DataFrame:
     """Add the name of the class in ``column``; one that ``classes`` lacks is called 'Class_<number>'."""

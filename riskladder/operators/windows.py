@@ -55,7 +55,7 @@ def running_totals(
     if not cuts:
         return frame.selectExpr("*", *_window_sums(by, order, amounts))
 
-    pieces = _with_pieces(frame, [*by, *order], cuts)
+    pieces = _cut_into_pieces(frame, [*by, *order], cuts)
     keys = ["piece", *by]
     within = pieces.selectExpr("*", *_window_sums(keys, order, amounts), f"struct({listed(keys)}) AS piece_key")
     # Only a group that holds a cut has several pieces, so there are at most two rows per cut to broadcast.
@@ -88,6 +88,11 @@ def with_group_figures(frame: DataFrame, by: Sequence[str], figures: Mapping[str
     return frame.join(partial.selectExpr(*keys, *merged), keys)
 
 
+def with_pieces(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``piece``, which rises along the ``order`` and cuts large groups into runs of consecutive rows."""
+    return _cut_into_pieces(frame, [*by, *order], _cuts(frame, by, order))
+
+
 def salted(frame: DataFrame, key: str) -> DataFrame:
     """Add the salt column ``piece`` from a column that differs between the rows of a group."""
     salt = f"pmod(xxhash64({key}), {shuffle_width(frame.sparkSession)})"
@@ -139,7 +144,7 @@ def _cuts(frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> list[str
     return cuts
 
 
-def _with_pieces(frame: DataFrame, key: Sequence[str], cuts: list[str]) -> DataFrame:
+def _cut_into_pieces(frame: DataFrame, key: Sequence[str], cuts: list[str]) -> DataFrame:
     """Add as ``piece`` the number of cuts up to a row's key, by a binary search with one projection per step.
 
     As constants of the plan, the cuts stay the same when a lost task is repeated.

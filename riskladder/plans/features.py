@@ -7,6 +7,7 @@ from riskladder.domain import CATEGORICAL_FEATURES, FEATURES, MATRIX_FEATURES, N
 from riskladder.functions.frames import small_frame
 from riskladder.operators import encoding, preprocessing, selection
 from riskladder.operators.encoding import Encoder
+from riskladder.operators.information import continuous_mutual_information
 from riskladder.operators.scaling import Scaler
 from riskladder.plans.common import fit_saved_preprocessor
 from riskladder.sources.storage import output_folder
@@ -66,7 +67,7 @@ def select_mutual_info(spark: SparkSession, data_dir: str, config: Config = DEFA
 def select_mutual_info_continuous(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Rank the columns of the numeric training set by a nearest-neighbour estimate of mutual information."""
     samples = labelled_samples(spark, data_dir)
-    scores = selection.continuous_mutual_information(samples, MATRIX_FEATURES, "risk_class", "sample_id")
+    scores = continuous_mutual_information(samples, MATRIX_FEATURES, "risk_class", "sample_id")
     return _ranking(spark, scores, config).drop("feature_no")
 
 

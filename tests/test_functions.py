@@ -5,7 +5,7 @@ import pytest
 
 from riskladder.functions.draws import one_of, uniform, uniform_array
 from riskladder.functions.frames import small_frame, stacked
-from riskladder.functions.sql import argmax, digamma, literal, quoted, rounded, rounded_number
+from riskladder.functions.sql import argmax, literal, quoted, rounded, rounded_number
 from tests.awkward_tables import ODD_TEXT
 
 
@@ -35,12 +35,6 @@ def test_argmax_takes_the_lowest_place_on_ties(spark):
     assert evaluate(spark, argmax(literal([0.1, 0.4, 0.4, 0.1]))) == [1]
 
 
-def test_digamma_of_whole_numbers_is_a_harmonic_sum(spark):
-    numbers = [1, 2, 3, 10, 5000]
-    expected = [sum(1 / k for k in range(1, n)) - np.euler_gamma for n in numbers]
-    assert evaluate(spark, *(digamma(str(n)) for n in numbers)) == pytest.approx(expected, abs=1e-8)
-
-
 def test_sql_draws_are_uniform_and_independent_between_purposes(spark):
     draws = spark.range(20_000).selectExpr(uniform("a", 1, "id"), uniform("b", 1, "id"), one_of("3", "a", 2, "id"))
     first, second, die = np.array(draws.collect()).T

@@ -5,9 +5,11 @@ from riskladder.config import PreprocessingSettings
 from riskladder.errors import NotFittedError
 from riskladder.functions.frames import small_frame
 from riskladder.operators import selection
+from riskladder.operators.information import continuous_mutual_information, digamma
 from riskladder.operators.preprocessing import Preprocessor
 from riskladder.plans.features import select_mutual_info_continuous
-from tests.helpers import assert_same_table
+from riskladder.session import temporary_settings
+from tests.helpers import AS_IF_LARGE, assert_same_table
 
 SCHEMA = "id bigint, label int, signal double, noise bigint, grade string, colour string"
 FEATURES = ["signal", "noise", "grade", "colour"]
@@ -70,6 +72,12 @@ def test_chi_square_refuses_negative_features(labelled):
         selection.chi_square(labelled, ["signal"], "label")
 
 
+def test_digamma_of_whole_numbers_is_a_harmonic_sum():
+    numbers = np.array([1, 2, 3, 10, 5000])
+    expected = [sum(1 / k for k in range(1, n)) - np.euler_gamma for n in numbers]
+    assert digamma(numbers) == pytest.approx(expected, abs=1e-8)
+
+
 def estimate_by_brute_force(values, labels):
     values, labels = (each[np.bincount(labels)[labels] > 1] for each in (values, labels))
     sizes = np.bincount(labels)[labels]
@@ -82,8 +90,8 @@ def estimate_by_brute_force(values, labels):
     return max(0, psi[len(values)] + psi[reach].mean() - psi[sizes].mean() - psi[inside].mean())
 
 
-@pytest.mark.usefixtures("small_pieces")
-def test_the_nearest_neighbour_estimate_equals_brute_force(spark):
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["whole", "in pieces"])
+def test_the_nearest_neighbour_estimate_equals_brute_force(spark, settings):
     random = np.random.default_rng(5)
     labels = np.array([0] * 4100 + [1] * 900 + [2] * 3 + [3] * 2 + [4])
     columns = {
@@ -94,7 +102,8 @@ def test_the_nearest_neighbour_estimate_equals_brute_force(spark):
     }
     rows = zip(range(len(labels)), labels.tolist(), *(values.tolist() for values in columns.values()))
     frame = small_frame(spark, rows, "id bigint, label int, " + ", ".join(f"{name} double" for name in columns))
-    scores = selection.continuous_mutual_information(frame, list(columns), "label", "id")
+    with temporary_settings(spark, settings):
+        scores = continuous_mutual_information(frame, list(columns), "label", "id")
     for name in ("smooth", "skewed"):
         assert scores[name] == pytest.approx(estimate_by_brute_force(columns[name], labels), abs=1e-7)
     for name in ("tied", "constant"):
