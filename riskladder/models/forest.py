@@ -7,6 +7,7 @@ depend on partitioning, and can be told again later for out-of-bag predictions.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -26,6 +27,9 @@ from riskladder.models.training_set import TrainingSet
 from riskladder.models.trees import Tree, as_shares, gather
 from riskladder.session import ship_package
 
+# Trees share their passes up to this many leaves in all, which bounds what a pass sends out and brings back.
+_LEAVES_PER_PASS = 2**21
+
 _NO_WEIGHT = 1e-12
 _POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(8)])
 _POISSON_QUANTILES = np.searchsorted(_POISSON_CDF, (np.arange(4096) + 0.5) / 4096).astype(np.uint8)
@@ -96,24 +100,25 @@ def fit_forest(training: TrainingSet, settings: ForestSettings = ForestSettings(
 
 
 def fit_forests(training: TrainingSet, settings: ForestSettings, held_outs: Sequence[int | None]) -> list[ForestModel]:
-    """One forest per held-out fold. All their trees grow together, in one pass over the data per level."""
+    """One forest per held-out fold. Their trees grow together, in one pass over the data per level."""
     sizes = [training.class_totals(held_out) for held_out in held_outs]
     n_classes = max(map(max, sizes)) + 1
-    growers = {
-        (fit, number): _TreeGrower(settings, number, held_out, [sizes[fit].get(c, 0) for c in range(n_classes)])
-        for fit, held_out in enumerate(held_outs)
+    growers = [
+        _TreeGrower(settings, number, held_out, [own.get(c, 0) for c in range(n_classes)])
+        for held_out, own in zip(held_outs, sizes)
         for number in range(settings.n_trees)
-    }
+    ]
+    most_leaves = min(2**settings.max_depth, settings.max_leaves, training.n_rows)
     with Shards(training, max_lanes=len(growers), prefer_lanes=True) as shards:
-        for level_no in range(settings.max_depth):
-            unfinished = {key: grower for key, grower in growers.items() if len(grower.open_nodes)}
-            steps = {key: grower.step(level_no, len(training.feature_names)) for key, grower in unfinished.items()}
-            if steps:
-                for key, splits in _find_splits(shards, steps).items():
-                    growers[key].take(splits)
-
-    shapes = with_real_thresholds([grower.sapling.shape for grower in growers.values()], training.bin_edges())
-    trees = [grower.tree()._replace(shape=shape) for grower, shape in zip(growers.values(), shapes)]
+        for together in batched(growers, max(1, _LEAVES_PER_PASS // most_leaves)):
+            for level_no in range(settings.max_depth):
+                unfinished = [grower for grower in together if len(grower.open_nodes)]
+                steps = [grower.step(level_no, len(training.feature_names)) for grower in unfinished]
+                for place, splits in _find_splits(shards, steps).items():
+                    unfinished[place].take(splits)
+
+    shapes = with_real_thresholds([grower.sapling.shape for grower in growers], training.bin_edges())
+    trees = [grower.tree()._replace(shape=shape) for grower, shape in zip(growers, shapes)]
     starts = range(0, len(trees), settings.n_trees)
     return [ForestModel(settings, training.feature_names, trees[start : start + settings.n_trees]) for start in starts]
 
@@ -204,13 +209,13 @@ class _TreeGrower:
         return Tree(self.sapling.shape, as_shares(weighted), weighted.sum(axis=1), self.sapling.gain)
 
 
-def _find_splits(shards: Shards, steps: dict[tuple[int, int], _Step]) -> dict:
+def _find_splits(shards: Shards, steps: list[_Step]) -> dict[int, dict[str, np.ndarray]]:
     n_lanes = shards.n_lanes
 
-    def measure(shard: Shard) -> Iterator[tuple[tuple[int, int], Histogram]]:
-        return ((key, steps[key].measure(shard)) for key in list(steps)[shard["lane"] :: n_lanes])
+    def measure(shard: Shard) -> Iterator[tuple[int, Histogram]]:
+        return ((place, steps[place].measure(shard)) for place in range(shard["lane"], len(steps), n_lanes))
 
-    return shards.aggregate(measure, merged, lambda key, histogram: steps[key].decide(histogram))
+    return shards.aggregate(measure, merged, lambda place, histogram: steps[place].decide(histogram)) if steps else {}
 
 
 def _balancing(class_sizes: np.ndarray) -> np.ndarray:

@@ -5,13 +5,13 @@ Here values are only counted into buckets. The counts tell which bucket holds a
 count inside that bucket alone until the rank's value is known. That takes two or three scans at any size.
 """
 
-import math
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +70,7 @@ class Distribution:
         counted = aggregate(values, keys, *_BUCKET_FIGURES, "avg(value) AS mean", "var_pop(value) AS variance")
         nulls: Counter = Counter()
         buckets: dict[Group, list[dict]] = {}
-        for row in counted.toArrow().to_pylist():
+        for row in _ascending(counted):
             group = tuple(row[name] for name in ("feature", *by))
             if row["bucket"] is None:
                 nulls[group] = row["n"]
@@ -116,7 +116,7 @@ class Distribution:
         inside = values.join(F.broadcast(ranges), keys).where("value >= start AND value <= stop")
         part = f"floor((value - start) / (stop - start) * {_PARTS_PER_BUCKET})"
         parts: dict[int, list[dict]] = {}
-        for row in aggregate(inside, ["bucket_no", part], *_BUCKET_FIGURES).toArrow().to_pylist():
+        for row in _ascending(aggregate(inside, ["bucket_no", part], *_BUCKET_FIGURES)):
             parts.setdefault(row["bucket_no"], []).append(row)
         divided = {key: _ranked(parts.get(number, []), key[1].first) for number, key in enumerate(buckets)}
         if any(not own or own[-1].last != bucket.last for (_, bucket), own in divided.items()):
@@ -134,20 +134,22 @@ def estimated_percentiles(value: str, percents: Iterable[int]) -> str:
     return f"percentile_approx({value}, {literal([percent / 100 for percent in percents])}, {SKETCH_ACCURACY})"
 
 
-def _summary(buckets: list[dict], n_nulls: int) -> Summary:
-    n_values = sum(each["n"] for each in buckets)
-    minimum, maximum = min(each["low"] for each in buckets), max(each["high"] for each in buckets)
+def _ascending(counted: DataFrame) -> list[dict]:
+    return counted.toArrow().sort_by("low").to_pylist()
+
+
+def _summary(counted: list[dict], n_nulls: int) -> Summary:
+    sizes, means, variances = (np.array([each[name] for each in counted]) for name in ("n", "mean", "variance"))
+    n_values, minimum, maximum = int(sizes.sum()), counted[0]["low"], counted[-1]["high"]
     if minimum == maximum:
         return Summary(n_values, n_nulls, float(minimum), 0.0, minimum, maximum)
-    mean = math.fsum(each["n"] * each["mean"] for each in buckets) / n_values
-    squared_deviations = math.fsum(each["n"] * (each["variance"] + (each["mean"] - mean) ** 2) for each in buckets)
-    return Summary(n_values, n_nulls, mean, squared_deviations, minimum, maximum)
+    mean = float(sizes @ means / n_values)
+    return Summary(n_values, n_nulls, mean, float(sizes @ (variances + (means - mean) ** 2)), minimum, maximum)
 
 
 def _ranked(counted: list[dict], first: int) -> list[_Bucket]:
-    ascending = sorted(counted, key=lambda each: each["low"])
-    firsts = accumulate((each["n"] for each in ascending), initial=first)
-    return [_Bucket(each["low"], each["high"], start, start + each["n"] - 1) for each, start in zip(ascending, firsts)]
+    firsts = accumulate((each["n"] for each in counted), initial=first)
+    return [_Bucket(each["low"], each["high"], start, start + each["n"] - 1) for each, start in zip(counted, firsts)]
 
 
 def _holder(buckets: list[_Bucket], rank: int) -> _Bucket:

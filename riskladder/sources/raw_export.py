@@ -9,7 +9,7 @@ from riskladder.functions.frames import union_all
 from riskladder.functions.sql import literal
 from riskladder.session import concurrently
 from riskladder.sources.csv_files import read_csv, write_csv
-from riskladder.sources.storage import checkpointed, exists, read_json, staged, write_json, write_table
+from riskladder.sources.storage import checkpointed, exists, read_json_if_written, staged, write_json, write_table
 from riskladder.sources.tables import FEATURE_TYPES
 
 # The header of a delivery numbers its columns; these are the features that they stand for.
@@ -74,10 +74,7 @@ def ingest(lines: DataFrame, folder: str, refresh: bool = False) -> DataFrame:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    try:
-        finished = read_json(spark, f"{folder}/metadata.json")["complete"]
-    except (FileNotFoundError, ValueError):
-        return False
+    finished = read_json_if_written(spark, f"{folder}/metadata.json").get("complete", False)
     return finished and all(exists(spark, f"{folder}/{name}/_SUCCESS") for name in (*CSV_FOLDERS, "quarantine"))
 
 

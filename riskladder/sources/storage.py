@@ -103,6 +103,14 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def read_json_if_written(spark: SparkSession, path: str) -> dict:
+    """Empty if the file is absent, or was cut short by a stop while it was being written."""
+    try:
+        return read_json(spark, path)
+    except (FileNotFoundError, ValueError):
+        return {}
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -17,7 +17,7 @@ from riskladder.functions.sql import cuts_below, ratio_or_zero, total
 from riskladder.operators.metrics import BOTH_VALID
 from riskladder.operators.scaling import Scaler
 from riskladder.operators.scoring import RuleScorer, score_cuts
-from riskladder.sources.storage import exists, read_json, write_json, write_table
+from riskladder.sources.storage import read_json, read_json_if_written, write_json, write_table
 from riskladder.streaming.upserts import UpsertTable
 
 # New applications have no outcome. These percentiles of all scores give bands of about the usual sizes.
@@ -27,7 +27,7 @@ FROZEN_CUT_PERCENTS = (49, 70, 80, 90)
 def daily_band_shares(applications: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     """Band each event once, against ranges and cuts frozen at the first call, and count the bands per day."""
     spark, frozen_path = applications.sparkSession, f"{folder}/frozen.json"
-    if not exists(spark, frozen_path):
+    if not read_json_if_written(spark, frozen_path):
         scorer = RuleScorer.fit(applications)
         cuts = score_cuts(scorer.scored(applications), FROZEN_CUT_PERCENTS)
         write_json(spark, frozen_path, {"ranges": asdict(scorer.ranges), "cuts": cuts})
@@ -48,7 +48,7 @@ def latest_scores(applications: DataFrame, feed: DataFrame, folder: str) -> Data
     The latest event is the one submitted last, an undated one counting as earliest, then the larger event id.
     """
     spark, frozen_path = applications.sparkSession, f"{folder}/frozen.json"
-    if not exists(spark, frozen_path):
+    if not read_json_if_written(spark, frozen_path):
         scorer = RuleScorer.fit(applications)
         write_table(applications.selectExpr("application_id", f"{scorer.score} AS score"), f"{folder}/stored")
         write_json(spark, frozen_path, {"ranges": asdict(scorer.ranges)})

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskladder.functions.frames import aggregate, union_all
 from riskladder.functions.sql import listed
 from riskladder.session import temporary_settings
-from riskladder.sources.storage import exists, read_json, write_json, write_table
+from riskladder.sources.storage import exists, read_json_if_written, write_json, write_table
 
 BATCHES_PER_SNAPSHOT = 100
 
@@ -70,10 +70,7 @@ class UpsertTable:
 
     def _snapshot_no(self, spark: SparkSession) -> int:
         """The last batch that wrote the whole table. Without a readable note of it, all batches are read."""
-        try:
-            return read_json(spark, f"{self.folder}/snapshot.json")["batch_no"]
-        except (FileNotFoundError, ValueError):
-            return -1
+        return read_json_if_written(spark, f"{self.folder}/snapshot.json").get("batch_no", -1)
 
     def _versions(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.schema(f"{self.updates.schema.toDDL()}, batch_no bigint")
