@@ -71,20 +71,20 @@ def staged(frame: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but columnar, for tables that are read often. It lasts as long as the application."""
     new_folder = output_folder(frame.sparkSession, None, "stage")
     table = write_table(frame, new_folder)
-    file_system, location = _locate(frame.sparkSession, new_folder)
+    file_system, location = locate(frame.sparkSession, new_folder)
     file_system.deleteOnExit(location)
     return table
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write settings or fitted figures as one JSON file."""
     content = json.dumps(document, indent=2).encode()
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(content)
@@ -93,7 +93,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
@@ -111,6 +111,7 @@ def read_json_if_written(spark: SparkSession, path: str) -> dict:
         return {}
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
