@@ -10,6 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskladder.functions.frames import aggregate
 from riskladder.llm.staging import stored
@@ -42,6 +43,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
 
+def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to rows of a ``node`` and its ``first_id`` the smallest of these that it reaches, as ``component_id``."""
+    rooted = nodes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return rooted.join(stored(aggregate(rooted, ["root"], "min(first_id) AS component_id")), "root").drop("root")
+
+
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Update, in place, every element's smallest connected element after linking ``left`` to ``right``."""
     while True:
@@ -74,4 +81,5 @@ def _stars(links: np.ndarray, moved: bool) -> pa.RecordBatch:
     roots = np.arange(len(nodes))
     unite(roots, *ends.reshape(2, -1))
     leaves = np.flatnonzero(roots != np.arange(len(nodes)))
-    return pa.record_batch({"node": nodes[leaves], "parent": nodes[roots[leaves]], "moved": np.full(len(leaves), moved)})
+    columns = {"node": nodes[leaves], "parent": nodes[roots[leaves]], "moved": np.full(len(leaves), moved)}
+    return pa.record_batch(columns)

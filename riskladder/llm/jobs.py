@@ -3,6 +3,7 @@
 Where the real output is as large as the corpus, a job reports its size and SHA-256 digest.
 """
 
+import logging
 from hashlib import sha256
 from itertools import pairwise
 
@@ -10,14 +11,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskladder.functions.sql import literal
 from riskladder.llm import bpe
 from riskladder.llm.batches import bounds_of
-from riskladder.llm.corpus import ascii_lower, read_corpus_table, text_of
+from riskladder.llm.corpus import ascii_lower, read_corpus_table, read_labels, text_of
+from riskladder.llm.embedding_dedup import find_similar_vectors
 from riskladder.llm.exact_dedup import find_copies
+from riskladder.llm.html_extraction import extract_main_text
+from riskladder.llm.mixing import mixing_rates
+from riskladder.llm.pii import pseudonymize
 from riskladder.llm.simhash import find_near_copies
 from riskladder.llm.substring_dedup import remove_repeated_words
+from riskladder.llm.subwords import ClassifierSettings, SubwordClassifier, fit_classifier
 from riskladder.llm.suffix_dedup import remove_repeated_bytes
+from riskladder.llm.toxicity import fit_toxicity, with_toxicity
 
+log = logging.getLogger(__name__)
+
+KEY_SETTING = "spark.riskladder.pseudonyms.secret"
+TRIAL_KEY = "a public key, for trial runs only"
+
+# The share of the tokens that each domain gets in the mix. Text of low quality is a domain whatever its language.
+DOMAIN_WEIGHTS = {"en": 0.45, "de": 0.18, "fr": 0.18, "es": 0.14, "low_quality": 0.05}
+DOMAIN_CLASSIFIER = ClassifierSettings(max_examples=4000, max_subwords=2048, n_steps=500, learning_rate=0.02)
+
+_HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
 _N_REMOVED = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"
 
 
@@ -53,6 +71,53 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None =
     return round_trip_digests(read_corpus_table(spark, data_dir, "documents"), bpe.Vocabulary.load(ranks_path))
 
 
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that are linked by cosines of 0.95 or more."""
+    return find_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article from every web page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_chars")
+
+
+def pii_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace personal data by pseudonyms under the key in ``spark.riskladder.pseudonyms.secret``."""
+    key = spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        log.warning("%s is not set, so anyone can reverse these pseudonyms", KEY_SETTING)
+    rewritten = pseudonymize(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), key.encode())
+    return rewritten.selectExpr("doc_id", "text", "bigint(size(pseudonyms)) AS n_replaced", "pseudonyms")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. A third of the labels are held out, so that the scores can be judged."""
+    scored = with_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "score", "predicted")
+
+
+def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how often to use each document so that the domains get their target shares of the tokens."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return mixing_rates(documents, domain_model(spark, data_dir), list(DOMAIN_WEIGHTS.values()))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordClassifier:
+    """Learn toxicity from the labelled documents that are not held out."""
+    labels = read_labels(spark, data_dir).where(f"NOT {_HELD_OUT}")
+    return fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def domain_model(spark: SparkSession, data_dir: str) -> SubwordClassifier:
+    """Learn the domains of ``DOMAIN_WEIGHTS`` from the quality and the language of the labelled documents."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    labelled = read_labels(spark, data_dir).select("doc_id", "quality").join(documents.select("doc_id", "lang"), "doc_id")
+    domain = "CASE quality WHEN 0 THEN 'low_quality' WHEN 1 THEN lang END"
+    label = f"array_position({literal(list(DOMAIN_WEIGHTS))}, {domain}) - 1 AS label"
+    return fit_classifier(documents, labelled.selectExpr("doc_id", label), len(DOMAIN_WEIGHTS), DOMAIN_CLASSIFIER)
+
+
 def round_trip_digests(documents: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens`` and the digests of its ids and of the bytes that they decode to."""
     encoded = bpe.encode(documents, vocabulary).withColumns(

@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from riskladder.errors import require
 from riskladder.functions.frames import aggregate, union_all
 from riskladder.llm.batches import Words, block_slices, ranges, run_bounds
-from riskladder.llm.components import connected_components
+from riskladder.llm.components import with_component_ids
 from riskladder.llm.corpus import boxed, text_of, unboxed
 from riskladder.llm.staging import stored
 from riskladder.session import ship_package
@@ -113,10 +113,8 @@ def _ball(prints: DataFrame, low: int, high: int, radius: int) -> DataFrame:
 
 def _with_components(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
     distinct = stored(aggregate(prints, ["fingerprint"], "min(doc_id) AS first_id"))
-    roots = connected_components(hamming_links(distinct, settings)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    names = stored(aggregate(rooted, ["root"], "min(first_id) AS component_id"))
-    return prints.join(rooted.join(names, "root").select("fingerprint", "component_id"), "fingerprint")
+    components = with_component_ids(distinct.selectExpr("*", "fingerprint AS node"), hamming_links(distinct, settings))
+    return prints.join(components.select("fingerprint", "component_id"), "fingerprint")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
