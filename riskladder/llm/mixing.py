@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskladder.domain import SEED
 from riskladder.errors import require
 from riskladder.functions.draws import uniform
-from riskladder.functions.sql import literal
+from riskladder.functions.sql import literal, total
 from riskladder.llm.corpus import boxed, text_of, unboxed
 from riskladder.llm.staging import stored
 from riskladder.llm.subwords import SubwordClassifier
@@ -26,7 +26,6 @@ from riskladder.session import ship_package
 
 # Keeps a domain that the corpus hardly has from outweighing all others in the distance.
 _DAMPING = 0.01
-_STEP_GROWTH = 1.5
 
 
 @dataclass(frozen=True)
@@ -48,16 +47,18 @@ class MixSettings:
 
 @dataclass(frozen=True)
 class Descent:
-    """The steps taken so far. Replaying them on a document's ``posteriors`` gives its rate."""
+    """The steps so far, each a vector and then a momentum. Replayed on a document's ``posteriors`` they give its rate."""
 
     settings: MixSettings
     steps: tuple[tuple[float, ...], ...] = ()
 
     def rate(self) -> Column:
+        start, n_domains = literal(float(self.settings.size)), len(self.steps[0]) - 1 if self.steps else 0
+        gradient = total(f"posteriors[{domain}] * step[{domain}]" for domain in range(n_domains))
+        rate = f"least(greatest(state.ahead - {gradient}, 0D), {literal(float(self.settings.max_rate))})"
+        state = f"struct({rate} AS rate, {rate} + step[{n_domains}] * ({rate} - state.rate) AS ahead)"
         steps = f"cast({literal(self.steps)} AS array<array<double>>)"
-        gradient = "aggregate(zip_with(posteriors, step, (p, g) -> p * g), 0D, (total, term) -> total + term)"
-        projected = f"least(greatest(rate - {gradient}, 0D), double({self.settings.max_rate}))"
-        return F.expr(f"aggregate({steps}, double({self.settings.size}), (rate, step) -> {projected})")
+        return F.expr(f"aggregate({steps}, struct({start} AS rate, {start} AS ahead), (state, step) -> {state}).rate")
 
     def with_copies(self, members: DataFrame) -> DataFrame:
         """Add ``rate``, and ``n_copies``: the rate rounded up or down at random, without bias."""
@@ -93,7 +94,7 @@ def fit_rates(members: DataFrame, weights: Sequence[float], settings: MixSetting
     """Fit rates to rows of ``n_tokens`` and ``posteriors``, starting from equal ones.
 
     The distance is whitened by the Gram matrix of the posteriors, which makes 1 a safe step size. As rates reach
-    their bounds fewer are left to move, so steps grow for as long as they help.
+    their bounds fewer are left to move, which Nesterov's momentum makes up for.
     """
     require(min(weights) >= 0 and sum(weights) > 0, "weights can't be negative or all zero")
     domains = range(len(weights))
@@ -109,17 +110,15 @@ def fit_rates(members: DataFrame, weights: Sequence[float], settings: MixSetting
     def gaps_after(steps: Descent) -> np.ndarray:
         return np.divide(members.withColumn("rate", steps.rate()).selectExpr(*totals).first(), n_tokens) - targets
 
-    gaps, step_size, small = gaps_after(descent), 1.0, settings.tolerance * settings.size
-    for _ in range(settings.max_steps):
-        gradient = np.linalg.solve(metric, gaps)
-        trial = replace(descent, steps=(*descent.steps, tuple(step_size * gradient)))
-        new_gaps = gaps_after(trial)
-        if step_size > 1 and new_gaps @ np.linalg.solve(metric, new_gaps) > gaps @ gradient:
-            step_size = max(step_size / 4, 1.0)
-        elif np.abs(new_gaps).max() <= small or np.abs(new_gaps - gaps).max() <= small / 10:
-            return trial
-        else:
-            descent, gaps, step_size = trial, new_gaps, step_size * _STEP_GROWTH
+    gaps = gaps_ahead = gaps_after(descent)
+    small = settings.tolerance * settings.size
+    for number in range(settings.max_steps):
+        momentum = number / (number + 3)
+        descent = replace(descent, steps=(*descent.steps, (*np.linalg.solve(metric, gaps_ahead), momentum)))
+        change = gaps_after(descent) - gaps
+        gaps, gaps_ahead = gaps + change, gaps + (1 + momentum) * change
+        if np.abs(gaps).max() <= small or np.abs(change).max() <= small / 10:
+            break
     return descent
 
 
