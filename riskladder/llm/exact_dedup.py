@@ -5,7 +5,8 @@ until each is a single document or its text has ended. Only real bytes are compa
 Digits widen from level to level: most documents are alone after the first, and long copies need few levels.
 
 A level is an aggregation, which Spark combines before the shuffle, and a join, whose hot keys Spark splits. No
-task ever holds a whole group of copies.
+task ever holds a whole group of copies. The shared digits are never broadcast: they grow with the corpus, and
+compress so well that the size of their files says little about their size in memory.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +39,8 @@ def _partitioned(documents: DataFrame, ignore_case: bool, width: int) -> DataFra
     require(width > 0, "a digit needs at least one byte")
     rows = boxed(documents).withColumn("branch", _digit(0, width, ignore_case))
     with scratch(rows.groupBy("branch").count().where("count > 1")) as shared:
-        level = stored(rows.join(shared, "branch", "left").withColumn("serial", F.monotonically_increasing_id()))
+        counted = rows.join(shared.hint("merge"), "branch", "left")
+        level = stored(counted.withColumn("serial", F.monotonically_increasing_id()))
     alone = level.where("count IS NULL")
     finished = [alone.selectExpr("row", "row.doc_id AS keep_id", "1L AS group_size", "true AS kept")]
     undecided = level.where("count IS NOT NULL").select("row", "serial", "branch")
@@ -57,7 +59,7 @@ def _split(rows: DataFrame, digit: Column, width: int) -> DataFrame:
     groups = aggregate(rows, ["branch", "digit"], "count(*) AS size", "max(struct(row.doc_id, serial)) AS winner")
     with scratch(groups.where("size > 1")) as shared:
         return stored(
-            rows.join(shared, ["branch", "digit"], "left").selectExpr(
+            rows.join(shared.hint("merge"), ["branch", "digit"], "left").selectExpr(
                 "row",
                 "serial",
                 "coalesce(winner.serial, serial) AS branch",
