@@ -7,8 +7,9 @@ Encoding takes three steps:
 2. The words are shuffled by hash, so all blocks' requests for a word meet, and it is encoded once.
 3. The ids are joined back to their blocks and put together by position.
 
-A word that makes up a third of the corpus costs one request per block. Requests, answers and layouts travel
-packed and compressed. Decoding explodes the ids and joins the table of token bytes, which the vocabulary bounds.
+A word that makes up a third of the corpus costs one request per block. Requests and answers travel packed and
+compressed, and the layouts stay where they were written. Decoding joins the ids with the table of token bytes. The
+vocabulary bounds that table, so it is broadcast and joined batch by batch, without a shuffle.
 """
 
 import base64
@@ -27,16 +28,15 @@ import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from xxhash import xxh32_intdigest
 
 from riskladder.errors import require
 from riskladder.functions.arrow import to_ragged_lists
 from riskladder.llm.batches import bounds_of, byte_view, packed, ranges, run_bounds, text_blocks
-from riskladder.llm.corpus import text_of, unboxed
-from riskladder.llm.staging import stored
+from riskladder.llm.corpus import text_of
+from riskladder.llm.staging import stored_by
 from riskladder.session import ship_package, shuffle_width
 
 # The pattern by which the published rank files split text: contractions, letters, digits, other signs, white space.
@@ -44,8 +44,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 MAX_VOCABULARY = 1 << 20
 
-BLOCK_BYTES = 32 << 20
-WORDS_PER_BUCKET = 500_000
+BLOCK_BYTES = 8 << 20
+TEXT_BYTES_PER_BUCKET = 16 << 20
 _STEP_BYTES = 1 << 20
 _WORDS_PER_STEP = 1 << 18
 
@@ -63,7 +63,7 @@ class Vocabulary:
     pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
-        require(len(self.ranks) <= MAX_VOCABULARY, f"a vocabulary may have {MAX_VOCABULARY} tokens at most")
+        require(all(0 <= rank < MAX_VOCABULARY for rank in self.ranks.values()), "a rank is out of range")
         require(all(bytes([byte]) in self.ranks for byte in range(256)), "every byte must be a token")
 
     @classmethod
@@ -73,10 +73,10 @@ class Vocabulary:
         lines = map(bytes.split, filter(None, file.read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        """One row per token: its ``id`` and its bytes, ``piece``."""
-        columns = {"id": pa.array(self.ranks.values(), pa.int32()), "piece": pa.array(self.ranks.keys(), pa.binary())}
-        return spark.createDataFrame(pa.table(columns))
+    def table(self) -> pa.Array:
+        """The bytes of every token, in the row of its id."""
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        return pa.array([tokens.get(rank, b"") for rank in range(max(tokens) + 1)], pa.large_binary())
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -88,8 +88,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOC
     ship_package(spark)
     texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     n_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    n_buckets = max(shuffle_width(spark), n_bytes // (32 * WORDS_PER_BUCKET))
-    blocks = stored(texts.mapInArrow(partial(_explode, vocabulary.pattern, n_buckets, block_bytes), _BLOCKS))
+    n_buckets = max(shuffle_width(spark), n_bytes // TEXT_BYTES_PER_BUCKET)
+    exploded = texts.mapInArrow(partial(_explode, vocabulary.pattern, n_buckets, block_bytes), _BLOCKS)
+    blocks = stored_by(exploded, "block")
     ranks = spark.sparkContext.broadcast(vocabulary.ranks)
 
     def encode_bucket(requests: pa.Table) -> pa.Table:
@@ -111,15 +112,13 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list, a null id and an id outside the vocabulary stand for no bytes.
     """
     ship_package(encoded.sparkSession)
-    others = [encoded[f"`{name}`"] for name in encoded.columns if name not in ("ids", "decoded")]
-    rows = encoded.select(F.struct(*others, F.lit(True).alias("decoded")).alias("row"), "ids")
-    tokens = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    # A broadcast join streams its large side, so a document's tokens stay together and in order.
-    pieces = tokens.join(F.broadcast(vocabulary.table(encoded.sparkSession)), "id", "left").selectExpr(
-        "if(position > 0, NULL, row) AS row", "coalesce(piece, X'') AS piece"
-    )
-    schema = StructType([pieces.schema["row"]]).add("decoded", "binary")
-    return unboxed(pieces.mapInArrow(_concatenate, schema), "decoded")
+    table = encoded.sparkSession.sparkContext.broadcast(vocabulary.table())
+
+    @F.arrow_udf("binary")
+    def join_token_bytes(lists: pa.Array) -> pa.Array:
+        return _joined(lists, table.value)
+
+    return encoded.withColumn("decoded", join_token_bytes("ids")).drop("ids")
 
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -210,7 +209,8 @@ def _answer(ranks: Broadcast, requests: pa.Table) -> pa.Table:
 def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
     answers = answers.sort_by("bucket")
     lengths, ids = (
-        np.concatenate([np.empty(0, np.int32), *map(_inflate, answers[name].to_pylist())]) for name in ("lengths", "ids")
+        np.concatenate([np.empty(0, np.int32), *map(_inflate, answers[name].to_pylist())])
+        for name in ("lengths", "ids")
     )
     answer_of = np.argsort(np.argsort(_inflate(block["routes"][0].as_py()), kind="stable"))
     starts, lengths = bounds_of(lengths)[answer_of], lengths[answer_of]
@@ -224,23 +224,15 @@ def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
     return pa.table({"doc_id": pc.list_flatten(block["doc_ids"]), "ids": pa.chunked_array(documents)})
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each document's pieces. Only its first piece carries the ``row``, and its last may be batches away."""
-    open_row, open_pieces = None, []
-    for batch in batches:
-        data, offsets = byte_view(batch["piece"])
-        firsts = pc.indices_nonzero(batch["row"].is_valid())
-        cuts = np.append(offsets[firsts.to_numpy()], len(data))
-        open_pieces.append(data[: cuts[0]].tobytes())
-        if len(firsts):
-            rows, texts = batch["row"].take(firsts), packed(data, cuts)
-            if open_row is not None:
-                rows = pa.concat_arrays([open_row, rows])
-                texts = pa.concat_arrays([pa.array([b"".join(open_pieces)]), texts])
-            yield pa.record_batch({"row": rows[:-1], "decoded": texts[:-1]})
-            open_row, open_pieces = rows[-1:], [texts[-1].as_py()]
-    if open_row is not None:
-        yield pa.record_batch({"row": open_row, "decoded": [b"".join(open_pieces)]})
+def _joined(lists: pa.Array, table: pa.Array) -> pa.Array:
+    """Look up every id of some lists in the token table, and concatenate each list's bytes."""
+    ids, bounds = lists.flatten(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    texts = [pa.array([], pa.binary())]
+    for first, end in pairwise(run_bounds(bounds[:-1] // _WORDS_PER_STEP)):
+        step = ids[bounds[first] : bounds[end]].fill_null(-1).to_numpy()
+        data, offsets = byte_view(table.take(pa.array(step, mask=(step < 0) | (step >= len(table)))).fill_null(b""))
+        texts.append(packed(data, offsets[bounds[first : end + 1] - bounds[first]]))
+    return pa.concat_arrays(texts)
 
 
 def _deflate(numbers: np.ndarray) -> bytes:

@@ -2,10 +2,11 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from riskladder.session import temporary_settings
+from riskladder.session import shuffle_width, temporary_settings
 from riskladder.sources.storage import locate, output_folder, staged, write_table
 
 # Once a table is written nothing reads the shuffles behind it again, so their files can go at once.
@@ -25,6 +26,21 @@ def stored(frame: DataFrame) -> DataFrame:
         return staged(frame)
 
 
+def stored_by(frame: DataFrame, key: str) -> DataFrame:
+    """Like ``stored``, in buckets by a key, so that grouping or joining on it does not shuffle this table."""
+    spark, name = frame.sparkSession, f"riskladder_{uuid4().hex}"
+    new_folder = output_folder(spark, None, "buckets")
+    n_buckets = min(shuffle_width(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with temporary_settings(spark, _WRITE_SETTINGS):
+        frame.write.bucketBy(n_buckets, key).saveAsTable(name, format="parquet", path=new_folder)
+    table = spark.table(name)
+    # Only the catalog entry goes; the frame has already learned where the files are and how they are bucketed.
+    spark.sql(f"DROP TABLE {name}")
+    file_system, location = locate(spark, new_folder)
+    file_system.deleteOnExit(location)
+    return table
+
+
 @contextmanager
 def scratch(frame: DataFrame) -> Iterator[DataFrame]:
     """Like ``stored``, for a large table that is needed only for the length of a block."""
