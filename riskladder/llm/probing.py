@@ -18,7 +18,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskladder.functions.arrow import to_ragged_lists
 from riskladder.functions.frames import aggregate
 from riskladder.llm.batches import packed, run_bounds, text_blocks, unpacked
 from riskladder.llm.corpus import IDENTITY
@@ -27,8 +26,8 @@ from riskladder.session import shuffle_width
 PROBES_PER_BUCKET = 1_500_000
 MAX_COPIES_SENT = 8
 
-_PARCELS = "bucket long, ranks binary, variants binary, counts binary, positions binary, marks binary"
-_HITS = "rank long, variant long, positions array<int>"
+_PARCELS = "bucket int, ranks binary, variants binary, counts binary, positions binary, marks binary"
+_HITS = "rank long, variant long, position int"
 
 
 class Probes(NamedTuple):
@@ -47,8 +46,8 @@ def find_hits(texts: DataFrame, probes_of: Callable[[pa.Array], Probes], bytes_p
     # In a fixed order a repeated task cuts the same blocks, and so sends what the lost one sent.
     ordered = texts.select(*IDENTITY, "text").sortWithinPartitions(*IDENTITY)
     parcels = ordered.mapInArrow(partial(_send, probes_of, n_buckets), _PARCELS)
-    hits = parcels.groupBy("bucket").applyInArrow(_look_up, _HITS)
-    return aggregate(hits, IDENTITY, "flatten(collect_set(positions)) AS positions")
+    hits = parcels.repartitionById(n_buckets, "bucket").groupBy("bucket").applyInArrow(_look_up, _HITS)
+    return aggregate(hits, IDENTITY, "collect_set(position) AS positions")
 
 
 def _send(
@@ -82,7 +81,7 @@ def _parcels(
     senders, sender_bounds = texts[by_text[:-1]], np.searchsorted(by_text, by_bucket)
     return pa.record_batch(
         {
-            "bucket": buckets[by_bucket[:-1]].astype(np.int64),
+            "bucket": buckets[by_bucket[:-1]].astype(np.int32),
             "ranks": packed(block["rank"].to_numpy()[senders], sender_bounds),
             "variants": packed(block["variant"].to_numpy()[senders], sender_bounds),
             "counts": packed(np.diff(by_text).astype(np.int32), sender_bounds),
@@ -102,11 +101,10 @@ def _look_up(parcels: pa.Table) -> pa.Table:
         shared_entries = ordered[1:][ordered[1:] == (ordered[:-1] | 1)]
         hits = np.flatnonzero(pd.Series(marks | 1).isin(shared_entries))
     senders = np.searchsorted(np.cumsum(unpacked(parcels["counts"], np.int32)), hits, side="right")
-    bounds = run_bounds(senders)
     return pa.table(
         {
-            "rank": unpacked(parcels["ranks"], np.int64)[senders[bounds[:-1]]],
-            "variant": unpacked(parcels["variants"], np.int64)[senders[bounds[:-1]]],
-            "positions": to_ragged_lists(unpacked(parcels["positions"], np.int32)[hits], np.diff(bounds)),
+            "rank": unpacked(parcels["ranks"], np.int64)[senders],
+            "variant": unpacked(parcels["variants"], np.int64)[senders],
+            "position": unpacked(parcels["positions"], np.int32)[hits],
         }
     )

@@ -101,14 +101,14 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch) -> DataFrame:
     ship_package(documents.sparkSession)
     texts = identified_texts(documents)
     with scratch(find_hits(texts, search.probes, search.bytes_per_probe)) as hits:
-        cut_out = texts.drop("doc_id").join(hits, IDENTITY).mapInArrow(partial(_cut_out, search), _CONTEXTS)
-        with scratch(cut_out) as contexts:
+        with_hits = texts.drop("doc_id").join(hits.hint("merge"), IDENTITY)
+        with scratch(with_hits.mapInArrow(partial(_cut_out, search), _CONTEXTS)) as contexts:
             settled = contexts.where("key IS NULL").select(*IDENTITY, "start", "size")
             found = union_all([settled, *_compare(contexts.where("key IS NOT NULL"), search)])
             spans = stored(aggregate(found, IDENTITY, f"collect_set(start * {TEXT_STRIDE} + size) AS spans"))
     id_type = documents.select("doc_id").schema[0].dataType.simpleString()
     schema = f"doc_id {id_type}, n_units long, spans array<struct<start: long, end: long>>, kept binary"
-    return texts.join(spans, IDENTITY, "left").mapInArrow(partial(_remove, search), schema)
+    return texts.join(spans.hint("merge"), IDENTITY, "left").mapInArrow(partial(_remove, search), schema)
 
 
 def covered(n_units: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -168,7 +168,7 @@ def _widened(contexts: DataFrame, search: RepeatSearch, n_offsets: int) -> DataF
 def _cut_out(search: RepeatSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The contexts that have to be compared and, without a key, the spans that are repeats for certain."""
     for block in text_blocks(batches):
-        hits = np.unique(_places(block["positions"], block["positions"].flatten().to_numpy()))
+        hits = np.sort(_places(block["positions"], block["positions"].flatten().to_numpy()))
         senders = block.select(IDENTITY)
         for contexts in search.contexts(block["text"], *np.divmod(hits, TEXT_STRIDE)):
             rows = _span_rows(senders, contexts.text, contexts.start, contexts.size)
