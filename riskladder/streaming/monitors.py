@@ -4,12 +4,9 @@ Their results don't depend on the order or batching of arrival. Rows are aggrega
 so a busy day, model or application is no hot key, and neither is an event that is delivered over and over.
 """
 
-from collections.abc import Iterator
 from dataclasses import asdict
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskladder.domain import CLASSES
 from riskladder.functions.frames import aggregate
@@ -17,12 +14,15 @@ from riskladder.functions.sql import cuts_below, ratio_or_zero, total
 from riskladder.operators.metrics import BOTH_VALID
 from riskladder.operators.scaling import Scaler
 from riskladder.operators.scoring import RuleScorer, score_cuts
-from riskladder.sources.storage import read_json, read_json_if_written, write_json, write_table
+from riskladder.sources.storage import read_json, read_json_if_written, write_json
 from riskladder.streaming.upserts import UpsertTable
 
 # New applications have no outcome. These percentiles of all scores give bands of about the usual sizes.
 FROZEN_CUT_PERCENTS = (49, 70, 80, 90)
 
+_SCORE_COLUMNS = "application_id bigint, event_id bigint, n_events bigint, is_new boolean, score double"
+_SALTS_PER_EVENT = 64
+
 
 def daily_band_shares(applications: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     """Band each event once, against ranges and cuts frozen at the first call, and count the bands per day."""
@@ -39,7 +39,12 @@ def daily_band_shares(applications: DataFrame, feed: DataFrame, folder: str) ->
     keys = ["submitted_on", "band"]
     counts = aggregate(_first_deliveries(banded), keys, "count(*) AS n_events")
     share = "n_events / sum(n_events) OVER (PARTITION BY submitted_on) AS day_share"
-    return UpsertTable(counts, keys, folder).catch_up().read().selectExpr("*", share)
+    return UpsertTable(spark, counts.schema.toDDL(), keys, folder).catch_up(counts).read().selectExpr("*", share)
+
+
+def score_table(spark: SparkSession, folder: str) -> UpsertTable:
+    """The table that ``latest_scores`` keeps in a folder."""
+    return UpsertTable(spark, _SCORE_COLUMNS, ["application_id"], folder)
 
 
 def latest_scores(applications: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
@@ -48,9 +53,11 @@ def latest_scores(applications: DataFrame, feed: DataFrame, folder: str) -> Data
     The latest event is the one submitted last, an undated one counting as earliest, then the larger event id.
     """
     spark, frozen_path = applications.sparkSession, f"{folder}/frozen.json"
+    table = score_table(spark, folder)
     if not read_json_if_written(spark, frozen_path):
         scorer = RuleScorer.fit(applications)
-        write_table(applications.selectExpr("application_id", f"{scorer.score} AS score"), f"{folder}/stored")
+        unchanged = ("bigint(NULL) AS event_id", "0L AS n_events", "false AS is_new")
+        table.start_with(applications.selectExpr("application_id", *unchanged, f"{scorer.score} AS score"))
         write_json(spark, frozen_path, {"ranges": asdict(scorer.ranges)})
     scorer = RuleScorer(Scaler(**read_json(spark, frozen_path)["ranges"]))
 
@@ -60,18 +67,12 @@ def latest_scores(applications: DataFrame, feed: DataFrame, folder: str) -> Data
         ["application_id"],
         "max(struct(submitted_at, event_id, score)) AS version",
         "count(*) AS n_events",
-    ).selectExpr("application_id", "version.event_id", "n_events", "version.score")
-    amended = UpsertTable(versions, ["application_id"], folder).catch_up().read()
-
-    stored = spark.read.schema("application_id bigint, score double").parquet(f"{folder}/stored")
-    known = stored.selectExpr("application_id", "struct(score) AS stored")
-    return amended.join(known, "application_id", "full").selectExpr(
-        "application_id",
-        "event_id",
-        "coalesce(n_events, 0) AS n_events",
-        "stored IS NULL AS is_new",
-        "nvl2(event_id, score, stored.score) AS score",
     )
+    stored = table.first_version().select("application_id", "is_new")
+    updates = versions.join(stored, "application_id", "left").selectExpr(
+        "application_id", "version.event_id", "n_events", "coalesce(is_new, true) AS is_new", "version.score"
+    )
+    return table.catch_up(updates).read()
 
 
 def weekly_performance(predictions: DataFrame, folder: str) -> DataFrame:
@@ -90,13 +91,10 @@ def weekly_performance(predictions: DataFrame, folder: str) -> DataFrame:
         "count_if(y_pred > y_true) / count(*) AS conservative_rate",
         "count_if(y_pred < y_true) / count(*) AS aggressive_rate",
     )
-    return UpsertTable(figures, keys, folder).catch_up().read()
+    return UpsertTable(figures.sparkSession, figures.schema.toDDL(), keys, folder).catch_up(figures).read()
 
 
 def _first_deliveries(events: DataFrame) -> DataFrame:
-    """Each event once. A stream drops duplicates only after its shuffle, so they are thinned out before it."""
-
-    def once_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.take(np.unique(batch["event_id"], return_index=True)[1]) for batch in batches)
-
-    return events.mapInArrow(once_per_batch, events.schema).dropDuplicates(["event_id"])
+    """Each event once. A stream drops duplicates only after its shuffle, so they are first thinned out by salt."""
+    salted = events.selectExpr("*", f"spark_partition_id() % {_SALTS_PER_EVENT} AS salt")
+    return salted.dropDuplicates(["event_id", "salt"]).drop("salt").dropDuplicates(["event_id"])

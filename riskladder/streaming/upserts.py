@@ -17,6 +17,7 @@ from riskladder.session import temporary_settings
 from riskladder.sources.storage import exists, read_json_if_written, write_json, write_table
 
 BATCHES_PER_SNAPSHOT = 100
+_FIRST_VERSION = -1
 
 # Late rows count however late they are, so no state expires; it is kept on disk instead of on the heap.
 STATE_SETTINGS = {
@@ -31,16 +32,24 @@ _STARTING = Lock()
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """``updates`` is a streaming aggregate with one row per combination of the ``keys``."""
+    """A table with one row per combination of the ``keys``. It can be read without the stream that feeds it."""
 
-    updates: DataFrame
+    spark: SparkSession
+    schema: str
     keys: Sequence[str]
     folder: str
 
-    def catch_up(self) -> "UpsertTable":
-        """Process what has arrived since the last call, or since a stop, and return."""
-        writer = self.updates.writeStream.outputMode("update").foreachBatch(self._write_batch)
-        with _STARTING, temporary_settings(self.updates.sparkSession, STATE_SETTINGS):
+    def start_with(self, rows: DataFrame) -> None:
+        """Write the table's first version, which every batch of the stream outranks."""
+        write_table(rows, self._path(_FIRST_VERSION))
+
+    def first_version(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._path(_FIRST_VERSION))
+
+    def catch_up(self, updates: DataFrame) -> "UpsertTable":
+        """Upsert what a streaming aggregate has changed since the last call, or since a stop, and return."""
+        writer = updates.writeStream.outputMode("update").foreachBatch(self._write_batch)
+        with _STARTING, temporary_settings(self.spark, STATE_SETTINGS):
             query = writer.trigger(availableNow=True).start(checkpointLocation=f"{self.folder}/checkpoint")
         try:
             query.awaitTermination()
@@ -50,13 +59,15 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        spark = self.updates.sparkSession
-        if not exists(spark, f"{self.folder}/changes"):
-            return spark.createDataFrame([], self.updates.schema)
-        return self._latest(self._versions(spark))
+        if not exists(self.spark, f"{self.folder}/table"):
+            return self.spark.createDataFrame([], self.schema)
+        return self._latest(self._versions(self.spark))
+
+    def _path(self, batch_no: int) -> str:
+        return f"{self.folder}/table/batch_no={batch_no}"
 
     def _write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        spark, path = batch.sparkSession, f"{self.folder}/changes/batch_no={batch_no}"
+        spark, path = batch.sparkSession, self._path(batch_no)
         since_snapshot = batch_no - self._snapshot_no(spark)
         if since_snapshot >= BATCHES_PER_SNAPSHOT:
             earlier = self._versions(spark).where(f"batch_no < {batch_no}")
@@ -70,13 +81,13 @@ class UpsertTable:
 
     def _snapshot_no(self, spark: SparkSession) -> int:
         """The last batch that wrote the whole table. Without a readable note of it, all batches are read."""
-        return read_json_if_written(spark, f"{self.folder}/snapshot.json").get("batch_no", -1)
+        return read_json_if_written(spark, f"{self.folder}/snapshot.json").get("batch_no", _FIRST_VERSION)
 
     def _versions(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(f"{self.updates.schema.toDDL()}, batch_no bigint")
-        return reader.parquet(f"{self.folder}/changes").where(f"batch_no >= {self._snapshot_no(spark)}")
+        reader = spark.read.schema(f"{self.schema}, batch_no bigint")
+        return reader.parquet(f"{self.folder}/table").where(f"batch_no >= {self._snapshot_no(spark)}")
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        values = listed(name for name in self.updates.columns if name not in self.keys)
+        values = listed(name for name in versions.columns if name not in (*self.keys, "batch_no"))
         latest = aggregate(versions, self.keys, f"max_by(struct({values}), batch_no) AS latest")
         return latest.selectExpr(*self.keys, "latest.*")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskladder.plans import monitoring, monitoring_sql
-from riskladder.streaming import upserts
+from riskladder.streaming import monitors, upserts
 from tests.helpers import assert_same_table, run_sql, write_rows
 
 MONITORS = [
@@ -53,6 +53,13 @@ def test_a_monitor_resumes_without_losing_or_repeating_rows(
     assert_same_table(catch_up(), run_sql(sql, awkward_dir))
     assert_same_table(catch_up(), run_sql(sql, awkward_dir))
 
+    table = f"read_parquet('{output}/{job.__name__}/table/*/*.parquet', hive_types = {{batch_no: BIGINT}})"
+    if job is monitoring.stream_latest_scores:
+        newest = "row_number() OVER (PARTITION BY application_id ORDER BY batch_no DESC) = 1"
+        on_disk = run_sql(f"SELECT * EXCLUDE batch_no FROM {table} QUALIFY {newest}", awkward_dir)
+        assert_same_table(on_disk, run_sql(sql, awkward_dir))
+        assert_same_table(monitors.score_table(spark, f"{output}/{job.__name__}").read().toArrow(), on_disk)
+
 
 def test_a_snapshot_survives_being_repeated_and_makes_earlier_batches_needless(
     spark, awkward_dir, tmp_path, monkeypatch
@@ -71,7 +78,7 @@ def test_a_snapshot_survives_being_repeated_and_makes_earlier_batches_needless(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(upserts, "write_json", note_and_fail)
         monitoring.stream_model_performance(spark, tmp_path, tmp_path, files_per_batch=1)
-    shutil.rmtree(tmp_path / "stream_model_performance" / "changes" / "batch_no=0")
+    shutil.rmtree(tmp_path / "stream_model_performance" / "table" / "batch_no=0")
     resumed = monitoring.stream_model_performance(spark, tmp_path, tmp_path, files_per_batch=1)
     assert_same_table(resumed.toArrow(), run_sql(monitoring_sql.WEEKLY_PERFORMANCE, awkward_dir))
 
