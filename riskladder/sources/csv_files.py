@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+MULTI_LINE_SETTING = "spark.riskladder.csv.multiLine"
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -16,7 +18,12 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV files against a declared schema; a wrong header or an unreadable value is an error."""
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
+    """Read CSV files against a declared schema; a wrong header or an unreadable value is an error.
+
+    Large files are split among tasks. Values that hold line feeds need ``multi_line``, or for all tables
+    ``spark.riskladder.csv.multiLine``, which gives each file to one task.
+    """
+    spans_lines = multi_line or spark.conf.get(MULTI_LINE_SETTING, "false")
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=spans_lines, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path)

@@ -80,7 +80,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def read_accepted(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the written CSV folders: 'features', 'outcomes' or 'combined'."""
-    rows = read_csv(spark, f"{folder}/{name}", _schema(CSV_FOLDERS[name]))
+    rows = read_csv(spark, f"{folder}/{name}", _schema(CSV_FOLDERS[name]), multi_line=True)
     return rows.fillna({"file_name": ""}) if "file_name" in rows.columns else rows
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from riskladder.functions.sql import literal
 
 _STRICT_JSON = literal({"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-_OPENING, _CLOSING = literal('{"documents": ['), literal('], "ended": true}')
 
 
 def read_metrics(saved_models: DataFrame, metrics: Collection[str]) -> DataFrame:
@@ -17,14 +16,15 @@ def read_metrics(saved_models: DataFrame, metrics: Collection[str]) -> DataFrame
     number counts as 0.
     """
     members = ", ".join(f"{name}: variant" for name in metrics)
-    schema = f"documents array<struct<{members}>>, ended boolean"
-    # The parser stops after the first value and forgives what follows. Inside an envelope it has to get
-    # past the end of the document to reach the closing mark.
-    envelope = f"concat({_OPENING}, results_json, {_CLOSING})"
-    document = "get(parsed.documents, 0)"
+    schema = f"array<struct<{members}, end_mark: string>>"
+    # The parser stops after the first value and forgives what follows. In a list it has to get past the end of
+    # the document to reach the closing mark, which no document can forge because it is that document's digest.
+    mark = "sha2(results_json, 256)"
+    envelope = f"""concat('[', results_json, ', {{"end_mark": "', {mark}, '"}}]')"""
+    document, is_ended = "get(parsed, 0)", f"size(parsed) = 2 AND get(parsed, 1).end_mark <=> {mark}"
     parsed = saved_models.selectExpr("*", f"from_json({envelope}, '{schema}', {_STRICT_JSON}) AS parsed")
     return parsed.selectExpr(
         "* EXCEPT (parsed)",
-        f"{document} IS NOT NULL AND size(parsed.documents) = 1 AND parsed.ended IS NOT NULL AS is_readable",
+        f"{document} IS NOT NULL AND {is_ended} AS is_readable",
         *(f"coalesce(try_cast(to_json({document}.{name}) AS double), 0D) AS {name}" for name in metrics),
     )

@@ -2,10 +2,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from riskladder.functions.frames import small_frame
 from riskladder.plans.loading import load_and_validate
 from riskladder.session import temporary_settings
 from riskladder.sources import raw_export, storage
-from riskladder.sources.csv_files import write_csv
+from riskladder.sources.csv_files import MULTI_LINE_SETTING, read_csv, write_csv
+from riskladder.sources.result_documents import read_metrics
 from riskladder.sources.tables import read_table
 from tests.helpers import assert_same_table
 
@@ -34,6 +36,26 @@ def test_tables_may_be_csv_files(spark, tiny_dir, tmp_path):
     assert_same_table(load_and_validate(spark, tmp_path).toArrow(), load_and_validate(spark, tiny_dir).toArrow())
 
 
+def test_a_large_csv_file_is_split_unless_values_may_hold_line_feeds(spark, tmp_path):
+    write_csv(spark.range(20_000, numPartitions=1), f"{tmp_path}/large")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        large = read_csv(spark, f"{tmp_path}/large", "id bigint")
+        assert large.rdd.getNumPartitions() > 3 and large.distinct().count() == 20_000
+
+    write_csv(small_frame(spark, [(1, "two\nlines")], "id int, note string"), f"{tmp_path}/notes")
+    with temporary_settings(spark, {MULTI_LINE_SETTING: "true"}):
+        assert read_csv(spark, f"{tmp_path}/notes", "id int, note string").collect() == [(1, "two\nlines")]
+
+
+def test_only_exactly_one_json_object_is_a_readable_result(spark):
+    # All but the first two documents are broken on purpose.
+    endings = ["", " \n", '], "x": [', "]", ', {"end_mark": "0"}]', ", {}", ",", " x", "}"]
+    documents = [f'{{"accuracy": 0.9, "end_mark": [1]}}{ending}' for ending in endings] + ["null", "[]", "1", "", None]
+    read = read_metrics(small_frame(spark, zip(documents), "results_json string"), ["accuracy"]).collect()
+    assert [row.is_readable for row in read] == [True] * 2 + [False] * (len(documents) - 2)
+    assert read[0].accuracy == 0.9
+
+
 def test_validation_counts_the_stored_columns_and_only_errors_fail_it(spark, tmp_path):
     applications = spark.range(3).selectExpr("id AS application_id", "'A11' AS purpose")
     applications.write.parquet(f"{tmp_path}/applications.parquet")
