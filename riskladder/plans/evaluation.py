@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskladder.config import DEFAULT_CONFIG, Config
 from riskladder.functions.sql import rounded
-from riskladder.operators import comparison, curves, metrics, reports, voting
+from riskladder.operators import blending, comparison, curves, metrics, reports, voting
 from riskladder.operators.comparison import MODEL
 from riskladder.operators.lookup import with_class_names
 from riskladder.sources.storage import output_folder, write_documents
@@ -96,6 +96,16 @@ def hard_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return voting.hard_vote(_predictions(spark, data_dir), _BALLOT, "model_name")
 
 
+def optimal_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the weights under which the mean of a run's logged probabilities has the lowest log loss."""
+    return blending.best_blends(_predictions(spark, data_dir))
+
+
+def model_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test for each pair of a run's models whether one is more accurate than chance explains."""
+    return blending.paired_tests(_predictions(spark, data_dir))
+
+
 def model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the models of each run by a weighted score of six metrics."""
     return comparison.ranking(metrics.averaged_metrics(_counts(spark, data_dir), MODEL))

@@ -212,3 +212,13 @@ DASHBOARD_LISTING = each(
     ],
     " UNION ALL ",
 )
+
+PAIRED_TESTS = f"""
+    WITH judged AS (SELECT DISTINCT {_MODEL}, application_id, y_true, y_pred = y_true AS hit FROM {_VALID})
+    SELECT run_id, a.model_name AS model_a, b.model_name AS model_b, count(*) AS n_shared,
+           avg(a.hit::INT) AS accuracy_a, avg(b.hit::INT) AS accuracy_b,
+           count(*) FILTER (a.hit AND NOT b.hit) AS n_only_a, count(*) FILTER (b.hit AND NOT a.hit) AS n_only_b,
+           coalesce(greatest(abs(n_only_a - n_only_b) - 1, 0) ** 2 / nullif(n_only_a + n_only_b, 0), 0) AS chi_square,
+           CASE WHEN chi_square > 3.841e0 THEN if(accuracy_a > accuracy_b, model_a, model_b) END AS winner
+    FROM judged a JOIN judged b USING (run_id, application_id, y_true)
+    WHERE a.model_name < b.model_name GROUP BY run_id, a.model_name, b.model_name"""
