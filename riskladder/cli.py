@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -34,13 +34,17 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable[..., DataFrame]] = JOBS,
+    default_job: str = "quick_start_run",
+) -> None:
+    parser = _parser(list(jobs), default_job)
     options = parser.parse_args(arguments)
     if options.list:
-        print("\n".join(f"{name:32}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items()))
+        print("\n".join(f"{name:32}{job.__doc__.splitlines()[0]}" for name, job in jobs.items()))
         return
-    job = JOBS[options.job]
+    job = jobs[options.job]
     try:
         job_arguments = _job_arguments(job, options)
     except ValueError as error:
@@ -54,13 +58,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(names: Sequence[str], default_job: str) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskladder", description="Graded credit risk analytics on Spark.")
-    parser.add_argument("job", nargs="?", default="quick_start_run", choices=JOBS, metavar="job")
+    parser.add_argument("job", nargs="?", default=default_job, choices=names, metavar="job")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--data", default="data", help="folder of the input tables (default: data)")
     parser.add_argument("--output", help="folder under which the job writes its files")
+    parser.add_argument("--run", help="folder of the saved training run to use")
     parser.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="number of rows to show")
     parser.add_argument("--config", help="TOML or JSON file with the settings to change")
@@ -77,9 +82,8 @@ def _job_arguments(job: Callable[..., DataFrame], options: argparse.Namespace) -
     parameters = inspect.signature(job).parameters
     search = _given(n_trials=options.trials, time_limit=options.time_limit)
     changes = _given(models=options.models, search=search or None)
-    arguments = _given(
-        output_dir=options.output, tune=options.tune, refresh=options.refresh, config=options.config or changes or None
-    )
+    arguments = _given(output_dir=options.output, run_dir=options.run, tune=options.tune, refresh=options.refresh)
+    arguments |= _given(config=options.config or changes or None)
     if unknown := sorted(set(arguments) - set(parameters)):
         raise ValueError(f"{job.__name__} takes no {' or '.join(unknown)}")
     if "config" in arguments:

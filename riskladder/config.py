@@ -16,11 +16,16 @@ SCALINGS = ("standard", "minmax", "robust")
 ENCODINGS = ("target", "onehot", "ordinal")
 SELECTIONS = ("mutual_info", "mutual_info_continuous", "chi_square", "anova_f", "none")
 RESAMPLINGS = ("smote", "adasyn", "smote_enn", "smote_tomek", "oversample", "undersample", "none")
+NEIGHBOUR_SEARCHES = ("exact", "approximate")
 LABEL_METRICS = ("accuracy", "precision_macro", "recall_macro", "f1_macro", "f1_weighted", "cohen_kappa")
 
-# A model is sent to every executor, so its trees may not have more leaves than this in all.
+# The most leaves that are sent to the executors at once. A larger forest is applied in batches of trees.
 MAX_MODEL_LEAVES = 2**22
 
+# Trees choose their thresholds among the edges of ``max_bins`` bins per feature; a bin's number takes one byte.
+DEFAULT_BINS, MAX_BINS = 64, 256
+MAX_FOREST_DEPTH = 30
+
 Settings = TypeVar("Settings")
 
 
@@ -46,7 +51,7 @@ class LogisticSettings:
 class BoostedSettings:
     """``patience`` is how many rounds without a lower validation loss end training; None never ends it.
 
-    With ``overlap_rounds`` a round costs one pass over the data instead of one per tree level.
+    With ``overlap_rounds`` a round costs one pass over the data instead of one per level of large nodes.
     """
 
     max_depth: int = 6
@@ -59,17 +64,19 @@ class BoostedSettings:
     min_child_weight: float = 1
     patience: int | None = 10
     overlap_rounds: bool = True
+    max_bins: int = DEFAULT_BINS
     seed: int = SEED
 
     def __post_init__(self) -> None:
         require(self.max_depth >= 1 and self.n_rounds >= 1, "boosting needs at least one level and one round")
         require(0 < self.row_share <= 1 and 0 < self.feature_share <= 1, "shares must lie in (0, 1]")
         require(N_CLASSES * self.n_rounds * 2**self.max_depth <= MAX_MODEL_LEAVES, "too many leaves to broadcast")
+        require(2 <= self.max_bins <= MAX_BINS, f"max_bins must be from 2 to {MAX_BINS}")
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``max_leaves`` bounds the size of each tree however much data there is."""
+    """A tree grows until it is ``max_depth`` deep, or its leaves are pure or too small to split."""
 
     n_trees: int = 100
     max_depth: int = 10
@@ -78,15 +85,15 @@ class ForestSettings:
     features_per_split: str = "sqrt"
     bootstrap: bool = True
     class_weight: str = "balanced"
-    max_leaves: int = 8192
+    max_bins: int = DEFAULT_BINS
     seed: int = SEED
 
     def __post_init__(self) -> None:
         require_choice("features per split", self.features_per_split, ("sqrt", "log2", "all"))
         require_choice("class weight", self.class_weight, ("none", "balanced", "balanced_subsample"))
         require(min(self.n_trees, self.max_depth, self.min_leaf_rows) >= 1, "counts must be at least 1")
-        leaves = self.n_trees * min(2**self.max_depth, self.max_leaves)
-        require(leaves <= MAX_MODEL_LEAVES, "too many leaves to broadcast")
+        require(self.max_depth <= MAX_FOREST_DEPTH, f"a tree can be {MAX_FOREST_DEPTH} deep at most")
+        require(2 <= self.max_bins <= MAX_BINS, f"max_bins must be from 2 to {MAX_BINS}")
 
 
 @dataclass(frozen=True)
@@ -158,12 +165,16 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class Config:
-    """A whole training run. ``resampling`` applies to the train split; ``cv_folds`` of 0 skips cross-validation."""
+    """A whole training run. ``cv_folds`` of 0 skips cross-validation.
+
+    ``resampling`` applies to the train split, and finds the neighbours that it needs by ``neighbour_search``.
+    """
 
     banding: BandingSettings = BandingSettings()
     preprocessing: PreprocessingSettings = PreprocessingSettings()
     split: SplitSettings = SplitSettings()
     resampling: str = "none"
+    neighbour_search: str = "exact"
     models: tuple[str, ...] = MODELS
     logistic: LogisticSettings = LogisticSettings()
     boosted: BoostedSettings = BoostedSettings()
@@ -175,6 +186,7 @@ class Config:
 
     def __post_init__(self) -> None:
         require_choice("resampling", self.resampling, RESAMPLINGS)
+        require_choice("neighbour search", self.neighbour_search, NEIGHBOUR_SEARCHES)
         require([len(row) for row in self.cost_matrix] == [N_CLASSES] * N_CLASSES, "the cost matrix must be 5 by 5")
         for name in self.models:
             require_choice("model", name, MODELS)
@@ -189,9 +201,6 @@ ModelSettings = LogisticSettings | BoostedSettings | ForestSettings
 DEFAULT_CONFIG = Config()
 SMOTE_CONFIG = Config(resampling="smote")
 
-# What the tuning jobs use when they are called without a configuration: an answer in seconds, not in hours.
-SHORT_SEARCH_CONFIG = Config(search=SearchSettings(time_limit=15.0))
-
 
 def load_config(path: str, defaults: Config = DEFAULT_CONFIG) -> Config:
     """Read a TOML or JSON file that lists the settings which differ from the defaults."""

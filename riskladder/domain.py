@@ -43,13 +43,13 @@ CLASS_NAMES = ("Very Low Risk", "Low Risk", "Medium Risk", "High Risk", "Very Hi
 N_CLASSES = len(CLASS_NAMES)
 CLASSES = tuple(range(N_CLASSES))
 
-# What to do with an application of each class, where a data folder doesn't say.
-RECOMMENDATIONS = (
-    "Approve on standard terms",
-    "Approve, adjusting the terms slightly if needed",
-    "Approve at a higher rate or against collateral",
-    "Approve only at a high rate and against strong collateral",
-    "Decline unless the risk can be reduced substantially",
+# Each band in words: its credit standing, and the applicant who usually ends up in it.
+BAND_TEXTS = (
+    ("Repaid, with few warning signs", "Borrows little, briefly, and has money put by and years with one employer"),
+    ("Repaid, though the file raised doubts", "Has one or two weak spots, such as thin savings or a new job"),
+    ("Borderline: file and outcome disagree", "Repaid against the odds, or defaulted without much warning"),
+    ("Defaulted, with clear warning signs", "Carries heavy instalments on small reserves and has paid late before"),
+    ("Defaulted, with nearly every sign pointing to it", "Wants much for long, without steady work or a clean record"),
 )
 
 # Weight of each min-max scaled number in the rule score.

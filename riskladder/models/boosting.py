@@ -1,26 +1,27 @@
 """Multi-class gradient boosting with second-order leaf values (Friedman, 2001; Chen and Guestrin, 2016).
 
-Each round adds one tree per class. Growing them strictly one after another would take a pass over the data
-for every level of every round. Instead the rounds overlap: each pass starts a new round, deepens the rounds
-under way by one level and completes the oldest. A tree's upper splits are thus chosen a few rounds early, but
-its last splits and all its leaf values come from the exact gradients of the rounds before it.
+Each round adds one tree per class. Growing them strictly one after another would take a pass over the data for
+every level of large nodes. Instead the rounds overlap: each pass starts a new round, deepens the rounds under way
+and completes the oldest. The splits of a tree's large upper nodes are thus chosen a few rounds early, but all other
+splits and all leaf values come from the exact gradients of the rounds before it.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from riskladder.config import BoostedSettings
-from riskladder.domain import CLASSES, N_CLASSES
+from riskladder.domain import N_CLASSES
 from riskladder.functions.draws import uniform_array
 from riskladder.models.base import Classifier, with_outputs
-from riskladder.models.growth import Histogram, Level, Sapling, merged, with_real_thresholds
-from riskladder.models.shards import Shard, Shards, trains_on
-from riskladder.models.training_set import N_BINS, VALIDATION, TrainingSet
-from riskladder.models.trees import Tree, as_shares, gather
+from riskladder.models.growth import Grove, Rules, Sweep, random_keys, run_pass
+from riskladder.models.shards import Part, Shard, Shards, Totals, trains_on
+from riskladder.models.training_set import VALIDATION, TrainingSet
+from riskladder.models.trees import Shape, Tree, as_shares, gather
 
 # Gradients are rounded to multiples of this. Their sums are then exact, and the trees the same, in any order.
 _GRAIN = 2.0**-20
@@ -28,8 +29,6 @@ _GRAIN = 2.0**-20
 # The shards store their rows' scores anew once they are this many rounds behind.
 _ROUNDS_PER_UPDATE = 4
 
-_LOSSES = (-1, -1)
-
 # One row of raw scores per class, or 0 before the first round.
 Scores = np.ndarray | float
 
@@ -78,38 +77,48 @@ def fit_boosted(training: TrainingSet, settings: BoostedSettings = BoostedSettin
 
 
 def fit_boosters(
-    training: TrainingSet, settings: BoostedSettings, held_outs: Sequence[int | None], watch_held_out: bool = False
+    training: TrainingSet, settings: BoostedSettings, held_outs: Sequence[int | None]
 ) -> list[BoostedModel]:
-    """One model per held-out fold, all in the same passes. Each watches the validation rows or its own fold."""
-    for held_out in held_outs:
-        training.class_totals(held_out)
-    n_features = len(training.feature_names)
-    boosters = [_Booster(settings, n_features, fold, fold if watch_held_out else VALIDATION) for fold in held_outs]
-    n_units = len(boosters) * N_CLASSES
-    with Shards(training, max_lanes=n_units) as shards:
-        lanes = (np.arange(n_units) * shards.n_lanes // n_units).reshape(len(boosters), N_CLASSES).tolist()
-        while active := {fit: booster for fit, booster in enumerate(boosters) if not booster.is_done}:
-            if any(booster.rounds_behind >= _ROUNDS_PER_UPDATE for booster in active.values()):
-                _store_scores(shards, {fit: booster.catch_up() for fit, booster in active.items()}, lanes)
-            results = _run_pass(shards, {fit: booster.next_step() for fit, booster in active.items()}, lanes)
-            for fit, booster in active.items():
-                booster.take({key[1:]: result for key, result in results.items() if key[0] == fit})
-    return [booster.model(training) for booster in boosters]
+    """One model per held-out fold, all in the same passes. Each watches the validation rows."""
+    boosters = [_Booster(training, settings, fold, VALIDATION) for fold in held_outs]
+    _boost(training, boosters)
+    return [booster.model() for booster in boosters]
+
+
+def held_out_losses(training: TrainingSet, trials: Sequence[BoostedSettings]) -> list[np.ndarray]:
+    """For each of some settings with equal ``max_bins``: every fold's log loss after every round, when held out.
+
+    All trials and folds share their passes, and their trees are not kept.
+    """
+    by_trial = [[_Booster(training, settings, fold, fold) for fold in training.folds] for settings in trials]
+    _boost(training, [booster for boosters in by_trial for booster in boosters])
+    return [np.array([[loss for _, loss in booster.history] for booster in boosters]) for boosters in by_trial]
 
 
 class _Newton(NamedTuple):
-    """The statistics are the sums of the loss's first and second derivatives."""
+    """The statistics are the sums of the loss's first and second derivatives, and the number of rows."""
 
     l1_penalty: float
     l2_penalty: float
     min_child_weight: float
+    n_statistics: int = 3
+
+    def tally(self, amounts: np.ndarray, cells: np.ndarray, n_cells: int) -> np.ndarray:
+        # The two derivatives of a row are the parts of one complex number, so that one addition sums both.
+        derivatives, sums = amounts[0] + 1j * amounts[1], np.zeros(n_cells, complex)
+        for of_feature in cells:
+            np.add.at(sums, of_feature, derivatives)
+        return np.stack([sums.real, sums.imag, np.bincount(cells.ravel(), minlength=n_cells)])
 
     def score(self, sums: np.ndarray) -> np.ndarray:
-        return np.square(self._shrunk(sums[0])) / np.maximum(sums[1] + self.l2_penalty, _GRAIN)
+        return np.square(self._shrunk(sums[0])) / (sums[1] + max(self.l2_penalty, _GRAIN**2))
 
     def may_be_leaf(self, sums: np.ndarray) -> np.ndarray:
         return sums[1] >= max(self.min_child_weight, _GRAIN)
 
+    def may_split(self, sums: np.ndarray) -> np.ndarray:
+        return sums[1] >= 2 * max(self.min_child_weight, _GRAIN)
+
     def leaf_values(self, sums: np.ndarray) -> np.ndarray:
         return -self._shrunk(sums[0]) / np.maximum(sums[1] + self.l2_penalty, _GRAIN)
 
@@ -117,150 +126,163 @@ class _Newton(NamedTuple):
         return slope - slope.clip(-self.l1_penalty, self.l1_penalty) if self.l1_penalty else slope
 
 
+class _Round(NamedTuple):
+    """A finished round's trees, one root per class, and what each node adds to the score."""
+
+    shape: Shape
+    values: np.ndarray
+
+
 class _Step(NamedTuple):
-    """One pass of one model, as the executors see it. ``levels`` are keyed by round and class."""
+    """One pass of one model, as the executors see it. ``sweeps`` are keyed by round."""
 
-    new_trees: list[Tree]
-    levels: dict[tuple[int, int], Level]
-    criterion: _Newton
+    new_rounds: list[_Round]
+    sweeps: dict[int, Sweep]
+    settings: BoostedSettings
     held_out: int | None
     watched: int
-    row_share: float
-
-    def measure(self, shard: Shard, stored: Scores, classes: list[int]) -> Iterator[tuple[tuple, Histogram]]:
-        probabilities = _softmax(raw_scores(self.new_trees, shard["bins"], stored))
-        trains, columns = trains_on(shard, self.held_out), np.ascontiguousarray(shard["bins"].T)
-        if 0 in classes:
-            yield _LOSSES, _loss_sums(shard, probabilities, [trains, shard["fold"] == self.watched])
-        for c in classes:
-            slope = np.rint((probabilities[c] - (shard["label"] == c)) / _GRAIN)
-            # Twice the diagonal of the Hessian bounds it, so the steps of all classes can be taken at once.
-            curvature = np.rint(2 * probabilities[c] * (1 - probabilities[c]) / _GRAIN).clip(min=1)
-            derivatives = (slope + 1j * curvature) * (_GRAIN * shard["weight"])
-            for key, level in self.levels.items():
-                if key[1] == c:
-                    rows = np.flatnonzero(trains & (uniform_array(shard["id"], "rows", *level.draw) < self.row_share))
-                    yield key, _histogram(level, level.place_of(shard["bins"], rows), rows, columns, derivatives)
-
-    def decide(self, key: tuple[int, int], histogram: Histogram) -> dict[str, np.ndarray] | list[float | None]:
-        if key == _LOSSES:
-            return [loss / weight if weight else None for loss, weight in histogram[1].T.tolist()]
-        return self.levels[key].best_splits(histogram, self.criterion)
 
+    def measure(self, shard: Shard, stored: Scores) -> tuple[Totals, list[Iterator[tuple[int, Part]]]]:
+        """The summed log loss and weight of the training rows and of the watched rows, and each sweep's parts."""
+        probabilities = _softmax(_with_rounds(stored, self.new_rounds, shard["bins"]))
+        trains, is_true = trains_on(shard, self.held_out), shard["label"] == np.arange(N_CLASSES)[:, None]
+        losses = -np.log((probabilities * is_true).sum(axis=0).clip(min=np.finfo(float).tiny))
+        weights = shard["weight"] * np.array([trains, shard["fold"] == self.watched])
+        # Twice the diagonal of the Hessian bounds it, so the steps of all classes can be taken at once.
+        derivatives = np.array([probabilities - is_true, 2 * probabilities * (1 - probabilities)])
+        amounts = (np.ceil(derivatives * (shard["weight"] / _GRAIN)) * _GRAIN).reshape(2, -1)
+        keys = shard["id"] * N_CLASSES + np.arange(N_CLASSES)[:, None]
 
-class _Booster:
-    """Keeps one model between passes."""
+        def parts(number: int, sweep: Sweep) -> Iterator[tuple[int, Part]]:
+            is_drawn = uniform_array(keys, "rows", self.settings.seed, number) < self.settings.row_share
+            drawn = np.flatnonzero(trains & is_drawn)
+            yield from sweep.parts(shard["bins"], *np.divmod(drawn, len(trains)), gather(amounts, drawn, axis=1))
 
-    def __init__(self, settings: BoostedSettings, n_features: int, held_out: int | None, watched: int):
-        self.settings, self.n_features, self.held_out, self.watched = settings, n_features, held_out, watched
-        self.criterion = _Newton(settings.l1_penalty, settings.l2_penalty, settings.min_child_weight)
-        self.trees: list[Tree] = []
-        self.history: list[list[float | None]] = []
-        self.growing: dict[int, list[Sapling]] = {}
-        self.passes_left: dict[int, int] = {}
-        self.n_stored = 0
+        totals = Totals(np.array([(weights * losses).sum(axis=1), weights.sum(axis=1)]))
+        return totals, [parts(*numbered) for numbered in self.sweeps.items()]
 
-    @property
-    def rounds_behind(self) -> int:
-        return (len(self.trees) - self.n_stored) // N_CLASSES
+
+class _Booster:
+    """Keeps one model between passes. One that watches its own fold runs all rounds and keeps only its losses."""
+
+    def __init__(self, training: TrainingSet, settings: BoostedSettings, held_out: int | None, watched: int):
+        self.training, self.settings, self.held_out, self.watched = training, settings, held_out, watched
+        self.patience = settings.patience if watched == VALIDATION else None
+        self.n_drawn = round(settings.row_share * sum(training.class_totals(held_out).values()))
+        n_features = len(training.feature_names)
+        criterion = _Newton(settings.l1_penalty, settings.l2_penalty, settings.min_child_weight)
+        n_tried = max(1, round(settings.feature_share * n_features))
+        self.rules = Rules(criterion, n_features, n_tried, settings.max_bins, redraws=False)
+        self.growing: dict[int, Grove] = {}
+        self.finished: list[Grove] = []
+        self.unstored: list[_Round] = []
+        self.history: list[list[float | None]] = []
+        self.n_finished = 0
 
     @property
     def best_round(self) -> int:
         """The number of rounds to keep: up to the earliest lowest watched loss, or all without early stopping."""
         watched = [loss for _, loss in self.history if loss is not None]
-        return int(np.argmin(watched)) + 1 if watched and self.settings.patience else len(self.history)
+        return int(np.argmin(watched)) + 1 if watched and self.patience else len(self.history)
 
     @property
     def is_done(self) -> bool:
-        stalled = self.settings.patience and len(self.history) - self.best_round >= self.settings.patience
+        stalled = self.patience and len(self.history) - self.best_round >= self.patience
         return stalled or len(self.history) == self.settings.n_rounds
 
-    def catch_up(self) -> list[Tree]:
-        """The trees that the stored scores lack, which count as stored from now on."""
-        behind, self.n_stored = self.trees[self.n_stored :], len(self.trees)
+    def catch_up(self) -> list[_Round]:
+        """The rounds that the stored scores lack, which count as stored from now on."""
+        behind, self.unstored = self.unstored, []
         return behind
 
     def next_step(self) -> _Step:
-        settings = self.settings
-        started = len(self.trees) // N_CLASSES + len(self.growing)
-        if started < settings.n_rounds and (settings.overlap_rounds or not self.growing):
-            self.growing[started], self.passes_left[started] = [Sapling(2) for _ in CLASSES], settings.max_depth
-        n_tried = max(1, round(settings.feature_share * self.n_features))
-        levels = {
-            (number, c): Level(
-                shape, np.flatnonzero(shape.is_leaf), self.n_features, n_tried, (settings.seed, number, c), False
-            )
-            for number, saplings in self.growing.items()
-            for c, shape in enumerate(sapling.shape for sapling in saplings)
-        }
-        new_trees = [tree.for_prediction() for tree in self.trees[self.n_stored :]]
-        return _Step(new_trees, levels, self.criterion, self.held_out, self.watched, settings.row_share)
-
-    def take(self, results: dict) -> None:
-        if len(self.history) * N_CLASSES < len(self.trees):
-            self.history.append(results[_LOSSES])
-        for number, saplings in list(self.growing.items()):
-            for c, sapling in enumerate(saplings):
-                sapling.grow(results[number, c], max_leaves=2**self.settings.max_depth)
-            self.passes_left[number] -= 1
-            if not self.passes_left[number]:
-                self.trees += map(self._finished, self.growing.pop(number))
-
-    def model(self, training: TrainingSet) -> BoostedModel:
-        kept = self.trees[: self.best_round * N_CLASSES]
-        shapes = with_real_thresholds([tree.shape for tree in kept], training.bin_edges())
-        trees = [tree._replace(shape=shape) for tree, shape in zip(kept, shapes)]
-        return BoostedModel(self.settings, training.feature_names, trees, self.history)
-
-    def _finished(self, sapling: Sapling) -> Tree:
+        """Deepen the large nodes of all rounds but for their last level. Without such nodes the oldest is completed."""
+        settings, started = self.settings, self.n_finished + len(self.growing)
+        if started < settings.n_rounds and len(self.growing) < (settings.max_depth if settings.overlap_rounds else 1):
+            keys = random_keys(np.arange(N_CLASSES), settings.seed, started)
+            self.growing[started] = Grove(self.rules, keys, settings.max_depth, self.n_drawn)
+        sweeps = {}
+        for number, grove in self.growing.items():
+            if (upper := _upper_leaves(grove)).any():
+                sweeps[number] = grove.sweep(upper)
+            elif number == self.n_finished:
+                sweeps[number] = grove.sweep(grove.shape.is_leaf)
+        return _Step(self.unstored, sweeps, settings, self.held_out, self.watched)
+
+    def take(self, step: _Step, totals: Totals, branches: Iterator[dict]) -> None:
+        if len(self.history) < self.n_finished:
+            self.history.append([loss / weight if weight else None for loss, weight in totals.sums.T.tolist()])
+        for (number, sweep), grown in zip(step.sweeps.items(), branches):
+            grove = self.growing[number]
+            was_last = not _upper_leaves(grove).any()
+            grove.graft(sweep, grown)
+            if was_last:
+                del self.growing[number]
+                self.n_finished += 1
+                self.unstored.append(_Round(grove.shape, self._values(grove.nodes)))
+                self.finished += [grove] if self.watched == VALIDATION else []
+
+    def model(self) -> BoostedModel:
+        edges = self.training.bin_edges(self.settings.max_bins)
+        trees = [self._tree(*tree) for grove in self.finished[: self.best_round] for tree in grove.trees(edges)]
+        return BoostedModel(self.settings, self.training.feature_names, trees, self.history)
+
+    def _values(self, nodes: np.ndarray) -> np.ndarray:
+        return self.settings.learning_rate * self.rules.criterion.leaf_values(nodes["sums"].T)
+
+    def _tree(self, shape: Shape, nodes: np.ndarray) -> Tree:
         """The last pass measured all leaves; the weight of the nodes above follows from theirs."""
-        shape, cover = sapling.shape, sapling.sums[1].copy()
-        inner = np.flatnonzero(~shape.is_leaf)
+        cover, inner = nodes["sums"][:, 1].copy(), np.flatnonzero(~shape.is_leaf)
         for _ in range(shape.depth):
             cover[inner] = cover[shape.left[inner]] + cover[shape.left[inner] + 1]
-        values = self.settings.learning_rate * self.criterion.leaf_values(sapling.sums) * shape.is_leaf
-        return Tree(shape, values[:, None], cover, sapling.gain)
+        return Tree(shape, (self._values(nodes) * shape.is_leaf)[:, None], cover, nodes["gain"].copy())
 
 
-def _run_pass(shards: Shards, steps: dict[int, _Step], lanes: list[list[int]]) -> dict:
-    def measure(shard: Shard) -> Iterator[tuple[tuple, Histogram]]:
-        for fit, step in steps.items():
-            if classes := [c for c in CLASSES if lanes[fit][c] == shard["lane"]]:
-                stored = shard.get("scores", {}).get(fit, 0.0)
-                yield from (((fit, *key), histogram) for key, histogram in step.measure(shard, stored, classes))
+def _boost(training: TrainingSet, boosters: list[_Booster]) -> None:
+    with Shards(training, boosters[0].settings.max_bins) as shards:
+        while active := {fit: booster for fit, booster in enumerate(boosters) if not booster.is_done}:
+            if any(len(booster.unstored) >= _ROUNDS_PER_UPDATE for booster in active.values()):
+                _store_scores(shards, {fit: booster.catch_up() for fit, booster in active.items()})
+            steps = {fit: booster.next_step() for fit, booster in active.items()}
+            *branches, totals = _run_steps(shards, steps)
+            in_turn = iter(branches)
+            for place, (fit, step) in enumerate(steps.items()):
+                boosters[fit].take(step, totals[place], in_turn)
+
+
+def _run_steps(shards: Shards, steps: dict[int, _Step]) -> list[dict]:
+    sweeps = [sweep for step in steps.values() for sweep in step.sweeps.values()]
 
-    return shards.aggregate(measure, merged, lambda key, histogram: steps[key[0]].decide(key[1:], histogram))
+    def measure(shard: Shard) -> Iterator[tuple[int, int, Part]]:
+        sweep_numbers = count()
+        for place, (fit, step) in enumerate(steps.items()):
+            totals, by_sweep = step.measure(shard, shard.get("scores", {}).get(fit, 0.0))
+            yield len(sweeps), place, totals
+            for parts, sweep in zip(by_sweep, sweep_numbers):
+                yield from ((sweep, *part) for part in parts)
 
+    return run_pass(shards, sweeps, measure, n_totals=len(steps))
 
-def _store_scores(shards: Shards, new_trees: dict[int, list[Tree]], lanes: list[list[int]]) -> None:
-    def add_trees(shard: Shard) -> Shard:
+
+def _store_scores(shards: Shards, new_rounds: dict[int, list[_Round]]) -> None:
+    def add_rounds(shard: Shard) -> Shard:
         stored = shard.get("scores", {})
-        own = (fit for fit in new_trees if shard["lane"] in lanes[fit])
-        scores = {fit: raw_scores(new_trees[fit], shard["bins"], stored.get(fit, 0.0)) for fit in own}
+        scores = {fit: _with_rounds(stored.get(fit, 0.0), rounds, shard["bins"]) for fit, rounds in new_rounds.items()}
         return {**shard, "scores": scores}
 
-    shards.update(add_trees)
+    shards.update(add_rounds)
 
 
-def _histogram(
-    level: Level, place: np.ndarray, rows: np.ndarray, columns: np.ndarray, derivatives: np.ndarray
-) -> Histogram:
-    """The two derivatives of a row are the parts of one complex number, so that one addition sums both."""
-    tried = level.tried_features()[:, 0]
-    starts, amounts = place * (len(tried) * N_BINS), gather(derivatives, rows)
-    sums = np.zeros(len(level.open_nodes) * len(tried) * N_BINS, complex)
-    for slot, feature in enumerate(tried):
-        np.add.at(sums[slot * N_BINS :], starts + gather(columns[feature], rows), amounts)
-    occupied = np.flatnonzero(sums.imag > 0)
-    return occupied.astype(np.int32), np.stack([sums.real[occupied], sums.imag[occupied]])
+def _with_rounds(stored: Scores, rounds: list[_Round], bins: np.ndarray) -> np.ndarray:
+    scores = np.zeros((N_CLASSES, len(bins))) + stored
+    roots, rows = np.indices(scores.shape).reshape(2, -1)
+    for shape, values in rounds:
+        scores += gather(values, shape.leaf_of(bins, rows, roots)).reshape(scores.shape)
+    return scores
 
 
-def _loss_sums(shard: Shard, probabilities: np.ndarray, parts: list[np.ndarray]) -> Histogram:
-    """The summed log loss and weight of some parts of a shard, shaped like a histogram so as to merge like one."""
-    of_true_class = probabilities[shard["label"], np.arange(len(shard["label"]))]
-    losses = -np.log(of_true_class.clip(min=np.finfo(float).tiny)) * shard["weight"]
-    sums = [[amounts.sum(where=part) for part in parts] for amounts in (losses, shard["weight"])]
-    return np.arange(len(parts)), np.array(sums)
+def _upper_leaves(grove: Grove) -> np.ndarray:
+    return grove.is_large & (grove.nodes["levels_left"] > 1)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

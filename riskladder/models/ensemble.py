@@ -68,9 +68,9 @@ class EnsembleModel(Classifier):
         return {name: float(np.abs(own).sum() / N_CLASSES) for name, own in self.member_coefficients().items()}
 
     def importance(self, weighted: bool = False) -> dict[str, float]:
-        """The mean of the members' importances, plain or weighted by how much each member counts."""
+        """The mean of each feature's shares of the members' importances, plain or by how much each member counts."""
         weights = np.array(list(self.member_weights().values())) if weighted else np.ones(len(self.members))
-        each = [list(member.importance().values()) for member in self.members.values()]
+        each = as_shares(np.array([list(member.importance().values()) for member in self.members.values()]))
         return dict(zip(self.feature_names, (as_shares(weights) @ each).tolist()))
 
     def info(self) -> dict:

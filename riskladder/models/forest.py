@@ -5,9 +5,10 @@ depend on partitioning, and can be told again later for out-of-bag predictions.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from functools import partial
+from itertools import batched, groupby
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -15,21 +16,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskladder.config import ForestSettings
+from riskladder.config import MAX_MODEL_LEAVES, ForestSettings
 from riskladder.domain import CLASSES, N_CLASSES
 from riskladder.functions.arrow import to_lists, to_matrix
 from riskladder.functions.draws import uniform_array
-from riskladder.functions.sql import argmax, array
-from riskladder.models.base import Classifier, with_outputs
-from riskladder.models.growth import Histogram, Level, Sapling, merged, with_real_thresholds
-from riskladder.models.shards import Shard, Shards, trains_on
+from riskladder.functions.sql import argmax, array, total
+from riskladder.models.base import Classifier
+from riskladder.models.growth import FRONTIER_ROWS, Grove, Rules, Sweep, random_keys, run_pass
+from riskladder.models.shards import Part, Shard, Shards, Totals, trains_on
 from riskladder.models.training_set import TrainingSet
 from riskladder.models.trees import Tree, as_shares, gather
 from riskladder.session import ship_package
+from riskladder.sources.storage import checkpointed
 
-# Trees share their passes up to this many leaves in all, which bounds what a pass sends out and brings back.
-_LEAVES_PER_PASS = 2**21
+# Trees share their passes up to so many leaves in all and so many rows per shard, which bounds what a pass moves.
+_LEAVES_PER_PASS, _ROWS_PER_PASS = 2**22, 2**22
 
+_ADDED = "zip_with({}, {}, (first, second) -> first + second)"
 _NO_WEIGHT = 1e-12
 _POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(8)])
 _POISSON_QUANTILES = np.searchsorted(_POISSON_CDF, (np.arange(4096) + 0.5) / 4096).astype(np.uint8)
@@ -43,39 +46,44 @@ class ForestModel(Classifier):
     trees: list[Tree]
 
     def with_probabilities(self, frame: DataFrame, name: str = "probabilities") -> DataFrame:
-        trees = self._light_trees()
-        return with_outputs(frame, name, lambda rows: _probabilities(sum(tree.outputs(rows) for tree in trees)))
+        def summed(trees: dict[int, Tree], features: pa.Array) -> np.ndarray:
+            matrix = to_matrix(features)
+            return _for_all_classes(sum(tree.outputs(matrix) for tree in trees.values()))
+
+        return self._applied(frame, name, summed, _ADDED, "features").withColumn(name, F.expr(_shares(name)))
 
     def with_tree_votes(self, frame: DataFrame) -> DataFrame:
         """Add every tree's class, the ``majority_class`` (the lowest on ties) and its share of the votes."""
-        trees = self._light_trees()
 
-        def votes(rows: np.ndarray) -> np.ndarray:
-            return np.int32([tree.outputs(rows).argmax(axis=1) for tree in trees]).T
+        def votes(trees: dict[int, Tree], features: pa.Array) -> np.ndarray:
+            matrix = to_matrix(features)
+            return np.column_stack([tree.outputs(matrix).argmax(axis=1) for tree in trees.values()]).astype(float)
 
-        tally = array(f"{len(trees)} - size(array_remove(tree_votes, {c}))" for c in CLASSES)
-        counted = with_outputs(frame, "tree_votes", votes, "int").selectExpr("*", f"{tally} AS tally")
+        n_trees = len(self.trees)
+        voted = self._applied(frame, "tree_votes", votes, "concat({}, {})", "features")
+        tally = array(f"{n_trees} - size(array_remove(tree_votes, {c}))" for c in CLASSES)
+        counted = voted.withColumns({"tree_votes": F.col("tree_votes").cast("array<int>"), "tally": F.expr(tally)})
         return counted.selectExpr(
-            "* EXCEPT (tally)", f"{argmax('tally')} AS majority_class", f"array_max(tally) / {len(trees)} AS agreement"
+            "* EXCEPT (tally)", f"{argmax('tally')} AS majority_class", f"array_max(tally) / {n_trees} AS agreement"
         )
 
     def out_of_bag(self, training_rows: DataFrame) -> DataFrame:
         """Add ``probabilities`` and ``y_pred`` by the ``n_trees`` trees whose sample lacks the row, if any."""
-        ship_package(training_rows.sparkSession)
-        trees, seed, bootstrap = self._light_trees(), self.settings.seed, self.settings.bootstrap
+        seed, bootstrap = self.settings.seed, self.settings.bootstrap
 
-        @F.arrow_udf("n_trees int, probabilities array<double>")
-        def judge(ids: pa.Array, features: pa.Array) -> pa.Array:
+        def summed_and_counted(trees: dict[int, Tree], ids: pa.Array, features: pa.Array) -> np.ndarray:
             keys, matrix = ids.to_numpy(), to_matrix(features)
-            sums, n_trees = np.zeros((len(keys), trees[0].value.shape[1])), np.zeros(len(keys), np.int32)
-            for number, tree in enumerate(trees):
+            sums = np.zeros((len(keys), N_CLASSES + 1))
+            for number, tree in trees.items():
                 unseen = np.flatnonzero(times_drawn(keys, seed, number, bootstrap) == 0)
-                sums[unseen] += tree.outputs(matrix, unseen)
-                n_trees[unseen] += 1
-            return pa.StructArray.from_arrays([n_trees, to_lists(_probabilities(sums))], ["n_trees", "probabilities"])
-
-        judged = training_rows.withColumn("judged", judge("id", "features")).selectExpr(
-            "* EXCEPT (judged)", "judged.n_trees", "if(judged.n_trees > 0, judged.probabilities, NULL) AS probabilities"
+                sums[unseen, : tree.value.shape[1]] += tree.outputs(matrix, unseen)
+                sums[unseen, -1] += 1
+            return sums
+
+        judged = self._applied(training_rows, "sums", summed_and_counted, _ADDED, "id", "features").selectExpr(
+            "* EXCEPT (sums)",
+            f"int(sums[{N_CLASSES}]) AS n_trees",
+            f"if(sums[{N_CLASSES}] > 0, {_shares('sums')}, NULL) AS probabilities",
         )
         return judged.selectExpr("*", f"{argmax('probabilities')} AS y_pred")
 
@@ -87,8 +95,23 @@ class ForestModel(Classifier):
         """The population standard deviation of those shares."""
         return dict(zip(self.feature_names, self._shares_by_tree().std(axis=0).tolist()))
 
-    def _light_trees(self) -> list[Tree]:
-        return [tree.for_prediction() for tree in self.trees]
+    def _applied(
+        self, frame: DataFrame, name: str, outputs: Callable[..., np.ndarray], joined: str, *columns: str
+    ) -> DataFrame:
+        """Add the ``outputs`` of the numbered trees for some columns, in batches that an executor can hold.
+
+        ``joined`` is the SQL that joins the arrays of two batches.
+        """
+        ship_package(frame.sparkSession)
+        batch_of = np.cumsum([0, *(len(tree.gain) // 2 + 1 for tree in self.trees)]) // MAX_MODEL_LEAVES
+        for batch, numbers in groupby(range(len(self.trees)), batch_of.__getitem__):
+            column = _tree_function(outputs, {number: self.trees[number].for_prediction() for number in numbers})
+            if batch:
+                both = checkpointed(frame).withColumn(f"{name}_next", column(*columns))
+                frame = both.withColumn(name, F.expr(joined.format(name, f"{name}_next"))).drop(f"{name}_next")
+            else:
+                frame = frame.withColumn(name, column(*columns))
+        return frame
 
     def _shares_by_tree(self) -> np.ndarray:
         divided = [tree for tree in self.trees if tree.shape.depth] or self.trees
@@ -100,27 +123,32 @@ def fit_forest(training: TrainingSet, settings: ForestSettings = ForestSettings(
 
 
 def fit_forests(training: TrainingSet, settings: ForestSettings, held_outs: Sequence[int | None]) -> list[ForestModel]:
-    """One forest per held-out fold. Their trees grow together, in one pass over the data per level."""
-    sizes = [training.class_totals(held_out) for held_out in held_outs]
-    n_classes = max(map(max, sizes)) + 1
-    growers = [
-        _TreeGrower(settings, number, held_out, [own.get(c, 0) for c in range(n_classes)])
-        for held_out, own in zip(held_outs, sizes)
-        for number in range(settings.n_trees)
+    """One forest per held-out fold. Their trees grow together, in the same passes over the data."""
+    totals = {held_out: training.class_totals(held_out) for held_out in held_outs}
+    classes = range(max(map(max, totals.values())) + 1)
+    sizes = {held_out: np.array([own.get(c, 0) for c in classes], float) for held_out, own in totals.items()}
+    # Trees with their own class weights can't share a grove.
+    per_grove = 1 if settings.class_weight == "balanced_subsample" else max(1, FRONTIER_ROWS // training.n_rows)
+    samples = [
+        _Sample(settings, numbers, held_out)
+        for held_out in held_outs
+        for numbers in batched(range(settings.n_trees), per_grove)
     ]
-    most_leaves = min(2**settings.max_depth, settings.max_leaves, training.n_rows)
-    with Shards(training, max_lanes=len(growers), prefer_lanes=True) as shards:
-        for together in batched(growers, max(1, _LEAVES_PER_PASS // most_leaves)):
-            for level_no in range(settings.max_depth):
-                unfinished = [grower for grower in together if len(grower.open_nodes)]
-                steps = [grower.step(level_no, len(training.feature_names)) for grower in unfinished]
-                for place, splits in _find_splits(shards, steps).items():
-                    unfinished[place].take(splits)
-
-    shapes = with_real_thresholds([grower.sapling.shape for grower in growers], training.bin_edges())
-    trees = [grower.tree()._replace(shape=shape) for grower, shape in zip(growers, shapes)]
-    starts = range(0, len(trees), settings.n_trees)
-    return [ForestModel(settings, training.feature_names, trees[start : start + settings.n_trees]) for start in starts]
+    trees: dict[int | None, list[Tree]] = {held_out: [] for held_out in held_outs}
+    with Shards(training, settings.max_bins) as shards:
+        most_leaves = min(2**settings.max_depth, training.n_rows)
+        n_together = min(_LEAVES_PER_PASS // most_leaves, _ROWS_PER_PASS // shards.shard_rows) // per_grove
+        for together in batched(samples, max(1, n_together)):
+            weights = _class_weights(shards, together, sizes)
+            groves = [sample.grove(training, own) for sample, own in zip(together, weights)]
+            _grow(shards, together, groves)
+            for sample, grove, own in zip(together, groves, weights):
+                for shape, nodes in grove.trees(training.bin_edges(settings.max_bins)):
+                    # A tree whose sample is empty speaks for all training rows.
+                    drawn = nodes["sums"][:, :-1].clip(min=0) if nodes["sums"].any() else sizes[sample.held_out][None]
+                    tree = Tree(shape, as_shares(drawn * own), (drawn * own).sum(axis=1), nodes["gain"].copy())
+                    trees[sample.held_out].append(tree)
+    return [ForestModel(settings, training.feature_names, own) for own in trees.values()]
 
 
 def times_drawn(ids: np.ndarray, seed: int, tree_no: int, bootstrap: bool) -> np.ndarray:
@@ -136,86 +164,85 @@ class _Gini(NamedTuple):
 
     class_weights: np.ndarray
     min_leaf_rows: int
+    min_split_rows: int
+
+    @property
+    def n_statistics(self) -> int:
+        return len(self.class_weights) + 1
+
+    def tally(self, amounts: np.ndarray, cells: np.ndarray, n_cells: int) -> np.ndarray:
+        labels, weights = amounts
+        by_class = cells + labels.astype(np.intp) * n_cells
+        sums = np.bincount(by_class.ravel(), np.tile(weights, len(cells)), self.n_statistics * n_cells)
+        sums[-n_cells:] = np.bincount(cells.ravel(), minlength=n_cells)
+        return sums.reshape(self.n_statistics, n_cells)
 
     def score(self, sums: np.ndarray) -> np.ndarray:
         weighted = sums[:-1] * self.class_weights[:, None]
-        return np.square(weighted).sum(axis=0) / np.maximum(weighted.sum(axis=0), _NO_WEIGHT)
+        weight = np.maximum(weighted.sum(axis=0), _NO_WEIGHT)
+        return np.square(weighted, out=weighted).sum(axis=0) / weight
 
     def may_be_leaf(self, sums: np.ndarray) -> np.ndarray:
         return sums[-1] >= self.min_leaf_rows
 
+    def may_split(self, sums: np.ndarray) -> np.ndarray:
+        enough_rows = sums[-1] >= max(self.min_split_rows, 2 * self.min_leaf_rows)
+        return enough_rows & ((sums[:-1] > 0).sum(axis=0) > 1)
 
-class _Step(NamedTuple):
-    """One level of one tree, as the executors see it. Without class weights, the sample balances itself."""
-
-    level: Level
-    sample: tuple[int, int, bool]
-    held_out: int | None
-    n_classes: int
-    class_weights: np.ndarray | None
-    min_leaf_rows: int
-
-    def measure(self, shard: Shard) -> Histogram:
-        drawn = times_drawn(shard["id"], *self.sample) * trains_on(shard, self.held_out)
-
-        def tally(rows: np.ndarray, cells: np.ndarray, n_cells: int) -> np.ndarray:
-            weights = np.concatenate([drawn[rows] * shard["weight"][rows]] * len(cells))
-            by_class = cells + shard["label"][rows].astype(np.intp) * n_cells
-            sums = np.bincount(by_class.ravel(), weights, (self.n_classes + 1) * n_cells)
-            sums[self.n_classes * n_cells :] = np.bincount(cells.ravel(), minlength=n_cells)
-            return sums.reshape(self.n_classes + 1, n_cells)
 
-        return self.level.histogram(shard["bins"], np.flatnonzero(drawn > 0), tally)
+class _Sample(NamedTuple):
+    """The bootstrap samples of some trees of one forest."""
 
-    def decide(self, histogram: Histogram) -> dict[str, np.ndarray]:
-        weights = _balancing(histogram[1][:-1].sum(axis=1)) if self.class_weights is None else self.class_weights
-        return self.level.best_splits(histogram, _Gini(weights, self.min_leaf_rows))
+    settings: ForestSettings
+    numbers: Sequence[int]
+    held_out: int | None
 
+    def grove(self, training: TrainingSet, class_weights: np.ndarray) -> Grove:
+        settings, n_features = self.settings, len(training.feature_names)
+        n_tried = {"sqrt": math.sqrt, "log2": math.log2, "all": int}[settings.features_per_split](n_features)
+        criterion = _Gini(class_weights, settings.min_leaf_rows, settings.min_split_rows)
+        rules = Rules(criterion, n_features, max(1, int(n_tried)), settings.max_bins, redraws=n_tried < n_features)
+        n_drawn = sum(training.class_totals(self.held_out).values()) * (1 - settings.bootstrap / math.e)
+        return Grove(rules, random_keys(np.array(self.numbers), settings.seed), settings.max_depth, round(n_drawn))
 
-class _TreeGrower:
-    """Keeps one tree between passes."""
+    def drawn(self, shard: Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of a tree and a row that it sees, with the row's label and its weight times the draws."""
+        seed, bootstrap = self.settings.seed, self.settings.bootstrap
+        times = np.array([times_drawn(shard["id"], seed, number, bootstrap) for number in self.numbers])
+        trees, rows = np.divmod(np.flatnonzero((times > 0) & trains_on(shard, self.held_out)), times.shape[1])
+        return trees, rows, np.array([shard["label"][rows], times[trees, rows] * shard["weight"][rows]])
 
-    def __init__(self, settings: ForestSettings, number: int, held_out: int | None, class_sizes: Sequence[int]):
-        self.settings, self.number, self.held_out = settings, number, held_out
-        self.class_sizes = np.array(class_sizes, float)
-        by_setting = {"none": np.ones(len(class_sizes)), "balanced": _balancing(self.class_sizes)}
-        self.class_weights = by_setting.get(settings.class_weight)
-        self.sapling = Sapling(len(class_sizes) + 1)
-        self.open_nodes = np.zeros(1, np.int32)
 
-    def step(self, level_no: int, n_features: int) -> _Step:
-        settings, shape = self.settings, self.sapling.shape
-        n_tried = {"sqrt": math.sqrt, "log2": math.log2, "all": int}[settings.features_per_split](n_features)
-        draw = (settings.seed, self.number, level_no)
-        level = Level(shape, self.open_nodes, n_features, max(1, int(n_tried)), draw, draw_per_node=True)
-        sample = (settings.seed, self.number, settings.bootstrap)
-        return _Step(level, sample, self.held_out, len(self.class_sizes), self.class_weights, settings.min_leaf_rows)
+def _grow(shards: Shards, samples: Sequence[_Sample], groves: list[Grove]) -> None:
+    """Split the large leaves level by level. The small ones wait, so that a tree's rows are shuffled only once."""
+    while growing := [pair for pair in zip(samples, groves) if pair[1].nodes["levels_left"].any()]:
+        sweeps = []
+        for _, grove in growing:
+            is_open = grove.nodes["levels_left"] > 0
+            sweeps.append(grove.sweep(is_open & grove.is_large if (is_open & grove.is_large).any() else is_open))
+        measure = partial(_measure, [sample for sample, _ in growing], sweeps)
+        for (_, grove), sweep, branches in zip(growing, sweeps, run_pass(shards, sweeps, measure)):
+            grove.graft(sweep, branches)
 
-    def take(self, splits: dict[str, np.ndarray]) -> None:
-        """Grow. A leaf that found no split among its features stays open and tries others at the next level."""
-        grown = self.sapling.grow(splits, self.settings.max_leaves)
-        sums, is_leaf = self.sapling.sums, self.sapling.shape.is_leaf
-        if self.class_weights is None:
-            self.class_weights = _balancing(sums[:-1, 0])
-        enough_rows = sums[-1] >= max(self.settings.min_split_rows, 2 * self.settings.min_leaf_rows)
-        mixed = np.count_nonzero(sums[:-1], axis=0) > 1
-        may_go_on = (grown or len(is_leaf) == 1) and is_leaf.sum() < self.settings.max_leaves
-        self.open_nodes = np.flatnonzero(is_leaf & enough_rows & mixed & may_go_on).astype(np.int32)
 
-    def tree(self) -> Tree:
-        """The finished tree. One whose sample is empty speaks for all training rows."""
-        drawn = self.sapling.sums[:-1].T.clip(min=0) if self.sapling.sums.any() else self.class_sizes[None, :]
-        weighted = drawn * self.class_weights
-        return Tree(self.sapling.shape, as_shares(weighted), weighted.sum(axis=1), self.sapling.gain)
+def _measure(samples: list[_Sample], sweeps: list[Sweep], shard: Shard) -> Iterator[tuple[int, int, Part]]:
+    for place, (sample, sweep) in enumerate(zip(samples, sweeps)):
+        yield from ((place, *part) for part in sweep.parts(shard["bins"], *sample.drawn(shard)))
 
 
-def _find_splits(shards: Shards, steps: list[_Step]) -> dict[int, dict[str, np.ndarray]]:
-    n_lanes = shards.n_lanes
+def _class_weights(shards: Shards, samples: Sequence[_Sample], sizes: dict[int | None, np.ndarray]) -> list[np.ndarray]:
+    """Balancing each tree's own sample takes a pass that counts it."""
+    method = samples[0].settings.class_weight
+    if method != "balanced_subsample":
+        return [(_balancing if method == "balanced" else np.ones_like)(sizes[sample.held_out]) for sample in samples]
 
-    def measure(shard: Shard) -> Iterator[tuple[int, Histogram]]:
-        return ((place, steps[place].measure(shard)) for place in range(shard["lane"], len(steps), n_lanes))
+    def count_classes(shard: Shard) -> Iterator[tuple[int, Totals]]:
+        for place, sample in enumerate(samples):
+            labels, weights = sample.drawn(shard)[2]
+            yield place, Totals(np.bincount(labels.astype(np.intp), weights, len(sizes[sample.held_out])))
 
-    return shards.aggregate(measure, merged, lambda place, histogram: steps[place].decide(histogram)) if steps else {}
+    weights = shards.aggregate(count_classes, lambda _, drawn: _balancing(drawn.sums), len(samples))
+    return [weights[place] for place in range(len(samples))]
 
 
 def _balancing(class_sizes: np.ndarray) -> np.ndarray:
@@ -224,6 +251,18 @@ def _balancing(class_sizes: np.ndarray) -> np.ndarray:
     return np.divide(class_sizes.sum(), present.sum() * class_sizes, out=np.ones(len(present)), where=present)
 
 
-def _probabilities(sums: np.ndarray) -> np.ndarray:
+def _tree_function(outputs: Callable[..., np.ndarray], trees: dict[int, Tree]) -> Callable:
+    @F.arrow_udf("array<double>")
+    def apply_trees(*columns: pa.Array) -> pa.Array:
+        return to_lists(outputs(trees, *columns))
+
+    return apply_trees
+
+
+def _for_all_classes(sums: np.ndarray) -> np.ndarray:
     """Trees store no columns for classes above their highest one."""
-    return np.pad(as_shares(sums), ((0, 0), (0, N_CLASSES - sums.shape[1])))
+    return np.pad(sums, ((0, 0), (0, N_CLASSES - sums.shape[1])))
+
+
+def _shares(sums: str) -> str:
+    return array(f"{sums}[{c}] / {total(f'{sums}[{other}]' for other in CLASSES)}" for c in CLASSES)

@@ -1,165 +1,313 @@
-"""Growing trees level by level as a Spark aggregation (after Panda et al., PLANET, 2009).
+"""Growing trees as an aggregation over partitions of the rows (Panda et al., PLANET, 2009).
 
-Map: every shard sums its rows' statistics per open node, tried feature and bin. Reduce: the sums of a tree are
-merged and the best split of each node is chosen. Only the splits return from the executors. A forest and
-boosted trees differ just in the statistics they sum and in the criterion that values them.
+In a pass, every shard leads its rows to the open leaves. For a leaf with many rows it sends the sums of their
+statistics per feature and bin; the task that merges these histograms splits the leaf once. For a leaf with few rows
+the histogram would be larger than the rows, so it sends those, and the task grows that branch to its end. Only new
+nodes return to the driver. Forests and boosting differ just in their statistics and in how they value them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple, Protocol
 
 import numpy as np
 
 from riskladder.functions.draws import uniform_array
-from riskladder.models.training_set import N_BINS
+from riskladder.models.shards import Part, Shard, Shards
 from riskladder.models.trees import Shape, gather
 
-# The occupied (node, feature, bin) cells in ascending order, and one row of sums per statistic. The last
-# statistic is positive wherever a row counts.
-Histogram = tuple[np.ndarray, np.ndarray]
-
-# Gets row numbers, the cell that each row falls in for each tried feature, and the number of cells.
-Tally = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+# A leaf is small up to the first number of rows. One task gets small leaves up to the second, or so many large ones.
+SMALL_LEAF_ROWS = 8192
+FRONTIER_ROWS = 8192
+_FRONTIER_LEAVES = 64
 
 _NEVER_EXCEEDED = 255
 _MIN_GAIN = 1e-9
 
 # Rows are summed in steps whose arrays stay in the processor's cache.
-_CELLS_PER_STEP = 2**15
+_CELLS_PER_STEP = 2**16
 
 
 class Criterion(Protocol):
-    """Values nodes by their sums, given as one row per statistic and one column per node."""
+    """Values nodes by their sums: one column per node and one row per statistic, of which the last counts rows."""
+
+    n_statistics: int
+
+    def tally(self, amounts: np.ndarray, cells: np.ndarray, n_cells: int) -> np.ndarray: ...
 
     def score(self, sums: np.ndarray) -> np.ndarray: ...
 
     def may_be_leaf(self, sums: np.ndarray) -> np.ndarray: ...
 
+    def may_split(self, sums: np.ndarray) -> np.ndarray: ...
 
-class Level(NamedTuple):
-    """What the executors need to find the next splits of one tree."""
 
-    shape: Shape
-    open_nodes: np.ndarray
+class Histogram(NamedTuple):
+    """The occupied (leaf, tried feature, bin) cells in ascending order, and their sums."""
+
+    cells: np.ndarray
+    sums: np.ndarray
+
+    def merged(self, other: "Histogram") -> "Histogram":
+        cells = np.concatenate([self.cells, other.cells])
+        occupied, slots = _renumbered(cells, cells.max(initial=0) + 1)
+        sums = np.concatenate([self.sums, other.sums], axis=1)
+        return Histogram(occupied, np.stack([np.bincount(slots, row, len(occupied)) for row in sums]))
+
+
+class Rows(NamedTuple):
+    """Binned rows, each with the ``place`` of its leaf and a column of the ``amounts`` that a criterion tallies."""
+
+    place: np.ndarray
+    bins: np.ndarray
+    amounts: np.ndarray
+
+    def merged(self, other: "Rows") -> "Rows":
+        return Rows(*(np.concatenate(pair, axis) for *pair, axis in zip(self, other, (0, 0, 1))))
+
+
+class Rules(NamedTuple):
+    """How the trees of a grove grow. With ``redraws`` every node tries features of its own, else every tree."""
+
+    criterion: Criterion
     n_features: int
     n_tried: int
-    draw: tuple[int, ...]
-    draw_per_node: bool
-
-    def tried_features(self) -> np.ndarray:
-        """A random choice of features in each column: one column per open node, or one for all."""
-        n_columns = len(self.open_nodes) if self.draw_per_node and self.n_tried < self.n_features else 1
-        draws = uniform_array(np.arange(n_columns * self.n_features), "features", *self.draw)
-        return np.ascontiguousarray(draws.reshape(n_columns, -1).argsort(axis=1)[:, : self.n_tried].T)
-
-    def place_of(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The place of each row's node among the open ones, or -1."""
-        places = np.full(len(self.shape.left), -1)
-        places[self.open_nodes] = np.arange(len(self.open_nodes))
-        return gather(places, self.shape.leaf_of(bins, rows))
-
-    def histogram(self, bins: np.ndarray, rows: np.ndarray, tally: Tally) -> Histogram:
-        """Sum the statistics of some rows of a shard."""
-        place = self.place_of(bins, rows)
-        if place.min(initial=0) < 0:
-            still_open = (place >= 0).nonzero()[0]
-            rows, place = gather(rows, still_open), gather(place, still_open)
-
-        tried, node_width = self.tried_features(), self.n_tried * N_BINS
-        n_cells = len(self.open_nodes) * node_width
-
-        def cells_of(part: slice) -> np.ndarray:
-            cells = place[part] * node_width + np.arange(0, node_width, N_BINS)[:, None]
-            if tried.shape[1] == 1:
-                cells += gather(bins, rows[part]).T[tried[:, 0]]
-            else:
-                cells += gather(bins.ravel(), rows[part] * self.n_features + gather(tried, place[part], axis=1))
-            return cells
-
-        if n_cells > len(rows) * self.n_tried:
-            occupied, slots = _renumbered(cells_of(slice(None)), n_cells)
-            return occupied, tally(rows, slots, len(occupied))
-        step = max(_CELLS_PER_STEP, 4 * n_cells) // self.n_tried
-        parts = (slice(start, start + step) for start in range(0, len(rows), step))
-        sums = reduce(np.add, (tally(rows[part], cells_of(part), n_cells) for part in parts))
-        occupied = sums[-1].nonzero()[0]
-        return occupied.astype(np.int32), gather(sums, occupied, axis=1)
-
-    def best_splits(self, histogram: Histogram, criterion: Criterion) -> dict[str, np.ndarray]:
-        """Per open node: its ``sums`` and its best split's ``gain``, ``feature``, ``bin`` and ``left_sums``."""
-        cells, sums = histogram
-        starts, ends = _runs(cells // N_BINS)
-        running = sums.cumsum(axis=1)
-        left = running - (running[:, starts] - sums[:, starts]).repeat(ends - starts, axis=1)
-        right = running[:, ends - 1].repeat(ends - starts, axis=1) - running
-        allowed = criterion.may_be_leaf(left) & criterion.may_be_leaf(right)
-        merit = (criterion.score(left) + criterion.score(right)) * allowed
-
-        firsts, lasts = _runs(cells // (self.n_tried * N_BINS))
-        peaks = (merit == np.maximum.reduceat(merit, firsts).repeat(lasts - firsts)).nonzero()[0]
-        best = peaks[peaks.searchsorted(firsts)]
-        place, slot = divmod(cells[best] // N_BINS, self.n_tried)
-        tried, whole = self.tried_features(), left[:, best] + right[:, best]
-        return {
-            "node": self.open_nodes[place],
-            "sums": whole,
-            "gain": merit[best] - criterion.score(whole),
-            "feature": tried[slot, place % tried.shape[1]],
-            # Halfway to the next occupied bin, which leaves a margin on both sides.
-            "bin": (cells[best] + gather(cells, best + 1) - 1) // 2 % N_BINS,
-            "left_sums": left[:, best],
-        }
-
-
-class Sapling:
-    """A tree while it grows. Its thresholds are bin numbers."""
-
-    def __init__(self, n_statistics: int):
-        self.shape = _leaves(0, 1)
-        self.sums = np.zeros((n_statistics, 1))
-        self.gain = np.zeros(1)
-
-    def grow(self, splits: dict[str, np.ndarray], max_leaves: int) -> bool:
-        """Make the worthwhile splits, the best first if the leaves run out. Tells whether there were any."""
-        self.sums[:, splits["node"]] = splits["sums"]
-        n_nodes = len(self.gain)
-        room = min(max_leaves - (n_nodes + 1) // 2, np.count_nonzero(splits["gain"] > _MIN_GAIN))
-        if not room:
-            return False
-        chosen = np.argsort(-splits["gain"], kind="stable")[:room]
-        parents, left = splits["node"][chosen], splits["left_sums"][:, chosen]
-        children = np.stack([left, splits["sums"][:, chosen] - left], axis=2).reshape(len(left), -1)
-
-        arrays = map(np.concatenate, zip(self.shape[:3], _leaves(n_nodes, 2 * room)))
-        self.shape = Shape(*arrays, self.shape.depth + 1)
-        self.sums = np.concatenate([self.sums, children], axis=1)
-        self.gain = np.concatenate([self.gain, np.zeros(2 * room)])
-        self.shape.feature[parents] = splits["feature"][chosen]
-        self.shape.threshold[parents] = splits["bin"][chosen]
-        self.shape.left[parents] = n_nodes + 2 * np.arange(room)
-        self.gain[parents] = splits["gain"][chosen]
-        return True
-
-
-def merged(first: Histogram, second: Histogram) -> Histogram:
-    cells = np.concatenate([first[0], second[0]])
-    occupied, slots = _renumbered(cells, cells.max(initial=0) + 1)
-    sums = np.concatenate([first[1], second[1]], axis=1)
-    return occupied, np.stack([np.bincount(slots, row, len(occupied)) for row in sums])
-
-
-def with_real_thresholds(shapes: list[Shape], edges: list[np.ndarray]) -> list[Shape]:
-    """Replace bin numbers by the values that they stand for."""
-    table = np.full((len(edges), _NEVER_EXCEEDED + 1), np.inf)
-    for row, values in zip(table, edges):
-        row[: len(values)] = values
-    return [shape._replace(threshold=table[shape.feature, shape.threshold]) for shape in shapes]
-
-
-def _leaves(first: int, count: int) -> Shape:
-    nodes = np.arange(first, first + count, dtype=np.int32)
-    return Shape(np.zeros(count, np.int16), np.full(count, _NEVER_EXCEEDED, np.uint8), nodes, 0)
+    n_bins: int
+    redraws: bool
+
+    def tried_features(self, keys: np.ndarray) -> np.ndarray:
+        """One column of randomly chosen features per key."""
+        draws = uniform_array(keys[:, None] + np.arange(self.n_features), "features")
+        return np.ascontiguousarray(draws.argsort(axis=1)[:, : self.n_tried].T)
+
+    def tried_bins(self, keys: np.ndarray, rows: Rows) -> np.ndarray:
+        """The bins of the features that each row's leaf tries, one column per row, numbered through all of these."""
+        features = gather(self.tried_features(keys), rows.place, axis=1)
+        features += np.arange(len(rows.place)) * self.n_features
+        return gather(rows.bins.ravel(), features) + self.n_bins * np.arange(self.n_tried, dtype=np.int32)[:, None]
+
+    def histogram(self, n_leaves: int, rows: Rows, tried_bins: np.ndarray) -> Histogram:
+        cells_per_leaf = self.n_tried * self.n_bins
+        n_cells, starts = n_leaves * cells_per_leaf, rows.place.astype(np.intp) * cells_per_leaf
+        if n_cells > tried_bins.size:
+            occupied, slots = _renumbered(starts + tried_bins, n_cells)
+            return Histogram(occupied, self.criterion.tally(rows.amounts, slots, len(occupied)))
+        size = max(_CELLS_PER_STEP, 4 * n_cells) // self.n_tried
+        steps = (slice(first, first + size) for first in range(0, len(starts), size))
+        tallies = (self.criterion.tally(rows.amounts[:, s], starts[s] + tried_bins[:, s], n_cells) for s in steps)
+        sums = reduce(np.add, tallies)
+        occupied = (sums[-1] > 0).nonzero()[0]
+        return Histogram(occupied.astype(np.int32), gather(sums, occupied, axis=1))
+
+
+class Frontier(NamedTuple):
+    """Leaves that one task grows further."""
+
+    nodes: np.ndarray
+    keys: np.ndarray
+    levels_left: np.ndarray
+    is_small: bool
+
+
+class Sweep(NamedTuple):
+    """One grove's share of a pass, as the executors see it."""
+
+    rules: Rules
+    shape: Shape
+    frontiers: list[Frontier]
+
+    def parts(self, bins: np.ndarray, trees: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> Iterator[tuple]:
+        """Map: for the ``rows`` of a shard that some ``trees`` see, each frontier's number and its part."""
+        frontier_of = np.full(len(self.shape.left), len(self.frontiers), np.min_scalar_type(len(self.frontiers)))
+        place_of = np.zeros(len(self.shape.left), np.int32)
+        for number, frontier in enumerate(self.frontiers):
+            frontier_of[frontier.nodes], place_of[frontier.nodes] = number, np.arange(len(frontier.nodes))
+        leaves = self.shape.leaf_of(bins, rows, trees)
+        order = gather(frontier_of, leaves).argsort(kind="stable")
+        numbers = gather(frontier_of, gather(leaves, order))
+        for first, end in zip(*_runs(numbers[: numbers.searchsorted(len(self.frontiers))])):
+            frontier, own = self.frontiers[numbers[first]], order[first:end]
+            part = Rows(place_of[leaves[own]], gather(bins, rows[own]), gather(amounts, own, axis=1))
+            if not frontier.is_small:
+                part = self.rules.histogram(len(frontier.keys), part, self.rules.tried_bins(frontier.keys, part))
+            yield int(numbers[first]), part
+
+    def branches(self, number: int, part: Rows | Histogram) -> np.ndarray:
+        """Reduce: the nodes that grow from a frontier, given the parts of all shards."""
+        frontier = self.frontiers[number]
+        grove = Grove(self.rules, frontier.keys, frontier.levels_left)
+        if frontier.is_small:
+            grove.grow_out(part)
+        else:
+            grove.split(np.arange(len(frontier.keys)), part)
+        return grove.nodes
+
+
+class Grove:
+    """Trees that grow together; their roots are the first nodes, and their thresholds bin numbers.
+
+    A node's random ``key`` follows from its path, so a tree is the same whichever task grows which part of it.
+    """
+
+    def __init__(self, rules: Rules, keys: np.ndarray, levels: np.ndarray | int, n_rows: int = 0):
+        fields = {"key": "i8", "gain": "f8", "left": "i4", "root": "i4", "feature": "i2", "threshold": "u1"}
+        counters = [("depth", "i1"), ("levels_left", "i1")]
+        layout = np.dtype([("sums", "f8", (rules.criterion.n_statistics,)), *fields.items(), *counters], align=True)
+        self.rules, self.nodes = rules, _leaves(layout, 0, len(keys))
+        self.nodes["root"], self.nodes["key"], self.nodes["levels_left"] = self.nodes["left"], keys, levels
+        self.nodes["sums"][:, -1] = n_rows
+
+    @property
+    def shape(self) -> Shape:
+        return _shape(self.nodes, self.nodes["threshold"].copy())
+
+    @property
+    def is_large(self) -> np.ndarray:
+        return self.nodes["sums"][:, -1] > SMALL_LEAF_ROWS
+
+    def sweep(self, chosen: np.ndarray) -> Sweep:
+        """Plan a pass for the chosen leaves."""
+        large, small = np.flatnonzero(chosen & self.is_large), np.flatnonzero(chosen & ~self.is_large)
+        groups = [(large[first : first + _FRONTIER_LEAVES], False) for first in range(0, len(large), _FRONTIER_LEAVES)]
+        n_rows = self.nodes["sums"][small, -1]
+        groups += [(small[first:end], True) for first, end in zip(*_runs((n_rows.cumsum() - n_rows) // FRONTIER_ROWS))]
+        keys, levels_left = self.nodes["key"], self.nodes["levels_left"]
+        frontiers = [Frontier(own, keys[own], levels_left[own], is_small) for own, is_small in groups]
+        return Sweep(self.rules, self.shape, frontiers)
+
+    def graft(self, sweep: Sweep, branches: dict[int, np.ndarray]) -> None:
+        """Take in what a pass has grown. Leaves that no row reached stay as they are."""
+        parts, size = [self.nodes], len(self.nodes)
+        for number, (stems, *_) in enumerate(sweep.frontiers):
+            self.nodes["sums"][stems], self.nodes["levels_left"][stems] = 0, 0
+            if (branch := branches.get(number)) is not None:
+                numbers = np.concatenate([stems, size + np.arange(len(branch) - len(stems))])
+                branch["left"] = numbers[branch["left"]]
+                branch["depth"] += self.nodes["depth"][stems][branch["root"]]
+                branch["root"] = self.nodes["root"][stems][branch["root"]]
+                self.nodes[stems] = branch[: len(stems)]
+                parts.append(branch[len(stems) :])
+                size += len(parts[-1])
+        self.nodes = _joined(parts)
+
+    def trees(self, edges: Sequence[np.ndarray]) -> Iterator[tuple[Shape, np.ndarray]]:
+        """Each tree's shape, with the values that its bins stand for, and its nodes."""
+        values = np.full((len(edges), _NEVER_EXCEEDED + 1), np.inf)
+        for row, own in zip(values, edges):
+            row[: len(own)] = own
+        order = self.nodes["root"].argsort(kind="stable")
+        nodes, places = self.nodes.take(order), order.argsort()
+        for first, end in zip(*_runs(nodes["root"])):
+            own = nodes[first:end]
+            own["left"] = places[own["left"]] - first
+            yield _shape(own, values[own["feature"], own["threshold"]]), own
+
+    def grow_out(self, rows: Rows) -> None:
+        """Grow to the end, given all rows of the roots."""
+        leaves, tried_bins = np.arange(len(self.nodes)), None
+        while len(rows.place):
+            if tried_bins is None or self.rules.redraws:
+                tried_bins = self.rules.tried_bins(self.nodes["key"][leaves], rows)
+            self.split(leaves, self.rules.histogram(len(leaves), rows, tried_bins))
+            reached = self.shape._replace(depth=1).leaf_of(rows.bins, roots=gather(leaves, rows.place))
+            is_open = self.nodes["levels_left"] > 0
+            leaves, going = is_open.nonzero()[0], gather(is_open, reached).nonzero()[0]
+            rows = rows._replace(place=gather(is_open.cumsum() - 1, reached))
+            if len(going) < len(reached):
+                rows = Rows(*(gather(values, going, axis) for values, axis in zip(rows, (0, 0, 1))))
+                tried_bins = None if self.rules.redraws else gather(tried_bins, going, axis=1)
+
+    def split(self, leaves: np.ndarray, histogram: Histogram) -> None:
+        """Split some leaves where that is worthwhile. One that finds nothing may spend a level on other features."""
+        criterion, nodes = self.rules.criterion, self.nodes
+        place, slot, threshold, gain, left, right = _best_splits(histogram, self.rules)
+        levels_left = nodes["levels_left"][leaves[place]] * criterion.may_split(left + right)
+        nodes["levels_left"][leaves] = 0
+        leaves, made = leaves[place], (gain > _MIN_GAIN) & (levels_left > 0)
+        nodes["sums"][leaves] = (left + right).T
+
+        parents = leaves[made]
+        children = _leaves(nodes.dtype, len(nodes), 2 * len(parents))
+        keys = nodes["key"][parents]
+        nodes["feature"][parents] = self.rules.tried_features(keys)[slot[made], np.arange(len(parents))]
+        nodes["threshold"][parents], nodes["gain"][parents] = threshold[made], gain[made]
+        nodes["left"][parents] = children["left"][::2]
+        children["sums"][::2], children["sums"][1::2] = left.T[made], right.T[made]
+        children["root"], children["depth"] = nodes["root"][parents].repeat(2), nodes["depth"][parents].repeat(2) + 1
+        children["levels_left"] = (levels_left[made] - 1).repeat(2) * criterion.may_split(children["sums"].T)
+        children["key"] = keys.repeat(2)
+        if self.rules.redraws:
+            children["key"] = random_keys(2 * children["key"] + np.arange(len(children)) % 2, "child")
+            nodes["key"][leaves[~made]] += self.rules.n_features
+            nodes["levels_left"][leaves[~made]] = np.maximum(levels_left[~made] - 1, 0)
+        self.nodes = _joined([nodes, children])
+
+
+def run_pass(
+    shards: Shards,
+    sweeps: Sequence[Sweep],
+    measure: Callable[[Shard], Iterator[tuple[int, int, Part]]],
+    n_totals: int = 0,
+) -> list[dict]:
+    """Merge what ``measure`` yields as (sweep, frontier, part), and return each sweep's branches by frontier.
+
+    After the last sweep it may yield ``n_totals`` other sums, which come back as they are.
+    """
+    firsts = np.cumsum([0, *(len(sweep.frontiers) for sweep in sweeps), n_totals]).tolist()
+    owners = np.repeat(np.arange(len(sweeps) + 1), np.diff(firsts))
+
+    def finish(key: int, part: Part) -> np.ndarray | Part:
+        sweep = owners[key]
+        return sweeps[sweep].branches(key - firsts[sweep], part) if sweep < len(sweeps) else part
+
+    def keyed(shard: Shard) -> Iterator[tuple[int, Part]]:
+        return ((firsts[sweep] + number, part) for sweep, number, part in measure(shard))
+
+    results: list[dict] = [{} for _ in firsts[1:]]
+    for key, result in shards.aggregate(keyed, finish, firsts[-1]).items():
+        results[owners[key]][key - firsts[owners[key]]] = result
+    return results
+
+
+def random_keys(numbers: np.ndarray, *stream: int | str) -> np.ndarray:
+    return (uniform_array(numbers, *stream) * 2**53).astype(np.int64)
+
+
+def _best_splits(histogram: Histogram, rules: Rules) -> tuple[np.ndarray, ...]:
+    """For each leaf with rows: its place, the best split's tried feature, bin and gain, and the sums of its sides."""
+    (cells, sums), criterion = histogram, rules.criterion
+    starts, ends = _runs(cells // rules.n_bins)
+    whole = np.add.reduceat(sums, starts, axis=1)
+    # Taking back the run before makes one running sum start afresh in each run.
+    sums[:, starts[1:]] -= whole[:, :-1]
+    left = sums.cumsum(axis=1, out=sums)
+    right = whole.repeat(ends - starts, axis=1)
+    right -= left
+    allowed = criterion.may_be_leaf(left) & criterion.may_be_leaf(right)
+    merit = (criterion.score(left) + criterion.score(right)) * allowed
+
+    firsts, lasts = starts[:: rules.n_tried], ends[rules.n_tried - 1 :: rules.n_tried]
+    peaks = (merit == np.maximum.reduceat(merit, firsts).repeat(lasts - firsts)).nonzero()[0]
+    best = peaks[peaks.searchsorted(firsts)]
+    # Halfway to the next occupied bin, which leaves a margin on both sides.
+    threshold = (cells[best] + gather(cells, best + 1) - 1) // 2 % rules.n_bins
+    gain = merit[best] - criterion.score(whole[:, :: rules.n_tried])
+    return *divmod(cells[best] // rules.n_bins, rules.n_tried), threshold, gain, left[:, best], right[:, best]
+
+
+def _leaves(layout: np.dtype, first: int, count: int) -> np.ndarray:
+    leaves = np.zeros(count, layout)
+    leaves["left"], leaves["threshold"] = np.arange(first, first + count), _NEVER_EXCEEDED
+    return leaves
+
+
+def _joined(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """Concatenate records as bytes, which numpy does many times faster than field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
+
+
+def _shape(nodes: np.ndarray, thresholds: np.ndarray) -> Shape:
+    return Shape(nodes["feature"].copy(), thresholds, nodes["left"].copy(), int(nodes["depth"].max()))
 
 
 def _renumbered(cells: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:

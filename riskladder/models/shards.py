@@ -1,13 +1,12 @@
-"""Binned training rows that stay cached on the executors while trees are grown.
+"""Binned training rows, partitioned by row, that stay cached on the executors while trees are grown.
 
 This is the one place that uses the RDD API. Growing trees takes up to hundreds of passes over the same
 numpy arrays, and a pass over an RDD has no query to analyse and plan each time.
 """
 
-import gc
 import math
-from collections.abc import Callable, Hashable, Iterable, Iterator
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any, NamedTuple, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,43 +16,46 @@ from riskladder.functions.arrow import to_matrix
 from riskladder.models.training_set import VALIDATION, TrainingSet
 from riskladder.session import core_count, ship_package
 
-# Arrays with one entry per row, the ``lane`` that this copy serves, and what a learner adds as its state.
+# Arrays with one entry per row, and what a learner adds as its state.
 Shard = dict[str, Any]
 
-SHARD_ROWS_SETTING = "spark.riskladder.shardRows"
-DEFAULT_SHARD_ROWS = 262_144
-
-# Once every core has a shard, shards grow by up to this factor before there are more of them.
-_SHARD_GROWTH = 8
+# There is a shard for every core as long as each gets the first number of rows, and none has more than the second.
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 4096, 262_144
+MIN_SHARDS = 2
 
+_PIECES_PER_SHARD = 8
 _FAN_IN = 64
-_IMPORTED_OBJECTS = 20_000
 _UPDATES_PER_CHECKPOINT = 8
 _ARRAYS = {"id": np.int64, "label": np.int8, "fold": np.int16, "weight": np.float64, "bins": np.uint8}
 
 
-class Shards:
-    """The training rows in shards of bounded size, one per partition.
+class Part(Protocol):
+    """What a shard contributes to one key of a pass."""
+
+    def merged(self, other: Self) -> Self: ...
+
+
+class Totals(NamedTuple):
+    sums: np.ndarray
+
+    def merged(self, other: Self) -> Self:
+        return Totals(self.sums + other.sums)
 
-    If there are fewer shards than cores, each is copied into several lanes, which divide the trees among them.
-    A learner whose sums are costly to merge asks to ``prefer_lanes`` over more shards.
-    """
 
-    def __init__(self, training: TrainingSet, max_lanes: int, prefer_lanes: bool = False):
-        spark = training.spark
-        ship_package(spark)
-        self._cores = core_count(spark)
-        wanted = math.ceil(training.n_rows / int(spark.conf.get(SHARD_ROWS_SETTING, str(DEFAULT_SHARD_ROWS))))
-        self.n_shards = max(min(wanted, 1 if prefer_lanes else self._cores), math.ceil(wanted / _SHARD_GROWTH))
-        self.n_lanes = max(1, min(self._cores // self.n_shards, max_lanes))
+class Shards:
+    """The training rows in shards of bounded size, one per partition. Every row is in exactly one."""
+
+    def __init__(self, training: TrainingSet, max_bins: int):
+        ship_package(training.spark)
+        self._cores = core_count(training.spark)
+        spread = min(self._cores, training.n_rows // MIN_SHARD_ROWS)
+        self.n_shards = max(MIN_SHARDS, spread, math.ceil(training.n_rows / MAX_SHARD_ROWS))
+        self.shard_rows = math.ceil(training.n_rows / self.n_shards)
 
         schema = ", ".join(["shard int", *(f"{name} binary" for name in _ARRAYS)])
-        columns = training.rows.selectExpr("id", "label", "fold", "weight", "features")
-        packed = columns.mapInArrow(_packer(training.bin_edges(), self.n_shards), schema)
-        copies = packed.selectExpr("*", f"explode(sequence(0, {self.n_lanes - 1})) AS lane")
-        placed = copies.selectExpr("*", f"shard * {self.n_lanes} + lane AS slot").repartitionById(
-            self.n_shards * self.n_lanes, "slot"
-        )
+        pack = _packer(training.bin_edges(max_bins), self.n_shards, math.ceil(self.shard_rows / _PIECES_PER_SHARD))
+        pieces = training.rows.selectExpr("id", "label", "fold", "weight", "features").mapInArrow(pack, schema)
+        placed = pieces.repartitionById(self.n_shards, "shard")
         self._cached = [placed.rdd.mapPartitions(_assemble).persist(StorageLevel.MEMORY_AND_DISK)]
         self._n_updates = 0
 
@@ -64,28 +66,20 @@ class Shards:
         self._release(keep=0)
 
     def aggregate(
-        self,
-        measure: Callable[[Shard], Iterable[tuple[Hashable, Any]]],
-        merge: Callable[[Any, Any], Any],
-        finish: Callable[[Any, Any], Any],
+        self, measure: Callable[[Shard], Iterable[tuple[int, Part]]], finish: Callable[[int, Part], Any], n_keys: int
     ) -> dict:
-        """One pass: measure every shard, merge the measurements per key, and return what ``finish`` makes of each.
+        """One pass: measure every shard, merge the parts of each key from 0 on, and return what ``finish`` makes of it.
 
         Merging goes in as many shuffles as it takes for no task to receive more than a few dozen parts per key.
         """
-
-        def measure_shard(shard: Shard) -> Iterator[tuple[tuple[Hashable, int], Any]]:
-            _spare_imports_from_collection()
-            return (((key, shard["shard"]), part) for key, part in measure(shard))
-
-        parts = self._cached[-1].flatMap(measure_shard)
-        n_groups = self.n_shards
+        parts = self._cached[-1].flatMap(lambda shard: ((shard["shard"] * n_keys + k, v) for k, v in measure(shard)))
+        n_groups, fan_in = self.n_shards, _FAN_IN
         while n_groups > 1:
-            n_partitions = max(self._cores, n_groups // 8)
-            parts = parts.map(lambda item: ((item[0][0], item[0][1] // _FAN_IN), item[1]))
-            parts = parts.reduceByKey(merge, n_partitions)
-            n_groups = math.ceil(n_groups / _FAN_IN)
-        results = dict(parts.map(lambda item: (item[0][0], finish(item[0][0], item[1]))).collect())
+            n_groups = math.ceil(n_groups / fan_in)
+            parts = parts.map(lambda item: (item[0] // n_keys // fan_in * n_keys + item[0] % n_keys, item[1]))
+            n_tasks = min(n_groups * n_keys, max(self.n_shards, self._cores))
+            parts = parts.reduceByKey(lambda first, second: first.merged(second), n_tasks)
+        results = dict(parts.map(lambda item: (item[0], finish(*item))).collect())
         self._release(keep=1)
         return results
 
@@ -107,20 +101,15 @@ def trains_on(shard: Shard, held_out: int | None) -> np.ndarray:
     return (shard["fold"] != VALIDATION) & (shard["fold"] != (VALIDATION if held_out is None else held_out))
 
 
-def _spare_imports_from_collection() -> None:
-    """A worker collects garbage after every task, and walking its imported modules takes longer than a short pass."""
-    if len(gc.get_objects(generation=2)) > _IMPORTED_OBJECTS:
-        gc.freeze()
-
-
-def _packer(edges: list[np.ndarray], n_shards: int) -> Callable:
-    """Bins each Arrow batch, packs it into a single row and deals those rows out to the shards in turn."""
+def _packer(edges: list[np.ndarray], n_shards: int, piece_rows: int) -> Callable:
+    """Bins the rows piece by piece, packs each piece into a single row and deals those out to the shards in turn."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_shard = np.random.default_rng(TaskContext.get().partitionId()).integers(n_shards)
-        for number, batch in enumerate(batches, start=first_shard):
-            bins = np.column_stack(list(map(np.searchsorted, edges, to_matrix(batch["features"]).T)))
-            arrays = {name: bins if name == "bins" else batch[name].to_numpy() for name in _ARRAYS}
+        pieces = (batch[first : first + piece_rows] for batch in batches for first in range(0, len(batch), piece_rows))
+        for number, piece in enumerate(pieces, start=first_shard):
+            bins = np.column_stack(list(map(np.searchsorted, edges, to_matrix(piece["features"]).T)))
+            arrays = {name: bins if name == "bins" else piece[name].to_numpy() for name in _ARRAYS}
             packed = {name: [values.astype(_ARRAYS[name]).tobytes()] for name, values in arrays.items()}
             yield pa.record_batch({"shard": pa.array([number % n_shards], pa.int32()), **packed})
 
@@ -132,4 +121,4 @@ def _assemble(packed: Iterator[Row]) -> Iterator[Shard]:
     if rows:
         shard = {name: np.frombuffer(b"".join(row[name] for row in rows), kind) for name, kind in _ARRAYS.items()}
         shard["bins"] = shard["bins"].reshape(len(shard["id"]), -1)
-        yield {**shard, "shard": rows[0].shard, "lane": rows[0].lane}
+        yield {**shard, "shard": rows[0].shard}

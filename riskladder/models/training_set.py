@@ -7,21 +7,18 @@ from threading import Lock
 import numpy as np
 from pyspark.sql import DataFrame
 
+from riskladder.config import DEFAULT_BINS
 from riskladder.domain import CLASSES, SEED
 from riskladder.errors import require
-from riskladder.functions.draws import uniform
 from riskladder.functions.frames import aggregate, union_all
 from riskladder.functions.sql import literal
+from riskladder.models.bins import bin_edges
 from riskladder.operators.splitting import with_folds
 from riskladder.sources.storage import checkpointed
 
 # The fold of the rows that no model trains on and that early stopping watches.
 VALIDATION = -1
 
-# Trees choose their thresholds among the edges of this many quantile bins, which are taken from a sample.
-N_BINS = 64
-_EDGE_SAMPLE_ROWS = 10_000
-
 
 class TrainingSet:
     """Examples (``id``, ``label``, ``features``) with an optional ``weight`` and ``fold``.
@@ -38,7 +35,7 @@ class TrainingSet:
         tallies = aggregate(self.rows, ["fold", "label"], "count(*) AS n_rows", "sum(weight) AS weight")
         self._tallies = tallies.collect()
         require(all(row.label in CLASSES for row in self._tallies), "labels must be risk classes")
-        self._bin_edges: list[np.ndarray] | None = None
+        self._bin_edges: dict[int, list[np.ndarray]] = {}
         self._lock = Lock()
 
     @classmethod
@@ -83,15 +80,9 @@ class TrainingSet:
         require(bool(totals), "there are no rows to train on")
         return dict(sorted(totals.items()))
 
-    def bin_edges(self) -> list[np.ndarray]:
-        """Each feature's ascending bin edges. The sample is drawn by id, so they don't depend on partitioning."""
+    def bin_edges(self, max_bins: int = DEFAULT_BINS) -> list[np.ndarray]:
+        """Each feature's ascending bin edges, from all training rows and none of their labels."""
         with self._lock:
-            if self._bin_edges is None:
-                rate = _EDGE_SAMPLE_ROWS / sum(self.class_totals(None).values())
-                sample = self.without(None).where(f"{uniform('edges', SEED, 'id')} < {literal(rate)}")
-                values = aggregate(
-                    sample.selectExpr("posexplode(features)"), ["pos"], "sort_array(collect_list(col)) AS sorted"
-                )
-                picks = f"transform(sequence(1, {N_BINS - 1}), edge -> sorted[int(edge * size(sorted) / {N_BINS})])"
-                self._bin_edges = [np.unique(edges) for _, edges in sorted(values.selectExpr("pos", picks).collect())]
-            return self._bin_edges
+            if max_bins not in self._bin_edges:
+                self._bin_edges[max_bins] = bin_edges(self.without(None), max_bins)
+            return self._bin_edges[max_bins]

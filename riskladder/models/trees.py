@@ -16,16 +16,18 @@ class Shape(NamedTuple):
     left: np.ndarray
     depth: int
 
-    def leaf_of(self, matrix: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
-        """The leaf that each of some rows of a matrix ends in."""
+    def leaf_of(
+        self, matrix: np.ndarray, rows: np.ndarray | None = None, roots: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The leaf that each of some rows of a matrix ends in, starting from node 0 or from its own root."""
         cells = matrix.ravel()
         starts = (np.arange(len(matrix)) if rows is None else rows) * matrix.shape[1]
         feature, left = self.feature.astype(np.intp), self.left.astype(np.intp)
-        node = np.zeros(1, np.intp)
+        node = np.zeros(len(starts), np.intp) if roots is None else roots
         for _ in range(self.depth):
             goes_right = gather(cells, starts + gather(feature, node)) > gather(self.threshold, node)
             node = gather(left, node) + goes_right
-        return node if self.depth else node.repeat(len(starts))
+        return node
 
     @property
     def is_leaf(self) -> np.ndarray:

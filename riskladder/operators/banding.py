@@ -7,8 +7,8 @@ score that contradicts its outcome moves the application towards the middle.
 from pyspark.sql import DataFrame
 
 from riskladder.config import BandingSettings
-from riskladder.domain import BAD, FEATURES, GOOD
-from riskladder.functions.frames import aggregate, small_frame
+from riskladder.domain import BAD, BAND_TEXTS, FEATURES, GOOD
+from riskladder.functions.frames import aggregate, small_frame, stacked
 from riskladder.functions.sql import cuts_below, literal, rounded, rounded_number, switch, weighted_sum
 from riskladder.models.forest import fit_forest
 from riskladder.models.training_set import TrainingSet
@@ -32,6 +32,13 @@ MEDIUM_BAND = 2
 # The parts of the blended score.
 BLEND_WEIGHTS = {"p_bad": 0.6, "feature_risk": 0.4}
 
+# The features whose commonest value characterises a band, and what that value is called.
+TYPICAL_VALUES = {
+    "savings_account": "top_savings",
+    "employment_since": "top_employment",
+    "credit_history": "top_history",
+}
+
 _ALL_PERCENTS = sorted(percent for percents in CUT_PERCENTS.values() for percent in percents)
 
 
@@ -98,6 +105,27 @@ def band_distribution(banded: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def band_profiles(banded: DataFrame, classes: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """All five bands in words, with their size, mean ``installment_rate`` and commonest listed codes' labels."""
+    texts = [(band, *own) for band, own in enumerate(BAND_TEXTS)]
+    bands = small_frame(banded.sparkSession, texts, "band int, description string, characteristics string")
+    sizes = aggregate(banded, ["band"], "count(*) AS n_rows", "avg(installment_rate) AS mean_installment_rate")
+    values = stacked(banded, list(TYPICAL_VALUES), "code", ["band"])
+    codes = aggregate(values, ["band", "feature", "code"], "count(*) AS n")
+    commonest = (
+        f"min_by(code_label, struct(-n, code)) FILTER (WHERE feature = '{feature}') AS {name}"
+        for feature, name in TYPICAL_VALUES.items()
+    )
+    return (
+        with_class_names(bands, classes, "band")
+        .join(classes.selectExpr("risk_class AS band", "recommendation"), "band", "left")
+        .select("band", "class_name", "description", "characteristics", "recommendation")
+        .join(sizes, "band", "left")
+        .join(aggregate(codes.join(code_labels, ["feature", "code"]), ["band"], *commonest), "band", "left")
+        .fillna({"n_rows": 0})
+    )
+
+
 def bands_by_outcome(banded: DataFrame) -> DataFrame:
     """The full table of the outcomes against the bands that occur, with the number of overridden bands."""
     cells = aggregate(banded, ["outcome", "band"], "count(*) AS n_rows", "count_if(band != base_band) AS n_overridden")

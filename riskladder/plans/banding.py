@@ -44,6 +44,13 @@ def band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return banding.band_distribution(rule_risk_bands(spark, data_dir), read_table(spark, data_dir, "risk_classes"))
 
 
+def band_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each rule band, beside the savings, employment, history and instalment burden that it really has."""
+    banded = banding.rule_bands(*_inputs(spark, data_dir), "installment_rate", *banding.TYPICAL_VALUES)
+    classes, code_labels = (read_table(spark, data_dir, name) for name in ("risk_classes", "code_labels"))
+    return banding.band_profiles(banded, classes, code_labels)
+
+
 def band_outcome_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the good and the bad loans in each rule band."""
     return banding.bands_by_outcome(rule_risk_bands(spark, data_dir))

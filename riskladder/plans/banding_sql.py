@@ -1,6 +1,6 @@
 """The results of the rule scoring and banding jobs in plain DuckDB SQL."""
 
-from riskladder.domain import RISK_WEIGHTS
+from riskladder.domain import BAND_TEXTS, RISK_WEIGHTS
 from riskladder.plans.shared_sql import (
     ADJUSTMENT,
     DECIDED,
@@ -49,6 +49,24 @@ BAND_DISTRIBUTION = f"""
            round_even(10000e0 * n_rows / n_total, 0) / 100 AS pct
     FROM sizes LEFT JOIN risk_classes ON risk_class = band"""
 
+
+def _commonest_label(feature: str) -> str:
+    return f"""(SELECT code_label FROM banded JOIN code_labels ON feature = '{feature}' AND code = {feature}
+        WHERE banded.band = bands.band GROUP BY code, code_label ORDER BY count(*) DESC, code LIMIT 1)"""
+
+
+BAND_PROFILES = f"""
+    WITH banded AS MATERIALIZED (SELECT * FROM ({RULE_RISK_BANDS}) JOIN applications USING (application_id))
+    SELECT band, coalesce(class_name, 'Class_' || band) AS class_name, description, characteristics, recommendation,
+           (SELECT count(*) FROM banded WHERE banded.band = bands.band) AS n_rows,
+           (SELECT avg(installment_rate) FROM banded WHERE banded.band = bands.band) AS mean_installment_rate,
+           {_commonest_label("savings_account")} AS top_savings,
+           {_commonest_label("employment_since")} AS top_employment,
+           {_commonest_label("credit_history")} AS top_history
+    FROM (VALUES {", ".join(str((band, *texts)) for band, texts in enumerate(BAND_TEXTS))})
+        AS bands(band, description, characteristics)
+    LEFT JOIN risk_classes ON risk_class = band"""
+
 BAND_OUTCOME_CROSSTAB = f"""
     WITH banded AS ({RULE_RISK_BANDS}),
     cells AS (

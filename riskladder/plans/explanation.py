@@ -1,5 +1,7 @@
 """Jobs that explain what the models have learned."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskladder.config import DEFAULT_CONFIG, Config
@@ -27,8 +29,11 @@ def tree_importance(spark: SparkSession, data_dir: str, config: Config = DEFAULT
 
 
 def ensemble_importance(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Rank the features by their mean importance to the ensemble's members, with each member's own figure."""
-    model = fit_ensemble(training_set(spark, data_dir), config.base_models, config.ensemble)
+    """Rank the features by their mean share of the base models' importances, with each model's own figure.
+
+    The weighted mean counts each model by how much the stacking combiner relies on it.
+    """
+    model = fit_ensemble(training_set(spark, data_dir), config.base_models, replace(config.ensemble, method="stacking"))
     columns = {f"{name}_importance": member.importance() for name, member in model.members.items()}
     columns |= {"average_importance": model.importance(), "weighted_importance": model.importance(weighted=True)}
     rows = [

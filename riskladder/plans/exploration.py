@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskladder.domain import CATEGORICAL_FEATURES, FEATURES, MATRIX_FEATURES, NUMERIC_FEATURES
 from riskladder.operators import distributions, profiling
 from riskladder.sources.storage import output_folder, staged
-from riskladder.sources.tables import decided_applications, read_table, with_outcome
+from riskladder.sources.tables import classes_or_default, decided_applications, read_table, with_outcome
 from riskladder.workflows.data_profile import CROSSTAB_FEATURES, headlines, write_profile
 
 
@@ -80,4 +80,5 @@ def scatter_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every profile table and return one headline row per feature, taken from the written tables."""
     applications, outcomes = (read_table(spark, data_dir, name) for name in ("applications", "outcomes"))
-    return headlines(write_profile(applications, outcomes, output_folder(spark, output_dir, "exploration_report")))
+    folder = output_folder(spark, output_dir, "exploration_report")
+    return headlines(write_profile(applications, outcomes, classes_or_default(spark, data_dir), folder))

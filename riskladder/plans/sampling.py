@@ -72,40 +72,52 @@ def class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find five near classmates of every row with a fraction of the exact search's comparisons."""
+    """Find five near classmates of every row among a bounded number of candidates."""
     return _classmates(spark, data_dir, neighbours.APPROXIMATE)
 
 
-def resample_smote(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_smote(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Balance the classes with synthetic rows between near classmates."""
-    return resampling.smote(matrix_examples(spark, data_dir)).selectExpr(*_BALANCED_SET)
+    return _smoted(spark, data_dir, config).selectExpr(*_BALANCED_SET)
 
 
-def resample_adasyn(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_adasyn(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Add synthetic rows to the smaller classes, most of them where other classes are near."""
-    return resampling.adasyn(matrix_examples(spark, data_dir)).selectExpr(*_BALANCED_SET)
+    balanced = resampling.adasyn(matrix_examples(spark, data_dir), search=config.neighbour_search)
+    return balanced.selectExpr(*_BALANCED_SET)
 
 
-def resample_smote_enn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def resample_smote_enn(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
     """Balance with synthetic rows, then keep and write those rows whose neighbours agree with their class."""
-    marked = resampling.edit_by_neighbours(resampling.smote(matrix_examples(spark, data_dir)))
+    marked = resampling.edit_by_neighbours(_smoted(spark, data_dir, config), config.neighbour_search)
     return _write_kept(marked, output_folder(spark, output_dir, "resample_smote_enn"))
 
 
-def resample_smote_tomek(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def resample_smote_tomek(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
     """Balance with synthetic rows, then keep and write all but the mutually nearest pairs of different classes."""
-    marked = resampling.cut_tomek_links(resampling.smote(matrix_examples(spark, data_dir)))
+    marked = resampling.cut_tomek_links(_smoted(spark, data_dir, config), config.neighbour_search)
     return _write_kept(marked, output_folder(spark, output_dir, "resample_smote_tomek"))
 
 
 def preprocess_and_resample(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = SMOTE_CONFIG
 ) -> DataFrame:
-    """Turn the labelled applications into model features, balance their classes and write the balanced set."""
+    """Turn the labelled applications into model features, balance their classes and write the balanced set.
+
+    Added rows are marked ``is_synthetic`` and have no id.
+    """
     folder = output_folder(spark, output_dir, "preprocess_and_resample")
     examples, _ = preprocessed_examples(spark, data_dir, f"{folder}/preprocessor", config)
-    balanced = resampling.rebalance(checkpointed(examples), config.resampling)
-    return write_table(balanced.selectExpr(*_SAMPLE, "features"), f"{folder}/balanced")
+    balanced = resampling.rebalance(checkpointed(examples), config.resampling, search=config.neighbour_search)
+    return write_table(balanced.selectExpr(*_BALANCED_SET[:3], "features"), f"{folder}/balanced")
+
+
+def _smoted(spark: SparkSession, data_dir: str, config: Config) -> DataFrame:
+    return resampling.smote(matrix_examples(spark, data_dir), search=config.neighbour_search)
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +125,8 @@ def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpointed(labelled_applications(spark, data_dir).selectExpr("application_id", "risk_class"))
 
 
-def _classmates(spark: SparkSession, data_dir: str, reach: float) -> DataFrame:
-    found = neighbours.nearest_neighbours(matrix_examples(spark, data_dir), resampling.SMOTE_NEIGHBOURS, True, reach)
+def _classmates(spark: SparkSession, data_dir: str, search: str) -> DataFrame:
+    found = neighbours.nearest_neighbours(matrix_examples(spark, data_dir), resampling.SMOTE_NEIGHBOURS, True, search)
     return found.selectExpr("id AS sample_id", "neighbour_no", "label AS risk_class", "neighbour_id", "distance")
 
 

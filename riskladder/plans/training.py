@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskladder.config import DEFAULT_CONFIG, SHORT_SEARCH_CONFIG, Config, LogisticSettings
+from riskladder.config import DEFAULT_CONFIG, Config, LogisticSettings
 from riskladder.domain import MATRIX_FEATURES
 from riskladder.functions.frames import small_frame
 from riskladder.functions.sql import argmax, array
@@ -155,21 +155,21 @@ def cross_validate_models(spark: SparkSession, data_dir: str, config: Config = D
 
 
 def tune_logistic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = SHORT_SEARCH_CONFIG
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Search the logistic model's settings for the best cross-validated macro F1 and save the best."""
     return _tune(spark, data_dir, output_dir, config, "logistic").drop("best_round")
 
 
 def tune_boosted(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = SHORT_SEARCH_CONFIG
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Search the boosted trees' settings for the lowest cross-validated log loss and save the best."""
     return _tune(spark, data_dir, output_dir, config, "boosted")
 
 
 def tune_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = SHORT_SEARCH_CONFIG
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Search the forest's settings for the best cross-validated macro F1 and save the best."""
     return _tune(spark, data_dir, output_dir, config, "forest").drop("best_round")

@@ -8,16 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskladder.domain import (
-    BAD,
-    CLASS_NAMES,
-    CLASSES,
-    FEATURES,
-    GOOD,
-    MATRIX_FEATURES,
-    NUMERIC_FEATURES,
-    RECOMMENDATIONS,
-)
+from riskladder.domain import BAD, CLASS_NAMES, FEATURES, GOOD, MATRIX_FEATURES, NUMERIC_FEATURES
 from riskladder.functions.frames import small_frame
 from riskladder.functions.sql import array, is_class, is_finite, literal, quoted
 from riskladder.sources.csv_files import read_csv
@@ -79,8 +70,14 @@ def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
 
 
 def default_classes(spark: SparkSession) -> DataFrame:
-    """The built-in names and recommendations, in the shape of the ``risk_classes`` table."""
-    return small_frame(spark, zip(CLASSES, CLASS_NAMES, RECOMMENDATIONS), SCHEMAS["risk_classes"])
+    """The built-in names, without recommendations, in the shape of the ``risk_classes`` table."""
+    return small_frame(spark, ((*named, None) for named in enumerate(CLASS_NAMES)), SCHEMAS["risk_classes"])
+
+
+def classes_or_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's ``risk_classes`` if it has that table."""
+    has_table = any(exists(spark, table_path(data_dir, "risk_classes", kind)) for kind in ("parquet", "csv"))
+    return read_table(spark, data_dir, "risk_classes") if has_table else default_classes(spark)
 
 
 def with_outcome(applications: DataFrame, outcomes: DataFrame, how: str = "inner") -> DataFrame:

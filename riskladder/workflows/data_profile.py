@@ -10,13 +10,15 @@ from riskladder.functions.frames import small_frame
 from riskladder.operators import banding, distributions, profiling
 from riskladder.session import concurrently
 from riskladder.sources.storage import staged, write_table
-from riskladder.sources.tables import default_classes, with_outcome
+from riskladder.sources.tables import with_outcome
 
 CROSSTAB_FEATURES = (*CATEGORICAL_FEATURES, "existing_credits")
 PREVIEW_ROWS = 5
 
 
-def write_profile(applications: DataFrame, outcomes: DataFrame, folder: str) -> dict[str, DataFrame]:
+def write_profile(
+    applications: DataFrame, outcomes: DataFrame, classes: DataFrame, folder: str
+) -> dict[str, DataFrame]:
     """Compute the profile tables side by side, write each to its own folder and return them as written."""
     spark = applications.sparkSession
     banded, numbers = concurrently(
@@ -38,7 +40,7 @@ def write_profile(applications: DataFrame, outcomes: DataFrame, folder: str) ->
         "category_counts": lambda: profiling.ranked_categories(applications, CATEGORICAL_FEATURES),
         "commonest_values": lambda: profiling.commonest_values(applications, FEATURES),
         "outcome_crosstabs": lambda: profiling.outcome_crosstabs(decided, CROSSTAB_FEATURES),
-        "band_distribution": lambda: banding.band_distribution(banded, default_classes(spark)),
+        "band_distribution": lambda: banding.band_distribution(banded, classes),
         "band_outcome_crosstab": lambda: banding.bands_by_outcome(banded),
         "outcome_distribution": lambda: profiling.outcome_distribution(outcomes),
         "missing_values": lambda: profiling.missing_values(applications, FEATURES),

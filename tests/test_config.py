@@ -33,7 +33,8 @@ def test_a_written_configuration_loads_back(tmp_path):
         {"ensemble": {"method": "veto"}},
         {"split": {"test_share": 1.5}},
         {"boosted": {"max_depth": 20}},
-        {"forest": {"n_trees": 10**5}},
+        {"forest": {"max_depth": 31}},
+        {"forest": {"max_bins": 257}},
     ],
     ids=str,
 )

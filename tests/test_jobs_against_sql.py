@@ -27,6 +27,7 @@ EXPECTED = {
     banding.rule_risk_scores: banding_sql.RULE_RISK_SCORES,
     banding.rule_risk_bands: banding_sql.RULE_RISK_BANDS,
     banding.band_distribution: banding_sql.BAND_DISTRIBUTION,
+    banding.band_profiles: banding_sql.BAND_PROFILES,
     banding.band_outcome_crosstab: banding_sql.BAND_OUTCOME_CROSSTAB,
     banding.boxplots_by_band: banding_sql.BOXPLOTS_BY_BAND,
     banding.risk_contributions: banding_sql.RISK_CONTRIBUTIONS,
@@ -76,6 +77,7 @@ EXPECTED = {
     evaluation.calibration_bins: evaluation_sql.CALIBRATION_BINS,
     evaluation.soft_vote: evaluation_sql.SOFT_VOTES,
     evaluation.hard_vote: evaluation_sql.HARD_VOTES,
+    evaluation.model_ab_test: evaluation_sql.PAIRED_TESTS,
     evaluation.model_ranking: evaluation_sql.MODEL_RANKING,
     evaluation.best_model_per_metric: evaluation_sql.BEST_MODEL_PER_METRIC,
     archive.comparison_summary: archive_sql.COMPARISON_SUMMARY,

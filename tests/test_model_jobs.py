@@ -1,15 +1,17 @@
 """The model jobs and the end-to-end runs, with small models on the smallest data set."""
 
+import inspect
 import json
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from riskladder.config import BandingSettings, with_changes
+from riskladder.config import DEFAULT_CONFIG, MODELS, BandingSettings, SearchSettings, with_changes
 from riskladder.errors import NotFittedError
 from riskladder.models import tuning
 from riskladder.models.store import load_model
+from riskladder.models.training_set import TrainingSet
 from riskladder.operators.preprocessing import Preprocessor
 from riskladder.plans import banding, banding_sql, explanation, features_sql, runs, training
 from riskladder.plans.shared_sql import DECIDED, NUMERIC_RISK
@@ -63,6 +65,19 @@ def test_a_classifier_job_predicts_the_test_rows_with_the_model_it_saved(spark,
     assert macro_f1(result["y_true"], result["y_pred"]) > 0.6
 
 
+@pytest.mark.parametrize("job", [training.logistic_classifier, training.boosted_classifier, training.forest_classifier])
+def test_a_classifier_is_accurate_at_its_default_settings(spark, data_dir, job):
+    result = job(spark, data_dir).toArrow()
+    assert macro_f1(result["y_true"], result["y_pred"]) > 0.6
+
+
+def test_cross_validation_reports_every_model_on_all_training_and_validation_rows(spark, data_dir):
+    rows = training.cross_validate_models(spark, data_dir, QUICK_CONFIG).collect()
+    n_rows = matrix_examples(spark, data_dir, "train", "validation").count()
+    assert len(rows) == 16 and {row.model_name for row in rows} == set(MODELS)
+    assert all(row.n_rows == n_rows and len(row.fold_scores) == 5 and row.mean_score > 0.55 for row in rows)
+
+
 def test_the_reporting_jobs_agree_with_their_models(spark, data_dir):
     curve = training.boosted_learning_curve(spark, data_dir, QUICK_CONFIG).collect()
     assert [row for row in curve if row.is_best] == [min(curve, key=lambda row: row.validation_loss)]
@@ -109,6 +124,22 @@ def test_a_tuning_job_lists_its_trials_and_saves_the_best(spark, tiny_dir, tmp_p
     assert len(searched) >= 6 and all(best[name] == saved[name] for name in searched)
 
 
+@pytest.mark.parametrize(
+    "job", [training.tune_logistic, training.tune_boosted, training.tune_forest, runs.tuned_training_run]
+)
+def test_a_search_runs_a_hundred_trials_or_an_hour_by_default(job):
+    search = inspect.signature(job).parameters["config"].default.search
+    assert (search.n_trials, search.time_limit) == (100, 3600)
+
+
+def test_a_search_tries_its_draws_in_their_seeded_order(spark, tiny_dir):
+    config = replace(DEFAULT_CONFIG, search=SearchSettings(n_trials=3))
+    plan = tuning.planned_settings(config.forest, DEFAULT_CONFIG.search)[:3]
+    rows = training.tune_forest(spark, tiny_dir, config=config).collect()
+    assert [(row.n_trees, row.max_depth) for row in rows] == [(each.n_trees, each.max_depth) for each in plan]
+    assert all(len(row.fold_scores) == 5 for row in rows)
+
+
 def test_probability_bands_follow_from_their_scores(spark, tiny_dir):
     banded = banding.probability_risk_bands(spark, tiny_dir).toPandas().sort_values("application_id")
     sql = f"SELECT application_id, {NUMERIC_RISK} AS risk FROM {DECIDED} WHERE risk IS NOT NULL ORDER BY 1"
@@ -160,9 +191,15 @@ def test_fitting_on_the_train_split_standardises_that_split(spark, tiny_dir):
     assert means["train"] == pytest.approx(0, abs=1e-12) and abs(means["test"]) > 1e-3
 
 
-def test_a_training_run_writes_what_reproduces_its_results(spark, tiny_dir, tmp_path):
-    rows = runs.train_and_compare_models(spark, tiny_dir, tmp_path, replace(QUICK_CONFIG, cv_folds=2)).collect()
-    folder = tmp_path / "train_and_compare_models"
+@pytest.fixture(scope="module")
+def saved_run(spark, tiny_dir, tmp_path_factory):
+    output = tmp_path_factory.mktemp("run")
+    rows = runs.train_and_compare_models(spark, tiny_dir, output, replace(QUICK_CONFIG, cv_folds=2)).collect()
+    return rows, output / "train_and_compare_models"
+
+
+def test_a_training_run_writes_what_reproduces_its_results(spark, tiny_dir, saved_run):
+    rows, folder = saved_run
     names = {"logistic", "boosted", "forest", "ensemble"}
     assert {row.model_name for row in rows if row.status == "ok"} == names
     (best,) = (row for row in rows if row.is_best)
@@ -186,6 +223,45 @@ def test_a_training_run_writes_what_reproduces_its_results(spark, tiny_dir, tmp_
     metadata = json.loads((folder / "metadata.json").read_text())
     assert set(metadata["trained_models"]) == names and len(metadata["data_profile"]) == 20
     assert sum(band["n_rows"] for band in metadata["band_distribution"]) == best.n_rows
+    class_names = {row.class_name for row in read_table(spark, tiny_dir, "risk_classes").collect()}
+    assert {band["class_name"] for band in metadata["band_distribution"]} == class_names
+
+
+def test_a_runs_written_predictions_give_its_recorded_results(spark, tiny_dir, saved_run):
+    results, folder = saved_run
+    rows = runs.training_run_predictions(spark, tiny_dir, folder).toPandas()
+    test, train = (rows[rows.split_name == name] for name in ("test", "train"))
+    assert len(rows) == results[0].n_rows
+    assert rows.p_forest.count() == rows.predicted_bands.count() == len(test) and rows.oob_band.count() == len(train)
+    for result in results:
+        predicted = np.stack(test.predicted_bands)[:, MODELS.index(result.model_name)]
+        assert np.bincount(5 * test.band + predicted, minlength=25).tolist() == result.confusion
+    *members, ensemble = (np.stack(test[f"p_{name}"]) for name in MODELS)
+    assert ensemble == pytest.approx(np.mean(members, axis=0))
+    recorded = read_documents(folder / "results" / "model_name=forest")[0]["oob_accuracy"]
+    assert rows.oob_accuracy.unique().tolist() == [recorded] == [(train.oob_band == train.band).mean()]
+
+
+def test_a_saved_run_scores_as_it_predicted_without_training_data_or_fitting(
+    spark, tiny_dir, saved_run, tmp_path, monkeypatch
+):
+    results, folder = saved_run
+    (best,) = (row for row in results if row.is_best)
+    feed = read_table(spark, tiny_dir, "applications").selectExpr("*", "application_id AS event_id")
+    feed.union(feed).write.parquet(f"{tmp_path}/application_feed.parquet")
+    default_classes(spark).write.parquet(f"{tmp_path}/risk_classes.parquet")
+    files = {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+    monkeypatch.delattr(TrainingSet, "__init__")
+    monkeypatch.delattr(Preprocessor, "fit")
+
+    scored = runs.score_with_saved_run(spark, tmp_path, folder)
+
+    assert scored.count() == feed.count() and files == {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+    both = scored.join(spark.read.parquet(f"{folder}/predictions"), "application_id").collect()
+    assert len(both) == best.n_test and all(row.probabilities == row[f"p_{best.model_name}"] for row in both)
+    assert {(row.model_name, row.weighted_score) for row in both} == {(best.model_name, best.weighted_score)}
+    with pytest.raises(NotFittedError):
+        runs.score_with_saved_run(spark, tmp_path, tmp_path)
 
 
 @pytest.mark.usefixtures("failing_trees")
@@ -202,9 +278,12 @@ def test_failed_models_are_recorded_and_the_others_go_on(spark, tiny_dir):
     assert checks["forest"].n_test == pytest.approx(checks["forest"].n_rows / 5, abs=2.5)
 
 
-def test_without_data_every_model_is_reported_as_failed(spark, empty_dir):
-    rows = runs.train_and_compare_models(spark, empty_dir).collect()
+def test_without_data_every_model_is_reported_as_failed(spark, empty_dir, tmp_path):
+    rows = runs.train_and_compare_models(spark, empty_dir, tmp_path).collect()
     assert [(row.status, row.n_rows, row.n_test) for row in rows] == [("failed", 0, 0)] * 4
+    assert runs.training_run_predictions(spark, empty_dir, tmp_path / "train_and_compare_models").isEmpty()
+    with pytest.raises(NotFittedError, match="trained no model"):
+        runs.score_with_saved_run(spark, empty_dir, tmp_path / "train_and_compare_models")
 
 
 @pytest.mark.usefixtures("two_quick_trials")

@@ -19,6 +19,7 @@ from riskladder.models import tuning
 from riskladder.models.cross_validation import cross_validate
 from riskladder.models.ensemble import EnsembleModel, combine
 from riskladder.models.fitting import fit, fit_per_fold
+from riskladder.models.logistic import LogisticModel
 from riskladder.models.store import load_model, save_model, saved_copy
 from riskladder.models.training_set import TrainingSet
 from tests.helpers import column, examples_frame, macro_f1
@@ -86,6 +87,17 @@ def test_ensembles_follow_from_their_members(spark, models):
     assert (np.diag(sum(stack.member_coefficients().values())) > 0).all()
 
 
+def test_an_ensemble_weighs_its_members_shares_of_importance_by_its_combiner():
+    def member(coefficients):
+        return LogisticModel(LogisticSettings(), ["a", "b"], [0], [coefficients], [0.0])
+
+    combiner = LogisticModel(LogisticSettings(), [], [0], [[3.0] * 5 + [-1.0] * 5], [0.0])
+    members = {"first": member([90.0, -10.0]), "second": member([0.1, 0.4])}
+    model = EnsembleModel(members, EnsembleSettings("stacking"), combiner)
+    assert model.importance() == pytest.approx({"a": 0.55, "b": 0.45})
+    assert model.importance(weighted=True) == pytest.approx({"a": 0.725, "b": 0.275})
+
+
 def test_cross_validation_scores_each_fold_by_models_that_lack_it(folded):
     settings = {name: QUICK[name] for name in ("boosted", "forest")}
     rows = {row[:2]: row for row in cross_validate(folded, settings, EnsembleSettings()).collect()}
@@ -109,6 +121,7 @@ def test_cross_validation_scores_each_fold_by_models_that_lack_it(folded):
 def test_a_plan_starts_with_the_given_settings_and_stays_within_the_ranges(start, ranges):
     plan = tuning.planned_settings(start, SearchSettings())
     assert plan[0] == start and len(set(plan)) == 100 and plan == tuning.planned_settings(start, SearchSettings())
+    assert tuning.planned_settings(start, SearchSettings(n_trials=7)) == plan[:7]
     assert all(low <= getattr(each, name) <= high for each in plan for name, (low, high) in ranges.items())
     if isinstance(start, LogisticSettings):
         assert all((each.l1_share is None) == (each.penalty != "elasticnet") for each in plan)
@@ -139,3 +152,18 @@ def test_without_time_two_boosted_trials_run_and_the_lower_loss_wins(folded, mon
     slow, fast = search.trials
     assert slow.best_round == 14 and fast.best_round < 14
     assert fast.cv_score < slow.cv_score and search.best is fast
+
+
+def test_boosted_trials_score_the_same_alone_as_in_shared_passes(folded, monkeypatch):
+    plan = [replace(QUICK["boosted"], max_depth=depth, n_rounds=7 - depth) for depth in (1, 2, 4)]
+    monkeypatch.setattr(tuning, "planned_settings", lambda *_: plan)
+    together = tuning.tune(folded, QUICK["boosted"])
+    held_out_losses = tuning.held_out_losses
+
+    def fail_at_depth_two(training, trials):
+        assert all(settings.max_depth != 2 for settings in trials)
+        return held_out_losses(training, trials)
+
+    monkeypatch.setattr(tuning, "held_out_losses", fail_at_depth_two)
+    alone = tuning.tune(folded, QUICK["boosted"])
+    assert alone.trials[1].error and alone.trials[::2] == together.trials[::2]

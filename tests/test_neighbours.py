@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from riskladder.functions.distances import closest
+from riskladder.functions.distances import centres_in_reach, closest
 from riskladder.operators import neighbours
 from riskladder.operators.neighbours import APPROXIMATE, nearest_neighbours
 from riskladder.plans.sampling import class_neighbours, class_neighbours_approx
@@ -55,17 +55,26 @@ def test_a_block_search_is_exact_for_a_tight_crowd_at_any_scale(scale):
     assert dict(enumerate(mates.reshape(-1, 4).tolist())) == neighbours_by_brute_force(matrix, 0 * ids, ids, 4)
 
 
-def test_the_approximate_search_finds_nine_in_ten_in_every_class(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(neighbours, "UNDIVIDED_BLOCKS", 1)
+@pytest.mark.parametrize("block_rows, fan_out", [(None, 1024), (60, 1024), (40, 4)], ids=["default", "cells", "nested"])
+def test_the_approximate_search_finds_nine_in_ten_in_every_class(spark, data_dir, monkeypatch, block_rows, fan_out):
+    monkeypatch.setattr(neighbours, "FAN_OUT", fan_out)
     examples = matrix_examples(spark, data_dir)
     matrix, labels, ids = (column(examples.selectExpr("*", "id AS own"), name) for name in ("features", "label", "own"))
-    found = found_lists(nearest_neighbours(examples, 5, within_class=True, reach=APPROXIMATE, block_rows=60))
+    found = found_lists(nearest_neighbours(examples, 5, within_class=True, search=APPROXIMATE, block_rows=block_rows))
     exact = neighbours_by_brute_force(matrix, labels, ids, 5)
     assert all(len(set(found[key])) == 5 for key in ids)
     for label in range(5):
         assert np.mean([len(set(found[key]) & set(exact[key])) / 5 for key in ids[labels == label]]) >= 0.9
 
 
+def test_a_row_probes_only_its_nearest_cells_however_many_are_in_reach():
+    points, centres = np.random.default_rng(5).standard_normal((2, 200, 20))
+    rows, nearest, _ = centres_in_reach(points, centres, np.full(200, np.inf), 7)
+    truth = np.linalg.norm(points[:, None] - centres, axis=2).argsort(axis=1)[:, :7]
+    assert np.array_equal(rows, np.arange(200).repeat(7))
+    assert np.array_equal(np.sort(nearest.reshape(200, 7)), np.sort(truth))
+
+
 @pytest.mark.parametrize("job", [class_neighbours, class_neighbours_approx])
 def test_the_jobs_report_true_distances(spark, awkward_dir, empty_dir, job):
     vectors = {row.id: np.array(row.features) for row in matrix_examples(spark, awkward_dir).collect()}

@@ -5,7 +5,9 @@ import numpy as np
 import pytest
 
 from riskladder.operators import resampling
+from riskladder.operators.neighbours import nearest_neighbours
 from riskladder.plans import features_sql, sampling
+from riskladder.sources.tables import matrix_examples
 from tests.helpers import blobs, column, examples_frame, neighbours_by_brute_force, run_sql
 
 MATRIX, LABELS = blobs(400, spread=1.5)
@@ -104,12 +106,27 @@ def test_the_jobs_write_the_balanced_set(spark, folder, tmp_path, job, n_written
 
 
 def test_preprocessed_applications_are_kept_and_their_classes_filled_up(spark, awkward_dir):
-    rows = {row.sample_id: row for row in sampling.preprocess_and_resample(spark, awkward_dir).collect()}
+    balanced = sampling.preprocess_and_resample(spark, awkward_dir).collect()
+    rows = {row.sample_id: row for row in balanced if not row.is_synthetic}
     originals = run_sql(features_sql.PREPROCESSED_APPLICATIONS, awkward_dir).to_pylist()
     for key, label, *features in map(dict.values, originals):
         assert (rows[key].risk_class, rows[key].features) == (label, pytest.approx(features))
     sizes = Counter(row["risk_class"] for row in originals)
-    assert Counter(row.risk_class for row in rows.values()) == dict.fromkeys(sizes, max(sizes.values()))
+    assert Counter(row.risk_class for row in balanced) == dict.fromkeys(sizes, max(sizes.values()))
+    assert len(rows) == len(originals) and all(row.sample_id is None for row in balanced if row.is_synthetic)
+
+
+@pytest.mark.parametrize("method", ["adasyn", "smote_enn", "smote_tomek"])
+def test_one_setting_makes_every_search_of_a_method_approximate(spark, tiny_dir, monkeypatch, method):
+    searches = []
+
+    def note_and_search(*arguments, search, **options):
+        searches.append(search)
+        return nearest_neighbours(*arguments, search=search, **options)
+
+    monkeypatch.setattr(resampling, "nearest_neighbours", note_and_search)
+    assert not resampling.rebalance(matrix_examples(spark, tiny_dir), method, search="approximate").isEmpty()
+    assert searches == ["approximate"] * 2
 
 
 @pytest.mark.parametrize("job", [sampling.resample_smote, sampling.resample_adasyn])

@@ -7,13 +7,12 @@ import pytest
 
 from riskladder.config import BoostedSettings, ForestSettings
 from riskladder.functions.sql import literal
-from riskladder.models import shards
+from riskladder.models import forest, growth, shards
 from riskladder.models.boosting import fit_boosted, raw_scores
 from riskladder.models.fitting import fit, fit_per_fold
 from riskladder.models.forest import fit_forest, times_drawn
 from riskladder.models.training_set import TrainingSet
-from riskladder.session import temporary_settings
-from tests.helpers import column, examples_frame
+from tests.helpers import blobs, column, examples_frame
 from tests.model_data import NAMES, QUICK, TEST, TRAIN, VALIDATION
 
 MATRIX, LABELS = TRAIN
@@ -30,6 +29,13 @@ def rows_and_weights(request, spark, training):
     return TrainingSet(examples, NAMES), ROW_WEIGHTS
 
 
+@pytest.fixture
+def large_nodes(monkeypatch):
+    """Makes the upper nodes of these small trees grow from merged histograms, as those of large data do."""
+    monkeypatch.setattr(growth, "SMALL_LEAF_ROWS", 150)
+    monkeypatch.setattr(growth, "FRONTIER_ROWS", 400)
+
+
 def rows_by_node(tree, rows):
     """Walk a tree the plain way and yield each node with the rows that reach it."""
     waiting = [(0, rows)]
@@ -56,10 +62,15 @@ def log_loss(trees, matrix, labels):
 
 
 def assert_same_trees(first, second):
+    def walked(tree):
+        nodes = [node for node, _ in rows_by_node(tree, IDS)]
+        return tree.shape.feature[nodes], tree.shape.threshold[nodes], tree.value[nodes], tree.shape.depth
+
     for a, b in zip(first.trees, second.trees, strict=True):
-        assert all(map(np.array_equal, [*a.shape, a.value], [*b.shape, b.value]))
+        assert all(map(np.array_equal, walked(a), walked(b)))
 
 
+@pytest.mark.usefixtures("large_nodes")
 @pytest.mark.parametrize("class_weight", ["none", "balanced", "balanced_subsample"])
 def test_forest_trees_take_the_best_gini_splits_of_their_samples(rows_and_weights, class_weight):
     training, row_weights = rows_and_weights
@@ -81,9 +92,12 @@ def test_forest_trees_take_the_best_gini_splits_of_their_samples(rows_and_weight
                 assert tree.gain[node] == pytest.approx(best_gain(training, rows, purity, lambda side: len(side) >= 9))
 
 
-def test_a_tree_keeps_within_its_number_of_leaves(training):
-    model = fit_forest(training, ForestSettings(n_trees=3, max_leaves=11))
-    assert [tree.shape.is_leaf.sum() for tree in model.trees] == [11] * 3
+def test_only_its_depth_bounds_a_tree(spark):
+    random = np.random.default_rng(0)
+    noise = examples_frame(spark, random.random((20_000, 6)), random.integers(0, 5, 20_000))
+    settings = ForestSettings(n_trees=1, max_depth=30, min_split_rows=2, min_leaf_rows=1, bootstrap=False)
+    (tree,) = fit_forest(TrainingSet(noise, NAMES), settings).trees
+    assert tree.shape.depth == 30 and tree.shape.is_leaf.sum() > 8192
 
 
 def test_out_of_bag_rows_are_judged_only_by_trees_that_lack_them(spark, trained):
@@ -107,6 +121,7 @@ def test_tree_votes_come_in_tree_order_with_their_majority(spark, trained):
     assert np.array_equal(column(voted, "agreement"), tallies.max(axis=1) / 30)
 
 
+@pytest.mark.usefixtures("large_nodes")
 @pytest.mark.parametrize("overlap", [True, False])
 def test_boosted_leaves_are_exact_newton_steps_and_last_splits_are_the_best(rows_and_weights, overlap):
     training, row_weights = rows_and_weights
@@ -133,9 +148,10 @@ def test_boosted_leaves_are_exact_newton_steps_and_last_splits_are_the_best(rows
                 assert tree.gain[node] == pytest.approx(best, rel=1e-3)
 
 
-def test_overlapping_rounds_costs_no_accuracy(training):
-    settings = BoostedSettings(max_depth=3, n_rounds=25, learning_rate=0.2, patience=None)
-    overlapped, strict = (fit_boosted(training, replace(settings, overlap_rounds=each)) for each in (True, False))
+def test_overlapping_rounds_costs_no_accuracy_at_the_default_settings(training, monkeypatch):
+    strict = fit_boosted(training, BoostedSettings(overlap_rounds=False))
+    monkeypatch.setattr(growth, "SMALL_LEAF_ROWS", 0)
+    overlapped = fit_boosted(training, BoostedSettings())
     assert log_loss(overlapped.trees, *TEST) < 1.03 * log_loss(strict.trees, *TEST)
 
 
@@ -148,13 +164,62 @@ def test_early_stopping_keeps_the_best_round(training):
     assert train_losses[model.n_rounds_kept - 1] == pytest.approx(log_loss(model.trees, *TRAIN))
 
 
+@pytest.mark.usefixtures("large_nodes")
 @both_kinds
 def test_many_shards_merged_in_several_steps_give_the_very_same_trees(spark, training, trained, monkeypatch, kind):
     monkeypatch.setattr(shards, "_FAN_IN", 2)
-    monkeypatch.setattr(shards, "_SHARD_GROWTH", 1)
-    settings = {shards.SHARD_ROWS_SETTING: "300", "spark.sql.execution.arrow.maxRecordsPerBatch": "70"}
-    with temporary_settings(spark, settings):
-        assert_same_trees(fit(training, QUICK[kind]), trained[kind])
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 300)
+    strict = replace(QUICK[kind], overlap_rounds=False) if kind == "boosted" else QUICK[kind]
+    assert_same_trees(fit(training, strict), trained[kind])
+
+
+def test_by_default_every_row_is_in_one_of_several_shards_whose_histograms_are_merged(spark, monkeypatch):
+    matrix, labels = blobs(20_000)
+    training, kinds = TrainingSet(examples_frame(spark, matrix, labels), NAMES), []
+    with shards.Shards(training, 64) as own:
+        sizes = own.aggregate(lambda shard: [(shard["shard"], len(shard["id"]))], lambda _, size: size, own.n_shards)
+    assert len(sizes) >= 2 and sum(sizes.values()) == len(labels)
+
+    def note_and_run(shards, sweeps, measure):
+        kinds.append(sweeps[0].frontiers[0].is_small)
+        return growth.run_pass(shards, sweeps, measure)
+
+    monkeypatch.setattr(forest, "run_pass", note_and_run)
+    (tree,) = fit_forest(training, ForestSettings(n_trees=1, bootstrap=False, class_weight="none")).trees
+    assert (kinds[0], kinds[-1]) == (False, True)
+    assert np.array_equal(tree.cover * tree.shape.is_leaf, np.bincount(tree.shape.leaf_of(matrix)))
+
+
+@pytest.mark.parametrize("n_other_values", [0, 500], ids=["few values", "many values"])
+@pytest.mark.parametrize("rare", [-1.0, 0.5, 2.0], ids=["low", "middle", "high"])
+def test_a_value_of_one_row_in_a_hundred_is_told_apart(spark, rare, n_other_values):
+    values = np.concatenate([np.full(50, rare), np.arange(4950) % 2, np.full(200, 3), 4 + np.arange(n_other_values)])
+    values = values if n_other_values else values[:5000]
+    examples = examples_frame(spark, values[:, None], values == rare)
+    settings = {"forest": ForestSettings(n_trees=5), "boosted": BoostedSettings(n_rounds=8, learning_rate=0.5)}
+    for model in fit_per_fold(TrainingSet(examples, ["x"]), settings, [None])[None].values():
+        assert model.predict(examples).where("y_pred != label").isEmpty()
+
+
+def test_bins_keep_close_values_apart_and_hold_about_equally_many_rows(spark):
+    random = np.random.default_rng(0)
+    close, skewed = random.choice([1, 1 + 1e-12, 1e300, -1e300], 3000), np.exp(5 * random.standard_normal(3000) + 15)
+    matrix = np.column_stack([close, skewed, 2.0**30 + random.random(3000)])
+    edges = TrainingSet(examples_frame(spark, matrix, np.zeros(3000)), NAMES[:3]).bin_edges(32)
+    assert edges[0].tolist() == [-1e300, 1, 1 + 1e-12]
+    for place in (1, 2):
+        assert np.bincount(np.searchsorted(edges[place], matrix[:, place])) == pytest.approx([3000 / 32] * 32, rel=0.2)
+
+
+def test_a_forest_that_is_applied_in_batches_gives_the_same_answers(spark, trained, monkeypatch):
+    def answers():
+        model, examples = trained["forest"], examples_frame(spark, *TRAIN)
+        frames = [model.predict(examples), model.out_of_bag(examples), model.with_tree_votes(examples)]
+        return list(map(column, frames, ["probabilities", "n_trees", "tree_votes"]))
+
+    at_once = answers()
+    monkeypatch.setattr(forest, "MAX_MODEL_LEAVES", 400)
+    assert all(map(np.allclose, answers(), at_once))
 
 
 def test_boosting_survives_the_loss_of_all_cached_shards(training, trained, monkeypatch):
