@@ -33,7 +33,7 @@ TRIAL_KEY = "a public key, for trial runs only"
 
 # The share of the tokens that each domain gets in the mix. Text of low quality is a domain whatever its language.
 DOMAIN_WEIGHTS = {"en": 0.45, "de": 0.18, "fr": 0.18, "es": 0.14, "low_quality": 0.05}
-DOMAIN_CLASSIFIER = ClassifierSettings(max_examples=4000, max_subwords=2048, n_steps=500, learning_rate=0.02)
+DOMAIN_CLASSIFIER = ClassifierSettings(max_examples=4000, max_subwords=2048, n_steps=500)
 
 _HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
 _N_REMOVED = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"
@@ -112,7 +112,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordClassifier:
 def domain_model(spark: SparkSession, data_dir: str) -> SubwordClassifier:
     """Learn the domains of ``DOMAIN_WEIGHTS`` from the quality and the language of the labelled documents."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    labelled = read_labels(spark, data_dir).select("doc_id", "quality").join(documents.select("doc_id", "lang"), "doc_id")
+    qualities = read_labels(spark, data_dir).select("doc_id", "quality")
+    labelled = qualities.join(documents.select("doc_id", "lang"), "doc_id")
     domain = "CASE quality WHEN 0 THEN 'low_quality' WHEN 1 THEN lang END"
     label = f"array_position({literal(list(DOMAIN_WEIGHTS))}, {domain}) - 1 AS label"
     return fit_classifier(documents, labelled.selectExpr("doc_id", label), len(DOMAIN_WEIGHTS), DOMAIN_CLASSIFIER)

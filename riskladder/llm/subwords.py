@@ -24,19 +24,10 @@ from xxhash import xxh3_64_intdigest
 from riskladder.domain import SEED
 from riskladder.functions.arrow import to_lists, to_ragged_lists
 from riskladder.functions.frames import aggregate
-from riskladder.llm.batches import (
-    GOLDEN,
-    SPACE,
-    Words,
-    block_slices,
-    bounds_of,
-    byte_view,
-    ranges,
-    text_blocks,
-)
+from riskladder.llm.batches import GOLDEN, SPACE, Words, block_slices, bounds_of, byte_view, ranges, text_blocks
 from riskladder.llm.corpus import text_of
 from riskladder.llm.staging import scratch
-from riskladder.session import ship_package, shuffle_width
+from riskladder.session import core_count, ship_package
 
 SHORTEST_NGRAM, LONGEST_NGRAM = 3, 6
 PUNCTUATION = b'.,;:?"()'
@@ -59,11 +50,11 @@ class ClassifierSettings:
     max_examples: int = 30_000
     max_subwords: int = 4096
     min_lift: float = 4.0
-    min_evidence: float = 10.0
+    min_evidence: float = 6.0
     dimensions: int = 16
     n_steps: int = 1000
     batch_size: int = 128
-    learning_rate: float = 0.1
+    learning_rate: float = 0.02
 
 
 @dataclass(frozen=True)
@@ -110,8 +101,8 @@ def fit_classifier(
     usable = labels.where(f"doc_id IS NOT NULL AND label BETWEEN 0 AND {n_classes - 1}").select("doc_id", "label")
     drawn = usable.distinct().orderBy(F.xxhash64("doc_id"), "label").limit(settings.max_examples)
     sample = documents.select("doc_id", text_of().alias("text")).join(F.broadcast(drawn), "doc_id")
-    one_text_each = aggregate(sample, ["doc_id", "label"], "min(text) AS text").selectExpr("text", "int(label) AS label")
-    with scratch(one_text_each.repartition(shuffle_width(spark), "text").distinct()) as examples:
+    labelled = aggregate(sample, ["doc_id", "label"], "min(text) AS text").selectExpr("text", "int(label) AS label")
+    with scratch(labelled.distinct().repartition(core_count(spark))) as examples:
         subwords = _telling_subwords(examples, n_classes, settings)
         bags = examples.withColumn("draw", F.xxhash64("text", "label")).mapInArrow(
             partial(_bags, subwords), "draw long, label int, rows array<int>, shares array<float>"
@@ -160,7 +151,8 @@ def _telling_subwords(examples: DataFrame, n_classes: int, settings: ClassifierS
                 common = f"{name} / {share}D > {settings.min_lift}D * {rest} / {1 - share}D"
                 ratio = f"{name} * ln({name} / n / {share}D) + coalesce({rest} * ln({rest} / n / {1 - share}D), 0)"
                 evidence.append(f"if({common}, {ratio}, 0)")
-        scored = counts.withColumn("n", F.expr(" + ".join(names))).withColumn("evidence", F.greatest(*map(F.expr, evidence)))
+        summed = counts.withColumn("n", F.expr(" + ".join(names)))
+        scored = summed.withColumn("evidence", F.greatest(*map(F.expr, evidence)))
         best = scored.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "subword")
         chosen = best.limit(settings.max_subwords).select("subword").toArrow()
     return np.sort(chosen["subword"].to_numpy().view(np.uint64))
