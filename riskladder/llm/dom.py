@@ -28,7 +28,7 @@ FURNITURE_WORDS = (
 
 # The open elements that a start tag ends.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDED_BY |= {"tr": {"td", "th", "tr"}, "option": {"option"}, "p": HEADING_TAGS} | dict.fromkeys(HEADING_TAGS, HEADING_TAGS)
+_ENDED_BY |= {"tr": {"td", "th", "tr"}, "option": {"option"}} | dict.fromkeys(HEADING_TAGS | {"p"}, HEADING_TAGS)
 
 _MARKUP = re.compile(
     rf"""<(?:!--(?:-?>|.*?(?:-->|\Z))
@@ -117,7 +117,8 @@ class _Reader:
             self.end(tag)
         element = self.stack[-1][1]
         meaning, name, is_furniture = _described(tag, attributes)
-        if is_block or is_furniture:
+        # In highlighted code a span named 'comment' is text like any other.
+        if is_block or (is_furniture and not self.n_open["pre"] and not self.n_open["code"]):
             element = Element(meaning, name, is_furniture, element)
             element.parent.children.append(element)
             self.page.elements.append(element)

@@ -84,13 +84,13 @@ def style_tree(sightings: DataFrame) -> DataFrame:
     """Merge what pages show at each ``node`` into its ``n_pages``, ``n_variants`` and ``importance``."""
     once_each = aggregate(sightings, ["node", "is_content", "edition"], "min(variant) AS variant")
     variants = aggregate(once_each, ["node", "is_content", "variant"], "count(*) AS n")
-    entropy = "1 - try_divide(sum(n * ln(n)), sum(n) * ln(sum(n)))"
-    return aggregate(
-        variants, ["node", "is_content"], "sum(n) AS n_pages", "count(*) AS n_variants", f"round({entropy}, 9) AS importance"
-    )
+    entropy = "round(1 - try_divide(sum(n * ln(n)), sum(n) * ln(sum(n))), 9) AS importance"
+    return aggregate(variants, ["node", "is_content"], "sum(n) AS n_pages", "count(*) AS n_variants", entropy)
 
 
-def template_branches(page: Page, host: str, nodes: dict[int, tuple[float, int]], min_importance: float) -> set[Element]:
+def template_branches(
+    page: Page, host: str, nodes: dict[int, tuple[float, int]], min_importance: float
+) -> set[Element]:
     """The elements in which everything has low importance. ``nodes`` has the importance and variants by key."""
     keys, composite = _node_keys(page, host), {}
     for element, key in reversed(keys.items()):
@@ -135,7 +135,20 @@ def declared_article(page: Page, kept: set[Element]) -> set[Element]:
     if _size(in_article) and (has_title or 2 * _size(in_article) >= _size(kept)):
         return in_article
     in_main = _with_descendants(page, declared["main"]) & kept
-    return in_main if _size(in_main) else kept
+    return in_main if _size(in_main) else _around_title(page, kept, n_chars)
+
+
+def _around_title(page: Page, kept: set[Element], n_chars_below: Counter) -> set[Element]:
+    """The smallest element around the only title that holds most of the text, unless it is one section of several."""
+    titles, n_chars = [element for element in kept if element.tag == "h1"], _size(kept)
+    element = titles[0].parent if len(titles) == 1 else page.elements[0]
+    while element.parent:
+        n_alike = sum((other.tag, other.name) == (element.tag, element.name) for other in element.parent.children)
+        n_body_chars = n_chars_below[element] + element.n_chars - titles[0].n_chars
+        if n_alike == 1 and 2 * n_body_chars > n_chars:
+            return _with_descendants(page, {element}) & kept
+        element = element.parent
+    return kept
 
 
 def _furniture(page: Page) -> set[Element]:

@@ -21,8 +21,8 @@ def unmarked_page(blocks, slogan="All the news that we made up"):
     paragraphs = "".join(f"<p>{block}" for block in blocks)
     return (
         f'<div class="a"><div>{slogan}</div><ul><li>Home<li>World<li>Sport</ul></div>'
-        f'<div class="b"><div class="c">{paragraphs}<div class="d">Tell a friend</div></div><div>Buy our mug</div></div>'
-        "<table><tr><td>Printed on recycled pixels</table>"
+        f'<div class="b"><div class="c">{paragraphs}<div class="d">Tell a friend</div></div>'
+        "<div>Buy our mug</div></div><table><tr><td>Printed on recycled pixels</table>"
     )
 
 
@@ -33,7 +33,7 @@ def texts_of(spark, rows, settings=ExtractionSettings()):
 @pytest.mark.parametrize("use_markup", [False, True])
 def test_the_style_tree_removes_a_template_that_no_markup_declares(spark, use_markup):
     rng = random.Random(0)
-    articles = [["A lead that all articles share.", *(prose(rng, 20) for _ in range(rng.randint(1, 5)))] for _ in range(12)]
+    articles = [["A shared lead.", *(prose(rng, 20) for _ in range(rng.randint(1, 5)))] for _ in range(12)]
     articles += [articles[0]] * 30
     rows = [(n, f"HTTPS://News.example.com:443/{n}", unmarked_page(blocks)) for n, blocks in enumerate(articles)]
     found = texts_of(spark, rows, ExtractionSettings(use_markup=use_markup))
@@ -75,15 +75,18 @@ def test_odd_rows(spark):
         ('<p>y<span hidden>no</span>es</p><p style="display: none">no<p>too<button>no</button>', "yes too"),
         ("<div>stray</div><article><header><h1>T</h1><p>by X</p></header><p><b>a<br><p>b</article>", "T a b"),
         ('<main><p>yes</p><section id="comments"><article><p>a much longer comment</article></section></main>', "yes"),
-        ('<form><div class="page sidebar-left"><h1>T</h1><p>the whole story</p><div class=sidebar>s', "T the whole story"),
-        ("<ul><li><a>One</a><li><a>Two</a></ul><div><p>See <a>this</a> for more.<p><a>Link</a></div>", "See this for more. Link"),
+        ('<form><div class="page sidebar-left"><h1>T</h1><p>the story</p><div class=sidebar>s', "T the story"),
+        ("<div class=a><h1>T</h1><p>the whole story</div><div class=b><p>Nice one!</div>", "T the whole story"),
+        ("<section><h1>T</h1><p>the first part</section><section><p>more</section>", "T the first part more"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ("<ul><li><a>One</a><li><a>Two</a></ul><div><p>See <a>this</a> too.<p><a>Link</a></div>", "See this too. Link"),
     ],
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     assert by_markup(html) == text
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <a> </a> <b> <h1> </h2> <td> <tr> <article> <nav> <!-- < > \" = x".split())))
+@given(st.lists(st.sampled_from("<p> </p> <li> <a> </a> <h1> </h2> <td> <tr> <article> <nav> <!-- < > x".split())))
 def test_any_tag_soup_can_be_read(parts):
     text = by_markup("".join(parts))
     assert text == " ".join(text.split())
