@@ -47,7 +47,7 @@ class MixSettings:
 
 @dataclass(frozen=True)
 class Descent:
-    """The steps so far, each a vector and then a momentum. Replayed on a document's ``posteriors`` they give its rate."""
+    """The steps so far, each a vector and then a momentum. Replayed on ``posteriors`` they give a rate."""
 
     settings: MixSettings
     steps: tuple[tuple[float, ...], ...] = ()

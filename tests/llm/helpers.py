@@ -1,15 +1,16 @@
-"""Small corpora for the tests. All texts are made up."""
+"""Small corpora for the tests, and SimHash the plain way. All texts are made up."""
 
 import random
 
 from pyspark.sql import DataFrame, SparkSession
+from xxhash import xxh64_intdigest
 
 from riskladder.functions.frames import small_frame
 
 SYLLABLES = ["ba", "ce", "di", "fo", "gu", "ha", "ké", "li", "mo", "nü", "pa", "re", "si", "to", "vu", "ßa"]
 
 # Names that the operators use for their own working columns and results.
-CLASHING = ("row", "rank", "variant", "key", "count", "branch", "serial", "digit", "spans", "kept", "fingerprint", "ids")
+CLASHING = "row rank variant key count branch serial digit spans kept fingerprint ids label node vector".split()
 
 
 def prose(rng: random.Random, n_words: int) -> str:
@@ -38,3 +39,26 @@ def odd_corpus(seed: int = 0) -> list[tuple]:
     twice = prose(rng, 80)
     odd_ids = [(None, story), (None, prose(rng, 60)), (500, twice), (500, twice), (500, prose(rng, 50)), (-7, passage)]
     return [*enumerate(texts), *odd_ids]
+
+
+def signed(bits):
+    return bits - (bits >> 63 << 64)
+
+
+def distance(left, right):
+    return ((left ^ right) % 2**64).bit_count()
+
+
+def plain_fingerprint(text):
+    words = (text or "").encode().lower().split()
+    hashes = [xxh64_intdigest(b" ".join(words[at : at + 3]), 42) for at in range(max(len(words) - 2, bool(words)))]
+    return signed(sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes)))
+
+
+def plain_groups(rows):
+    groups = []
+    for doc_id, text in rows:
+        bits = plain_fingerprint(text)
+        near = [group for group in groups if any(distance(bits, other) <= 3 for _, other in group)]
+        groups = [group for group in groups if group not in near] + [sum(near, [(doc_id, bits)])]
+    return [(min((doc_id for doc_id, _ in group if doc_id is not None), default=None), group) for group in groups]

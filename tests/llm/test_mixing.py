@@ -27,7 +27,8 @@ def test_expected_totals_reach_the_targets(spark, weights, size):
     rng = np.random.default_rng(0)
     n_tokens, posteriors = rng.integers(0, 500, 600), rng.dirichlet([1.2, 0.4, 0.3], 600)
     rates = fitted(spark, n_tokens, posteriors, weights, MixSettings(size))
-    assert (rates * n_tokens) @ posteriors / n_tokens.sum() / size == pytest.approx(np.divide(weights, sum(weights)), abs=2e-3)
+    shares = (rates * n_tokens) @ posteriors / n_tokens.sum() / size
+    assert shares == pytest.approx(np.divide(weights, sum(weights)), abs=2e-3)
     assert rates.min() == 0 and rates.max() <= 4
 
 

@@ -57,7 +57,8 @@ def test_repeated_bytes_match_brute_force(spark, rows, length, keep_first, max_c
         return place > first if keep_first else count > 1
 
     expected = [(*head, bytes(kept)) for *head, kept in by_brute_force(rows, str.encode, length, is_repeat)]
-    assert collected(remove_repeated_bytes(frame_of(spark, rows), length, keep_first, max_contexts)) == in_order(expected)
+    found = remove_repeated_bytes(frame_of(spark, rows), length, keep_first, max_contexts)
+    assert collected(found) == in_order(expected)
 
 
 @pytest.mark.parametrize(

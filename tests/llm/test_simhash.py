@@ -2,36 +2,12 @@ import random
 from itertools import combinations
 
 import pytest
-from xxhash import xxh64_intdigest
 
 from riskladder.functions.frames import small_frame
 from riskladder.llm.components import connected_components
 from riskladder.llm.simhash import SimHashSettings, drop_near_copies, find_near_copies, hamming_links
 from riskladder.session import temporary_settings
-from tests.llm.helpers import frame_of, in_order, odd_corpus
-
-
-def signed(bits):
-    return bits - (bits >> 63 << 64)
-
-
-def distance(left, right):
-    return ((left ^ right) % 2**64).bit_count()
-
-
-def plain_fingerprint(text):
-    words = (text or "").encode().lower().split()
-    hashes = [xxh64_intdigest(b" ".join(words[at : at + 3]), 42) for at in range(max(len(words) - 2, bool(words)))]
-    return signed(sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes)))
-
-
-def plain_groups(rows):
-    groups = []
-    for doc_id, text in rows:
-        bits = plain_fingerprint(text)
-        near = [group for group in groups if any(distance(bits, other) <= 3 for _, other in group)]
-        groups = [group for group in groups if group not in near] + [sum(near, [(doc_id, bits)])]
-    return [(min((doc_id for doc_id, _ in group if doc_id is not None), default=None), group) for group in groups]
+from tests.llm.helpers import distance, frame_of, in_order, odd_corpus, plain_groups, signed
 
 
 def test_groups_match_brute_force(spark):
