@@ -1,11 +1,12 @@
-"""Binned training rows, partitioned by row, that stay cached on the executors while trees are grown.
+"""Training rows, partitioned by row, that stay cached on the executors while models are fitted.
 
-This is the one place that uses the RDD API. Growing trees takes up to hundreds of passes over the same
+This is the one place that uses the RDD API. Fitting takes up to hundreds of passes over the same
 numpy arrays, and a pass over an RDD has no query to analyse and plan each time.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import Any, NamedTuple, Protocol, Self
 
 import numpy as np
@@ -26,7 +27,7 @@ MIN_SHARDS = 2
 _PIECES_PER_SHARD = 8
 _FAN_IN = 64
 _UPDATES_PER_CHECKPOINT = 8
-_ARRAYS = {"id": np.int64, "label": np.int8, "fold": np.int16, "weight": np.float64, "bins": np.uint8}
+_ARRAYS = {"id": np.int64, "label": np.int8, "fold": np.int16, "weight": np.float64}
 
 
 class Part(Protocol):
@@ -43,20 +44,25 @@ class Totals(NamedTuple):
 
 
 class Shards:
-    """The training rows in shards of bounded size, one per partition. Every row is in exactly one."""
+    """The training rows in shards of bounded size, one per partition. Every row is in exactly one.
 
-    def __init__(self, training: TrainingSet, max_bins: int):
+    A shard holds the rows' ``bins`` or, without ``max_bins``, their ``features``.
+    """
+
+    def __init__(self, training: TrainingSet, max_bins: int | None):
         ship_package(training.spark)
         self._cores = core_count(training.spark)
         spread = min(self._cores, training.n_rows // MIN_SHARD_ROWS)
         self.n_shards = max(MIN_SHARDS, spread, math.ceil(training.n_rows / MAX_SHARD_ROWS))
         self.shard_rows = math.ceil(training.n_rows / self.n_shards)
 
-        schema = ", ".join(["shard int", *(f"{name} binary" for name in _ARRAYS)])
-        pack = _packer(training.bin_edges(max_bins), self.n_shards, math.ceil(self.shard_rows / _PIECES_PER_SHARD))
+        edges = training.bin_edges(max_bins) if max_bins else None
+        types = _ARRAYS | ({"bins": np.uint8} if max_bins else {"features": np.float64})
+        schema = ", ".join(["shard int", *(f"{name} binary" for name in types)])
+        pack = _packer(types, edges, self.n_shards, math.ceil(self.shard_rows / _PIECES_PER_SHARD))
         pieces = training.rows.selectExpr("id", "label", "fold", "weight", "features").mapInArrow(pack, schema)
         placed = pieces.repartitionById(self.n_shards, "shard")
-        self._cached = [placed.rdd.mapPartitions(_assemble).persist(StorageLevel.MEMORY_AND_DISK)]
+        self._cached = [placed.rdd.mapPartitions(partial(_assemble, types)).persist(StorageLevel.MEMORY_AND_DISK)]
         self._n_updates = 0
 
     def __enter__(self) -> "Shards":
@@ -101,24 +107,24 @@ def trains_on(shard: Shard, held_out: int | None) -> np.ndarray:
     return (shard["fold"] != VALIDATION) & (shard["fold"] != (VALIDATION if held_out is None else held_out))
 
 
-def _packer(edges: list[np.ndarray], n_shards: int, piece_rows: int) -> Callable:
-    """Bins the rows piece by piece, packs each piece into a single row and deals those out to the shards in turn."""
+def _packer(types: dict[str, type], edges: list[np.ndarray] | None, n_shards: int, piece_rows: int) -> Callable:
+    """Packs the rows piece by piece into single rows, and deals those out to the shards in turn."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_shard = np.random.default_rng(TaskContext.get().partitionId()).integers(n_shards)
         pieces = (batch[first : first + piece_rows] for batch in batches for first in range(0, len(batch), piece_rows))
         for number, piece in enumerate(pieces, start=first_shard):
-            bins = np.column_stack(list(map(np.searchsorted, edges, to_matrix(piece["features"]).T)))
-            arrays = {name: bins if name == "bins" else piece[name].to_numpy() for name in _ARRAYS}
-            packed = {name: [values.astype(_ARRAYS[name]).tobytes()] for name, values in arrays.items()}
+            matrix = to_matrix(piece["features"])
+            arrays = [piece[name].to_numpy() for name in _ARRAYS]
+            arrays.append(np.column_stack(list(map(np.searchsorted, edges, matrix.T))) if edges else matrix)
+            packed = {name: [values.astype(types[name]).tobytes()] for name, values in zip(types, arrays)}
             yield pa.record_batch({"shard": pa.array([number % n_shards], pa.int32()), **packed})
 
     return pack
 
 
-def _assemble(packed: Iterator[Row]) -> Iterator[Shard]:
+def _assemble(types: dict[str, type], packed: Iterator[Row]) -> Iterator[Shard]:
     rows = list(packed)
     if rows:
-        shard = {name: np.frombuffer(b"".join(row[name] for row in rows), kind) for name, kind in _ARRAYS.items()}
-        shard["bins"] = shard["bins"].reshape(len(shard["id"]), -1)
-        yield {**shard, "shard": rows[0].shard}
+        *columns, matrix = (np.frombuffer(b"".join(row[name] for row in rows), kind) for name, kind in types.items())
+        yield {**dict(zip(types, [*columns, matrix.reshape(len(columns[0]), -1)])), "shard": rows[0].shard}

@@ -167,3 +167,18 @@ def test_boosted_trials_score_the_same_alone_as_in_shared_passes(folded, monkeyp
     monkeypatch.setattr(tuning, "held_out_losses", fail_at_depth_two)
     alone = tuning.tune(folded, QUICK["boosted"])
     assert alone.trials[1].error and alone.trials[::2] == together.trials[::2]
+
+
+def test_logistic_trials_in_shared_passes_score_as_their_single_fits_do(spark, monkeypatch):
+    matrix, labels = TRAIN
+    examples = examples_frame(spark, matrix * [1, 3, 0.5, 1, 1, 0] + 1, np.minimum(labels, 3))
+    folded = TrainingSet.of(examples.selectExpr("*", "1D + id % 2 AS weight"), NAMES, n_folds=2)
+    plan = [
+        LogisticSettings("l1", 0.01, None, "ovr", balanced=False),
+        LogisticSettings("l2", 0.01, None, "ovr", balanced=True),
+        LogisticSettings("elasticnet", 0.02, 0.3, "multinomial", balanced=True),
+    ]
+    monkeypatch.setattr(tuning, "planned_settings", lambda *_: plan)
+    for trial in tuning.tune(folded, plan[0]).trials:
+        single = tuning.fold_metrics(folded, {"single": trial.settings}).orderBy("fold").collect()
+        assert trial.fold_scores == pytest.approx([row.f1_macro for row in single], abs=0.005)
