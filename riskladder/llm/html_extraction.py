@@ -1,9 +1,10 @@
 """The main text of web pages, by site style trees (Yi, Liu and Li 2003).
 
 The DOMs of a host's pages are merged into one tree, in which elements at the same path are one node. A node's
-*presentation* is its sequence of children and its *content* is its own text. The importance of either is its
-entropy over the pages, from 0 if it is the same on all to 1 if it differs on each. Templates repeat and articles
-don't, so the branches of low importance are removed from each page.
+*presentation* is its sequence of children and its *content* is its own text. The entropy of either over the pages
+tells how many variants it has in effect, and its importance goes from 0 for a single one to 1 for one per page.
+Templates repeat, even where they rotate among some texts, and articles don't; so the branches of low importance
+are removed from each page. A text that no other page has at that node is always important.
 
 The tree is a table with a row per node, built by aggregations on node keys, so no task holds a whole site. Entropy
 can't tell everything: readers' comments differ on each page, and a host may have one page. What the page's own
@@ -44,7 +45,7 @@ _SIGHTINGS = "page long, edition long, sightings array<struct<node: long, is_con
 class ExtractionSettings:
     """A node is judged once ``min_pages`` different pages have it. Without ``use_markup`` only the tree decides."""
 
-    min_importance: float = 0.5
+    min_importance: float = 0.75
     min_pages: int = 3
     use_markup: bool = True
 
@@ -65,9 +66,8 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
     keyed = hosted.withColumn("page", F.xxhash64("host", "text"))
     seen = keyed.where("host != ''").select("page", "host", "text").mapInArrow(_sight, _SIGHTINGS)
     with scratch(seen.selectExpr("page", "edition", "inline(sightings)")) as sightings:
-        tree = style_tree(sightings).where(f"n_pages >= {settings.min_pages}")
-        doubtful = stored(tree.where(f"NOT is_content OR importance < {settings.min_importance}"))
-        matched = sightings.select("page", "node").join(doubtful.hint("merge"), "node")
+        doubtful = _doubtful_variants(sightings, settings).hint("merge")
+        matched = sightings.select("page", "node", "variant").join(doubtful, ["node", "variant"])
         verdicts = stored(aggregate(matched, ["page"], "collect_set(struct(node, importance, n_variants)) AS nodes"))
 
     @F.arrow_udf("text string, n_template_chars long")
@@ -80,12 +80,20 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
     return judged.withColumn("main", extract("host", "text", "nodes")).select("page_id", "url", "main.*")
 
 
-def style_tree(sightings: DataFrame) -> DataFrame:
-    """Merge what pages show at each ``node`` into its ``n_pages``, ``n_variants`` and ``importance``."""
+def style_tree(variants: DataFrame) -> DataFrame:
+    """From the ``n`` pages of each variant of a ``node``: its ``n_pages``, ``n_variants`` and ``importance``."""
+    entropy = "ln(sum(n)) - sum(n * ln(n)) / sum(n)"
+    importance = f"round(try_divide(expm1({entropy}), sum(n) - 1), 9) AS importance"
+    return aggregate(variants, ["node", "is_content"], "sum(n) AS n_pages", "count(*) AS n_variants", importance)
+
+
+def _doubtful_variants(sightings: DataFrame, settings: ExtractionSettings) -> DataFrame:
+    """The presentations of the judged nodes, and the repeated contents of the unimportant ones."""
     once_each = aggregate(sightings, ["node", "is_content", "edition"], "min(variant) AS variant")
-    variants = aggregate(once_each, ["node", "is_content", "variant"], "count(*) AS n")
-    entropy = "round(1 - try_divide(sum(n * ln(n)), sum(n) * ln(sum(n))), 9) AS importance"
-    return aggregate(variants, ["node", "is_content"], "sum(n) AS n_pages", "count(*) AS n_variants", entropy)
+    with scratch(aggregate(once_each, ["node", "is_content", "variant"], "count(*) AS n")) as variants:
+        judged = style_tree(variants).where(f"n_pages >= {settings.min_pages}")
+        nodes = stored(judged.where(f"NOT is_content OR importance < {settings.min_importance}").drop("is_content"))
+        return stored(variants.where("n > 1 OR NOT is_content").join(nodes, "node"))
 
 
 def template_branches(

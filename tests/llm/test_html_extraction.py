@@ -40,6 +40,15 @@ def test_the_style_tree_removes_a_template_that_no_markup_declares(spark, use_ma
     assert found == {n: " ".join(blocks) for n, blocks in enumerate(articles)}
 
 
+def test_rotating_texts_are_template_but_a_crowd_of_near_copies_is_not(spark):
+    rng = random.Random(3)
+    slogans = [prose(rng, 6) for _ in range(15)]
+    articles = [[prose(rng, 20) if n % 3 else "The same lead", prose(rng, 20)] for n in range(60)]
+    rows = [(n, "http://a.example/", unmarked_page(blocks, slogans[n % 15])) for n, blocks in enumerate(articles)]
+    found = texts_of(spark, rows, ExtractionSettings(use_markup=False))
+    assert found == {n: " ".join(blocks) for n, blocks in enumerate(articles)}
+
+
 def test_hosts_are_judged_apart_and_copies_are_no_evidence(spark):
     rng = random.Random(1)
     rows = [(n, f"http://site{n}.example/", unmarked_page([prose(rng, 9)])) for n in range(5)]
