@@ -82,11 +82,12 @@ class Vocabulary:
 def encode(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per row of documents: ``doc_id`` and the ``ids`` of its whole text, without special tokens.
 
-    A null or empty text has no ids.
+    A null or empty text has no ids, and broken UTF-8 reads as the replacement character. What counts as a letter
+    or digit follows the Unicode version of the installed ``regex``.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_of()).alias("text"))
     n_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     n_buckets = max(shuffle_width(spark), n_bytes // TEXT_BYTES_PER_BUCKET)
     exploded = texts.mapInArrow(partial(_explode, vocabulary.pattern, n_buckets, block_bytes), _BLOCKS)
