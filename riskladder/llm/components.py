@@ -1,4 +1,4 @@
-"""Connected components of a graph that no single task or driver could hold.
+"""Connected components of a graph that no single machine could hold.
 
 Tasks reduce the links they see to stars around the smallest node. Between such passes every node hooks onto its
 smallest parent and jumps to that one's parent, which halves all paths. A huge component is never gathered: its
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ship_package(links.sparkSession)
     links = links.selectExpr("bigint(node) AS node", "cast(neighbours AS array<bigint>) AS neighbours", "true AS moved")
     while True:
-        stars = stored(links.mapInArrow(_contract, "node long, parent long, moved boolean"))
+        stars = stored(links.mapInArrow(_reduce_to_stars, "node long, parent long, moved boolean"))
         if stars.where("moved").isEmpty():
             return stars.selectExpr("node", "parent AS root")
         best = stored(aggregate(stars, ["node"], "min(parent) AS best", "count(*) AS n_parents"))
@@ -62,7 +62,7 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = jumped
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reduce_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, n_links, moved = [], 0, False
     for batch in batches:
         neighbours = batch["neighbours"]

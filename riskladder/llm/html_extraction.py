@@ -68,7 +68,7 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
     with scratch(seen.selectExpr("page", "edition", "inline(sightings)")) as sightings:
         doubtful = _doubtful_variants(sightings, settings).hint("merge")
         matched = sightings.select("page", "node", "variant").join(doubtful, ["node", "variant"])
-        verdicts = stored(aggregate(matched, ["page"], "collect_set(struct(node, importance, n_variants)) AS nodes"))
+        findings = stored(aggregate(matched, ["page"], "collect_set(struct(node, importance, n_variants)) AS nodes"))
 
     @F.arrow_udf("text string, n_template_chars long")
     def extract(hosts: pa.Array, htmls: pa.Array, nodes: pa.Array) -> pa.Array:
@@ -76,7 +76,7 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
 
     # Pages are compressed for their one shuffle, which is most of what this operator moves.
     compressed = keyed.withColumn("text", F.arrow_udf(_compressed, "binary")("text"))
-    judged = compressed.join(verdicts.hint("merge"), "page", "left")
+    judged = compressed.join(findings.hint("merge"), "page", "left")
     return judged.withColumn("main", extract("host", "text", "nodes")).select("page_id", "url", "main.*")
 
 
@@ -219,11 +219,11 @@ def _compressed(htmls: pa.Array) -> pa.Array:
     return pa.array(map(zstandard.ZstdCompressor().compress, htmls.to_pylist()), pa.binary())
 
 
-def _extracted(settings: ExtractionSettings, hosts: pa.Array, htmls: pa.Array, verdicts: pa.Array) -> pa.Array:
+def _extracted(settings: ExtractionSettings, hosts: pa.Array, htmls: pa.Array, findings: pa.Array) -> pa.Array:
     decompress, results = zstandard.ZstdDecompressor().decompress, []
-    keys, importances, variants = (column.to_numpy().tolist() for column in verdicts.flatten().flatten())
+    keys, importances, variants = (column.to_numpy().tolist() for column in findings.flatten().flatten())
     nodes = zip(keys, zip(importances, variants))
-    for host, html, n_nodes in zip(hosts.to_pylist(), htmls.to_pylist(), verdicts.value_lengths().to_pylist()):
+    for host, html, n_nodes in zip(hosts.to_pylist(), htmls.to_pylist(), findings.value_lengths().to_pylist()):
         page = parse(decompress(html).decode(errors="replace"))
         branches = template_branches(page, host, dict(islice(nodes, n_nodes or 0)), settings.min_importance)
         template = _with_descendants(page, branches)

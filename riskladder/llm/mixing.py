@@ -5,7 +5,7 @@ towards each in proportion. So every document gets a rate of its own, the expect
 minimise the squared distance of the expected domain totals from their targets, by projected gradient descent.
 
 Each step of the descent is one aggregation. A document's gradient is its posterior times one short vector, so the
-list of these vectors determines all rates: the driver keeps only that list, and no step rewrites a table.
+list of these vectors determines all rates: only that list is kept, and no step rewrites a table.
 """
 
 from collections.abc import Sequence
