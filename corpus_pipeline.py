@@ -13,7 +13,7 @@ from riskladder.llm.exact_dedup import drop_copies
 from riskladder.llm.mixing import mix
 from riskladder.llm.simhash import drop_near_copies
 from riskladder.llm.toxicity import drop_toxic
-from riskladder.sources.storage import output_folder, write_table
+from riskladder.sources.storage import output_folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,9 +51,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet and read back for the next."""
+    """Apply the stages to ``documents``. Each one's result is written as Parquet and read back for the next.
+
+    The results of an earlier run in the same ``output_dir`` are an error; they are never replaced.
+    """
     folder = output_folder(spark, output_dir, "corpus_pipeline")
     docs = read_corpus_table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, data_dir), f"{folder}/{name}")
+        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
