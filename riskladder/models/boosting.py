@@ -105,7 +105,7 @@ class _Newton(NamedTuple):
 
     def tally(self, amounts: np.ndarray, cells: np.ndarray, n_cells: int) -> np.ndarray:
         # The two derivatives of a row are the parts of one complex number, so that one addition sums both.
-        derivatives, sums = amounts[0] + 1j * amounts[1], np.zeros(n_cells, complex)
+        derivatives, sums = (amounts[0] + 1j * amounts[1]).astype(complex), np.zeros(n_cells, complex)
         for of_feature in cells:
             np.add.at(sums, of_feature, derivatives)
         return np.stack([sums.real, sums.imag, np.bincount(cells.ravel(), minlength=n_cells)])
@@ -150,7 +150,7 @@ class _Step(NamedTuple):
         weights = shard["weight"] * np.array([trains, shard["fold"] == self.watched])
         # Twice the diagonal of the Hessian bounds it, so the steps of all classes can be taken at once.
         derivatives = np.array([probabilities - is_true, 2 * probabilities * (1 - probabilities)])
-        amounts = (np.ceil(derivatives * (shard["weight"] / _GRAIN)) * _GRAIN).reshape(2, -1)
+        amounts = (np.ceil(derivatives * (shard["weight"] / _GRAIN)) * _GRAIN).astype(np.float32).reshape(2, -1)
         keys = shard["id"] * N_CLASSES + np.arange(N_CLASSES)[:, None]
 
         def parts(number: int, sweep: Sweep) -> Iterator[tuple[int, Part]]:

@@ -30,7 +30,7 @@ from riskladder.session import ship_package
 from riskladder.sources.storage import checkpointed
 
 # Trees share their passes up to so many leaves in all and so many rows per shard, which bounds what a pass moves.
-_LEAVES_PER_PASS, _ROWS_PER_PASS = 2**22, 2**22
+_LEAVES_PER_PASS, _ROWS_PER_PASS = 2**21, 2**22
 
 _ADDED = "zip_with({}, {}, (first, second) -> first + second)"
 _NO_WEIGHT = 1e-12

@@ -3,7 +3,7 @@
 In a pass, every shard leads its rows to the open leaves. For a leaf with many rows it sends the sums of their
 statistics per feature and bin; the task that merges these histograms splits the leaf once. For a leaf with few rows
 the histogram would be larger than the rows, so it sends those, and the task grows that branch to its end. Only new
-nodes return to the driver. Forests and boosting differ just in their statistics and in how they value them.
+nodes come back from a pass. Forests and boosting differ just in their statistics and in how they value them.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -25,7 +25,10 @@ _NEVER_EXCEEDED = 255
 _MIN_GAIN = 1e-9
 
 # Rows are summed in steps whose arrays stay in the processor's cache.
-_CELLS_PER_STEP = 2**16
+_CELLS_PER_STEP = 2**18
+
+# Rows in finished leaves are carried along until no more than this share is in open ones; that is cheaper.
+_WORTH_THINNING = 0.8
 
 
 class Criterion(Protocol):
@@ -84,7 +87,7 @@ class Rules(NamedTuple):
         """The bins of the features that each row's leaf tries, one column per row, numbered through all of these."""
         features = gather(self.tried_features(keys), rows.place, axis=1)
         features += np.arange(len(rows.place)) * self.n_features
-        return gather(rows.bins.ravel(), features) + self.n_bins * np.arange(self.n_tried, dtype=np.int32)[:, None]
+        return gather(rows.bins.ravel(), features) + self.n_bins * np.arange(self.n_tried)[:, None]
 
     def histogram(self, n_leaves: int, rows: Rows, tried_bins: np.ndarray) -> Histogram:
         cells_per_leaf = self.n_tried * self.n_bins
@@ -119,7 +122,7 @@ class Sweep(NamedTuple):
     def parts(self, bins: np.ndarray, trees: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> Iterator[tuple]:
         """Map: for the ``rows`` of a shard that some ``trees`` see, each frontier's number and its part."""
         frontier_of = np.full(len(self.shape.left), len(self.frontiers), np.min_scalar_type(len(self.frontiers)))
-        place_of = np.zeros(len(self.shape.left), np.int32)
+        place_of = np.zeros(len(self.shape.left), np.min_scalar_type(len(self.shape.left)))
         for number, frontier in enumerate(self.frontiers):
             frontier_of[frontier.nodes], place_of[frontier.nodes] = number, np.arange(len(frontier.nodes))
         leaves = self.shape.leaf_of(bins, rows, trees)
@@ -209,13 +212,15 @@ class Grove:
             if tried_bins is None or self.rules.redraws:
                 tried_bins = self.rules.tried_bins(self.nodes["key"][leaves], rows)
             self.split(leaves, self.rules.histogram(len(leaves), rows, tried_bins))
-            reached = self.shape._replace(depth=1).leaf_of(rows.bins, roots=gather(leaves, rows.place))
-            is_open = self.nodes["levels_left"] > 0
-            leaves, going = is_open.nonzero()[0], gather(is_open, reached).nonzero()[0]
-            rows = rows._replace(place=gather(is_open.cumsum() - 1, reached))
-            if len(going) < len(reached):
-                rows = Rows(*(gather(values, going, axis) for values, axis in zip(rows, (0, 0, 1))))
-                tried_bins = None if self.rules.redraws else gather(tried_bins, going, axis=1)
+            shape = self.shape._replace(depth=1)
+            reached, is_kept = shape.leaf_of(rows.bins, roots=gather(leaves, rows.place)), self.nodes["levels_left"] > 0
+            going = gather(is_kept, reached).nonzero()[0]
+            if len(going) < _WORTH_THINNING * len(reached):
+                rows = Rows(*(gather(values, going, axis) for values, axis in zip((reached, *rows[1:]), (0, 0, 1))))
+                reached, tried_bins = rows.place, None if self.rules.redraws else gather(tried_bins, going, axis=1)
+            else:
+                is_kept[reached] = True
+            leaves, rows = is_kept.nonzero()[0], rows._replace(place=gather(is_kept.cumsum() - 1, reached))
 
     def split(self, leaves: np.ndarray, histogram: Histogram) -> None:
         """Split some leaves where that is worthwhile. One that finds nothing may spend a level on other features."""

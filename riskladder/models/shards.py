@@ -85,7 +85,9 @@ class Shards:
             parts = parts.map(lambda item: (item[0] // n_keys // fan_in * n_keys + item[0] % n_keys, item[1]))
             n_tasks = min(n_groups * n_keys, max(self.n_shards, self._cores))
             parts = parts.reduceByKey(lambda first, second: first.merged(second), n_tasks)
-        results = dict(parts.map(lambda item: (item[0], finish(*item))).collect())
+        finished = parts.map(lambda item: (item[0], finish(*item)))
+        results = dict(finished.collect())
+        finished.cleanShuffleDependencies()
         self._release(keep=1)
         return results
 

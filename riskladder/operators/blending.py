@@ -31,14 +31,14 @@ def paired_tests(predictions: DataFrame) -> DataFrame:
 
     Applications are counted by which models got them right before any pairs are formed.
     """
-    verdicts = aggregate(
+    answers = aggregate(
         predictions.where(BOTH_VALID),
         ["run_id", "application_id", "y_true"],
-        "sort_array(collect_set(struct(model_name, y_pred = y_true AS is_right))) AS verdicts",
+        "sort_array(collect_set(struct(model_name, y_pred = y_true AS is_right))) AS answers",
     )
-    patterns = aggregate(verdicts, ["run_id", "verdicts"], "count(*) AS n")
-    pairs = patterns.selectExpr("*", "posexplode(verdicts) AS (place, a)").selectExpr(
-        "*", "explode(slice(verdicts, place + 2, size(verdicts))) AS b"
+    patterns = aggregate(answers, ["run_id", "answers"], "count(*) AS n")
+    pairs = patterns.selectExpr("*", "posexplode(answers) AS (place, a)").selectExpr(
+        "*", "explode(slice(answers, place + 2, size(answers))) AS b"
     )
     counted = aggregate(
         pairs,
