@@ -33,7 +33,9 @@ TRIAL_KEY = "a public key, for trial runs only"
 
 # The share of the tokens that each domain gets in the mix. Text of low quality is a domain whatever its language.
 DOMAIN_WEIGHTS = {"en": 0.45, "de": 0.18, "fr": 0.18, "es": 0.14, "low_quality": 0.05}
-DOMAIN_CLASSIFIER = ClassifierSettings(max_examples=4000, max_subwords=2048, n_steps=500)
+DOMAIN_CLASSIFIER = ClassifierSettings(
+    max_examples=4000, max_subwords=2048, n_steps=500, learning_rate=0.02, balanced=False
+)
 
 _HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
 _N_REMOVED = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed"

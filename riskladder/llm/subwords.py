@@ -29,7 +29,8 @@ from riskladder.llm.corpus import text_of
 from riskladder.llm.staging import scratch
 from riskladder.session import core_count, ship_package
 
-SHORTEST_NGRAM, LONGEST_NGRAM = 3, 6
+# Three letters of an insult occur in too many harmless words.
+SHORTEST_NGRAM, LONGEST_NGRAM = 4, 6
 PUNCTUATION = b'.,;:?"()'
 
 # An average is taken as if the text had this many neutral words more, so one stray n-gram can't decide a short text.
@@ -44,7 +45,8 @@ class ClassifierSettings:
     """``max_examples`` bounds the labelled rows that are fitted on, and ``max_subwords`` the model.
 
     A subword gets a vector if its rate in some class is ``min_lift`` times that in the others, with a
-    log-likelihood ratio of ``min_evidence`` against chance.
+    log-likelihood ratio of ``min_evidence`` against chance. With ``balanced`` the descent draws every class equally
+    often, so a rare class gets high scores, but the probabilities no longer reflect how common the classes are.
     """
 
     max_examples: int = 30_000
@@ -54,7 +56,8 @@ class ClassifierSettings:
     dimensions: int = 16
     n_steps: int = 1000
     batch_size: int = 128
-    learning_rate: float = 0.02
+    learning_rate: float = 0.01
+    balanced: bool = True
 
 
 @dataclass(frozen=True)
@@ -119,9 +122,10 @@ def train(bags: pa.Table, subwords: np.ndarray, n_classes: int, settings: Classi
     labels, sizes = bags["label"].to_numpy(), pc.list_value_length(bags["rows"]).to_numpy()
     rows, shares = (pc.list_flatten(bags[name]).to_numpy() for name in ("rows", "shares"))
     starts, examples = bounds_of(sizes), np.arange(settings.batch_size)
+    chances = np.cumsum(1 / np.bincount(labels)[labels] if settings.balanced else np.ones(len(labels)))
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in (embeddings, weights, bias)]
     for step in range(1, settings.n_steps + 1 if len(bags) else 0):
-        batch = rng.integers(len(bags), size=settings.batch_size)
+        batch = np.searchsorted(chances, chances[-1] * rng.random(settings.batch_size))
         entries = ranges(starts[batch], sizes[batch])
         inputs = np.zeros((len(batch), len(subwords)), np.float32)
         inputs[np.repeat(examples, sizes[batch]), rows[entries]] = shares[entries]
