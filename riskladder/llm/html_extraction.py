@@ -14,7 +14,6 @@ markup declares to be furniture is therefore removed as well.
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import islice
 
 import pyarrow as pa

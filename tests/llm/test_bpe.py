@@ -12,7 +12,7 @@ AWKWARD = [
     "日本語のテキスト 🙂🙂 ",
     "<|endoftext|>",
     "a  b   \n\n c \r\n",
-    "x\x1c\x1d y\x85\xa0  ​﻿ z",
+    "x\x1c\x1d y\x85\xa0\u2003\u2028\u200b\ufeff z",
     "z" * 30_000,
 ]
 
