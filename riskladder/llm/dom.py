@@ -43,6 +43,9 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _DIGITS = re.compile(r"\d+")
 
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_NUMBERED_CHARACTER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -73,7 +76,7 @@ class Page:
 def parse(html: str) -> Page:
     """Read any text as HTML. Unclosed elements end where a browser would end them, and stray end tags are skipped."""
     reader = _Reader()
-    parts = _MARKUP.split(html)
+    parts = _MARKUP.split(_NUMBERED_CHARACTER.sub(r"&#\1", html))
     reader.text(parts[0])
     for slash, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         tag = tag and tag.lower()

@@ -95,6 +95,10 @@ def test_markup_is_read_as_a_browser_would(html, text):
     assert by_markup(html) == text
 
 
+def test_a_character_number_may_have_any_length():
+    assert by_markup(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\ufffd"
+
+
 @given(st.lists(st.sampled_from("<p> </p> <li> <a> </a> <h1> </h2> <td> <tr> <article> <nav> <!-- < > x".split())))
 def test_any_tag_soup_can_be_read(parts):
     text = by_markup("".join(parts))
