@@ -67,6 +67,25 @@ def test_the_approximate_search_finds_nine_in_ten_in_every_class(spark, data_dir
         assert np.mean([len(set(found[key]) & set(exact[key])) / 5 for key in ids[labels == label]]) >= 0.9
 
 
+@pytest.mark.parametrize("within_class, fan_out", [(True, 1024), (False, 32)], ids=["classes", "nested"])
+def test_the_approximate_search_widens_when_its_first_probes_are_too_few(spark, monkeypatch, within_class, fan_out):
+    monkeypatch.setattr(neighbours, "FAN_OUT", fan_out)
+    matrix, ids = np.random.default_rng(6).standard_normal((2400, 40)), np.arange(2400)
+    labels = (ids % 12 == 0).astype(int)
+    result = nearest_neighbours(examples_frame(spark, matrix, labels), 5, within_class, APPROXIMATE, block_rows=20)
+    found, exact = found_lists(result), neighbours_by_brute_force(matrix, labels * within_class, ids, 5)
+    for label in (0, 1):
+        assert np.mean([len(set(found[key]) & set(exact[key])) / 5 for key in ids[labels == label]]) >= 0.9
+
+
+def test_the_approximate_search_reaches_further_when_more_probes_do_not_help(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "FIRST_REACH", 0.1)
+    matrix, ids = np.random.default_rng(7).standard_normal((800, 6)), np.arange(800)
+    found = found_lists(nearest_neighbours(examples_frame(spark, matrix, 0 * ids), 5, True, APPROXIMATE, block_rows=40))
+    exact = neighbours_by_brute_force(matrix, 0 * ids, ids, 5)
+    assert np.mean([len(set(found[key]) & set(exact[key])) / 5 for key in ids]) >= 0.9
+
+
 def test_a_row_probes_only_its_nearest_cells_however_many_are_in_reach():
     points, centres = np.random.default_rng(5).standard_normal((2, 200, 20))
     rows, nearest, _ = centres_in_reach(points, centres, np.full(200, np.inf), 7)
