@@ -8,6 +8,7 @@ Each step of the descent is one aggregation. A document's gradient is its poster
 list of these vectors determines all rates: only that list is kept, and no step rewrites a table.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -24,25 +25,29 @@ from riskladder.llm.staging import stored
 from riskladder.llm.subwords import SubwordClassifier
 from riskladder.session import ship_package
 
+log = logging.getLogger(__name__)
+
 # Keeps a domain that the corpus hardly has from outweighing all others in the distance.
 _DAMPING = 0.01
 
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has ``size`` times the tokens of the corpus, and no document more than ``max_rate`` copies.
+    """The mix has ``size`` times the tokens of the corpus. A rate has no upper bound unless ``max_rate`` sets one.
 
-    The descent ends once every domain's share is within ``tolerance`` of its target, or has stopped moving.
+    The descent ends once every domain's share is within ``tolerance`` of its target. If it stops moving or has taken
+    ``max_steps`` before that, it warns of the gaps that remain.
     """
 
     size: float = 1.0
-    max_rate: float = 4.0
+    max_rate: float | None = None
     tolerance: float = 1e-4
     max_steps: int = 200
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        require(0 < self.size <= self.max_rate, "size must be positive and at most max_rate")
+        require(self.size > 0, "size must be positive")
+        require(self.max_rate is None or self.size <= self.max_rate, "size must be at most max_rate")
 
 
 @dataclass(frozen=True)
@@ -55,7 +60,9 @@ class Descent:
     def rate(self) -> Column:
         start, n_domains = literal(float(self.settings.size)), len(self.steps[0]) - 1 if self.steps else 0
         gradient = total(f"posteriors[{domain}] * step[{domain}]" for domain in range(n_domains))
-        rate = f"least(greatest(state.ahead - {gradient}, 0D), {literal(float(self.settings.max_rate))})"
+        rate = f"greatest(state.ahead - {gradient}, 0D)"
+        if self.settings.max_rate is not None:
+            rate = f"least({rate}, {literal(float(self.settings.max_rate))})"
         state = f"struct({rate} AS rate, {rate} + step[{n_domains}] * ({rate} - state.rate) AS ahead)"
         steps = f"cast({literal(self.steps)} AS array<array<double>>)"
         return F.expr(f"aggregate({steps}, struct({start} AS rate, {start} AS ahead), (state, step) -> {state}).rate")
@@ -71,8 +78,8 @@ def mixing_rates(
     """Per document: ``doc_id``, ``n_tokens`` (its words), its ``posteriors``, ``rate`` and ``n_copies``.
 
     ``weights`` are the targets of the classifier's classes, on any scale. Targets out of reach are approached as
-    far as the bounds on a rate allow. A text without words gets a rate but adds to no total. Repeated rows each
-    count, and get the same number of copies.
+    far as possible, and a warning gives the gaps. A text without words gets a rate but adds to no total. Repeated
+    rows each count, and get the same number of copies.
     """
     members = stored(_memberships(documents, domains, settings).selectExpr("row.doc_id", "* EXCEPT (row)"))
     return fit_rates(members, weights, settings).with_copies(members).drop("draw")
@@ -119,6 +126,9 @@ def fit_rates(members: DataFrame, weights: Sequence[float], settings: MixSetting
         gaps, gaps_ahead = gaps + change, gaps + (1 + momentum) * change
         if np.abs(gaps).max() <= small or np.abs(change).max() <= small / 10:
             break
+    if np.abs(gaps).max() > small:
+        missed = ", ".join(f"{gap:+.3g}" for gap in gaps / settings.size)
+        log.warning("after %d steps the domains still miss their target shares by %s", len(descent.steps), missed)
     return descent
 
 

@@ -23,13 +23,14 @@ def fitted(spark, n_tokens, posteriors, weights, settings):
 
 
 @pytest.mark.parametrize("weights, size", [([1, 1, 1], 1.0), ([0.15, 0.25, 0.6], 0.3)])
-def test_expected_totals_reach_the_targets(spark, weights, size):
+@pytest.mark.parametrize("max_rate", [4, None])
+def test_expected_totals_reach_the_targets(spark, weights, size, max_rate):
     rng = np.random.default_rng(0)
     n_tokens, posteriors = rng.integers(0, 500, 600), rng.dirichlet([1.2, 0.4, 0.3], 600)
-    rates = fitted(spark, n_tokens, posteriors, weights, MixSettings(size))
+    rates = fitted(spark, n_tokens, posteriors, weights, MixSettings(size, max_rate))
     shares = (rates * n_tokens) @ posteriors / n_tokens.sum() / size
     assert shares == pytest.approx(np.divide(weights, sum(weights)), abs=2e-3)
-    assert rates.min() == 0 and rates.max() <= 4
+    assert rates.min() == 0 and (max_rate is None or rates.max() <= max_rate)
 
 
 def test_a_target_out_of_reach_is_approached_up_to_the_bound(spark):
@@ -38,6 +39,25 @@ def test_a_target_out_of_reach_is_approached_up_to_the_bound(spark):
     assert rates == pytest.approx([0.4 / 0.95] * 19 + [3], abs=1e-3)
 
 
+@pytest.mark.parametrize("counts", [[90, 3, 3, 2, 2], [990, 4, 3, 1, 2]])
+def test_rare_domains_are_repeated_as_often_as_their_targets_need(spark, caplog, counts):
+    posteriors, weights = np.eye(5).repeat(counts, axis=0), [0.45, 0.18, 0.18, 0.14, 0.05]
+    rates = fitted(spark, np.full(sum(counts), 10), posteriors, weights, MixSettings())
+    assert rates @ posteriors / sum(counts) == pytest.approx(weights, abs=1e-4)
+    assert "miss their target" not in caplog.text
+
+
+@pytest.mark.parametrize(
+    "counts, settings",
+    [([19, 1], MixSettings(max_rate=3)), ([19, 1], MixSettings(max_steps=1)), ([20, 0], MixSettings())],
+    ids=["bounded rates", "few steps", "absent domain"],
+)
+def test_a_missed_target_is_reported_with_its_gap(spark, caplog, counts, settings):
+    posteriors = np.eye(2).repeat(counts, axis=0)
+    gap = fitted(spark, np.full(20, 10), posteriors, [1, 1], settings) @ posteriors[:, 1] / 20 - 0.5
+    assert "miss their target" in caplog.text and f"{gap:+.3g}" in caplog.text
+
+
 @pytest.fixture(scope="module")
 def corpus():
     rng = random.Random(1)
