@@ -11,7 +11,8 @@ import unicodedata
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cache
-from math import prod
+from itertools import pairwise
+from math import ceil, prod
 from string import digits
 
 import pyarrow as pa
@@ -29,14 +30,22 @@ MONTHS = "January February March April May June July August September October No
 
 _MONTH = "|".join(MONTHS)
 _NUMBER_END = r"(?!\w|\.\d)"
+_SECRET_NAME = r"""(?i:[a-z_]{0,20}(?:password|passwd|secret|token|api_?key))["']? ?[=:] ?["']?"""
+
+# Dots join the parts of a credential, even padded ones, unless they end a sentence or another named one follows.
+_JOINT = rf"={{0,2}}\.++(?=[\w+/-])(?!{_SECRET_NAME})"
+_CREDENTIAL_STEP = rf"(?:[\w+/-]|{_JOINT})"
+
+# A longer credential is permuted in chunks, as the work on one number grows with the square of its length.
+_CHUNK_SIGNS = 256
 
 # How each kind of value is written. Where two could start at the same place, the first is tried first.
 PATTERNS = {
     "email": r"(?u:(?<![.+%-])[\w.+%-]{1,64}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+)+)",
     "secret": (
-        r"(?:(?:AKIA|ASIA)(?=[0-9A-Z]{16}\b)|(?:gh[pousr]_|sk-|xox[abp]-)(?=[\w-]{20})"
-        r"""|(?i:[a-z_]{0,20}(?:password|passwd|secret|token|api_?key))["']? ?[=:] ?["']?(?=[\w+/-]{0,255}\d))"""
-        r"(?P<credential>[\w+/-]{8,256})"
+        r"(?:(?P<undotted>AKIA|ASIA)(?=[0-9A-Z]{16}\b)|(?:gh[pousr]_|sk-|xox[abp]-)(?=[\w-]{20})"
+        rf"|{_SECRET_NAME}(?=[\w+/-]{_CREDENTIAL_STEP}{{7}})(?=(?:[A-Za-z_+/-]++|{_JOINT})*+\d))"
+        rf"(?P<credential>[\w+/-]++(?(undotted)|(?:{_JOINT}[\w+/-]++)*+))"
     ),
     "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)\b",
     "card": rf"(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}){_NUMBER_END}",
@@ -150,11 +159,15 @@ def _email(match: re.Match, permute: Permutation) -> str | None:
 
 
 def _secret(match: re.Match, permute: Permutation) -> str:
+    """Chunks are about equally long, so none is short enough to guess, and each place has its own permutation."""
     credential = match["credential"]
-    for alphabet in ("abcdef", "ABCDEF"):
-        if set(credential) <= set(digits + alphabet):
-            return match[0].removesuffix(credential) + _respelt(credential, permute, "secret", letters=alphabet)
-    return match[0].removesuffix(credential) + _respelt(credential, permute, "secret")
+    letters = next((alphabet for alphabet in ("abcdef", "ABCDEF") if set(credential) <= set(digits + alphabet)), "")
+    n_chunks = ceil(len(credential) / _CHUNK_SIGNS)
+    chunks = (
+        _respelt(credential[first:end], permute, f"secret {first}" if first else "secret", letters)
+        for first, end in pairwise(len(credential) * number // n_chunks for number in range(n_chunks + 1))
+    )
+    return match[0].removesuffix(credential) + "".join(chunks)
 
 
 def _date(match: re.Match, permute: Permutation) -> str | None:
