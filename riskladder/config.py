@@ -51,7 +51,8 @@ class LogisticSettings:
 class BoostedSettings:
     """``patience`` is how many rounds without a lower validation loss end training; None never ends it.
 
-    With ``overlap_rounds`` a round costs one pass over the data instead of one per level of large nodes.
+    With ``overlap_rounds`` a round costs one pass over the data instead of one per level of large nodes. That is
+    an approximation: large nodes are split from older gradients, so the method then depends on the number of rows.
     """
 
     max_depth: int = 6
@@ -63,7 +64,7 @@ class BoostedSettings:
     l2_penalty: float = 1.0
     min_child_weight: float = 1
     patience: int | None = 10
-    overlap_rounds: bool = True
+    overlap_rounds: bool = False
     max_bins: int = DEFAULT_BINS
     seed: int = SEED
 

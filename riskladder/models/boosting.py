@@ -1,9 +1,9 @@
 """Multi-class gradient boosting with second-order leaf values (Friedman, 2001; Chen and Guestrin, 2016).
 
-Each round adds one tree per class. Growing them strictly one after another would take a pass over the data for
-every level of large nodes. Instead the rounds overlap: each pass starts a new round, deepens the rounds under way
-and completes the oldest. The splits of a tree's large upper nodes are thus chosen a few rounds early, but all other
-splits and all leaf values come from the exact gradients of the rounds before it.
+Each round adds one tree per class, grown from the exact gradients of the rounds before it. That takes a pass over
+the data for every level of large nodes. With ``overlap_rounds`` each pass instead starts a new round, deepens the
+rounds under way and completes the oldest. The splits of a tree's large upper nodes are then chosen a few rounds
+early, while all other splits and all leaf values stay exact.
 """
 
 from collections.abc import Iterator, Sequence

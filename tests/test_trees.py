@@ -151,10 +151,17 @@ def test_boosted_leaves_are_exact_newton_steps_and_last_splits_are_the_best(rows
 def test_overlapping_rounds_costs_no_accuracy_at_the_default_settings(training, monkeypatch):
     strict = fit_boosted(training, BoostedSettings(overlap_rounds=False))
     monkeypatch.setattr(growth, "SMALL_LEAF_ROWS", 0)
-    overlapped = fit_boosted(training, BoostedSettings())
+    overlapped = fit_boosted(training, BoostedSettings(overlap_rounds=True))
     assert log_loss(overlapped.trees, *TEST) < 1.03 * log_loss(strict.trees, *TEST)
 
 
+def test_by_default_boosted_trees_are_the_same_whether_their_nodes_count_as_small_or_large(training, monkeypatch):
+    settings = BoostedSettings(max_depth=3, n_rounds=3)
+    from_rows = fit_boosted(training, settings)
+    monkeypatch.setattr(growth, "SMALL_LEAF_ROWS", 0)
+    assert_same_trees(fit_boosted(training, settings), from_rows)
+
+
 def test_early_stopping_keeps_the_best_round(training):
     model = fit_boosted(training, BoostedSettings(max_depth=4, learning_rate=0.9, patience=3))
     train_losses, validation_losses = np.array(model.history).T
@@ -169,8 +176,7 @@ def test_early_stopping_keeps_the_best_round(training):
 def test_many_shards_merged_in_several_steps_give_the_very_same_trees(spark, training, trained, monkeypatch, kind):
     monkeypatch.setattr(shards, "_FAN_IN", 2)
     monkeypatch.setattr(shards, "MAX_SHARD_ROWS", 300)
-    strict = replace(QUICK[kind], overlap_rounds=False) if kind == "boosted" else QUICK[kind]
-    assert_same_trees(fit(training, strict), trained[kind])
+    assert_same_trees(fit(training, QUICK[kind]), trained[kind])
 
 
 def test_by_default_every_row_is_in_one_of_several_shards_whose_histograms_are_merged(spark, monkeypatch):
