@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from riskladder.models.fitting import fit_per_fold
 from riskladder.models.training_set import TrainingSet
@@ -66,3 +67,12 @@ def folder(request) -> str:
 def small_pieces(spark):
     with temporary_settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def explained_steps(spark, monkeypatch):
+    """Prints the plan of every frame that is checkpointed or written as Parquet."""
+    frame_type = type(spark.range(0))
+    checkpoint, parquet = frame_type.checkpoint, DataFrameWriter.parquet
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: frame.explain() or checkpoint(frame))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writer._df.explain() or parquet(writer, path))
