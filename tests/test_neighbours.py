@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from riskladder.functions.distances import centres_in_reach, closest
+from riskladder.functions.distances import centres_in_reach, closest, closest_by_blocks
 from riskladder.operators import neighbours
 from riskladder.operators.neighbours import APPROXIMATE, nearest_neighbours
 from riskladder.plans.sampling import class_neighbours, class_neighbours_approx
@@ -103,3 +103,19 @@ def test_the_jobs_report_true_distances(spark, awkward_dir, empty_dir, job):
         apart = vectors[row.sample_id] - vectors[row.neighbour_id]
         assert row.distance == pytest.approx(np.linalg.norm(apart), abs=1e-12)
     assert job(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1, 1e30])
+@pytest.mark.parametrize("slack", [1, np.inf], ids=["tight", "unbounded"])
+def test_a_search_by_blocks_keeps_the_matches_on_the_very_edge_of_a_radius(scale, slack):
+    random = np.random.default_rng(9)
+    crowd = 3 + 1e-6 * random.random((200, 4))
+    matrix = np.vstack([random.integers(0, 7, (500, 4)), 7 * random.random((500, 4)), crowd])
+    ids, blocks = np.arange(len(matrix)), (matrix[:, 0] // 3 * 2 + random.integers(0, 2, len(matrix))).astype(int)
+    matrix = scale * (matrix + 1000)
+    apart = np.sqrt(np.square(matrix[:, None] - matrix).sum(axis=2))
+    apart[blocks[:, None] == blocks] = np.inf
+    nearest = apart.argsort(axis=1, kind="stable")[:, :3]
+    radii = apart[ids, nearest[:, -1]] if slack == 1 else np.full(len(ids), slack)
+    rows, mates, _ = closest_by_blocks(matrix, ids, blocks, matrix, ids, blocks, radii, 3)
+    assert np.array_equal(mates[rows.argsort(kind="stable")].reshape(-1, 3), nearest)
