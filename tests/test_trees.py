@@ -1,5 +1,6 @@
 """Forests and boosted trees: against brute force, on held-out rows, and under any sharding."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from riskladder.config import BoostedSettings, ForestSettings
 from riskladder.functions.sql import literal
-from riskladder.models import forest, growth, shards
+from riskladder.models import boosting, forest, growth, shards
 from riskladder.models.boosting import fit_boosted, raw_scores
 from riskladder.models.fitting import fit, fit_per_fold
 from riskladder.models.forest import fit_forest, times_drawn
@@ -263,3 +264,32 @@ def test_a_forest_without_signal_predicts_the_weighted_class_shares(spark):
     model = fit(TrainingSet(weighted, NAMES), ForestSettings(n_trees=2, bootstrap=False, class_weight="none"))
     shares = np.bincount(LABELS, ROW_WEIGHTS) / ROW_WEIGHTS.sum()
     assert model.predict(examples).first().probabilities == pytest.approx(shares)
+
+
+def test_a_boosting_task_needs_no_more_memory_for_a_larger_shard(training, monkeypatch):
+    aggregate, peaks = shards.Shards.aggregate, []
+
+    def measure_larger_shards_first(self, measure, *rest):
+        for n_rows in () if peaks else (2**16, 2**18):
+            ids = np.arange(n_rows)
+            bins = np.random.default_rng(0).integers(0, 64, (n_rows, len(NAMES)), np.uint8)
+            shard = {"id": ids, "label": ids % 5, "fold": 0 * ids, "weight": np.ones(n_rows), "bins": bins}
+            tracemalloc.start()
+            assert sum(1 for _ in measure(shard))
+            peaks.append(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+        return aggregate(self, measure, *rest)
+
+    monkeypatch.setattr(growth, "SMALL_LEAF_ROWS", 0)
+    monkeypatch.setattr(shards.Shards, "aggregate", measure_larger_shards_first)
+    fit_boosted(training, BoostedSettings(max_depth=2, n_rounds=1))
+    assert peaks[1] < 1.5 * peaks[0]
+
+
+def test_boosted_trees_are_the_same_whether_shards_are_sliced_or_not(spark, monkeypatch):
+    training = TrainingSet(examples_frame(spark, *blobs(5 * boosting._SLICE_ROWS // 2)), NAMES)
+    settings = BoostedSettings(max_depth=2, n_rounds=6)
+    monkeypatch.setattr(shards, "MIN_SHARD_ROWS", training.n_rows)
+    sliced = fit_boosted(training, settings)
+    monkeypatch.setattr(shards, "MAX_SHARD_ROWS", boosting._SLICE_ROWS // 2)
+    assert_same_trees(sliced, fit_boosted(training, settings))
