@@ -293,3 +293,15 @@ def test_boosted_trees_are_the_same_whether_shards_are_sliced_or_not(spark, monk
     sliced = fit_boosted(training, settings)
     monkeypatch.setattr(shards, "MAX_SHARD_ROWS", boosting._SLICE_ROWS // 2)
     assert_same_trees(sliced, fit_boosted(training, settings))
+
+
+def test_a_histogram_never_holds_the_tried_bins_of_all_its_rows():
+    n_rows, rules = 2**18, growth.Rules(forest._Gini(np.ones(2), 1, 2), 40, 40, 64, redraws=False)
+    bins, rows = np.random.default_rng(0).integers(0, 64, (n_rows, 40), np.uint8), np.arange(n_rows)
+    sweep = growth.Grove(rules, np.array([1]), 3, n_rows).sweep(np.array([True]))
+    parts = sweep.parts(bins, 0 * rows, rows, np.ones((2, n_rows)))
+    tracemalloc.start()
+    ((_, histogram),) = parts
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert histogram.sums[-1].sum() == bins.size and peak < 8 * bins.size
