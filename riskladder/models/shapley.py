@@ -17,12 +17,15 @@ from riskladder.functions.arrow import to_lists, to_matrix
 from riskladder.functions.frames import aggregate
 from riskladder.functions.sql import literal
 from riskladder.models.boosting import BoostedModel, raw_scores
-from riskladder.models.trees import Tree
+from riskladder.models.trees import Tree, gather, in_steps
 from riskladder.session import ship_package
 
 _SCHEMA = "id bigint, risk_class int, base_value double, contributions array<double>, raw_score double"
 _LEAVES_PER_STEP = 64
 
+# Conditions are checked for so many values at once, which stay in the processor's cache.
+_VALUES_PER_STEP = 2**16
+
 
 class _Paths(NamedTuple):
     """Per leaf and feature on its path: the interval that leads there and the share of weight that does."""
@@ -86,18 +89,27 @@ def _paths(trees: list[Tree]) -> _Paths:
 
 
 def _contributions(paths: _Paths, matrix: np.ndarray) -> np.ndarray:
-    columns, bits = np.ascontiguousarray(matrix.T), np.arange(paths.feature.shape[1], dtype=np.uint32)[:, None]
+    columns = np.ascontiguousarray(matrix.T)
     sums = np.zeros(columns.shape)
     for start in range(0, len(paths.value), _LEAVES_PER_STEP):
-        feature, low, high, share, value = (part[start : start + _LEAVES_PER_STEP] for part in paths)
-        values = columns[feature]
-        patterns = (((values > low[..., None]) & (values <= high[..., None])) << bits).sum(axis=1, dtype=np.intp)
-        for features, payoffs, pattern in zip(feature, value[:, None, None] * _solve_games(share), patterns):
-            for name, payoff in zip(features, payoffs.take(pattern, axis=1)):
+        some = _Paths(*(part[start : start + _LEAVES_PER_STEP] for part in paths))
+        games = some.value[:, None, None] * _solve_games(some.share)
+        for features, payoffs, pattern in zip(some.feature, games, _patterns(some, columns)):
+            for name, payoff in zip(features, gather(payoffs, pattern, axis=1)):
                 sums[name] += payoff
     return sums.T
 
 
+def _patterns(paths: _Paths, columns: np.ndarray) -> Iterator[np.ndarray]:
+    """Leaf by leaf: the conditions that each row passes, as the bits of a number."""
+    width = paths.feature.shape[1]
+    bits = (2 ** np.arange(width)).astype(np.min_scalar_type(2**width - 1))[:, None]
+    for step in in_steps(len(paths.value), 1 + _VALUES_PER_STEP // (1 + width * columns.shape[1])):
+        values = columns[paths.feature[step]]
+        passed = (values > paths.low[step, :, None]) & (values <= paths.high[step, :, None])
+        yield from (passed.view(np.uint8) * bits).sum(axis=1, dtype=bits.dtype).astype(np.intp)
+
+
 def _solve_games(share: np.ndarray) -> np.ndarray:
     """The Shapley values by leaf, condition and pattern, for leaves of value 1.
 
