@@ -39,3 +39,24 @@ def test_classes_are_weighed_and_rows_counted_exactly_at_any_weight(weight, n_bi
     statistics = (weights * (labels == 0), weights * (labels == 1), np.ones(n_rows))
     expected = [np.bincount(cells.ravel(), np.tile(values, 3), 24) for values in statistics]
     assert np.array_equal(forest._Gini(np.ones(2), 1, 2).tally(np.array([labels, weights]), iter(cells), 24), expected)
+
+
+def test_the_rows_of_large_leaves_are_summed_without_being_copied(training, monkeypatch):
+    settings = ForestSettings(n_trees=1, max_depth=10)
+    from_rows = forest.fit_forest(training, settings)
+    (matrix, labels), rows_type, copies = TRAIN, growth.Rows, []
+    ids = np.arange(len(labels))
+    bins = np.column_stack(list(map(np.searchsorted, training.bin_edges(), matrix.T))).astype(np.uint8)
+    shard = {"id": ids, "label": labels, "fold": 0 * ids, "weight": ids**0.0, "bins": bins}
+
+    def note_and_run(shards, sweeps, measure):
+        with monkeypatch.context() as patch:
+            patch.setattr(growth, "Rows", lambda *arrays: copies.append(arrays) or rows_type(*arrays))
+            assert list(measure(shard))
+        return growth.run_pass(shards, sweeps, measure)
+
+    monkeypatch.setattr(growth, "SMALL_LEAF_ROWS", 0)
+    monkeypatch.setattr(growth, "_FRONTIER_LEAVES", 5)
+    monkeypatch.setattr(forest, "run_pass", note_and_run)
+    assert_same_trees(forest.fit_forest(training, settings), from_rows)
+    assert not copies
