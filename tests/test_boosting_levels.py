@@ -5,6 +5,7 @@ import pytest
 
 from riskladder.config import BoostedSettings
 from riskladder.models import boosting, growth
+from riskladder.models.paths import Paths
 from tests.model_data import TRAIN
 from tests.test_trees import assert_same_trees
 
@@ -31,3 +32,26 @@ def test_deep_trees_with_large_and_small_siblings_equal_those_grown_from_rows(tr
     from_rows = boosting.fit_boosted(training, settings)
     monkeypatch.setattr(growth, "SMALL_LEAF_ROWS", small_leaf_rows)
     assert_same_trees(boosting.fit_boosted(training, settings), from_rows)
+
+
+def test_the_models_of_all_folds_share_the_comparisons_of_a_pass(training, monkeypatch):
+    (matrix, labels), made, per_pass = TRAIN, [], []
+    ids = np.arange(len(labels))
+    folded, settings = training.refolded(3), BoostedSettings(max_depth=3, n_rounds=1)
+    bins = np.column_stack(list(map(np.searchsorted, folded.bin_edges(), matrix.T))).astype(np.uint8)
+    shard = {"id": ids, "label": labels, "fold": ids % 3, "weight": ids**0.0, "bins": bins}
+    from_rows = boosting.fit_boosters(folded, settings, folded.folds)
+
+    def count_and_run(shards, sweeps, measure, n_totals):
+        made.clear()
+        with monkeypatch.context() as patch:
+            patch.setattr(boosting, "Paths", lambda bins: made.append(bins) or Paths(bins))
+            assert list(measure(shard))
+        per_pass.append(len(made))
+        return growth.run_pass(shards, sweeps, measure, n_totals)
+
+    monkeypatch.setattr(growth, "SMALL_LEAF_ROWS", 100)
+    monkeypatch.setattr(boosting, "run_pass", count_and_run)
+    for model, expected in zip(boosting.fit_boosters(folded, settings, folded.folds), from_rows, strict=True):
+        assert_same_trees(model, expected)
+    assert max(per_pass) == 1
