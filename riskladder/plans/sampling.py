@@ -7,7 +7,7 @@ from riskladder.domain import MATRIX_FEATURES
 from riskladder.functions.sql import array
 from riskladder.operators import neighbours, resampling, splitting
 from riskladder.plans.common import preprocessed_examples
-from riskladder.sources.storage import checkpointed, output_folder, write_table
+from riskladder.sources.storage import checkpointed, output_folder, staged, write_table
 from riskladder.sources.tables import complete_samples, labelled_applications, matrix_examples
 
 BACKGROUND_ROWS = 100
@@ -131,6 +131,6 @@ def _classmates(spark: SparkSession, data_dir: str, search: str) -> DataFrame:
 
 
 def _write_kept(marked: DataFrame, folder: str) -> DataFrame:
-    judged = checkpointed(marked.selectExpr(*_BALANCED_SET, "kept"))
+    judged = staged(marked.selectExpr(*_BALANCED_SET, "kept"))
     write_table(judged.where("kept").drop("kept"), f"{folder}/balanced")
     return judged

@@ -1,9 +1,10 @@
-"""Synthetic rows are numbered before any features are fetched for them."""
+"""Synthetic rows are numbered before any features are fetched for them, and features are stored compressed."""
 
 import numpy as np
 import pytest
 
 from riskladder.operators import resampling
+from riskladder.plans import sampling
 from tests.helpers import examples_frame
 
 
@@ -18,3 +19,12 @@ def test_bases_are_stored_without_features_and_still_find_their_classmates(spark
     for row in added:
         base, mate = matrix[row.base_id], matrix[row.neighbour_id]
         assert row.features == (base + row.gap * (mate - base)).tolist()
+
+
+@pytest.mark.parametrize("job", [sampling.resample_smote_enn])
+def test_a_balanced_set_is_never_stored_as_uncompressed_rows(spark, awkward_dir, monkeypatch, job):
+    frame_type, stored = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: stored.extend(frame.columns) or checkpoint(frame))
+    assert not job(spark, awkward_dir).where("kept AND is_synthetic").isEmpty()
+    assert "features" not in stored
