@@ -11,6 +11,7 @@ from tests.test_curve_partitions import JOBS, write_predictions
 RANKING_JOBS = [
     evaluation.auc_one_vs_rest,
     evaluation.precision_recall_points,
+    evaluation.auc_one_vs_one,
 ]
 
 
