@@ -12,6 +12,7 @@ RANKING_JOBS = [
     evaluation.auc_one_vs_rest,
     evaluation.precision_recall_points,
     evaluation.auc_one_vs_one,
+    evaluation.evaluation_report,
 ]
 
 
