@@ -21,7 +21,7 @@ def test_bases_are_stored_without_features_and_still_find_their_classmates(spark
         assert row.features == (base + row.gap * (mate - base)).tolist()
 
 
-@pytest.mark.parametrize("job", [sampling.resample_smote_enn])
+@pytest.mark.parametrize("job", [sampling.resample_smote_enn, sampling.resample_smote_tomek])
 def test_a_balanced_set_is_never_stored_as_uncompressed_rows(spark, awkward_dir, monkeypatch, job):
     frame_type, stored = type(spark.range(0)), []
     checkpoint = frame_type.checkpoint
