@@ -13,6 +13,7 @@ RANKING_JOBS = [
     evaluation.precision_recall_points,
     evaluation.auc_one_vs_one,
     evaluation.evaluation_report,
+    evaluation.roc_curve_points,
 ]
 
 
